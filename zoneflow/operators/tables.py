@@ -51,8 +51,8 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of tables that have the same column names."""
-    return reduce(DataFrame.unionByName, tables)
+    """All rows of the tables, with columns matched by name. A column that a table lacks is null in its rows."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
 def union_conformed(tables: Sequence[DataFrame], schema: StructType) -> DataFrame:
