@@ -23,9 +23,14 @@ def _each_lookup(rent: PlaceLookups, office: PlaceLookups) -> list[tuple[list[Co
     ]
 
 
+def all_aliases(rent: PlaceLookups, office: PlaceLookups) -> DataFrame:
+    """``lookup_side``, ``place_level``, ``spelling`` and ``place_id`` for every spelling of every place."""
+    return union_all([lookup.aliases.select(*labels, "*") for labels, lookup in _each_lookup(rent, office)])
+
+
 def alias_table(rent: PlaceLookups, office: PlaceLookups) -> DataFrame:
-    """Every spelling of every place. Where ``id_count`` is above 1, matching the spelling multiplies rows."""
-    aliases = union_all([lookup.aliases.select(*labels, "*") for labels, lookup in _each_lookup(rent, office)])
+    """All aliases with their ``id_count``. Where it is above 1, matching the spelling multiplies rows."""
+    aliases = all_aliases(rent, office)
     keys = ["lookup_side", "place_level", "spelling"]
     shared = aliases.groupBy(*keys).agg(F.count("*").alias("id_count")).where(F.col("id_count") > 1)
     return join_lookup(aliases, shared, keys, "left").fillna({"id_count": 1})
