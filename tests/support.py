@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zoneflow.operators.tables import summary_table
 from zoneflow.schemas import RAW_TABLES
-from zoneflow.sources.scratch import summary_table
 
 JSON_COLUMNS = {"detailed_type", "parking_space", "suggested_texts"}
 

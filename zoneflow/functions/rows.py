@@ -17,7 +17,7 @@ def quoted(name: str) -> str:
 
 
 def _hash_inputs(fields: Iterable[StructField], prefix: str = "") -> Iterator[str]:
-    for field in fields:
+    for field in sorted(fields, key=lambda field: field.name):
         path = prefix + quoted(field.name)
         yield f"isnull({path})"
         if isinstance(field.dataType, StructType):
@@ -30,8 +30,8 @@ def fingerprint(fields: Iterable[StructField]) -> Column:
     """A 64-bit digest of scalar and struct columns that can stand in for them in a shuffle.
 
     Spark's hashes skip nulls, so each value is preceded by a null flag. This tells ``(null, 'a')`` from
-    ``('a', null)``, and a null struct from a struct of nulls. Compare digests only next to a real key, such as an
-    advert and date: 64 bits separate the few rows of one key, not all rows of a large table.
+    ``('a', null)``, and a null struct from a struct of nulls. Column order plays no part. Compare digests only next
+    to a real key, such as an advert and date: 64 bits separate the rows of one key, not all rows of a large table.
     """
     return F.expr(f"xxhash64({', '.join(['0', *_hash_inputs(fields)])})")
 

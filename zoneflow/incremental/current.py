@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,13 @@ CURRENT_ADVERTS = struct_of(
 )
 
 
-def latest_state(raw_listings: DataFrame, rent: PlaceLookups) -> DataFrame:
-    """One row per advert: when it was first and last seen, and how it looked last.
+def latest_state(raw_listings: DataFrame, rent: PlaceLookups, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per advert: when it was first and last seen, and its last state with any ``extra`` columns.
 
-    Repeated rows cannot change a minimum or maximum, so they are not removed first and only twelve columns are read.
+    Repeated rows cannot change a minimum or maximum, so they are not removed first and other columns are never read.
     """
     resolved = resolve_ids(date_listings(raw_listings), rent.levels(*LISTING_PLACES))
-    state = F.struct(F.col("extract_date").alias("last_seen"), *STATE_COLUMNS)
+    state = F.struct(F.col("extract_date").alias("last_seen"), *STATE_COLUMNS, *extra)
     adverts = resolved.groupBy("property_code").agg(
         F.min("extract_date").alias("first_seen"), F.max(state).alias("state")
     )

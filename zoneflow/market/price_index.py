@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.adverts import PLACEHOLDER_PRICE, is_flat_sale
 from zoneflow.functions.dates import year_and_month
-from zoneflow.operators.tables import where_present
+from zoneflow.operators.tables import summary_table, where_present
 from zoneflow.schemas import DATE, DOUBLE, LONG, struct_of
-from zoneflow.sources.scratch import materialize, summary_table
+from zoneflow.sources.scratch import materialize
 
 BASE_INDEX = 100.0
 

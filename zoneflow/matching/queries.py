@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.matching import homes, names
+from zoneflow.matching import homes, lookups, names
 from zoneflow.plans.views import Views
 from zoneflow.sources.raw import RawTables
 
@@ -37,6 +37,12 @@ def approx_link_source_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.link_source_names(portal_names, raw.read("income_series").select("neigh_name"))
 
 
+def build_alias_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places with ids and parents, found by grouping the three sources' spellings."""
+    raw = RawTables(spark, tables_dir)
+    return lookups.discover_places(raw.read("listings"), raw.read("income_series"), raw.read("price_measures"))
+
+
 def same_home_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of adverts that offer the same home."""
     return homes.same_home_clusters(RawTables(spark, tables_dir).read("listings"))

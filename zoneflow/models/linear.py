@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 import numpy as np
@@ -24,15 +23,6 @@ FEATURE_VECTOR = "feature_vector"
 _COLLINEAR_BELOW = 1e-12
 
 
-@dataclass(frozen=True)
-class Errors:
-    """How far predictions are from known values. ``r2`` is None unless the known values vary."""
-
-    row_count: int
-    rmse: float | None
-    r2: float | None
-
-
 def data_split(seed: int, *keys: Column | str, train_share: float = TRAIN_SHARE) -> Column:
     """``train`` or ``test``, drawn from a row's keys. Unlike ``randomSplit``, it ignores order and partitioning."""
     return F.when(stable_draw(seed, *keys) < train_share, "train").otherwise("test").alias("data_split")
@@ -84,13 +74,22 @@ def coefficients(model: PipelineModel) -> dict[str, float]:
     return {**weights, "intercept": regression.intercept}
 
 
-def slope_and_intercept(model: PipelineModel | None) -> tuple[float | None, float | None]:
-    """The line of a one-feature model."""
-    return (None, None) if model is None else tuple(coefficients(model).values())
+def line_of(model: PipelineModel | None) -> dict[str, float | None]:
+    """The ``slope`` and ``intercept`` of a one-feature model."""
+    slope, intercept = (None, None) if model is None else coefficients(model).values()
+    return {"slope": slope, "intercept": intercept}
+
 
+def as_columns(figures: Mapping[str, float | None]) -> dict[str, Column]:
+    """Named figures as constant columns that keep their type when a figure is missing."""
+    return {name: F.lit(value).cast("double") for name, value in figures.items()}
 
-def measure_errors(scored: DataFrame, label: str, prediction: str = "prediction") -> Errors:
-    """Root mean squared error and R². On held-out rows, R² is negative where the model does worse than their mean."""
-    squared_error = F.avg(F.pow(F.col(label) - F.col(prediction), 2))
+
+def measure_errors(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """One row with ``row_count``, ``rmse`` and ``r2``.
+
+    R² is null unless the label varies. On held-out rows it is negative where the model does worse than their mean.
+    """
+    squared_error = F.avg((F.col(label) - F.col(prediction)) ** 2)
     r2 = F.when(varies(label), 1 - F.try_divide(squared_error, F.var_pop(label)))
-    return Errors(*scored.agg(F.count("*"), F.sqrt(squared_error), r2).first())
+    return scored.agg(F.count("*").alias("row_count"), F.sqrt(squared_error).alias("rmse"), r2.alias("r2"))

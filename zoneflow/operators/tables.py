@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructType
 
 from zoneflow.functions.rows import fingerprint, quoted, struct_to_json
@@ -15,6 +17,12 @@ from zoneflow.functions.rows import fingerprint, quoted, struct_to_json
 ROW_PRINT = "row_print"
 
 
+def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few already aggregated figures, such as model coefficients, as a table that needs no Python worker."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def _loose(name: str) -> str:
     return name.replace("_", "").lower()
 

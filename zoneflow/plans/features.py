@@ -15,11 +15,17 @@ from zoneflow.sources.zone import Zone
 FEATURE_EXPORT = struct_of(Neighborhood=TEXT, Price=DOUBLE, RFD=DOUBLE)
 
 
+def join_means(sale_prices: DataFrame, incomes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Put the two means per neighborhood side by side, for the named neighborhoods that have both."""
+    names = indicators.neighborhood_names(neighborhoods)
+    joined = sale_prices.join(incomes, "id_neighborhood").join(names, "id_neighborhood")
+    return joined.select("id_neighborhood", "neighborhood", "price", "rfd")
+
+
 def feature_table(listings: DataFrame, income: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """Mean sale price and mean income of every named neighborhood that occurs in both sources."""
-    means = indicators.price_and_income(listings, income)
-    named = means.join(indicators.neighborhood_names(neighborhoods), "id_neighborhood")
-    return named.select("id_neighborhood", "neighborhood", "price", "rfd")
+    """Mean sale price and mean income per neighborhood. Both sources are reduced before they are joined."""
+    sale_prices = indicators.sale_price_by_neighborhood(listings)
+    return join_means(sale_prices, indicators.income_by_neighborhood(income), neighborhoods)
 
 
 def export_features(features: DataFrame, folder: str) -> None:

@@ -64,10 +64,9 @@ def placed_flat_sales(listings: DataFrame) -> DataFrame:
     return where_present(listings.where(is_flat_sale()), *PLACE_IDS)
 
 
-def flat_sale_figures_by_month(listings: DataFrame, districts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """The monthly flat price together with the number of rows, and of prices, behind each figure."""
-    groups = placed_flat_sales(listings).groupBy(*year_and_month(), *PLACE_IDS)
-    figures = groups.agg(
+def monthly_price_figures(adverts: DataFrame, districts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """The mean price of the given adverts per month and place, with the number of rows and of prices behind it."""
+    figures = adverts.groupBy(*year_and_month(), *PLACE_IDS).agg(
         F.avg("price").alias("price"), F.count("*").alias("row_count"), F.count("price").alias("priced_rows")
     )
     named = with_place_names(figures, districts, neighborhoods)
@@ -76,7 +75,13 @@ def flat_sale_figures_by_month(listings: DataFrame, districts: DataFrame, neighb
 
 def flat_sale_price_by_month(listings: DataFrame, districts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """The mean asking price of flats for sale per snapshot month and place."""
-    return flat_sale_figures_by_month(listings, districts, neighborhoods).drop("row_count", "priced_rows")
+    return monthly_price_figures(placed_flat_sales(listings), districts, neighborhoods).drop("row_count", "priced_rows")
+
+
+def yearly_income_as_text(yearly: DataFrame) -> DataFrame:
+    """The yearly income index for tools that take only text."""
+    year, rfd = padded_text(F.col("year"), 4), decimal_text(F.col("rfd"), 4)
+    return yearly.select(year.alias("year"), "district", "neighborhood", rfd.alias("rfd"))
 
 
 def monthly_prices_as_text(monthly: DataFrame) -> DataFrame:
@@ -100,8 +105,3 @@ def sale_price_by_neighborhood(listings: DataFrame) -> DataFrame:
 def income_by_neighborhood(income: DataFrame) -> DataFrame:
     """The mean income index over all years, not weighted by population. Unmatched entries form the null group."""
     return mean_by(income, ["id_neighborhood"], "rfd")
-
-
-def price_and_income(listings: DataFrame, income: DataFrame) -> DataFrame:
-    """Mean sale price next to mean income, for the neighborhoods that have both."""
-    return sale_price_by_neighborhood(listings).join(income_by_neighborhood(income), "id_neighborhood")

@@ -1,6 +1,2 @@
--- uses: place_aliases
-SELECT DISTINCT d.place_id AS id_district, n.place_id AS id_neighborhood, entry.year, entry.rfd, entry.pop
-FROM (SELECT district_name, neigh_name, unnest(info) AS entry FROM income_series)
-LEFT JOIN place_aliases d ON d.lookup_side = 'income' AND d.place_level = 'district' AND d.spelling = district_name
-LEFT JOIN place_aliases n ON n.lookup_side = 'income' AND n.place_level = 'neighborhood' AND n.spelling = neigh_name
-WHERE entry IS NOT NULL
+-- uses: reshape_hook
+SELECT DISTINCT * FROM reshape_hook

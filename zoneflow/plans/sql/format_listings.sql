@@ -1,11 +1,5 @@
--- uses: dated_listings, place_aliases
-SELECT DISTINCT
-    address, bathrooms, country, to_json(detailed_type)::VARCHAR AS detailed_type, distance, district, exterior,
-    external_reference, extract_date, floor, has_360, has_3d_tour, has_lift, has_plan, has_staging, has_video,
-    d.place_id AS id_district, n.place_id AS id_neighborhood, latitude, longitude, municipality, neighborhood,
-    new_development, new_development_finished, num_photos, operation, to_json(parking_space)::VARCHAR AS parking_space,
-    price, price_by_area, property_code, property_type, province, rooms, show_address, size, status,
-    to_json(suggested_texts)::VARCHAR AS suggested_texts, thumbnail, top_new_development, url
-FROM dated_listings
+-- uses: conform_to_schema, place_aliases
+SELECT DISTINCT adverts.* REPLACE (d.place_id AS id_district, n.place_id AS id_neighborhood)
+FROM conform_to_schema adverts
 LEFT JOIN place_aliases d ON d.lookup_side = 'rent' AND d.place_level = 'district' AND d.spelling = district
 LEFT JOIN place_aliases n ON n.lookup_side = 'rent' AND n.place_level = 'neighborhood' AND n.spelling = neighborhood

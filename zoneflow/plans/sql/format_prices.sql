@@ -1,12 +1,6 @@
--- uses: price_amounts, place_aliases
+-- uses: pivot_measures, place_aliases
 SELECT any_year, d.place_id AS id_district, nom_districte, n.place_id AS id_neighborhood, nom_barri,
-    max(amount) FILTER (preu_mitja_habitatge = 'Nou. Euros/m2 construït') AS new_eur_m2,
-    max(amount) FILTER (preu_mitja_habitatge = 'Nou. Milers d''euros') AS new_keur,
-    max(amount) FILTER (preu_mitja_habitatge = 'Total. Euros/m2 construït') AS total_eur_m2,
-    max(amount) FILTER (preu_mitja_habitatge = 'Total. Milers d''euros') AS total_keur,
-    max(amount) FILTER (preu_mitja_habitatge = 'Usat. Euros/m2 construït') AS used_eur_m2,
-    max(amount) FILTER (preu_mitja_habitatge = 'Usat. Milers d''euros') AS used_keur
-FROM price_amounts
+    new_eur_m2, new_keur, total_eur_m2, total_keur, used_eur_m2, used_keur
+FROM pivot_measures
 LEFT JOIN place_aliases d ON d.lookup_side = 'income' AND d.place_level = 'district' AND d.spelling = nom_districte
 LEFT JOIN place_aliases n ON n.lookup_side = 'income' AND n.place_level = 'neighborhood' AND n.spelling = nom_barri
-GROUP BY ALL

@@ -47,12 +47,11 @@ def run_training(
 
     model = fit_on_train_rows(split)
     scored = linear.predict(model, split)
-    slope, intercept = linear.slope_and_intercept(model)
-    errors = linear.measure_errors(held_out(scored), "rfd")
-    figures = {"slope": slope, "intercept": intercept, "rmse": errors.rmse, "r2": errors.r2}
+    test_rows, rmse, r2 = linear.measure_errors(held_out(scored), "rfd").first()
+    figures = {**linear.line_of(model), "rmse": rmse, "r2": r2}
     if model is None:
         log.warning("No model was saved: the train rows do not have two distinct prices")
     else:
         path = ModelStore(spark, model_root).save(model)
-        log.info("Saved %s; over %d test rows: %s", path, errors.row_count, figures)
-    return scored.withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
+        log.info("Saved %s, tested on %d rows: %s", path, test_rows, figures)
+    return scored.withColumns(linear.as_columns(figures))

@@ -30,12 +30,16 @@ def replace_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="overwrite")
 
 
+def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read an exported folder by a schema in the order of its columns, or else with inferred types."""
+    return csv_reader(spark).csv(files.literal(folder), schema=schema, inferSchema=schema is None, lineSep="\n")
+
+
 def read_csv_inferred(spark: SparkSession, folder: str, keep_as_text: Collection[str] = ()) -> DataFrame:
     """Read an exported folder with inferred types. Columns in ``keep_as_text`` stay text, so that ``007`` is not 7."""
-    reader = csv_reader(spark).option("lineSep", "\n")
-    inferred = reader.csv(files.literal(folder), inferSchema=True).schema
+    inferred = read_csv(spark, folder).schema
     fields = [StructField(field.name, TEXT) if field.name in keep_as_text else field for field in inferred]
-    return reader.csv(files.literal(folder), schema=StructType(fields))
+    return read_csv(spark, folder, StructType(fields))
 
 
 def read_csv_as(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

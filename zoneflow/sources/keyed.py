@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zoneflow.operators.joins import fits_broadcast
-from zoneflow.operators.tables import union_all
+from zoneflow.operators.tables import summary_table, union_all
 from zoneflow.sources import files
 from zoneflow.sources.parquet import read_table, replace_table
-from zoneflow.sources.scratch import materialize, summary_table
+from zoneflow.sources.scratch import materialize
 
 _WHOLE_TABLE_MARKER = "_WHOLE_TABLE"
 

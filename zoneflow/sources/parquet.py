@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from zoneflow.functions.rows import quoted
+from zoneflow.operators.tables import summary_table
 from zoneflow.sources import files
 
 
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(files.literal(path)).selectExpr(*map(quoted, schema.names))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table that grows load by load. Before its first load it has no rows."""
+    return read_table(spark, path, schema) if files.exists(spark, path) else summary_table(spark, [], schema)
+
+
 def _writer(table: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     # Rebalancing gathers small partitions into few files and, unlike repartitioning, splits large ones across tasks.
     arranged = table.hint("rebalance", *partition_by) if partition_by else table

@@ -4,12 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from zoneflow.sources import files
 from zoneflow.sources.parquet import replace_table
@@ -49,9 +45,3 @@ def materialize(table: DataFrame, name: str = "step") -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives Spark the table's real size for planning joins.
     """
     return replace_table(table, new_path(table.sparkSession, name))
-
-
-def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A few already aggregated figures, such as model coefficients, as a table that needs no Python worker."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from zoneflow.operators.tables import union_conformed
+from zoneflow.operators.tables import summary_table, union_conformed
 from zoneflow.schemas import ADVERT, TEXT
 from zoneflow.sources import files
-from zoneflow.sources.scratch import summary_table
 
 _DATED_NAME = re.compile(r"([0-9]{4})_([0-9]{2})_([0-9]{2})")
 
