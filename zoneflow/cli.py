@@ -52,7 +52,7 @@ def _database(url: str) -> Database:
 
 def _format(args: Namespace) -> None:
     """Rebuild the formatted zone from the delivered files."""
-    run_formatting(build_session(), Deliveries.under(args.deliveries), args.zone).show()
+    run_formatting(build_session(), Deliveries.under(args.deliveries), args.zone, listings_by_date=args.by_date).show()
 
 
 def _dashboard(args: Namespace) -> None:
@@ -128,7 +128,8 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{name}", required=name in required, help=_OPTIONS[name])
         return command
 
-    add(_format, "deliveries", "zone")
+    formatting = add(_format, "deliveries", "zone")
+    formatting.add_argument("--by-date", action="store_true", help="partition adverts by date, to append to them later")
     add(_dashboard, "zone", "jdbc-url")
     add(_features, "zone", "features")
     train = add(_train, "features", "models")

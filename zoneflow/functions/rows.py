@@ -10,6 +10,9 @@ from pyspark.sql.types import StructField, StructType
 
 _DRAW_BITS = 53
 
+# Four bytes that no flag, date or valid text is hashed as.
+_SEPARATOR = str(1 - 2**31)
+
 
 def quoted(name: str) -> str:
     """A column name in backticks, so that dots and spaces in it are taken literally."""
@@ -19,8 +22,9 @@ def quoted(name: str) -> str:
 def _hash_inputs(fields: Iterable[StructField], prefix: str = "") -> Iterator[str]:
     for field in sorted(fields, key=lambda field: field.name):
         path = prefix + quoted(field.name)
-        yield f"isnull({path})"
+        yield _SEPARATOR
         if isinstance(field.dataType, StructType):
+            yield f"isnull({path})"
             yield from _hash_inputs(field.dataType, f"{path}.")
         else:
             yield path
@@ -29,11 +33,11 @@ def _hash_inputs(fields: Iterable[StructField], prefix: str = "") -> Iterator[st
 def fingerprint(fields: Iterable[StructField]) -> Column:
     """A 64-bit digest of scalar and struct columns that can stand in for them in a shuffle.
 
-    Spark's hashes skip nulls, so each value is preceded by a null flag. This tells ``(null, 'a')`` from
-    ``('a', null)``, and a null struct from a struct of nulls. Column order plays no part. Compare digests only next
-    to a real key, such as an advert and date: 64 bits separate the rows of one key, not all rows of a large table.
+    Spark's hashes skip nulls, so values are separated by a constant and structs are flagged. This tells ``(null, 'a')``
+    from ``('a', null)``, and a null struct from a struct of nulls. Column order plays no part. Compare digests only
+    next to a real key, such as an advert and date: 64 bits separate the rows of one key, not all rows of a large table.
     """
-    return F.expr(f"xxhash64({', '.join(['0', *_hash_inputs(fields)])})")
+    return F.expr(f"xxhash64({', '.join([*_hash_inputs(fields), _SEPARATOR])})")
 
 
 def struct_to_json(struct: Column | str) -> Column:

@@ -16,15 +16,21 @@ from zoneflow.operators.tables import ROW_PRINT
 from zoneflow.plans.formatting import format_listings
 from zoneflow.schemas import LISTINGS
 from zoneflow.sources import files
-from zoneflow.sources.parquet import append_rows, read_or_empty, read_table, replace_partitions, replace_table
+from zoneflow.sources.parquet import (
+    append_rows,
+    gathered_by,
+    read_or_empty,
+    read_table,
+    replace_partitions,
+    replace_table,
+)
 from zoneflow.sources.raw import PlaceLookups
 from zoneflow.sources.scratch import materialize
-from zoneflow.sources.zone import PARTITION_COLUMNS
+from zoneflow.sources.zone import BY_DATE
 
 # Two formatted rows are equal in all columns if they agree on these.
 ROW_IDENTITY = ["extract_date", "property_code", ROW_PRINT]
 
-_BY_DATE = PARTITION_COLUMNS["listings"]
 _STAGED_REPAIR = "_staged_repair"
 _APPLIED_MARKER = "_APPLIED"
 
@@ -42,20 +48,18 @@ def append_load(load: DataFrame, rent: PlaceLookups, table_path: str) -> None:
     """
     formatted = format_listings(load, rent)
     if files.exists(load.sparkSession, table_path):
-        _apply_staged_repair(load.sparkSession, table_path)
         row_print = fingerprint(LISTINGS)
-        stored = read_table(load.sparkSession, table_path, LISTINGS).where(F.col("extract_date").isin(dates_of(load)))
+        stored = _open_for_update(load.sparkSession, table_path).where(F.col("extract_date").isin(dates_of(load)))
         known = stored.withColumn(ROW_PRINT, row_print)
         formatted = formatted.withColumn(ROW_PRINT, row_print).join(known, ROW_IDENTITY, "left_anti")
-    append_rows(formatted.selectExpr(*LISTINGS.names), table_path, _BY_DATE)
+    append_rows(formatted.selectExpr(*LISTINGS.names), table_path, BY_DATE)
 
 
 def append_and_report(load: DataFrame, rent: PlaceLookups, table_path: str) -> DataFrame:
     """Append a load, and return ``rows_added`` and ``rows_after`` for each extract date that gained rows."""
-    _apply_staged_repair(load.sparkSession, table_path)
     touched = F.col("extract_date").isin(dates_of(load))
     # A table lists its files when it is opened, so this one keeps showing the rows from before the append.
-    before = read_or_empty(load.sparkSession, table_path, LISTINGS).select("extract_date", F.lit(-1).alias("change"))
+    before = _open_for_update(load.sparkSession, table_path).select("extract_date", F.lit(-1).alias("change"))
     append_load(load, rent, table_path)
     after = read_table(load.sparkSession, table_path, LISTINGS).select("extract_date", F.lit(1).alias("change"))
     dates = before.unionByName(after).where(touched).groupBy("extract_date")
@@ -69,22 +73,30 @@ def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup
     Returns the number of repaired rows per advert, date and name. Only dates with repairs are rewritten. Their new
     content is staged in full beside the table first, so the next run can finish a rewrite that was cut short.
     """
-    _apply_staged_repair(spark, table_path)
     spellings = other_lookup.aliases.groupBy("spelling").agg(F.min("place_id"), F.count("*").alias("places"))
-    unambiguous = spellings.where(F.col("places") == 1).drop("places").toDF("neighborhood", "recovered_id")
-    stored = read_table(spark, table_path, LISTINGS)
+    unambiguous = spellings.where(F.col("places") == 1).drop("places").toDF("neighborhood", "id_neighborhood")
+    stored = _open_for_update(spark, table_path)
+    lacks_id = F.col("id_neighborhood").isNull()
+    retried = join_lookup(stored.where(lacks_id).drop("id_neighborhood"), unambiguous, ["neighborhood"], "left")
 
-    recovered = join_lookup(stored.where(F.col("id_neighborhood").isNull()), unambiguous, ["neighborhood"])
-    keys = ["property_code", "extract_date", "neighborhood", F.col("recovered_id").alias("id_neighborhood")]
-    repairs = materialize(recovered.groupBy(*keys).agg(F.count("*").alias("row_count")), "repairs")
+    repaired = retried.where(~lacks_id).groupBy("property_code", "extract_date", "neighborhood", "id_neighborhood")
+    repairs = materialize(repaired.agg(F.count("*").alias("row_count")), "repairs")
     if dates := repairs.agg(F.collect_set("extract_date")).first()[0]:
-        affected = join_lookup(stored.where(F.col("extract_date").isin(dates)), unambiguous, ["neighborhood"], "left")
-        repaired = affected.withColumn("id_neighborhood", F.coalesce("id_neighborhood", "recovered_id"))
-        replace_table(repaired.selectExpr(*LISTINGS.names), _staging_path(table_path))
+        all_rows = stored.where(~lacks_id).unionByName(gathered_by(retried, BY_DATE))
+        replace_table(all_rows.where(F.col("extract_date").isin(dates)), _staging_path(table_path))
         _apply_staged_repair(spark, table_path)
     return repairs
 
 
+def _open_for_update(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored rows, after finishing any repair that was cut short."""
+    if files.exists(spark, table_path):
+        if not all(name.startswith("extract_date=") for name in files.list_names(spark, table_path)):
+            raise ValueError(f"{table_path} is not stored by extract date; write its zone with listings_by_date")
+        _apply_staged_repair(spark, table_path)
+    return read_or_empty(spark, table_path, LISTINGS)
+
+
 def _staging_path(table_path: str) -> str:
     # Readers of the table skip the underscore, and a rebuild of the table discards the staged rows along with it.
     return files.child(table_path, _STAGED_REPAIR, "rows")
@@ -94,5 +106,5 @@ def _apply_staged_repair(spark: SparkSession, table_path: str) -> None:
     staged = _staging_path(table_path)
     marker = files.child(staged, _APPLIED_MARKER)
     if files.is_finished(spark, staged) and not files.exists(spark, marker):
-        replace_partitions(read_table(spark, staged, LISTINGS), table_path, _BY_DATE)
+        replace_partitions(read_table(spark, staged, LISTINGS), table_path, BY_DATE)
         files.write_marker(spark, marker)

@@ -20,7 +20,7 @@ from zoneflow.plans.formatting import format_listing_columns
 from zoneflow.plans.indicators import monthly_price_figures, placed_flat_sales
 from zoneflow.schemas import DATE, DOUBLE, INT, LONG, PLACE_IDS, TEXT, struct_of
 from zoneflow.sources import files
-from zoneflow.sources.parquet import append_rows, read_or_empty, replace_partitions
+from zoneflow.sources.parquet import append_rows, gathered_by, read_or_empty, replace_partitions
 from zoneflow.sources.raw import PlaceLookups
 from zoneflow.sources.scratch import materialize
 
@@ -37,9 +37,9 @@ _LEDGER = struct_of(
 )
 
 
-def _in_months_of(load: DataFrame) -> Column:
-    """A filter on ``year`` and ``month`` for the months of a load of raw adverts, as literals that prune partitions."""
-    (months,) = load.select(*year_and_month(snapshot_date())).agg(F.collect_set(month_number())).first()
+def _in_months_of(rows: DataFrame) -> Column:
+    """A filter for the ``year`` and ``month`` values of some rows, as literals that let Spark skip other partitions."""
+    (months,) = rows.agg(F.collect_set(month_number())).first()
     return month_number().isin(months)
 
 
@@ -63,18 +63,19 @@ class MonthlyIndicator:
         return read_or_empty(self.spark, files.child(self.folder, "figures"), self.summarize(self._ledger()).schema)
 
     def refresh(self, load: DataFrame) -> None:
-        """Enter the unseen rows of a load of raw adverts, and replace the figures of the load's months.
+        """Enter the unseen rows of a load of raw adverts, and replace the figures of the months it has rows for.
 
         The figures are derived from the ledger alone, so repeating a refresh completes one that was cut short and
         changes nothing otherwise.
         """
-        touched = _in_months_of(load)
         rows = self.select(format_listing_columns(load, self.rent))
-        entries = rows.withColumn(ROW_PRINT, fingerprint(rows.schema)).select("*", *year_and_month())
+        identified = rows.withColumn(ROW_PRINT, fingerprint(rows.schema)).select("*", *year_and_month())
+        entries = materialize(identified.select(*_LEDGER.names), "entries")
+        touched = _in_months_of(entries)
         unseen = entries.join(self._ledger().where(touched), ROW_IDENTITY, "left_anti")
-        append_rows(unseen.select(*_LEDGER.names), files.child(self.folder, "ledger"), _BY_MONTH)
+        append_rows(gathered_by(unseen, _BY_MONTH), files.child(self.folder, "ledger"), _BY_MONTH)
         figures = self.summarize(self._ledger().where(touched))
-        replace_partitions(figures, files.child(self.folder, "figures"), _BY_MONTH)
+        replace_partitions(gathered_by(figures, _BY_MONTH), files.child(self.folder, "figures"), _BY_MONTH)
 
     def _ledger(self) -> DataFrame:
         return read_or_empty(self.spark, files.child(self.folder, "ledger"), _LEDGER)
@@ -105,7 +106,7 @@ def monthly_income_estimates(
 
 def refresh_and_report(flat_prices: MonthlyIndicator, load: DataFrame) -> DataFrame:
     """Refresh the monthly flat prices, and return the figures that gained rows as they were before and after."""
-    keys, touched = [*_BY_MONTH, *PLACE_IDS], _in_months_of(load)
+    keys, touched = [*_BY_MONTH, *PLACE_IDS], _in_months_of(load.select(*year_and_month(snapshot_date())))
 
     def figures(moment: str) -> DataFrame:
         stored = flat_prices.read().where(touched).select(*keys, "row_count", "price")

@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow.incremental import history
 from zoneflow.incremental.listings import backfill_neighborhood_ids
 from zoneflow.incremental.revisions import RevisedIncome, RevisedPrices
-from zoneflow.plans.queries import working_zone
+from zoneflow.plans.formatting import write_zone
 from zoneflow.plans.views import Views
-from zoneflow.sources.parquet import replace_table
+from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.raw import RawTables
 from zoneflow.sources.scratch import new_folder, new_path
+from zoneflow.sources.zone import Zone
 
 
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the adverts' price history, with one validity period per advert and asking price."""
     periods = history.price_history(RawTables(spark, tables_dir).read("listings"))
-    return replace_table(periods, new_path(spark, "price_history"))
+    return replace_and_read(periods, new_path(spark, "price_history"))
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,5 +44,6 @@ def merge_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backfill_unmatched_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the formatted adverts, repair missing neighborhood ids from the office's lookup and list the repairs."""
-    table_path = working_zone(spark, tables_dir, "listings").path("listings")
-    return backfill_neighborhood_ids(spark, table_path, RawTables(spark, tables_dir).income_lookups.neighborhood)
+    raw = RawTables(spark, tables_dir)
+    zone = write_zone(raw, Zone(spark, new_folder(spark, "zone"), listings_by_date=True), ["listings"])
+    return backfill_neighborhood_ids(spark, zone.path("listings"), raw.income_lookups.neighborhood)

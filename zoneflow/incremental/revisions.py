@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zoneflow.concurrency import run_together
 from zoneflow.functions.numbers import parse_number
@@ -33,7 +34,7 @@ _INCOME = struct_of(
 # A revision without an amount withdraws the figure. It stays stored, so that an older release cannot revive it.
 _PRICES = struct_of(
     **dict.fromkeys(_PRICE_KEYS, TEXT),
-    base=struct_of(amount=DOUBLE),
+    base=DOUBLE,
     revision=struct_of(file_name=TEXT, line_id=LONG, amount=DOUBLE),
 )
 
@@ -44,8 +45,9 @@ def _merge_greatest(table: KeyedTable, rows: DataFrame, part: str) -> None:
     def keep_greater(stored: Column, incoming: Column) -> Column:
         return stored.withField(part, F.greatest(stored[part], incoming[part]))
 
-    candidates = rows.dropna(subset=table.keys).groupBy(*table.keys)
-    winners = candidates.agg(F.max(F.struct(*table.schema[part].dataType.names)).alias(part))
+    kind = table.schema[part].dataType
+    candidate = F.struct(*kind.names) if isinstance(kind, StructType) else F.col(part)
+    winners = rows.dropna(subset=table.keys).groupBy(*table.keys).agg(F.max(candidate).alias(part))
     table.merge(conform(winners, table.schema), keep_greater)
 
 
@@ -94,7 +96,7 @@ class RevisedPrices:
     def load_base(self, price_measures: DataFrame, neighborhood_lookup: Lookup) -> None:
         """Store the raw price rows. Of several amounts for a figure, the greatest is kept."""
         by_name = price_measures.groupBy("any_year", "nom_barri", "preu_mitja_habitatge")
-        amounts = by_name.agg(F.max(parse_number(F.col("valor"))).alias("amount")).dropna()
+        amounts = by_name.agg(F.max(parse_number(F.col("valor"))).alias("base")).dropna()
         placed = Level("nom_barri", neighborhood_lookup, "id_neighborhood").attach_ids(amounts, "inner")
         _merge_greatest(self._table, placed, "base")
 
@@ -110,8 +112,8 @@ class RevisedPrices:
 
     def read(self) -> DataFrame:
         """The figures in force, each with its amount before any revision and its revising line."""
-        amount = F.when(F.col("revision").isNull(), F.col("base.amount")).otherwise(F.col("revision.amount"))
+        amount = F.when(F.col("revision").isNull(), F.col("base")).otherwise(F.col("revision.amount"))
         figures = self._table.read().select(
-            *_PRICE_KEYS, amount.alias("amount"), F.col("base.amount").alias("base_amount"), "revision.line_id"
+            *_PRICE_KEYS, amount.alias("amount"), F.col("base").alias("base_amount"), "revision.line_id"
         )
         return figures.dropna(subset=["amount"])

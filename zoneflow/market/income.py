@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.tables import mean_by, where_present
 from zoneflow.schemas import PLACE_IDS
+from zoneflow.sources.scratch import materialize
 
 # Years outside this range are typing errors, and would stretch a series over thousands of made-up rows.
 PLAUSIBLE_YEARS = (1900, 2100)
@@ -86,8 +87,8 @@ def with_latest_income(listings: DataFrame, income: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct("year", "rfd")), asc=False)
     series = yearly_income(income).groupBy("id_neighborhood").agg(newest_first.alias("series"))
     as_of = F.get(F.filter("series", lambda entry: entry["year"] <= F.year("extract_date")), 0)
-    joined = join_lookup(listings, series, ["id_neighborhood"], "left").withColumn("as_of", as_of)
-    return joined.select(
+    joined = join_lookup(listings, materialize(series, "income_series"), ["id_neighborhood"], "left")
+    return joined.withColumn("as_of", as_of).select(
         *listings.columns,
         F.col("as_of.year").alias("income_year"),
         "as_of.rfd",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.market import income, price_index, prices, spread, supply
 from zoneflow.plans.views import Views
-from zoneflow.sources.parquet import replace_table
+from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.raw import RawTables
 from zoneflow.sources.scratch import new_path
 
@@ -93,7 +93,7 @@ def listings_with_latest_income(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_distinct_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch per province and month, and estimate distinct adverts for every period from the stored ones."""
     sketches = supply.monthly_advert_sketches(RawTables(spark, tables_dir).read("listings"))
-    return supply.distinct_adverts(replace_table(sketches, new_path(spark, "advert_sketches")))
+    return supply.distinct_adverts(replace_and_read(sketches, new_path(spark, "advert_sketches")))
 
 
 def stratified_listing_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

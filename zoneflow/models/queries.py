@@ -13,7 +13,7 @@ from zoneflow.models.validation import cross_validate
 from zoneflow.plans import indicators
 from zoneflow.plans.features import join_means
 from zoneflow.plans.views import Views
-from zoneflow.sources.parquet import replace_table
+from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.scratch import materialize, new_folder, new_path
 
 
@@ -31,7 +31,7 @@ def ml_predict_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     incomes = materialize(indicators.income_by_neighborhood(views.income), "incomes")
     income.fit_income_line(income.complete_features(join_means(sale_prices, incomes, views.neighborhoods)), store)
     estimates = income.estimate_income(store.load_latest(), sale_prices, incomes)
-    return replace_table(estimates, new_path(spark, "income_estimates"))
+    return replace_and_read(estimates, new_path(spark, "income_estimates"))
 
 
 def income_model_multi_feature(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Market segments: k-means over standardized mean price and mean income.
 
 MLlib's k-means starts from a random sample that depends on partitioning. Starting from equal-count price bands instead
-gives the same segments on every run, and ones that fit at least as well as those bands.
+gives the same segments on every run, and ones that fit at least as well as those bands. The long way from the bands to
+nearly final centres is covered on a fixed-size histogram, which leaves only a few passes over the rows.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -21,19 +23,26 @@ SETTLED_SHARE = 0.01
 
 _AXES = ("price", "rfd")
 _MAX_STEPS = 100
+# Histogram cells are a quarter of a standard deviation wide at the mean and widen outward, up to this many per side.
+_CELLS_PER_DEVIATION = 4
+_CELLS_PER_SIDE = 20
+
+Centres = Mapping[int, Sequence[float]]
 
 
 def market_segments(complete: DataFrame, count: int = 5) -> DataFrame:
     """Add each row's ``segment``, numbered from 1 by rising price, and its centre. Reads the rows several times."""
-    row_count, cuts, *deviations = complete.agg(
+    row_count, cuts, means, deviations = complete.agg(
         F.count("*"),
         F.percentile_approx("price", [band / count for band in range(1, count + 1)]),
-        *[F.when(varies(axis), F.stddev_pop(axis)) for axis in _AXES],
+        F.array(*map(F.avg, _AXES)),
+        F.array(*[F.when(varies(axis), F.stddev_pop(axis)) for axis in _AXES]),
     ).first()
     scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
 
-    label = sum(((F.col("price") > cut).cast("int") for cut in cuts or []), F.lit(0))
-    segments = _describe(complete, F.struct(F.lit(0.0).alias("distance"), label.alias("label")), label)
+    nearest = _nearest(_rough_centres(complete, cuts, means, scales) if row_count else {}, scales)
+    label = nearest["label"]
+    segments = _describe(complete, nearest, label)
     for _ in range(_MAX_STEPS):
         centres = {segment.label: (segment.price, segment.rfd) for segment in segments}
         unused = set(range(count)) - centres.keys()
@@ -48,18 +57,36 @@ def market_segments(complete: DataFrame, count: int = 5) -> DataFrame:
     else:
         log.warning("The segments had not settled after %d steps", _MAX_STEPS)
 
-    by_price = _literal({row.label: (row.price, row.rfd) for row in sorted(segments, key=lambda row: (row.price, row.rfd))})
-    number = F.array_position(by_price["label"], label).cast("int")
-    centre = F.get(by_price, F.col("segment") - 1)
-    return complete.withColumn("segment", number).withColumns({f"centre_{axis}": centre[axis] for axis in _AXES})
+    segments.sort(key=lambda segment: (segment.price, segment.rfd))
+    by_price = _literal({segment.label: (segment.price, segment.rfd) for segment in segments})
+    numbered = complete.withColumn("segment", F.array_position(by_price["label"], label).cast("int"))
+    return numbered.withColumns({f"centre_{axis}": F.get(by_price, F.col("segment") - 1)[axis] for axis in _AXES})
+
+
+def _rough_centres(complete: DataFrame, cuts: list[float], means: list[float], scales: list[float]) -> Centres:
+    """Cluster the cells of a histogram, weighted by their rows and starting from the price bands between ``cuts``."""
+    band = sum((F.col("price") > cut).cast("int") for cut in cuts)
+    standardized = [(F.col(axis) - mean) * scale for axis, mean, scale in zip(_AXES, means, scales, strict=True)]
+    bins = [F.floor(F.asinh(value) * _CELLS_PER_DEVIATION) for value in standardized]
+    bounded = [F.least(F.greatest(number, F.lit(-_CELLS_PER_SIDE)), F.lit(_CELLS_PER_SIDE)) for number in bins]
+    histogram = np.array(sorted(complete.groupBy(band, *bounded).agg(F.count("*"), *map(F.avg, _AXES)).collect()))
+
+    labels, weights, points = histogram[:, 0], histogram[:, 3], histogram[:, 4:]
+    for _ in range(_MAX_STEPS):
+        members = [labels == label for label in np.unique(labels)]
+        centres = np.array([np.average(points[member], 0, weights[member]) for member in members])
+        previous, labels = labels, (((points[:, None] - centres) * scales) ** 2).sum(axis=2).argmin(axis=1)
+        if np.array_equal(labels, previous):
+            break
+    return dict(enumerate(centres.tolist()))
 
 
-def _literal(centres: Mapping[int, Sequence[float]]) -> Column:
+def _literal(centres: Centres) -> Column:
     entries = ", ".join(f"struct({label}, {price!r}D, {rfd!r}D)" for label, (price, rfd) in centres.items())
     return F.expr(f"array({entries})").cast("array<struct<label: int, price: double, rfd: double>>")
 
 
-def _nearest(centres: Mapping[int, Sequence[float]], scales: Sequence[float]) -> Column:
+def _nearest(centres: Centres, scales: Sequence[float]) -> Column:
     """The squared ``distance`` to a row's nearest centre, and that centre's ``label``."""
 
     def measure(centre: Column) -> Column:

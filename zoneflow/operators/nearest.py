@@ -51,7 +51,7 @@ def nearest_neighbors(
     while True:
         placed = points.withColumn("cell", _cell("parent", map(F.col, _AXES), width))
         cells = materialize(_summarize_cells(placed, points_per_cell), "cells")
-        searches = materialize(_visit_cells(searches, cells, count, radius_m), "searches")
+        searches = materialize(_advance(searches, cells, count, radius_m), "searches")
         finished.append(searches.where(F.size("open_cells") == 0).select("id", "matches"))
         searches = searches.where(F.size("open_cells") > 0)
         if searches.isEmpty():
@@ -90,38 +90,45 @@ def _handed_down(placed: DataFrame, cells: DataFrame) -> DataFrame:
     return rest.select("id", *_AXES, "value", F.col("cell").alias("parent"))
 
 
-def _visit_cells(searches: DataFrame, cells: DataFrame, count: int, radius_m: int) -> DataFrame:
-    """Improve each search with the offers one level below its open cells, and keep open those that may hold better."""
-    outside_box = (F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in _AXES)
-    # A chord is never longer than its arc, so this cheap test loses nothing and spares most of the trigonometry.
-    squared_reach = F.pow(F.col("limit_m") + 1, 2)
+def _visits(searches: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each search with the cells, one level below its open ones, whose bounding box is within its limit."""
+    # A chord is never longer than its arc, so testing chords loses nothing and spares most of the trigonometry.
+    squared_reach = ((F.col("limit_m") + 1) ** 2).alias("squared_reach")
+    probes = searches.select("id", *_AXES, squared_reach, F.explode("open_cells").alias("parent"))
+    gaps = (F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in _AXES)
+    visits = join_lookup(probes, cells, ["parent"]).withColumn("squared_gap", _squared_length(gaps))
+    return visits.where(F.col("squared_gap") < F.col("squared_reach"))
 
-    def squared_chord(point: Column) -> Column:
-        return _squared_length(point[axis] - F.col(axis) for axis in _AXES)
 
-    def as_match(point: Column) -> Column:
-        distance = arc_metres(squared_chord(point))
-        return F.struct(distance.alias("distance_m"), point["id"].alias("id"), point["value"].alias("value"))
+def _best_offers(visits: DataFrame, count: int, radius_m: int) -> DataFrame:
+    """The ``count`` best offers that each search meets in the visited cells, one ``match`` per row."""
+    offer = F.col("offer")
+    squared_chord = _squared_length(offer[axis] - F.col(axis) for axis in _AXES)
+    offers = visits.select("id", *_AXES, "squared_reach", F.explode("offers").alias("offer"))
+    close = offers.where((squared_chord < F.col("squared_reach")) & (offer["id"] != F.col("id"))).select(
+        "id", arc_metres(squared_chord).alias("distance_m"), offer["id"].alias("other"), "offer.value"
+    )
+    best = top_per_group(close, ["id"], ["distance_m", "other"], count, "rank").where(F.col("distance_m") <= radius_m)
+    return best.select("id", F.struct("distance_m", F.col("other").alias("id"), "value").alias("match"))
 
-    def best_of(matches: Column) -> Column:
-        return F.slice(F.sort_array(matches), 1, count)
 
-    probes = searches.select("id", *_AXES, squared_reach.alias("squared_reach"), F.explode("open_cells").alias("parent"))
-    visits = join_lookup(probes, cells, ["parent"]).withColumn("squared_gap", _squared_length(outside_box))
-    close = F.filter("offers", lambda point: (squared_chord(point) < F.col("squared_reach")) & (point["id"] != F.col("id")))
-    best_below = F.struct(arc_metres(F.col("squared_gap")).alias("distance_m"), F.col("next_id").alias("id"))
-    findings = visits.where(F.col("squared_gap") < F.col("squared_reach")).select(
-        "id",
-        *_AXES,
-        F.filter(best_of(F.transform(close, as_match)), lambda match: match["distance_m"] <= radius_m).alias("matches"),
-        F.when(F.col("next_id").isNotNull(), F.struct(best_below.alias("best_case"), "cell")).alias("lead"),
+def _advance(searches: DataFrame, cells: DataFrame, count: int, radius_m: int) -> DataFrame:
+    """Improve each search's matches with one more level, and keep open only the cells that may hold better ones."""
+    found = _best_offers(_visits(searches, cells), count, radius_m).select("id", F.array("match").alias("matches"))
+    best_case = F.struct(arc_metres(F.col("squared_gap")).alias("distance_m"), F.col("next_id").alias("id"))
+    leads = _visits(searches, cells.drop("offers").dropna(subset=["next_id"])).select(
+        "id", F.struct(best_case.alias("best_case"), "cell").alias("lead")
+    )
+    merged = union_all([found, leads, searches.select("id", *_AXES, "matches")]).groupBy("id").agg(
+        *[F.max(axis).alias(axis) for axis in _AXES],
+        F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, count).alias("matches"),
+        F.collect_list("lead").alias("leads"),
     )
-    merged = union_all([findings, searches.select("id", *_AXES, "matches")]).groupBy("id", *_AXES)
-    merged = merged.agg(best_of(F.flatten(F.collect_list("matches"))).alias("matches"), F.collect_list("lead").alias("leads"))
-
     last_match = F.get("matches", count - 1).dropFields("value")
+
+    def is_promising(lead: Column) -> Column:
+        return F.coalesce(lead["best_case"] < last_match, lead["best_case"]["distance_m"] <= radius_m)
+
     limit = F.coalesce(last_match["distance_m"], F.lit(radius_m))
-    promising = F.filter(
-        "leads", lambda lead: F.coalesce(lead["best_case"] < last_match, lead["best_case"]["distance_m"] <= radius_m)
-    )
-    return merged.select("id", *_AXES, limit.alias("limit_m"), promising["cell"].alias("open_cells"), "matches")
+    open_cells = F.filter("leads", is_promising)["cell"]
+    return merged.select("id", *_AXES, limit.alias("limit_m"), open_cells.alias("open_cells"), "matches")

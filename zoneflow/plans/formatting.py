@@ -137,6 +137,8 @@ def summarize_zone(zone: Zone) -> DataFrame:
     return union_all([summary(name) for name in schemas.FORMATTED_TABLES])
 
 
-def run_formatting(spark: SparkSession, deliveries: Deliveries, zone_root: str) -> DataFrame:
+def run_formatting(
+    spark: SparkSession, deliveries: Deliveries, zone_root: str, *, listings_by_date: bool = False
+) -> DataFrame:
     """The formatting job: rebuild the whole zone from the delivered files, and return its summary."""
-    return summarize_zone(write_zone(RawFiles(spark, deliveries), Zone(spark, zone_root)))
+    return summarize_zone(write_zone(RawFiles(spark, deliveries), Zone(spark, zone_root, listings_by_date)))

@@ -16,7 +16,7 @@ from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.tables import narrow_to
 from zoneflow.plans.formatting import LISTING_PLACES, REPORT_COLUMNS, date_listings
 from zoneflow.schemas import ADVERT
-from zoneflow.sources.parquet import replace_table
+from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.raw import PlaceLookups
 
 
@@ -39,8 +39,8 @@ def validate(raw_listings: DataFrame, clean_path: str, quarantine_path: str) ->
     clean, quarantine = run_together(
         raw_listings.sparkSession,
         [
-            partial(replace_table, judged.where(passes).drop("reasons"), clean_path),
-            partial(replace_table, judged.where(~passes), quarantine_path),
+            partial(replace_and_read, judged.where(passes).drop("reasons"), clean_path),
+            partial(replace_and_read, judged.where(~passes), quarantine_path),
         ],
     )
     return clean, quarantine

@@ -13,7 +13,7 @@ from zoneflow.functions.numbers import parse_number
 from zoneflow.operators.reconcile import Level, Lookup
 from zoneflow.operators.tables import sentinel_to_null
 from zoneflow.schemas import MISSING_MARKER
-from zoneflow.sources.parquet import replace_table
+from zoneflow.sources.parquet import replace_and_read
 
 TYPED_COLUMNS = ("year", "nom_districte", "nom_barri", "preu_mitja_habitatge", "amount")
 
@@ -28,8 +28,8 @@ def clean_measures(price_measures: DataFrame, clean_path: str, quarantine_path:
     clean, quarantine = run_together(
         price_measures.sparkSession,
         [
-            partial(replace_table, typed.where(~is_incomplete).select(*TYPED_COLUMNS), clean_path),
-            partial(replace_table, typed.where(is_incomplete).select("original.*"), quarantine_path),
+            partial(replace_and_read, typed.where(~is_incomplete).select(*TYPED_COLUMNS), clean_path),
+            partial(replace_and_read, typed.where(is_incomplete).select("original.*"), quarantine_path),
         ],
     )
     return clean, quarantine

@@ -36,7 +36,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later upserts do not change the returned rows."""
-        return self._newest(self._parts())
+        parts = self._parts()
+        return self._overlay(parts) if parts else summary_table(self.spark, [], self.schema)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, given once per key. Either all of them become visible or none."""
@@ -44,7 +45,7 @@ class KeyedTable:
         is_whole = len(parts) >= self.max_folders
         rows = rows.select(*self.schema.names)
         path = self._path(max(self._numbers(), default=0) + 1)
-        replace_table(self._newest([*parts, rows]) if is_whole else rows, path)
+        replace_table(self._overlay([*parts, materialize(rows, "changes")]) if is_whole else rows, path)
         if is_whole:
             files.write_marker(self.spark, files.child(path, _WHOLE_TABLE_MARKER))
 
@@ -90,8 +91,17 @@ class KeyedTable:
         return parts[::-1]
 
     def _newest(self, parts: Sequence[DataFrame]) -> DataFrame:
-        if len(parts) <= 1:
-            return parts[0] if parts else summary_table(self.spark, [], self.schema)
+        """Each key's row from the last part that has it."""
+        if len(parts) == 1:
+            return parts[0]
         rows = union_all([part.withColumn("_recency", F.lit(recency)) for recency, part in enumerate(parts)])
         newest = rows.groupBy(*self.keys).agg(F.max_by(self._values(), "_recency").alias("_values"))
-        return newest.select(*self.keys, "_values.*").select(*self.schema.names)
+        return newest.select(*self.keys, "_values.*")
+
+    def _overlay(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The same rows as :meth:`_newest`, without shuffling the first and largest part while the others are small."""
+        base, *changes = parts
+        if not changes:
+            return base
+        unchanged = base.join(union_all(changes), list(self.keys), "left_anti")
+        return unchanged.unionByName(self._newest(changes)).select(*self.schema.names)

@@ -89,6 +89,6 @@ def parse_price_rows(lines: DataFrame) -> DataFrame:
     return checked.withColumn("fields", F.when(F.col("is_valid"), fields)).select(*LINE_COLUMNS, "is_valid", *values)
 
 
-def quarantine_invalid(parsed: DataFrame, path: str) -> DataFrame:
+def quarantine_invalid(parsed: DataFrame, path: str) -> None:
     """Store the invalid lines with their file name and raw text, so that someone can ask for a correction."""
-    return replace_table(parsed.where(~F.col("is_valid")).select(*LINE_COLUMNS), path)
+    replace_table(parsed.where(~F.col("is_valid")).select(*LINE_COLUMNS), path)

@@ -15,7 +15,8 @@ from zoneflow.sources import files
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table by its declared schema, with partition columns in their declared places."""
-    return spark.read.schema(schema).parquet(files.literal(path)).selectExpr(*map(quoted, schema.names))
+    table = spark.read.schema(schema).parquet(files.literal(path))
+    return table if table.columns == schema.names else table.selectExpr(*map(quoted, schema.names))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -23,21 +24,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return read_table(spark, path, schema) if files.exists(spark, path) else summary_table(spark, [], schema)
 
 
-def _writer(table: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    # Rebalancing gathers small partitions into few files and, unlike repartitioning, splits large ones across tasks.
-    arranged = table.hint("rebalance", *partition_by) if partition_by else table
-    return arranged.write.partitionBy(*partition_by)
+def gathered_by(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that each partition is written as few files. Unlike ``repartition``, this splits large ones."""
+    return table.hint("rebalance", *partition_by)
 
 
-def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace whatever is stored at ``path``."""
+    table.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+
+
+def replace_and_read(table: DataFrame, path: str) -> DataFrame:
     """Replace whatever is stored at ``path``, and return the table as read back."""
-    _writer(table, partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    replace_table(table, path)
     return read_table(table.sparkSession, path, table.schema)
 
 
 def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions for which ``table`` has rows."""
-    _writer(table, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    table.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
 def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -46,5 +51,5 @@ def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     Hadoop's committer publishes all task output that it finds under the current attempt number, even what a killed
     job left there. A number of its own keeps each append from adopting such leftovers.
     """
-    attempt = 1 + secrets.randbelow(2**30)
-    _writer(table, partition_by).option("mapreduce.job.application.attempt.id", attempt).parquet(path, mode="append")
+    writer = table.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+    writer.partitionBy(*partition_by).parquet(path, mode="append")

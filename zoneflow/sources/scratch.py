@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.sources import files
-from zoneflow.sources.parquet import replace_table
+from zoneflow.sources.parquet import replace_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,4 +44,4 @@ def materialize(table: DataFrame, name: str = "step") -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives Spark the table's real size for planning joins.
     """
-    return replace_table(table, new_path(table.sparkSession, name))
+    return replace_and_read(table, new_path(table.sparkSession, name))

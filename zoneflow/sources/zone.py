@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from zoneflow.operators.tables import conform
 from zoneflow.schemas import FORMATTED_TABLES
 from zoneflow.sources import files
-from zoneflow.sources.parquet import read_table, replace_table
+from zoneflow.sources.parquet import gathered_by, read_table, replace_table
 
-PARTITION_COLUMNS = {"listings": ("extract_date",)}
+BY_DATE = ("extract_date",)
 
 
 @dataclass(frozen=True)
 class Zone:
-    """Holds the tables ``listings``, ``income``, ``price``, ``district`` and ``neighborhood``."""
+    """Holds the tables ``listings``, ``income``, ``price``, ``district`` and ``neighborhood``.
+
+    With ``listings_by_date``, adverts are written in one partition per extract date. Appending to the table and
+    repairing it need that layout, but it costs a second shuffle of the largest table. Reading works with either.
+    """
 
     spark: SparkSession
     root: str
+    listings_by_date: bool = False
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -32,7 +37,10 @@ class Zone:
         files.require_finished(self.spark, self.path(name))
         return read_table(self.spark, self.path(name), FORMATTED_TABLES[name])
 
-    def replace(self, name: str, table: DataFrame) -> DataFrame:
-        """Store a table in place of the old one, and return it as read back."""
-        path = self.path(name)
-        return replace_table(conform(table, FORMATTED_TABLES[name]), path, PARTITION_COLUMNS.get(name, ()))
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Store a table in place of the old one."""
+        path, declared = self.path(name), conform(table, FORMATTED_TABLES[name])
+        if name == "listings" and self.listings_by_date:
+            replace_table(gathered_by(declared, BY_DATE), path, BY_DATE)
+        else:
+            replace_table(declared, path)

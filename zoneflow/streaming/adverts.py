@@ -35,7 +35,8 @@ class PriceCuts:
 
     def start(self, feed: AdvertFeed) -> StreamingQuery:
         """Follow the feed."""
-        return feed.for_each_load(self.apply)
+        adverts = feed.adverts().select("property_code", "snapshot_folder", "operation", "price")
+        return feed.start(adverts, lambda load, _number: self.apply(load))
 
     def apply(self, load: DataFrame) -> None:
         """Merge a load of raw adverts into the stored prices, and work out the cuts of those adverts again."""
@@ -74,7 +75,7 @@ class MarketSpells:
     def start(self, feed: AdvertFeed) -> StreamingQuery:
         """Follow the feed. The state store holds the set of dates of each advert."""
         adverts = feed.adverts().groupBy("property_code").agg(F.sort_array(F.collect_set(snapshot_date())).alias("dates"))
-        return feed.for_each_batch(self._with_spells(adverts), lambda changed, _number: self._table.upsert(changed))
+        return feed.start(self._with_spells(adverts), lambda changed, _number: self._table.upsert(changed))
 
     def read(self) -> DataFrame:
         """One row per spell, open ones included."""

@@ -37,12 +37,11 @@ class AdvertFeed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.landing_folder)
 
-    def for_each_load(self, apply: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Start handing each batch of raw adverts to an incremental job that is safe to repeat."""
-        return self.for_each_batch(self.adverts(), lambda load, _number: apply(load))
+    def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start a stream derived from :meth:`adverts`. ``apply`` gets each batch's new or changed rows and its number.
 
-    def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start a stream derived from :meth:`adverts`. ``apply`` gets each batch's new or changed rows and number."""
+        Spark cannot prune columns from inside ``apply``, so ``stream`` should already select the ones that are needed.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint_folder)

@@ -34,7 +34,8 @@ class ArrivalMonitor:
 
     def start(self, feed: AdvertFeed, neighborhood_lookup: Lookup) -> StreamingQuery:
         """Follow the feed."""
-        return feed.for_each_batch(feed.adverts(), partial(self.apply, neighborhood_lookup=neighborhood_lookup))
+        adverts = feed.adverts().select("landed_at", "snapshot_folder", "neighborhood")
+        return feed.start(adverts, partial(self.apply, neighborhood_lookup=neighborhood_lookup))
 
     def apply(self, batch: DataFrame, number: int, neighborhood_lookup: Lookup) -> None:
         """Add a batch of raw adverts. Batch numbers must rise, as Spark's do."""

@@ -12,9 +12,9 @@ from zoneflow.streaming.feed import AdvertFeed
 
 def start_formatting(feed: AdvertFeed, rent: PlaceLookups, table_path: str) -> StreamingQuery:
     """Append each distinct formatted row to the ``listings`` table exactly once."""
-    return feed.for_each_load(lambda load: append_load(load, rent, table_path))
+    return feed.start(feed.adverts(), lambda load, _number: append_load(load, rent, table_path))
 
 
 def start_indicator(feed: AdvertFeed, indicator: MonthlyIndicator) -> StreamingQuery:
     """After each batch, bring the months that it touches up to date."""
-    return feed.for_each_load(indicator.refresh)
+    return feed.start(feed.adverts(), lambda load, _number: indicator.refresh(load))
