@@ -153,3 +153,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def stored_files(folder: Path) -> dict[Path, int]:
+    """The data files under a folder with their times of writing, to show that nothing was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

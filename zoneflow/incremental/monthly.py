@@ -99,7 +99,8 @@ def monthly_income_estimates(
 
     def estimates(sales: DataFrame) -> DataFrame:
         months = sales.groupBy(*_BY_MONTH, "id_neighborhood")
-        return predict(model, months.agg(F.count("*").alias("row_count"), F.avg("price").alias("price")), "predicted_rfd")
+        means = months.agg(F.count("*").alias("row_count"), F.avg("price").alias("price"))
+        return predict(model, means, "predicted_rfd")
 
     return MonthlyIndicator(spark, folder, rent, priced_sales, estimates)
 

@@ -28,9 +28,9 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_income_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the yearly income, merge the later releases into it and return the result."""
-    views, table = Views.of_tables(spark, tables_dir), RevisedIncome(spark, new_folder(spark, "income"))
-    table.load_base(views.income)
-    table.apply(views.raw.read("income_lines"), views.raw.income_lookups.neighborhood, new_path(spark, "rejected_lines"))
+    raw, table = RawTables(spark, tables_dir), RevisedIncome(spark, new_folder(spark, "income"))
+    table.load_base(Views(raw).income)
+    table.apply(raw.read("income_lines"), raw.income_lookups.neighborhood, new_path(spark, "rejected_lines"))
     return table.read()
 
 

@@ -40,7 +40,7 @@ _PRICES = struct_of(
 
 
 def _merge_greatest(table: KeyedTable, rows: DataFrame, part: str) -> None:
-    """Merge rows into the ``base`` or the ``revision`` of a table. The greatest wins, by that part's fields in order."""
+    """Merge rows into the ``base`` or the ``revision`` of a table. The greatest wins, field by field."""
 
     def keep_greater(stored: Column, incoming: Column) -> Column:
         return stored.withField(part, F.greatest(stored[part], incoming[part]))
@@ -79,11 +79,10 @@ class RevisedIncome:
 
     def read(self) -> DataFrame:
         """The figures in force, each marked as ``kept``, ``updated`` or ``inserted`` and with its revising line."""
-        is_kept = F.col("revision").isNull()
-        figures = [
-            F.when(is_kept, F.col("base")[name]).otherwise(F.col("revision")[name]).alias(name) for name in ("rfd", "pop")
-        ]
-        action = F.when(is_kept, "kept").when(F.col("base").isNull(), "inserted").otherwise("updated")
+        base, revision = F.col("base"), F.col("revision")
+        is_kept = revision.isNull()
+        figures = [F.when(is_kept, base[name]).otherwise(revision[name]).alias(name) for name in ("rfd", "pop")]
+        action = F.when(is_kept, "kept").when(base.isNull(), "inserted").otherwise("updated")
         return self._table.read().select(*_INCOME_KEYS, *figures, action.alias("merge_action"), "revision.line_id")
 
 

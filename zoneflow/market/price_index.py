@@ -31,12 +31,13 @@ def mix_adjusted_index(listings: DataFrame) -> DataFrame:
     equations.sort(key=lambda equation: equation.month)
 
     effects = _month_effects(np.array([row.overlap for row in equations]), np.array([row.excess for row in equations]))
-    index = summary_table(
+    months = summary_table(
         listings.sparkSession,
         [(row.month, row.rows, effects.get(position)) for position, row in enumerate(equations)],
         struct_of(month_start=DATE, row_count=LONG, effect=DOUBLE),
     )
-    return index.select(*year_and_month("month_start"), "row_count", (BASE_INDEX * F.exp("effect")).alias("price_index"))
+    price_index = (BASE_INDEX * F.exp("effect")).alias("price_index")
+    return months.select(*year_and_month("month_start"), "row_count", price_index)
 
 
 def _month_equations(cells: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.adverts import has_price_and_size, is_sale, price_per_m2
 from zoneflow.functions.dates import parse_year
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.operators.quantiles import exact_quantiles
 from zoneflow.operators.tables import where_present
 from zoneflow.schemas import PLACE_IDS
@@ -50,7 +50,7 @@ def price_outliers(current_adverts: DataFrame) -> DataFrame:
     value, q1, q3 = F.col("eur_m2"), F.col("q1"), F.col("q3")
     fence = FENCE_IN_QUARTILE_RANGES * (q3 - q1) + FENCE_TOLERANCE
     side = F.when(q1 - value > fence, "low").when(value - q3 > fence, "high")
-    outliers = join_lookup(sales, quartiles, ["id_neighborhood"]).where(side.isNotNull())
+    outliers = join_salted(sales, quartiles, ["id_neighborhood"]).where(side.isNotNull())
     return outliers.select("property_code", "id_neighborhood", "eur_m2", "q1", "q3", side.alias("outlier_side"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.adverts import has_price_and_size, is_sale, price_per_m2
 from zoneflow.functions.geo import is_located
 from zoneflow.operators.components import connected_components
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.operators.nearest import nearest_neighbors
 from zoneflow.sources.scratch import materialize
 
@@ -16,21 +16,24 @@ from zoneflow.sources.scratch import materialize
 SPOT_COLUMNS = ("latitude", "longitude", "size", "rooms")
 
 
+def _clues(listings: DataFrame) -> DataFrame:
+    """Each advert's distinct photos and spots in one ``clue`` column. A missing one is null, so no advert is lost."""
+    lacks_spot = F.greatest(*map(F.isnull, SPOT_COLUMNS)) | ((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    photo, spot = F.nullif("thumbnail", F.lit("")), F.when(~lacks_spot, F.struct(*SPOT_COLUMNS))
+    one_per_row = F.stack(F.lit(2), photo, F.lit(None), F.lit(None), spot).alias("photo", "spot")
+    clue = F.when(F.col("photo").isNotNull() | F.col("spot").isNotNull(), F.struct("photo", "spot"))
+    return listings.select("property_code", one_per_row).distinct().select("property_code", clue.alias("clue"))
+
+
 def same_home_clusters(listings: DataFrame) -> DataFrame:
     """Group adverts that chains of shared photos or spots connect. A home is named after its smallest advert code.
 
     Each advert is tied only to the first advert with the same clue, so a stock photo on a million adverts makes a
     million links rather than all their pairs.
     """
-    lacks_spot = F.greatest(*map(F.isnull, SPOT_COLUMNS)) | ((F.col("latitude") == 0) & (F.col("longitude") == 0))
-    photo, spot = F.nullif("thumbnail", F.lit("")), F.when(~lacks_spot, F.struct(*SPOT_COLUMNS))
-    one_per_row = F.stack(F.lit(2), photo, F.lit(None), F.lit(None), spot).alias("photo", "spot")
-    distinct = listings.select("property_code", one_per_row).distinct()
-    has_clue = F.col("photo").isNotNull() | F.col("spot").isNotNull()
-    clues = materialize(distinct.select("property_code", F.when(has_clue, F.struct("photo", "spot")).alias("clue")), "clues")
-
+    clues = materialize(_clues(listings), "clues")
     holders = clues.dropna().groupBy("clue").agg(F.min("property_code").alias("first"), F.count("*").alias("adverts"))
-    shared = join_lookup(clues, holders.where(F.col("adverts") > 1), ["clue"])
+    shared = join_salted(clues.dropna(), holders.where(F.col("adverts") > 1), ["clue"])
     links = shared.select("property_code", "first").where(F.col("property_code") != F.col("first"))
     homes = connected_components(materialize(links, "links")).withColumnRenamed("node", "property_code")
     return (
@@ -64,6 +67,7 @@ def nearest_comparables(current_adverts: DataFrame, count: int = 5, radius_m: in
     """For each sale advert, the nearest other sales of the same property type with their price per square metre."""
     sales = current_adverts.where(is_sale() & has_price_and_size() & F.col("property_type").isNotNull())
     points = _points(sales, F.col("property_type"), price_per_m2())
-    matches = nearest_neighbors(points, points, count, radius_m).select("id", F.posexplode("matches").alias("at", "match"))
+    nearest = nearest_neighbors(points, points, count, radius_m)
+    matches = nearest.select("id", F.posexplode("matches").alias("at", "match"))
     comparables = matches.select("id", F.col("at") + 1, "match.id", "match.distance_m", "match.value")
     return comparables.toDF("property_code", "comparable_no", "comparable_code", "distance_m", "comparable_eur_m2")

@@ -109,7 +109,7 @@ def _mentions(listings: DataFrame, income_series: DataFrame, price_measures: Dat
 
 
 def _usages(mentions: DataFrame) -> DataFrame:
-    """Each non-null spelling with its core, its code, the district that it is used in and its core without qualifier."""
+    """Each non-null spelling with its core, its code, the district it is used in and its core without qualifier."""
     district = F.struct(F.lit("district"), "district", "district_code", F.lit(None))
     neighborhood = F.struct(F.lit("neighborhood"), "neighborhood", "neighborhood_code", "district")
     shape = "struct<place_level: string, spelling: string, code: string, within: string>"

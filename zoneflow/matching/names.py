@@ -90,7 +90,9 @@ def recover_by_normal_form(raw: RawSource) -> DataFrame:
     """For each unmatched name, the place that it spells apart from case, accents and punctuation, if just one does."""
     keys = ["lookup_side", "place_level", "normal_form"]
     aliases = all_aliases(raw.rent_lookups, raw.income_lookups).withColumn("normal_form", normal_form("spelling"))
-    places = aliases.groupBy(*keys).agg(F.count_distinct("place_id").alias("places"), F.min("place_id").alias("first_id"))
+    places = aliases.groupBy(*keys).agg(
+        F.count_distinct("place_id").alias("places"), F.min("place_id").alias("first_id")
+    )
     unmatched = _unknown_to_lookups(_name_counts(raw), raw).dropna(subset=["raw_name"])
     id_count = F.when(F.col("normal_form") == "", 0).otherwise(F.coalesce("places", F.lit(0)))
     compared = join_lookup(unmatched.withColumn("normal_form", normal_form("raw_name")), places, keys, "left")
@@ -106,11 +108,12 @@ def recover_by_normal_form(raw: RawSource) -> DataFrame:
 
 
 def suggest_aliases(names: DataFrame, lookup: Lookup) -> DataFrame:
-    """For each unknown name in a one-column table, every place with a spelling at most two edits away, closest first."""
+    """For each unknown name in a one-column table, every place spelled at most two edits away, closest first."""
     counted = names.toDF("text").where(F.col("text") != "").groupBy("text").agg(F.count("*").alias("row_count"))
     aliases = lookup.aliases.toDF("known", "place_id")
     unknown = materialize(counted.join(aliases, F.col("text") == F.col("known"), "left_anti"), "unknown_names")
-    close = join_lookup(within_two_edits(unknown.select("text"), aliases.select("known").distinct()), aliases, ["known"])
+    pairs = within_two_edits(unknown.select("text"), aliases.select("known").distinct())
+    close = join_lookup(pairs, aliases, ["known"])
     places = close.groupBy("text", "place_id").agg(F.min(F.struct("edit_distance", "known")).alias("closest"))
     rank = F.row_number().over(Window.partitionBy("text").orderBy("closest.edit_distance", "place_id"))
     return places.join(unknown, "text").select(
@@ -123,7 +126,9 @@ def suggest_aliases(names: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
-def link_source_names(portal_names: DataFrame, office_names: DataFrame, threshold: float = LINK_SIMILARITY) -> DataFrame:
+def link_source_names(
+    portal_names: DataFrame, office_names: DataFrame, threshold: float = LINK_SIMILARITY
+) -> DataFrame:
     """Likely matches between two one-column tables of names, by trigram similarity and without any lookup."""
     pairs = similar_texts(portal_names.distinct(), office_names.distinct(), threshold)
     return pairs.toDF("portal_name", "office_name", "similarity")

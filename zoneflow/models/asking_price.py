@@ -61,9 +61,11 @@ class AskingPriceModel:
         ridge = LinearRegression(featuresCol=linear.FEATURE_VECTOR, regParam=0.001, solver="normal")
         regression = Pipeline(stages=[hasher, ridge]).fit(rows)
         unexplained = linear.predict(regression, rows).withColumn("residual", F.col("label") - F.col("prediction"))
-        places = unexplained.unpivot("residual", list(PLACE_LEVELS), "level", "place").dropna().groupBy("level", "place")
+        places = unexplained.unpivot("residual", list(PLACE_LEVELS), "level", "place").dropna()
+        # The sketch does not interpolate, so the median of a small, even count is taken from both middle values.
         middle = F.percentile_approx("residual", [0.499, 0.501], 1000)
-        return cls(regression, places.agg(F.count("*"), (middle[0] + middle[1]) / 2).toDF(*_EFFECTS.names))
+        effects = places.groupBy("level", "place").agg(F.count("*"), (middle[0] + middle[1]) / 2)
+        return cls(regression, effects.toDF(*_EFFECTS.names))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> AskingPriceModel:
@@ -76,7 +78,7 @@ class AskingPriceModel:
         return store.save(self.regression, {_EFFECTS_FOLDER: self.place_effects})
 
     def predict(self, adverts: DataFrame) -> DataFrame:
-        """Add a finite, positive ``predicted_price``. Null features and unseen places fall back on coarser knowledge."""
+        """Add a finite, positive ``predicted_price``. An unseen place falls back on the next coarser one."""
         rows, place_effect = _with_features(adverts), F.lit(0.0)
         for level in PLACE_LEVELS:
             effects = self.place_effects.where(F.col("level") == level).select("place", F.struct("adverts", "effect"))
@@ -119,5 +121,5 @@ def train_and_test(current_adverts: DataFrame, store: ModelStore, seed: int = li
         estimates = [F.col("predicted_price"), F.col("size") * F.exp(F.lit(median))]
         errors = [F.percentile_approx(F.abs(estimate / F.col("price") - 1), 0.5) for estimate in estimates]
         model_error, baseline_error = priced.where(F.col("data_split") == "test").agg(*errors).first()
-        log.info("Saved %s; median relative test error %s, against %s for the baseline", path, model_error, baseline_error)
+        log.info("Saved %s with a median relative test error of %s (baseline %s)", path, model_error, baseline_error)
     return priced.select("property_code", "price", "size", "data_split", "predicted_price")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.adverts import PLACEHOLDER_PRICE, is_flat_sale
 from zoneflow.functions.dates import month_number, year_and_month
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.operators.tables import where_present
 from zoneflow.sources.scratch import materialize
 
@@ -48,10 +48,11 @@ def forecast_flat_prices(
     districts = places.dropna(subset=["adverts"]).groupBy("id_district").agg(
         ((F.sum("sxy") + prior_weight * market_trend) / (F.sum("sxx") + prior_weight)).alias("trend"),
         (noise / (F.sum("sxx") + prior_weight)).alias("trend_variance"),
-        *[(F.sum(precision * F.col(name)) / F.sum(precision)).alias(f"district_{name}") for name in ("log_price", "time")],
+        (F.sum(precision * F.col("log_price")) / F.sum(precision)).alias("district_log_price"),
+        (F.sum(precision * F.col("time")) / F.sum(precision)).alias("district_time"),
         (1 / F.sum(precision)).alias("district_variance"),
     )
-    rows = join_lookup(places, districts, ["id_district"]).fillna(0, ["adverts", "log_price", "time"])
+    rows = join_salted(places, districts, ["id_district"]).fillna(0, ["adverts", "log_price", "time"])
     rows = rows.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
     borrowed = noise / (noise + F.col("adverts") * level_variance)
 
@@ -61,7 +62,8 @@ def forecast_flat_prices(
     target = F.col("months_ahead") + last_month
     elapsed = target - blended("time")
     centre = blended("log_price") + F.col("trend") * elapsed
-    variance = borrowed * level_variance + borrowed**2 * F.col("district_variance") + elapsed**2 * F.col("trend_variance")
+    variance = borrowed * level_variance + borrowed**2 * F.col("district_variance")
+    variance += elapsed**2 * F.col("trend_variance")
     z = NormalDist().inv_cdf((1 + coverage) / 2)
     return rows.select(
         "id_neighborhood",

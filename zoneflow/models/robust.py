@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 THRESHOLD_IN_RMSE = 1.35
 
 _MAX_STEPS = 200
+_DAMPINGS = (0, 0.01, 1)
 # The fit has converged when the mean pull of the rows on the line is this small a part of the threshold.
 _TOLERANCE = 1e-10
 _RESULT = struct_of(row_count=LONG, threshold=DOUBLE, slope=DOUBLE, intercept=DOUBLE, loss=DOUBLE)
@@ -66,7 +67,7 @@ def _minimize(points: DataFrame, threshold: float, row_count: int) -> _Trial:
     for _ in range(_MAX_STEPS):
         if has_converged(best):
             return best
-        curvatures = [(1 - damping) * best.curvature + damping * row_count * np.eye(2) for damping in (0, 1e-3, 0.05, 1)]
+        curvatures = [(1 - damping) * best.curvature + damping * row_count * np.eye(2) for damping in _DAMPINGS]
         corrections = [best.correction + np.linalg.pinv(curvature) @ best.pull for curvature in curvatures]
         best = min(_evaluate(points, threshold, corrections), key=lambda trial: (not has_converged(trial), trial.loss))
     log.warning("The robust fit had not converged after %d steps", _MAX_STEPS)

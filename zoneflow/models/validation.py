@@ -1,4 +1,4 @@
-"""Leave-one-district-out validation of the income line, in a fixed number of passes however many districts there are."""
+"""Leave-one-district-out validation of the income line, in a few passes however many districts there are."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.numbers import varies
 from zoneflow.models.income import least_squares_line
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.sources.scratch import materialize
 
 
@@ -18,7 +18,7 @@ def cross_validate(features: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     rows = materialize(complete.join(homes, "id_neighborhood").drop("id_neighborhood"), "features")
     lines = _lines_without_each_district(rows)
     error = F.col("rfd") - F.col("intercept") - F.col("slope") * F.col("price")
-    return join_lookup(rows, lines, ["id_district"]).groupBy(*lines.columns).agg(F.sqrt(F.avg(error**2)).alias("rmse"))
+    return join_salted(rows, lines, ["id_district"]).groupBy(*lines.columns).agg(F.sqrt(F.avg(error**2)).alias("rmse"))
 
 
 def _lines_without_each_district(rows: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _lines_without_each_district(rows: DataFrame) -> DataFrame:
         F.avg(income).alias("income"),
         F.when(varies(price), F.regr_sxx(income, price)).alias("sxx"),
         F.regr_sxy(income, price).alias("sxy"),
-        F.array_distinct(F.array(*extremes)).alias("extreme_districts"),
+        F.array_distinct(F.array(*extremes)).alias("outermost"),
     ).first()
 
     dx, dy = price - overall.price, income - overall.income
@@ -47,8 +47,8 @@ def _lines_without_each_district(rows: DataFrame) -> DataFrame:
     )
     line = {"slope": slope, "intercept": F.lit(overall.income) - shift_y - slope * (F.lit(overall.price) - shift_x)}
 
-    refits = [F.struct(*least_squares_line(income, F.when(district != name, price))) for name in overall.extreme_districts]
-    for name, refit in zip(overall.extreme_districts, rows.agg(*refits).first(), strict=True):
+    refits = [F.struct(*least_squares_line(income, F.when(district != name, price))) for name in overall.outermost]
+    for name, refit in zip(overall.outermost, rows.agg(*refits).first(), strict=True):
         line = {term: F.when(district == name, refit[term]).otherwise(value) for term, value in line.items()}
     return rows.groupBy("id_district").agg(
         train_rows.alias("train_rows"),

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, join_salted
 from zoneflow.session import rows_per_task
 from zoneflow.sources.scratch import materialize
 
@@ -37,15 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        followed = join_lookup(earlier, labels.toDF("leader", "final"), ["leader"], "left")
+        followed = join_salted(earlier, labels.toDF("leader", "final"), ["leader"], "left")
         labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")), "labels")
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_lookup(labels, components, ["leader"]).select("node", "component", "size")
+    return join_salted(labels, components, ["leader"]).select("node", "component", "size")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    """For each ``node``, the ``leader`` with the smallest hash among itself and its neighbors."""
+    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in "ab"]
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
 
 

@@ -31,11 +31,12 @@ def within_two_edits(texts: DataFrame, known: DataFrame, texts_per_bucket: int =
 
     Both inputs have one column of distinct, non-null texts. ``texts`` may be read more than once.
     """
-    probes, entries = (table.toDF("text").select("text", F.lit(0).alias("bucket"), F.col("text").alias("rest")) for table in (texts, known))
+    probes, entries = _one_bucket(texts), _one_bucket(known)
     candidates = []
     while True:
         entries = materialize(_split_buckets(entries, [(0, 0)]), "segments")
-        probes = _split_buckets(probes, _GROWTHS)
+        # Spark's statistics overlook the fan-out, and without the hint it might choose to broadcast the probes.
+        probes = _split_buckets(probes, _GROWTHS).hint("merge")
         # Once no more than two characters are left open, all texts of a bucket are that close to each other.
         sizes = entries.where(F.length("rest") > MAX_EDITS).groupBy("bucket").count()
         crowded = sizes.where(F.col("count") > texts_per_bucket).select("bucket")
@@ -52,8 +53,12 @@ def within_two_edits(texts: DataFrame, known: DataFrame, texts_per_bucket: int =
     return pairs.where(F.col("edit_distance") >= 0).distinct()
 
 
+def _one_bucket(texts: DataFrame) -> DataFrame:
+    return texts.toDF("text").select("text", F.lit(0).alias("bucket"), F.col("text").alias("rest"))
+
+
 def _split_buckets(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """For each way to leave out two segments of ``rest``: a finer ``bucket``, and those segments as the new ``rest``."""
+    """For each way to leave out two segments of ``rest``: a finer ``bucket``, and those two as the new ``rest``."""
     ways = ", ".join(f"struct{pair + growth}" for pair in combinations(range(_SEGMENTS), 2) for growth in growths)
     rows = rows.select("*", F.inline(F.expr(f"array({ways})")).alias("first", "second", "growth_1", "growth_2"))
     growth_1, growth_2 = F.col("growth_1"), F.col("growth_2")

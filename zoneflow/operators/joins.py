@@ -1,4 +1,9 @@
-"""Equi-joins to tables that may be of any size, from rows whose keys may be badly skewed."""
+"""Equi-joins to tables that may be of any size, from rows whose keys may be badly skewed.
+
+Both joins broadcast a lookup only after checking its size. Beyond that they shuffle, and differ in how they split hot
+keys. :func:`join_salted` counts the keys first, which suits stored tables where that is a scan of one column.
+:func:`join_lookup` leaves it to adaptive execution, which suits derived rows that would be costly to compute twice.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +16,7 @@ from zoneflow.session import rows_per_task
 
 # Bounds the broadcast list of hot keys at two numbers per key. Keys beyond it are joined unsalted, losing no row.
 MAX_SALTED_KEYS = 100_000
+
 _SLICES_PER_PARTITION = 4
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -26,29 +32,37 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a table with few rows per key: by broadcast while it is small, by a salted shuffle beyond that."""
+    """Join to a table with few rows per key, in a shape whose oversized partitions Spark can always split.
+
+    Adaptive execution only splits a join whose inputs are both freshly shuffled and whose partitioning nothing later
+    relies on. An extra key that exists only inside the join makes sure of both.
+    """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    left, right = (table.withColumn("_key", F.xxhash64(*on)) for table in (rows, lookup))
+    return left.join(right, ["_key", *on], how).drop("_key")
 
 
-def salted_join(
+def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     *,
-    spread: Column | None = None,
     key_counts: DataFrame | None = None,
+    spread: Column | None = None,
 ) -> DataFrame:
-    """A shuffle join that cuts each hot key of ``rows`` into task-sized slices and copies its lookup rows to each.
+    """Join to a table, cutting each hot key of ``rows`` into task-sized slices that each get a copy of its lookup rows.
 
-    ``spread`` is a whole number that picks a row's slice. The default, the partition that the row comes from, is stable
-    under task retries and also splits a mass of identical rows. An expression over the row's own columns lets later
-    filters pass below the join. ``key_counts`` (``on`` and ``count``) saves a pass if the caller already has them.
+    ``key_counts`` has the ``on`` columns and a ``count`` that adds up to the work per key; by default every row counts
+    1. ``spread`` is a whole number that picks a row's slice. The default, the partition that the row comes from, is
+    stable under task retries and also splits a mass of identical rows. An expression over the row's own columns has
+    the advantage that later filters can pass below the join.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A salted join must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     key_hash = F.xxhash64(*on)
     counted = rows.withColumn("count", F.lit(1)) if key_counts is None else key_counts
     hot_keys = F.broadcast(_hot_keys(counted.select(key_hash.alias("_key"), "count")))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import arc_metres, cartesian
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.operators.tables import top_per_group, union_all
 from zoneflow.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def _squared_length(offsets: Iterable[Column]) -> Column:
 
 
 def _summarize_cells(placed: DataFrame, points_per_cell: int) -> DataFrame:
-    """Per cell: its bounding box, the points that it ``offers``, and the ``next_id`` from which it hands points down."""
+    """Per cell: its bounding box, the points it ``offers``, and the ``next_id`` from which it hands points down."""
     first_points = top_per_group(placed, _CELL, ["id"], points_per_cell + 1, "rank").groupBy(*_CELL)
     by_id = F.sort_array(F.collect_list(F.struct("id", *_AXES, "value")))
     offers = first_points.agg(by_id.alias("points")).select(
@@ -86,7 +86,7 @@ def _summarize_cells(placed: DataFrame, points_per_cell: int) -> DataFrame:
 
 def _handed_down(placed: DataFrame, cells: DataFrame) -> DataFrame:
     crowded = cells.select(*_CELL, "next_id").dropna()
-    rest = join_lookup(placed, crowded, _CELL).where(F.col("id") >= F.col("next_id"))
+    rest = join_salted(placed, crowded, _CELL).where(F.col("id") >= F.col("next_id"))
     return rest.select("id", *_AXES, "value", F.col("cell").alias("parent"))
 
 
@@ -96,8 +96,8 @@ def _visits(searches: DataFrame, cells: DataFrame) -> DataFrame:
     squared_reach = ((F.col("limit_m") + 1) ** 2).alias("squared_reach")
     probes = searches.select("id", *_AXES, squared_reach, F.explode("open_cells").alias("parent"))
     gaps = (F.greatest(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}"), F.lit(0.0)) for a in _AXES)
-    visits = join_lookup(probes, cells, ["parent"]).withColumn("squared_gap", _squared_length(gaps))
-    return visits.where(F.col("squared_gap") < F.col("squared_reach"))
+    visits = join_salted(probes, cells, ["parent"], key_counts=probes.withColumn("count", F.lit(POINTS_PER_CELL)))
+    return visits.withColumn("squared_gap", _squared_length(gaps)).where(F.col("squared_gap") < F.col("squared_reach"))
 
 
 def _best_offers(visits: DataFrame, count: int, radius_m: int) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.session import rows_per_task
 from zoneflow.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def exact_quantiles(
         for name, fraction in fractions.items():
             low, high = f"_low_{name}", f"_high_{name}"
             brackets = _brackets(values, large_groups, fraction, largest, limit).toDF("_group", low, high)
-            rows = join_lookup(rows, brackets, ["_group"], "left")
+            rows = join_salted(rows, brackets, ["_group"], "left")
             inputs[name] = F.when(F.col(value).isNotNull(), F.least(F.greatest(value, low), high))
     quantiles = [F.percentile(inputs[name], fraction).alias(name) for name, fraction in fractions.items()]
     return rows.groupBy(*keys).agg(*other_aggregates, *quantiles)
@@ -62,7 +62,7 @@ def _brackets(values: DataFrame, groups: DataFrame, fraction: float, largest: in
 
     brackets = groups.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     while largest > limit:
-        sketches = join_lookup(values, brackets, ["_group"]).groupBy(*brackets.columns).agg(
+        sketches = join_salted(values, brackets, ["_group"]).groupBy(*brackets.columns).agg(
             F.count_if(value <= F.col("_low")).alias("_below"),
             F.count_if(is_inside).alias("_inside"),
             F.percentile_approx(F.when(is_inside, value), cuts, 10 * cells).alias("_edges"),

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zoneflow.operators.joins import fits_broadcast, join_lookup, salted_join
+from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted
 from zoneflow.operators.tables import conform, structs_to_json
+from zoneflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -71,18 +72,16 @@ def resolve_ids(rows: DataFrame, levels: Sequence[Level], *, distinct: bool = Fa
     if all(fits_broadcast(level.lookup.aliases) for level in levels):
         return _attach_all(kept, levels)
 
-    name_columns = [level.name_column for level in levels]
+    name_columns, id_columns = [level.name_column for level in levels], [level.id_column for level in levels]
     # Structs compare null fields as equal, so rows with a missing name find their combination too.
     names = F.struct(*name_columns).alias("_names")
-    combinations = rows.groupBy(*name_columns).count()
-    crosswalk = _attach_all(combinations, levels).select(names, *[level.id_column for level in levels])
-    return salted_join(
-        kept.select("*", names),
-        crosswalk,
-        ["_names"],
-        spread=F.xxhash64("*") if distinct else None,
-        key_counts=combinations.select(names, "count"),
-    ).drop("_names")
+    combinations = _attach_all(rows.groupBy(*name_columns).count(), levels)
+    crosswalk = materialize(combinations.select(names, *id_columns, "count"), "crosswalk")
+    spread = F.xxhash64("*") if distinct else None
+    resolved = join_salted(
+        kept.select("*", names), crosswalk.drop("count"), ["_names"], "left", key_counts=crosswalk, spread=spread
+    )
+    return resolved.drop("_names")
 
 
 def _attach_all(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:

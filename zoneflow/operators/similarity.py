@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.text import trigrams
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
+from zoneflow.operators.tables import computed_once
 from zoneflow.sources.scratch import materialize
 
 # The chance to miss a pair that is exactly at the threshold. It falls steeply for more similar pairs.
@@ -44,14 +45,17 @@ def similar_texts(texts: DataFrame, known: DataFrame, threshold: float) -> DataF
         return comparable.select(name, F.explode(_band_keys(hashed, bands, hashes)).alias("bucket"))
 
     index = materialize(bucketed(known, "known"), "bands")
-    candidates = join_lookup(bucketed(texts, "text"), index, ["bucket"]).select("text", "known").distinct()
-    sets = candidates.select("*", F.inline(F.array(F.struct(trigrams("text").alias("a"), trigrams("known").alias("b")))))
+    # A bucket that is crowded on one side is likely to be as crowded on the other.
+    work = index.groupBy("bucket").agg((F.count("*") ** 2).alias("count"))
+    collisions = join_salted(bucketed(texts, "text"), index, ["bucket"], key_counts=work, spread=F.xxhash64("text"))
+    candidates = collisions.select("text", "known").distinct()
+    sets = computed_once(candidates, a=trigrams("text"), b=trigrams("known"))
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
     return sets.select("text", "known", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
 
 
 def _band_keys(element_hashes: Column, bands: int, hashes: int) -> Column:
-    """One key per band for a non-empty set of hashes. Hundreds of minima per row are far cheaper in NumPy than in SQL."""
+    """One key per band for a non-empty set of hashes. Hundreds of minima per row are far cheaper in NumPy."""
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
 
     def band_keys(sets):

@@ -90,6 +90,11 @@ def structs_to_json(table: DataFrame) -> DataFrame:
     return table.withColumns({name: struct_to_json(quoted(name)) for name in names})
 
 
+def computed_once(table: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns through a generator, which keeps the optimizer from copying them into every later filter."""
+    return table.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
 def where_present(table: DataFrame, *keys: str) -> DataFrame:
     """Keep rows whose text keys are neither null nor empty."""
     return table.where(reduce(and_, [F.col(key) != "" for key in keys]))
@@ -118,7 +123,7 @@ def mean_by(table: DataFrame, keys: Sequence[Column | str], value: str) -> DataF
 
 
 def stack_by_priority(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of equally shaped tables, with ``priority`` 1 for those of the first table, 2 for the next, and so on."""
+    """All rows of equally shaped tables, with ``priority`` 1 for the first table, 2 for the next, and so on."""
     return union_all([table.withColumn("priority", F.lit(rank)) for rank, table in enumerate(tables, start=1)])
 
 

@@ -94,7 +94,8 @@ def filter_keys_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def composite_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formatted income with year and neighborhood id as one text key, for tools that join on a single column."""
-    return Views.of_tables(spark, tables_dir).income.withColumn("row_key", text.composite_key("year", "id_neighborhood"))
+    income = Views.of_tables(spark, tables_dir).income
+    return income.withColumn("row_key", text.composite_key("year", "id_neighborhood"))
 
 
 def join_dimension_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +121,8 @@ def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw price rows with the amount that is read from their value."""
-    return RawTables(spark, tables_dir).read("price_measures").withColumn("amount", numbers.parse_number(F.col("valor")))
+    measures = RawTables(spark, tables_dir).read("price_measures")
+    return measures.withColumn("amount", numbers.parse_number(F.col("valor")))
 
 
 def pivot_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +180,8 @@ def safe_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's ratio next to the rounded figure that is published."""
-    return safe_ratio(spark, tables_dir).withColumn("kpi", numbers.round_half_up(F.col("ratio"), indicators.RATIO_DIGITS))
+    rounded = numbers.round_half_up(F.col("ratio"), indicators.RATIO_DIGITS)
+    return safe_ratio(spark, tables_dir).withColumn("kpi", rounded)
 
 
 def select_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,7 +192,8 @@ def select_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly income indicator with every column as text."""
     views = Views.of_tables(spark, tables_dir)
-    return indicators.yearly_income_as_text(indicators.income_by_year(views.income, views.districts, views.neighborhoods))
+    yearly = indicators.income_by_year(views.income, views.districts, views.neighborhoods)
+    return indicators.yearly_income_as_text(yearly)
 
 
 def join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ def source_coverage(
         "price_rows": prices,
         "parents": neighborhoods,
     }
-    mentions = union_all([rows.select("id_neighborhood", F.lit(name).alias("source")) for name, rows in sources.items()])
-    counts = mentions.groupBy("id_neighborhood").agg(
+    mentions = [rows.select("id_neighborhood", F.lit(name).alias("source")) for name, rows in sources.items()]
+    counts = union_all(mentions).groupBy("id_neighborhood").agg(
         *[F.count_if(F.col("source") == name).alias(name) for name in sources]
     )
     has_parent = F.col("parents") > 0

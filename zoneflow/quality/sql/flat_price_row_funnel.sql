@@ -13,6 +13,7 @@ WITH delivered AS (
 )
 SELECT year, month, raw_rows, distinct_rows, count(*) AS formatted_rows,
     count(*) FILTER (is_flat_sale) AS flat_sale_rows, count(*) FILTER (is_matched) AS matched_rows,
-    count(*) FILTER (is_matched AND has_name) AS named_rows, count(price) FILTER (is_matched AND has_name) AS priced_rows
+    count(*) FILTER (is_matched AND has_name) AS named_rows,
+    count(price) FILTER (is_matched AND has_name) AS priced_rows
 FROM delivered JOIN steps USING (year, month)
 GROUP BY ALL

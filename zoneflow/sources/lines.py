@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from zoneflow.functions.text import is_blank
+from zoneflow.operators.tables import computed_once
 from zoneflow.schemas import DOUBLE, INCOME_SERIES, LONG, PRICE_MEASURES, TEXT, struct_of
 from zoneflow.sources.parquet import replace_table
 
@@ -40,22 +41,21 @@ def parse_income_documents(lines: DataFrame) -> DataFrame:
     """One row per non-blank line. A valid line is a single JSON object whose known fields have the right types.
 
     Spark's parser is lenient in two ways that matter here. It ignores text after the first value, so each line is
-    parsed inside an envelope whose closing seal is only reached if nothing trails. It also turns any value into text,
-    so names are read as variants and their type is checked.
+    parsed in a list between two seals, which only stay in place around exactly one value. It also turns any value into
+    text, so names are read as variants and their type is checked.
     """
-    seal = F.xxhash64("raw_line")
-    envelope = F.concat(F.lit('{"documents":['), "raw_line", F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    schema = struct_of(documents=ArrayType(income_document(VariantType())), seal=LONG, broken=TEXT)
-    # Unpacking through a generator keeps the optimizer from parsing the line again for every field and filter.
-    opened = lines.where(~is_blank("raw_line")).select(
-        *LINE_COLUMNS, F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
-    )
-    document = F.get("documents", 0)
+    digest = F.xxhash64("raw_line")
+    seal = F.concat(F.lit('{"_id":'), digest.cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"documents":['), F.concat_ws(",", seal, "raw_line", seal), F.lit("]}"))
+    schema = struct_of(documents=ArrayType(income_document(VariantType())), broken=TEXT)
+    parsed = computed_once(lines.where(~is_blank("raw_line")), envelope=F.from_json(envelope, schema, _STRICT_JSON))
+    opened = parsed.select(*LINE_COLUMNS, "envelope.*")
+    opening, document, closing = (F.get("documents", position) for position in range(3))
     is_valid = (
         F.col("broken").isNull()
-        & F.col("seal").eqNullSafe(seal)
+        & opening["_id"].eqNullSafe(digest)
+        & closing["_id"].eqNullSafe(digest)
         & document.isNotNull()
-        & (F.size("documents") == 1)
         & _is_text_or_null(document[NEIGHBORHOOD_FIELD])
         & _is_text_or_null(document["district_name"])
     )

@@ -42,7 +42,8 @@ class PriceCuts:
         """Merge a load of raw adverts into the stored prices, and work out the cuts of those adverts again."""
         days = daily_prices(load.where(is_sale() & (F.col("price") > 0))).groupBy("property_code")
         adverts = days.agg(F.sort_array(F.collect_list(F.struct("extract_date", "price"))).alias("prices"))
-        self._table.merge(adverts.withColumn("cuts", self._cuts(F.col("prices"))), self._combine)
+        tracked = adverts.select("property_code", self._with_cuts(F.col("prices")).alias("tracked"))
+        self._table.merge(tracked.select("property_code", "tracked.*"), self._combine)
 
     def read(self) -> DataFrame:
         """One row per cut."""
@@ -54,15 +55,16 @@ class PriceCuts:
         greatest = F.map_zip_with(old, new, lambda _date, old_price, new_price: F.greatest(old_price, new_price))
         prices = F.sort_array(F.map_entries(greatest)).cast(_CUTS["prices"].dataType)
         # Binding the merged prices to a lambda's argument computes them once rather than once per date.
-        return F.transform(F.array(prices), lambda merged: F.struct(merged.alias("prices"), self._cuts(merged).alias("cuts")))[0]
+        return F.transform(F.array(prices), self._with_cuts)[0]
 
-    def _cuts(self, prices: Column) -> Column:
+    def _with_cuts(self, prices: Column) -> Column:
         def step(day: Column, position: Column) -> Column:
             before = F.get(prices, position - 1)
             return F.struct(day["extract_date"], before["extract_date"], before["price"], day["price"])
 
         steps = F.transform(prices, step).cast(_CUTS["cuts"].dataType)
-        return F.filter(steps, lambda cut: 100 * cut["price"] <= (100 - self._percent) * cut["previous_price"])
+        cuts = F.filter(steps, lambda cut: 100 * cut["price"] <= (100 - self._percent) * cut["previous_price"])
+        return F.struct(prices.alias("prices"), cuts.alias("cuts"))
 
 
 class MarketSpells:
@@ -74,7 +76,8 @@ class MarketSpells:
 
     def start(self, feed: AdvertFeed) -> StreamingQuery:
         """Follow the feed. The state store holds the set of dates of each advert."""
-        adverts = feed.adverts().groupBy("property_code").agg(F.sort_array(F.collect_set(snapshot_date())).alias("dates"))
+        dates = F.sort_array(F.collect_set(snapshot_date()))
+        adverts = feed.adverts().groupBy("property_code").agg(dates.alias("dates"))
         return feed.start(self._with_spells(adverts), lambda changed, _number: self._table.upsert(changed))
 
     def read(self) -> DataFrame:

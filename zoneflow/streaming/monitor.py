@@ -48,11 +48,15 @@ class ArrivalMonitor:
         def rows_where(condition: Column) -> Column:
             return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-        windows = matched.withColumn("days_back", days_back).groupBy(F.date_sub("landed_on", "days_back"))
-        counts = windows.agg(
-            F.sum("count"), rows_where(delay > 0), F.max(delay), rows_where(F.isnull("spelling")), F.lit(number).cast("long")
+        window_start = F.date_sub("landed_on", "days_back").alias("window_start")
+        counts = matched.withColumn("days_back", days_back).groupBy(window_start).agg(
+            F.sum("count").alias("row_count"),
+            rows_where(delay > 0).alias("late_rows"),
+            F.max(delay).alias("max_delay_days"),
+            rows_where(F.isnull("spelling")).alias("unmatched_rows"),
+            F.lit(number).cast("long").alias("last_batch"),
         )
-        self._table.merge(counts.toDF(*_WINDOWS.names), _add_batch)
+        self._table.merge(counts, _add_batch)
 
     def read(self) -> DataFrame:
         """One row per window that holds rows."""
