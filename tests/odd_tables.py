@@ -11,7 +11,7 @@ from tests.support import write_tables
 from zoneflow.schemas import LOOKUPS, RAW_TABLES
 
 NEVER_NULL = {"property_code", "snapshot_folder", "landed_at", "record_id"}
-AWKWARD_TEXTS = ["", " ", "NA", "007", '"', 'a,"b"\\', "two\nlines\r\n", "é 🏠", " "]
+AWKWARD_TEXTS = ["", " ", "NA", "007", '"', 'a,"b"\\', "two\nlines\r\n", "é 🏠", "\u00a0"]
 
 
 def _damage(rows: list[dict], draw: random.Random) -> list[dict]:

@@ -70,8 +70,7 @@ def test_nearest_neighbors_survive_crowds_poles_and_the_date_line(spark):
         return [match for match in matches if match[0] <= 300][:3]
 
     found = nearest_neighbors(table, table, count=3, radius_m=300, points_per_cell=8).collect()
-    assert {row.id: list(map(tuple, row.matches)) for row in found} == {query[0]: brute_force(query) for query in points}
-    assert len(found) == len(points)
+    assert sorted(found) == sorted((query[0], brute_force(query)) for query in points)
 
 
 @pytest.mark.parametrize("rows_per_task", ["100000", "60"])

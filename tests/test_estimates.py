@@ -97,7 +97,8 @@ def test_suggestions_rank_places_by_their_closest_spelling(spark, tmp_path):
     # The misspellings are made up.
     names = ["El Pert", "El Pert", "Gracia", "El Port", "Nowhere", "", None]
     lookup = [("N1", "El Port", "el port", None), ("N0", "El Pont", None, None), ("N2", "Gràcia", "gracia", "")]
-    tables_dir = write_tables(tmp_path, listings=[advert("A", neighborhood=n) for n in names], rent_lookup_neighborhood=lookup)
+    adverts = [advert("A", neighborhood=name) for name in names]
+    tables_dir = write_tables(tmp_path, listings=adverts, rent_lookup_neighborhood=lookup)
     assert rows_of(matching.suggest_aliases_by_edit_distance(spark, tables_dir)) == [
         ("El Pert", "N0", "El Pont", 2, 2, 2),
         ("El Pert", "N1", "El Port", 1, 1, 2),
@@ -124,8 +125,10 @@ def test_discovered_places_agree_with_the_curated_lookups(discovered, medium_tab
     assert pairs("place_id", "true_id") >= 0.98 * pairs("true_id")
 
     true_ids = dict(zip(both.place_id, both.true_id, strict=True))
-    links = {(row.true_id, true_ids.get(row.parent_id)) for row in both.query("place_level == 'neighborhood'").itertuples()}
-    assert len(links & set(arrow_rows(run_sql(sqltext.statement("district_links"), medium_tables)))) >= 0.93 * len(links)
+    children = both.query("place_level == 'neighborhood'")
+    links = set(zip(children.true_id, children.parent_id.map(true_ids.get), strict=True))
+    true_links = set(arrow_rows(run_sql(sqltext.statement("district_links"), medium_tables)))
+    assert len(links & true_links) >= 0.93 * len(links)
 
 
 def test_discovered_lookups_can_format_the_sources(spark, discovered, medium_tables):

@@ -59,7 +59,7 @@ def test_normal_form_follows_unicode_decomposition(spark):
 
     # Characters that were assigned long ago, so that Python and Java agree on what they are.
     characters = [chr(code) for code in range(0x10000) if unicodedata.ucd_3_2_0.category(chr(code)) not in ("Cn", "Cs")]
-    names = [f"A{character}z" for character in characters] + ['"EL  GÒTIC"', "Gràcia ", "---", ""]
+    names = [f"A{character}z" for character in characters] + ['"EL  GÒTIC"', "Gra\u0300cia\u00a0", "---", ""]
     assert apply(spark, "string", text.normal_form, names) == {name: expected(name) for name in names}
 
 

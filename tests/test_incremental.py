@@ -109,7 +109,8 @@ def test_a_late_row_changes_only_its_month_even_after_a_stop(spark, tmp_path, mo
 def test_a_late_older_release_does_not_revive_a_withdrawn_price(spark, tmp_path):
     older = release_lines(["2020,,,,Harbour,L,5", "2021,,,,Harbour,L,6", "2022,,,,Harbour,L,7"], "release_1")
     newer = ["2020,,,,el Port,L,NA", "2021,,,,el Port,L,n/a", "2020,,,,Nowhere,L,1", "a note"]
-    base = [(year, None, None, None, "el Port", "L", value) for year, value in [("2019", "1"), ("2020", "2"), ("2021", "3")]]
+    amounts = {"2019": "1", "2020": "2", "2021": "3"}
+    base = [(year, None, None, None, "el Port", "L", amount) for year, amount in amounts.items()]
     raw = RawTables(
         spark, write_tables(tmp_path, price_measures=base, price_lines=older + release_lines(newer, "release_2", 11))
     )
@@ -125,7 +126,7 @@ def test_a_late_older_release_does_not_revive_a_withdrawn_price(spark, tmp_path)
 
 
 def test_the_last_income_entry_wins_even_with_a_null_population(spark, tmp_path):
-    entries = [{"year": 2020, "RFD": 99, "pop": 9}, {"year": 2020, "RFD": 80}, {"year": 2021, "RFD": 81}, {"year": 2019}]
+    entries = [dict(year=2020, RFD=99, pop=9), dict(year=2020, RFD=80), dict(year=2021, RFD=81), dict(year=2019)]
     base = {"neigh_name": "el Port", "info": [{"year": year, "rfd": 90.0, "pop": 5} for year in (2019, 2020)]}
     line = json.dumps({"neigh_name ": "Harbour", "info": entries})
     views = Views.of_tables(spark, write_tables(tmp_path, income_series=[base], income_lines=release_lines([line])))

@@ -49,11 +49,11 @@ def test_repeated_income_entries_count_once_unless_kept(spark, tmp_path, keep_re
 
 
 def test_the_ratio_is_zero_without_a_price_and_two_parents_do_not_repeat_it(spark, tmp_path):
-    values = {"2015": "3200", "2016": "NA", "2017": "0", "2018*": "1"}
+    label, values = MEASURE_LABELS["total_eur_m2"], {"2015": "3200", "2016": "NA", "2017": "0", "2018*": "1"}
     tables_dir = write_tables(
         tmp_path,
         income_series=[document(*[(year, 100.0) for year in (2015, 2016, 2017, 2018, None)])],
-        price_measures=[(year, "1", None, "1", "Harbour", MEASURE_LABELS["total_eur_m2"], v) for year, v in values.items()],
+        price_measures=[(year, "1", None, "1", "Harbour", label, value) for year, value in values.items()],
         income_lookup_district=[*TOWN["income_lookup_district"], ("D3", "Docks", None, None, ["N1"])],
     )
     ratios = queries.kpi_income_price_ratio(spark, tables_dir)

@@ -75,7 +75,8 @@ def test_formatting_again_clears_half_written_output(spark, deliveries, finished
     shutil.copy(next(listings.glob("*.parquet")), listings / "part-stale.parquet")
     (listings / "_SUCCESS").unlink()
     summary = run_formatting(spark, deliveries, copy_of_finished.zone.root, listings_by_date=True)
-    assert dict(rows_of(summary, "table_name", "row_count")) == {n: finished.zone.read(n).count() for n in ZONE_STATEMENTS}
+    expected = {name: finished.zone.read(name).count() for name in ZONE_STATEMENTS}
+    assert dict(rows_of(summary, "table_name", "row_count")) == expected
 
 
 def test_an_undated_snapshot_stops_formatting_before_any_table_is_touched(spark, deliveries, finished, tmp_path):
@@ -86,7 +87,7 @@ def test_an_undated_snapshot_stops_formatting_before_any_table_is_touched(spark,
     assert stored_files(Path(finished.root)) == before
 
 
-def test_a_restart_keeps_finished_stages_and_replaces_the_unfinished_one(spark, finished, copy_of_finished, monkeypatch):
+def test_a_restart_keeps_finished_stages_and_replaces_the_rest(spark, finished, copy_of_finished, monkeypatch):
     def half_export(_spark, _zone_root, folder):
         Path(folder, "part-half.csv").write_text("Neighborhood,Price,RFD\nhalf a li")
         raise Stop

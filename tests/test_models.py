@@ -83,7 +83,8 @@ def test_the_store_keeps_every_finished_version_in_order_of_time(spark, tmp_path
         (tmp_path / f"income_model_{stamp}").mkdir()
         (tmp_path / f"income_model_{stamp}" / "_SUCCESS").touch()
     (tmp_path / "income_model_01012999T000000").mkdir()
-    store, model = ModelStore(spark, str(tmp_path)), linear.fit_linear(features(spark, [(0, 0), (1, 1)]), ["price"], "rfd")
+    store = ModelStore(spark, str(tmp_path))
+    model = linear.fit_linear(features(spark, [(0, 0), (1, 1)]), ["price"], "rfd")
     saved = [store.save(model), store.save(model)]
     assert [Path(path).name[-15:-7] for path in store.versions()[:2]] == ["31012020", "01022020"]
     assert store.versions()[2:] == saved
@@ -160,8 +161,8 @@ def test_segments_are_settled_and_tighter_than_price_bands(spark, medium_tables)
     distances = ((points.values[:, None] - (means / deviations).values) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) + 1 == rows.segment) >= 0.98
     bands = (rows.price.rank(method="first") - 1) * 5 // len(rows)
-    spread, band_spread = (((points - points.groupby(by).transform("mean")) ** 2).values.sum() for by in (rows.segment, bands))
-    assert spread <= band_spread
+    from_segment, from_band = (points - points.groupby(by).transform("mean") for by in (rows.segment, bands))
+    assert np.linalg.norm(from_segment) <= np.linalg.norm(from_band)
 
 
 @pytest.mark.parametrize(
@@ -205,7 +206,8 @@ def test_forecast_ranges_cover_a_planted_truth(spark):
         for number, level in levels.items()
         for index, month in enumerate(draw.choices(range(12), k=draw.choice([0, 1, 3, 40])))
     ]
-    listings = frame(spark, "id_neighborhood string, property_code string, months int, price double", adverts).selectExpr(
+    listings = frame(spark, "id_neighborhood string, property_code string, months int, price double", adverts)
+    listings = listings.selectExpr(
         "*", "add_months(DATE '2021-01-10', months) AS extract_date", "'sale' AS operation", "'flat' AS property_type"
     )
     places = [(f"N{number}", "name", f"D{number % 60}") for number in levels]
@@ -225,5 +227,5 @@ def test_forecasts_hold_on_the_months_after_their_data(spark, medium_tables):
     listings, is_past = materialize(views.listings()), F.col("extract_date") < "2022-10-01"
     forecasts = forecast_flat_prices(listings.where(is_past), views.neighborhoods).drop("price")
     later = listings.where(~is_past).where("operation = 'sale' AND property_type = 'flat' AND price > 1")
-    compared = later.withColumn("month", F.month("extract_date")).join(forecasts, ["id_neighborhood", "month"]).toPandas()
-    assert compared.price.between(compared.flat_low, compared.flat_high).mean() == pytest.approx(0.8, abs=0.08)
+    rows = later.withColumn("month", F.month("extract_date")).join(forecasts, ["id_neighborhood", "month"]).toPandas()
+    assert rows.price.between(rows.flat_low, rows.flat_high).mean() == pytest.approx(0.8, abs=0.08)

@@ -13,17 +13,24 @@ from pyspark.sql.types import StructType
 
 from tests.support import frame, release_lines, rows_of, settings, write_rows
 from zoneflow.operators.tables import summary_table
-from zoneflow.schemas import ADVERT, PRICE_MEASURES, RELEASE_LINES
+from zoneflow.schemas import ADVERT, INCOME_SERIES, PRICE_MEASURES, RELEASE_LINES
 from zoneflow.sources import lines, scratch
 from zoneflow.sources.csv import read_csv_as, read_csv_inferred, replace_csv
 from zoneflow.sources.files import UnfinishedInputError
 from zoneflow.sources.jdbc import URL_SETTING, Database
 from zoneflow.sources.keyed import KeyedTable
-from zoneflow.sources.parquet import append_rows
+from zoneflow.sources.parquet import append_rows, replace_table
 from zoneflow.sources.snapshots import UndatedSnapshotError, read_snapshots
 from zoneflow.sources.zone import Zone
 
-AWKWARD_TEXTS = [None, "", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "name", "é🏠", "\\N"]
+AWKWARD_TEXTS = [
+    *[None, "", " a ", "a,b", '"', '""', 'a"b', "\\", '\\"'],
+    *["a\nb", "a\r\nb", "\r", "#", "name", "é🏠", "\\N"],
+]
+
+
+def lines_table(spark, texts):
+    return summary_table(spark, release_lines(texts), RELEASE_LINES)
 
 
 def test_snapshots_with_drifting_schemas_become_one_table(spark, tmp_path):
@@ -55,7 +62,7 @@ def test_an_undated_snapshot_is_an_error(spark, tmp_path, name):
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
-    rows = [(text, f"00{n}", date(2021, 1, n + 1), 1e21 / 3**n, 2**62 + n, None) for n, text in enumerate(AWKWARD_TEXTS)]
+    rows = [(text, f"00{n}", date(2021, 1, n), 1e21 / 3**n, 2**62 + n, None) for n, text in enumerate(AWKWARD_TEXTS, 1)]
     table = frame(spark, "name string, code string, day date, price double, rooms bigint, lift boolean", rows * 2)
     replace_csv(table.limit(1), str(tmp_path))
     replace_csv(table.repartition(3), str(tmp_path))
@@ -73,14 +80,14 @@ def test_json_lines_must_be_one_well_typed_object(spark):
         *['{"_id": "1"}', '{"_id": 1.5}', '{"neigh_name ": 5}', '{"district_name": {}}', '{"district_name": true}'],
         *['{"info": {}}', '{"info": [1]}', '{"info": [{"RFD": "NA"}]}', '{"info": [{"RFD": "NaN"}]}'],
     ]
-    parsed = lines.parse_income_documents(summary_table(spark, release_lines([*valid, *invalid, "", "  "]), RELEASE_LINES))
+    parsed = lines.parse_income_documents(lines_table(spark, [*valid, *invalid, "", "  "]))
     assert dict(rows_of(parsed, "raw_line", "is_valid")) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
-    assert set(rows_of(parsed.where("NOT is_valid"), "record_id", "neigh_name", "district_name", "info")) == {(None,) * 4}
+    assert set(rows_of(parsed.where("NOT is_valid"), *INCOME_SERIES.names)) == {(None,) * 5}
 
 
 def test_json_entries_are_numbered_and_unescaped(spark, tmp_path):
-    raw = ['{"neigh_name ": "Gr\\u00e0cia \\"x\\"", "info": [{"year": 2020, "RFD": 9.5}, null]}', '{"info": []}', "oops"]
-    parsed = lines.parse_income_documents(summary_table(spark, release_lines(raw), RELEASE_LINES))
+    full = '{"neigh_name ": "Gr\\u00e0cia \\"x\\"", "info": [{"year": 2020, "RFD": 9.5}, null]}'
+    parsed = lines.parse_income_documents(lines_table(spark, [full, '{"info": []}', "oops"]))
     assert rows_of(lines.income_entries(parsed), "line_id", "entry_no", "neigh_name", "year", "rfd") == [
         (1, 1, 'Gràcia "x"', 2020, 9.5),
         (1, 2, 'Gràcia "x"', None, None),
@@ -92,14 +99,15 @@ def test_json_entries_are_numbered_and_unescaped(spark, tmp_path):
 
 
 def test_csv_lines_need_seven_properly_quoted_fields(spark):
+    malformed = [",,,,,", ",,,,,,,", 'a"b,,,,,,', '"a"b,,,,,,', '"a,,,,,,', ' "a",,,,,,']
     many_quotes = '"' + '""' * 20_000 + '",,,,,,'
     expected = {
         '2020,"a,b","say ""hi""", c ,"",\\,NA': (True, "2020", "a,b", 'say "hi"', " c ", None, "\\", "NA"),
         ",,,,,,": (True, *[None] * 7),
         many_quotes: (True, '"' * 20_000, *[None] * 6),
-        **dict.fromkeys([",,,,,", ",,,,,,,", 'a"b,,,,,,', '"a"b,,,,,,', '"a,,,,,,', ' "a",,,,,,'], (False, *[None] * 7)),
+        **dict.fromkeys(malformed, (False, *[None] * 7)),
     }
-    table = summary_table(spark, release_lines([*expected, "", " ", lines.PRICE_HEADER]), RELEASE_LINES)
+    table = lines_table(spark, [*expected, "", " ", lines.PRICE_HEADER])
     parsed = rows_of(lines.parse_price_rows(table), "raw_line", "is_valid", *PRICE_MEASURES.names)
     assert {row[0]: row[1:] for row in parsed} == expected
 
@@ -118,6 +126,14 @@ def test_a_zone_table_is_replaced_and_must_be_finished(spark, tmp_path):
         zone.read("district")
 
 
+@pytest.mark.parametrize("replace", [replace_table, replace_csv])
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path, replace):
+    (tmp_path / "thesis.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        replace(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_an_append_does_not_adopt_what_a_killed_job_left(spark, tmp_path):
     append_rows(frame(spark, "id int", [(1,)]), str(tmp_path))
     leftover = tmp_path / "_temporary" / "0" / "task_202101010000_0001_m_000000"

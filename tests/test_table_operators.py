@@ -122,8 +122,8 @@ def either_plan(request):
 def test_reconciliation_matches_exactly_and_keeps_every_row(spark):
     spellings = [("T1", "Gràcia", "Gràcia"), ("T2", "Port", None), ("T3", "Harbour", "Port")]
     towns = Lookup(frame(spark, "code string, a string, b string", spellings), ["a", "b"], id_column="code")
-    names = ["Gràcia", "Gràcia", "GRÀCIA", "Gràcia", "Port", None]
-    trips = frame(spark, "origin string, target string, own_id int", [(name, "Harbour", i) for i, name in enumerate(names)])
+    names = ["Gràcia", "Gràcia", "GRÀCIA", "Gra\u0300cia", "Port", None]
+    trips = frame(spark, "own_id int, origin string", enumerate(names)).withColumn("target", F.lit("Harbour"))
     resolved = reconcile(
         trips,
         [Level("origin", towns, "origin_id"), Level("target", towns, "target_id")],
@@ -132,5 +132,5 @@ def test_reconciliation_matches_exactly_and_keeps_every_row(spark):
         distinct=True,
         reshape=lambda rows: rows.withColumn("route", F.struct("target_id")),
     )
-    pairs = [(None, None), (None, "GRÀCIA"), (None, "Gràcia"), ("T1", "Gràcia"), ("T2", "Port"), ("T3", "Port")]
+    pairs = [(None, None), (None, "GRÀCIA"), (None, "Gra\u0300cia"), ("T1", "Gràcia"), ("T2", "Port"), ("T3", "Port")]
     assert rows_of(resolved) == [(*pair, '{"target_id":"T3"}') for pair in pairs]

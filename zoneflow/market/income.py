@@ -1,4 +1,4 @@
-"""Yearly income series: weighted, completed, projected and attached to adverts."""
+"""Yearly income series: weighted, completed, projected, compared and attached to adverts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.tables import mean_by, where_present
+from zoneflow.plans.indicators import pair_income_with_prices
 from zoneflow.schemas import PLACE_IDS
 from zoneflow.sources.scratch import materialize
 
@@ -24,16 +25,17 @@ def _plausible_series(income: DataFrame) -> DataFrame:
     return yearly_income(income).where(F.col("year").between(*PLAUSIBLE_YEARS))
 
 
-def weighted_district_income(income: DataFrame) -> DataFrame:
-    """Each district's yearly income index weighted by population, and its range over the neighborhoods.
-
-    Several figures for one neighborhood and year are averaged first, so that a revision does not double its people.
-    """
+def _populated_entries(income: DataFrame) -> DataFrame:
+    """One ``rfd`` and ``pop`` per year and place. Several figures are averaged, so that nobody is counted twice."""
     usable = where_present(income, *PLACE_IDS).dropna(subset=["year", "rfd"]).where(F.col("pop") > 0)
-    entries = usable.groupBy("year", *PLACE_IDS).agg(F.avg("rfd").alias("rfd"), F.avg("pop").alias("pop"))
+    return usable.groupBy("year", *PLACE_IDS).agg(F.avg("rfd").alias("rfd"), F.avg("pop").alias("pop"))
+
+
+def weighted_district_income(income: DataFrame) -> DataFrame:
+    """Each district's yearly income index weighted by population, and its range over the neighborhoods."""
     lowest, highest = F.min("rfd"), F.max("rfd")
     means = {"weighted_rfd": F.sum(F.col("rfd") * F.col("pop")) / F.sum("pop"), "plain_rfd": F.avg("rfd")}
-    return entries.groupBy("year", "id_district").agg(
+    return _populated_entries(income).groupBy("year", "id_district").agg(
         F.count("*").alias("neighborhoods"),
         F.sum("pop").alias("population"),
         # Rounding can push the mean of equal values just past them.
@@ -94,3 +96,49 @@ def with_latest_income(listings: DataFrame, income: DataFrame) -> DataFrame:
         "as_of.rfd",
         F.try_divide("price", "as_of.rfd").alias("price_per_rfd"),
     )
+
+
+def inequality_by_year(income: DataFrame) -> DataFrame:
+    """Theil's index of income over all neighborhoods' residents, split into its parts between and within districts.
+
+    It is 0 where all places are equally well off. A growing part between districts means that rich and poor
+    neighborhoods increasingly lie apart.
+    """
+    people, earnings = F.col("pop"), F.col("pop") * F.col("rfd")
+    districts = _populated_entries(income).where(F.col("rfd") > 0).groupBy("year", "id_district").agg(
+        F.count("*").alias("neighborhoods"),
+        F.sum(people).alias("people"),
+        F.sum(earnings).alias("earnings"),
+        F.sum(earnings * F.log("rfd")).alias("log_earnings"),
+    )
+    total = F.sum("earnings")
+    overall_log = F.log(total / F.sum("people"))
+    district_log = F.sum(F.col("earnings") * F.log(F.col("earnings") / F.col("people"))) / total
+    neighborhood_log = F.sum("log_earnings") / total
+    return districts.groupBy("year").agg(
+        F.sum("neighborhoods").alias("neighborhoods"),
+        F.sum("people").alias("population"),
+        (neighborhood_log - overall_log).alias("theil"),
+        (district_log - overall_log).alias("between_districts"),
+        (neighborhood_log - district_log).alias("within_districts"),
+    )
+
+
+def affordability_change(income: DataFrame, prices: DataFrame, fewest_years: int = 3) -> DataFrame:
+    """How fast each neighborhood's recorded prices and income index grow a year, over the years that have both.
+
+    ``pressure`` is the yearly growth of price relative to income: above 0, homes are moving out of residents' reach.
+    Growth comes from a line through all the years' logarithms, so that no single odd year decides it.
+    """
+    pairs = pair_income_with_prices(yearly_income(income), prices.where(F.col("total_eur_m2") > 0))
+    years = mean_by(pairs.where(F.col("rfd") > 0), ["id_neighborhood", "year", "rfd"], "total_eur_m2")
+    price_trend, income_trend = (F.regr_slope(F.log(name), "year") for name in ("total_eur_m2", "rfd"))
+    trends = years.groupBy("id_neighborhood").agg(
+        F.count("*").alias("year_count"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.expm1(price_trend).alias("price_growth"),
+        F.expm1(income_trend).alias("income_growth"),
+        F.expm1(price_trend - income_trend).alias("pressure"),
+    )
+    return trends.where(F.col("year_count") >= fewest_years)

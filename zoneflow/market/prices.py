@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.functions.adverts import has_price_and_size, is_flat_sale, is_sale, price_per_m2
+from zoneflow.functions.adverts import PLACEHOLDER_PRICE, has_price_and_size, is_flat_sale, is_sale, price_per_m2
 from zoneflow.functions.dates import month_number, parse_year
 from zoneflow.functions.geo import is_located
 from zoneflow.operators.tables import top_per_group, where_present
@@ -89,6 +89,21 @@ def asking_vs_recorded(listings: DataFrame, prices: DataFrame) -> DataFrame:
     return both.withColumn("asking_ratio", F.try_divide("asking_eur_m2", "recorded_eur_m2"))
 
 
+def sale_price_per_home(current_adverts: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each neighborhood's mean asking sale price with every home counted once, at its most recent price.
+
+    The mean over snapshot rows leans toward homes that stay unsold for long or that several agencies offer.
+    ``homes`` gives the ``home_id`` of every ``property_code``.
+    """
+    sales = where_present(current_adverts.where(is_sale() & (F.col("price") > PLACEHOLDER_PRICE)), "id_neighborhood")
+    offers = sales.join(homes, "property_code").groupBy("id_neighborhood", "home_id").agg(
+        F.count("*").alias("adverts"), F.max(F.struct("last_seen", "price"))["price"].alias("price")
+    )
+    return offers.groupBy("id_neighborhood").agg(
+        F.count("*").alias("homes"), F.sum("adverts").alias("adverts"), F.avg("price").alias("price")
+    )
+
+
 def amenity_comparison(listings: DataFrame) -> DataFrame:
     """Flat prices per square metre with and without a lift, an outside view and parking, in each district."""
     flags = {

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zoneflow.market import income, price_index, prices, spread, supply
+from zoneflow.matching.homes import same_home_clusters
 from zoneflow.plans.views import Views
 from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.raw import RawTables
-from zoneflow.sources.scratch import new_path
+from zoneflow.sources.scratch import materialize, new_path
 
 
 def price_per_m2_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +39,12 @@ def amenity_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.amenity_comparison(views.listings("has_lift", "exterior", "parking_space"))
 
 
+def sale_price_per_home(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each neighborhood's mean asking sale price, counting a home once however often it is advertised."""
+    views = Views.of_tables(spark, tables_dir)
+    return prices.sale_price_per_home(views.current_adverts, same_home_clusters(views.raw.read("listings")))
+
+
 def price_grid_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A smoothed map of asking prices per square metre that does not depend on place names."""
     return prices.price_grid(Views.of_tables(spark, tables_dir).current_adverts)
@@ -73,6 +80,17 @@ def district_income_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return income.weighted_district_income(Views.of_tables(spark, tables_dir).income)
 
 
+def income_inequality_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly income inequality between neighborhoods, split into its parts between and within districts."""
+    return income.inequality_by_year(Views.of_tables(spark, tables_dir).income)
+
+
+def affordability_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast each neighborhood's recorded prices outgrow its income index."""
+    views = Views.of_tables(spark, tables_dir)
+    return income.affordability_change(views.income, views.prices)
+
+
 def fill_income_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each neighborhood's yearly income series with missing years interpolated."""
     return income.fill_gaps(Views.of_tables(spark, tables_dir).income)
@@ -96,6 +114,11 @@ def approx_distinct_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return supply.distinct_adverts(replace_and_read(sketches, new_path(spark, "advert_sketches")))
 
 
+def time_on_market_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long adverts stay up in each district, allowing for those that are still running."""
+    return supply.time_on_market(materialize(Views.of_tables(spark, tables_dir).current_adverts, "adverts"))
+
+
 def stratified_listing_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A weighted random sample of up to twenty adverts from every neighborhood."""
     return supply.stratified_sample(Views.of_tables(spark, tables_dir).current_adverts)

@@ -1,17 +1,20 @@
-"""How many adverts there are, and small extracts that stand for all of them."""
+"""How many adverts there are, how long they stay, and small extracts that stand for all of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dates import snapshot_date, year_and_month
 from zoneflow.functions.rows import stable_draw
-from zoneflow.operators.tables import top_per_group
+from zoneflow.operators.tables import top_per_group, where_present
 
 # 2**15 registers give a standard error of 0.6% in at most 32 KiB per sketch.
 SKETCH_REGISTER_BITS = 15
 
+# One half, with room for the rounding of a product of fractions.
+_HALF = 0.5 + 1e-9
+
 
 def monthly_advert_sketches(raw_listings: DataFrame) -> DataFrame:
     """Per province and month, the row count and a HyperLogLog sketch of the adverts."""
@@ -43,3 +46,28 @@ def stratified_sample(current_adverts: DataFrame, per_neighborhood: int = 20, se
     return drawn.join(sizes, F.col("id_neighborhood").eqNullSafe(F.col("stratum"))).select(
         "id_neighborhood", "draw_no", "property_code", "price", "group_size", weight.alias("sample_weight")
     )
+
+
+def time_on_market(current_adverts: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Per district and operation, the median days that adverts stay up and the share still up after ``horizon_days``.
+
+    Adverts in the newest snapshot have not ended yet, and a plain median would count them as short-lived. The
+    Kaplan-Meier estimate uses them only for as long as they were watched. The median is null until half have ended.
+    ``current_adverts`` is read twice.
+    """
+    keys = ["id_district", "operation"]
+    (newest,) = current_adverts.agg(F.max("last_seen")).first()
+    adverts = where_present(current_adverts, "id_district").where(F.col("operation").isin("sale", "rent"))
+    durations = adverts.groupBy(*keys, F.datediff("last_seen", "first_seen").alias("days")).agg(
+        F.count("*").alias("adverts"), F.count_if(F.col("last_seen") < newest).alias("ended")
+    )
+    by_days = Window.partitionBy(*keys)
+    at_risk = durations.withColumn("at_risk", F.sum("adverts").over(by_days.orderBy(F.desc("days"))))
+    still_up = F.product(1 - F.col("ended") / F.col("at_risk")).over(by_days.orderBy("days"))
+    days, share = F.col("days"), F.col("still_up")
+    return at_risk.withColumn("still_up", still_up).groupBy(*keys).agg(
+        F.sum("adverts").alias("adverts"),
+        F.sum("ended").alias("ended_adverts"),
+        F.min(F.when(share <= _HALF, days)).alias("median_days"),
+        F.min(F.when(days < horizon_days, share).otherwise(1.0)).alias("share_still_up"),
+    )

@@ -20,7 +20,7 @@ from zoneflow.functions.adverts import has_price_and_size, is_sale
 from zoneflow.functions.geo import is_located
 from zoneflow.models import linear
 from zoneflow.models.store import ModelStore
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, join_salted
 from zoneflow.schemas import DOUBLE, LONG, TEXT, struct_of
 from zoneflow.sources import files
 from zoneflow.sources.parquet import read_table
@@ -40,7 +40,7 @@ BLOCKS_PER_DEGREE = 200
 PLAUSIBLE_FACTOR = 5
 
 _FEATURES = ["property_type", "status", "has_lift", "exterior", "log_size", "year"]
-_HASHED_FEATURES = 256
+_HASHED_FEATURES = 509
 _EFFECTS_FOLDER = "place_effects"
 _EFFECTS = struct_of(level=TEXT, place=TEXT, adverts=LONG, effect=DOUBLE)
 _LARGEST_LOG = 700.0
@@ -59,7 +59,7 @@ class AskingPriceModel:
         rows = _with_features(adverts).withColumn("label", _log_unit_price())
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol=linear.FEATURE_VECTOR, numFeatures=_HASHED_FEATURES)
         ridge = LinearRegression(featuresCol=linear.FEATURE_VECTOR, regParam=0.001, solver="normal")
-        regression = Pipeline(stages=[hasher, ridge]).fit(rows)
+        regression = Pipeline(stages=[hasher, ridge]).fit(materialize(_relative_to_neighbors(rows), "contrasts"))
         unexplained = linear.predict(regression, rows).withColumn("residual", F.col("label") - F.col("prediction"))
         places = unexplained.unpivot("residual", list(PLACE_LEVELS), "level", "place").dropna()
         # The sketch does not interpolate, so the median of a small, even count is taken from both middle values.
@@ -102,6 +102,14 @@ def _with_features(adverts: DataFrame) -> DataFrame:
     )
 
 
+def _relative_to_neighbors(rows: DataFrame) -> DataFrame:
+    """Move each place's labels to the overall mean, so that the regression does not credit a feature for a place."""
+    rows = rows.select(*_FEATURES, "label", F.coalesce(*reversed(PLACE_LEVELS), F.lit("")).alias("place"))
+    (overall,) = rows.agg(F.avg("label")).first()
+    places = rows.groupBy("place").agg((F.avg("label") - overall).alias("premium"))
+    return join_salted(rows, places, ["place"]).withColumn("label", F.col("label") - F.col("premium"))
+
+
 def train_and_test(current_adverts: DataFrame, store: ModelStore, seed: int = linear.DEFAULT_SEED) -> DataFrame:
     """Fit on four fifths of the sale adverts, save the model, and price all of them with the reloaded copy.
 

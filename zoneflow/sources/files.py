@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How Spark names the data files and partition folders of a table.
+_TABLE_CONTENT = re.compile(r"part-|\w+=")
+
 
 class UnfinishedInputError(RuntimeError):
     """A job's input is missing, or the job that writes it did not finish."""
@@ -100,3 +103,10 @@ def require_finished(spark: SparkSession, folder: str) -> None:
     """Refuse to go on with a folder that is missing or half written."""
     if not is_finished(spark, folder):
         raise UnfinishedInputError(f"{folder} is missing or was not written to the end")
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite anything but a table, finished or not, so that a mistyped location costs no other files."""
+    if exists(spark, folder) and not is_finished(spark, folder):
+        if foreign := [name for name in list_names(spark, folder) if not _TABLE_CONTENT.match(name)]:
+            raise FileExistsError(f"{folder} is not a table and will not be replaced: it holds {foreign[0]}")

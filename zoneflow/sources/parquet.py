@@ -30,12 +30,13 @@ def gathered_by(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace whatever is stored at ``path``."""
+    """Replace the table at ``path``."""
+    files.require_replaceable(table.sparkSession, path)
     table.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
 
 def replace_and_read(table: DataFrame, path: str) -> DataFrame:
-    """Replace whatever is stored at ``path``, and return the table as read back."""
+    """Replace the table at ``path``, and return it as read back."""
     replace_table(table, path)
     return read_table(table.sparkSession, path, table.schema)
 
