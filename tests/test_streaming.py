@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import advert, assert_matches_sql, assert_same_rows, frame, rows_of, write_rows, write_tables
+from tests.support import (
+    advert,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    settings,
+    write_rows,
+    write_tables,
+)
 from zoneflow import sqltext
 from zoneflow.incremental.monthly import monthly_flat_prices, monthly_income_estimates
 from zoneflow.models.linear import fit_linear
 from zoneflow.plans.views import Views
-from zoneflow.schemas import LISTINGS, RAW_LISTINGS
+from zoneflow.schemas import ADVERT, LISTINGS, RAW_LISTINGS
 from zoneflow.sources.parquet import read_table
 from zoneflow.streaming.adverts import MarketSpells, PriceCuts
 from zoneflow.streaming.feed import AdvertFeed
@@ -119,3 +129,28 @@ def test_a_replayed_batch_is_not_counted_twice_by_the_monitor(spark, views, land
         (date(2021, 3, 5), 5, 3, 61, 1),
         (date(2021, 3, 6), 3, 3, 61, 0),
     ]
+
+
+def test_plain_snapshot_folders_are_dated_by_their_name_and_file_time(spark, views, tmp_path):
+    delivered = tmp_path / "landing" / "2021_01_04_portal" / "part.parquet"
+    write_rows(delivered, ADVERT, [advert("A")])
+    os.utime(delivered, (0, datetime(2021, 1, 6, 23, tzinfo=timezone.utc).timestamp()))
+    monitor = ArrivalMonitor(spark, f"{tmp_path}/table", window_days=1)
+    feed = AdvertFeed(spark, f"{tmp_path}/landing", f"{tmp_path}/state")
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        monitor.start(feed, views.raw.rent_lookups.neighborhood).awaitTermination()
+    assert rows_of(monitor.read()) == [(date(2021, 1, 6), 1, 1, 2, 0)]
+
+
+def test_a_file_without_advert_codes_stops_the_stream(spark, land, tmp_path):
+    with pytest.raises(StreamingQueryException, match="No property_code in a row of .*foreign.parquet"):
+        land("foreign", [advert(None)], PriceCuts(spark, f"{tmp_path}/table").start)
+
+
+def test_a_file_that_keeps_its_old_time_when_it_lands_is_not_skipped(spark, land, tmp_path):
+    cuts = PriceCuts(spark, f"{tmp_path}/table")
+    land("punctual", PUNCTUAL, cuts.start)
+    write_rows(tmp_path / "landing" / "late.parquet", RAW_LISTINGS, LATE)
+    os.utime(tmp_path / "landing" / "late.parquet", (0, datetime(2021, 3, 6).timestamp()))
+    land("nothing", [], cuts.start)
+    assert rows_of(cuts.read(), "property_code") == [("B",)]

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from zoneflow import catalog
+from zoneflow.incremental.listings import backfill_neighborhood_ids
 from zoneflow.incremental.monthly import monthly_flat_prices, monthly_income_estimates
 from zoneflow.models.linear import DEFAULT_SEED
 from zoneflow.models.store import ModelStore
@@ -21,6 +22,7 @@ from zoneflow.plans.views import Views
 from zoneflow.session import build_session
 from zoneflow.sources.jdbc import Database
 from zoneflow.sources.raw import Deliveries, RawFiles
+from zoneflow.sources.zone import Zone
 from zoneflow.streaming.adverts import MarketSpells, PriceCuts
 from zoneflow.streaming.feed import AdvertFeed
 from zoneflow.streaming.monitor import ArrivalMonitor
@@ -77,6 +79,14 @@ def _refresh(args: Namespace) -> None:
     refresh.run(args.run_id, args.stage)
 
 
+def _backfill(args: Namespace) -> None:
+    """Repair adverts without a neighborhood id from the office's lookup, in a zone that is stored by date."""
+    spark = build_session()
+    lookup = RawFiles(spark, Deliveries.under(args.deliveries)).income_lookups.neighborhood
+    repairs = backfill_neighborhood_ids(spark, Zone(spark, args.zone).path("listings"), lookup)
+    repairs.groupBy().sum("row_count").toDF("repaired_rows").fillna(0).show()
+
+
 def _reports(_args: Namespace) -> None:
     """List the reports."""
     for name, report in sorted(catalog.reports().items()):
@@ -137,6 +147,7 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage, even if it has finished")
     for command in (train, refresh):
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the train and test split")
+    add(_backfill, "deliveries", "zone")
     add(_reports)
     add(_report, "tables", optional=["output"]).add_argument("name", choices=catalog.reports(), metavar="name")
     stream = add(_stream, "landing", "checkpoint", "deliveries", "output", optional=["interval", "models"])

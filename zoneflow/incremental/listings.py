@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dates import snapshot_date
@@ -34,9 +32,10 @@ _STAGED_REPAIR = "_staged_repair"
 _APPLIED_MARKER = "_APPLIED"
 
 
-def dates_of(load: DataFrame) -> list[date]:
-    """The extract dates in a load of raw adverts. As literals, they let Spark skip all other stored dates."""
-    return load.agg(F.collect_set(snapshot_date())).first()[0]
+def loads_by_landing_time(raw_listings: DataFrame, *cut_offs: str) -> list[DataFrame]:
+    """The rows that landed before the first cut-off, from each cut-off until the next, and from the last one on."""
+    cut_offs_passed = sum(((F.col("landed_at") >= moment).cast("int") for moment in cut_offs), F.lit(0))
+    return [raw_listings.where(cut_offs_passed == number) for number in range(len(cut_offs) + 1)]
 
 
 def append_load(load: DataFrame, rent: PlaceLookups, table_path: str) -> None:
@@ -45,27 +44,35 @@ def append_load(load: DataFrame, rent: PlaceLookups, table_path: str) -> None:
     Only the load's own dates are read, and no stored file is rewritten. Because the load is compared with what is
     really stored, repeating it after a stop adds exactly the rows that are still missing.
     """
-    formatted = format_listings(load, rent)
-    if files.exists(load.sparkSession, table_path):
-        row_print = fingerprint(LISTINGS)
-        stored = _open_for_update(load.sparkSession, table_path).where(F.col("extract_date").isin(dates_of(load)))
-        known = stored.withColumn(ROW_PRINT, row_print)
-        formatted = formatted.withColumn(ROW_PRINT, row_print).join(known, ROW_IDENTITY, "left_anti")
-    append_rows(formatted.selectExpr(*LISTINGS.names), table_path, BY_DATE)
+    stored = _open_for_update(load.sparkSession, table_path).where(_on_dates_of(load))
+    _append_missing(format_listings(load, rent), stored, table_path)
 
 
 def append_and_report(load: DataFrame, rent: PlaceLookups, table_path: str) -> DataFrame:
     """Append a load, and return ``rows_added`` and ``rows_after`` for each extract date that gained rows."""
-    touched = F.col("extract_date").isin(dates_of(load))
+    touched = _on_dates_of(load)
     # A table lists its files when it is opened, so this one keeps showing the rows from before the append.
-    before = _open_for_update(load.sparkSession, table_path).select("extract_date", F.lit(-1).alias("change"))
-    append_load(load, rent, table_path)
-    after = read_table(load.sparkSession, table_path, LISTINGS).select("extract_date", F.lit(1).alias("change"))
-    dates = before.unionByName(after).where(touched).groupBy("extract_date")
-    counts = dates.agg(F.sum("change").alias("rows_added"), F.count_if(F.col("change") > 0).alias("rows_after"))
+    before = _open_for_update(load.sparkSession, table_path).where(touched)
+    _append_missing(format_listings(load, rent), before, table_path)
+    after = read_table(load.sparkSession, table_path, LISTINGS).where(touched)
+    changes = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
+    counts = changes.groupBy("extract_date").agg(
+        F.sum("change").alias("rows_added"), F.count_if(F.col("change") > 0).alias("rows_after")
+    )
     return materialize(counts.where(F.col("rows_added") > 0), "load_report")
 
 
+def _on_dates_of(load: DataFrame) -> Column:
+    """A filter for the extract dates of a load of raw adverts, as literals that let Spark skip other partitions."""
+    (dates,) = load.agg(F.collect_set(snapshot_date())).first()
+    return F.col("extract_date").isin(dates)
+
+
+def _append_missing(formatted: DataFrame, stored: DataFrame, table_path: str) -> None:
+    new, known = (rows.withColumn(ROW_PRINT, fingerprint(LISTINGS)) for rows in (formatted, stored))
+    append_rows(new.join(known, ROW_IDENTITY, "left_anti").selectExpr(*LISTINGS.names), table_path, BY_DATE)
+
+
 def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup: Lookup) -> DataFrame:
     """Give stored adverts without a neighborhood id the one that another lookup has, unambiguously, for their name.
 

@@ -1,12 +1,20 @@
-"""History, revision and repair jobs, run over a folder of raw tables. What they store goes to a new working folder."""
+"""The incremental jobs, run over a folder of raw tables. What they store goes to a new working folder.
+
+The first three replay the adverts load by load, as they landed, which shows what each load did to the stored table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zoneflow.functions.dates import snapshot_date
 from zoneflow.incremental import history
-from zoneflow.incremental.listings import backfill_neighborhood_ids
+from zoneflow.incremental.current import current_adverts_table, merge_adverts
+from zoneflow.incremental.listings import append_and_report, backfill_neighborhood_ids, loads_by_landing_time
+from zoneflow.incremental.monthly import monthly_flat_prices, refresh_and_report
 from zoneflow.incremental.revisions import RevisedIncome, RevisedPrices
+from zoneflow.operators.tables import union_all
 from zoneflow.plans.formatting import write_zone
 from zoneflow.plans.views import Views
 from zoneflow.sources.parquet import replace_and_read
@@ -14,6 +22,37 @@ from zoneflow.sources.raw import RawTables
 from zoneflow.sources.scratch import new_folder, new_path
 from zoneflow.sources.zone import Zone
 
+# The days on which each replay closes one load and opens the next.
+APPEND_DAYS = ("2022-01-01", "2022-07-01")
+UPSERT_DAY = "2022-07-01"
+REFRESH_DAY = "2022-10-04"
+
+
+def append_new_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the adverts in three loads, and report what each load added to each extract date."""
+    raw, table_path = RawTables(spark, tables_dir), new_path(spark, "listings")
+    loads = loads_by_landing_time(raw.read("listings"), *APPEND_DAYS)
+    reports = [append_and_report(load, raw.rent_lookups, table_path) for load in loads]
+    return union_all([report.select(F.lit(number).alias("load_no"), "*") for number, report in enumerate(reports, 1)])
+
+
+def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store each advert's latest state from the early, punctual rows, then merge all late and newer ones."""
+    raw, table = RawTables(spark, tables_dir), current_adverts_table(spark, new_folder(spark, "current"))
+    is_first_load = (snapshot_date() < UPSERT_DAY) & (F.to_date("landed_at") == snapshot_date())
+    for load in (is_first_load, ~is_first_load):
+        merge_adverts(table, raw.read("listings").where(load), raw.rent_lookups)
+    return table.read()
+
+
+def refresh_kpi_for_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the monthly flat prices from a first load, take in the rest and report the figures that gained rows."""
+    views, folder = Views.of_tables(spark, tables_dir), new_folder(spark, "flat_prices")
+    flat_prices = monthly_flat_prices(folder, views.raw.rent_lookups, views.districts, views.neighborhoods)
+    first_load, later_load = loads_by_landing_time(views.raw.read("listings"), REFRESH_DAY)
+    flat_prices.refresh(first_load)
+    return refresh_and_report(flat_prices, later_load)
+
 
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the adverts' price history, with one validity period per advert and asking price."""

@@ -28,7 +28,8 @@ def csv_reader(spark: SparkSession, *, multi_line: bool = True) -> DataFrameRead
 def replace_csv(table: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files, each with a header."""
     files.require_replaceable(table.sparkSession, folder)
-    table.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="overwrite")
+    writer = table.write.options(**_DIALECT, **files.MARK_SUCCESS, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(folder, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:

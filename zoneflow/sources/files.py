@@ -9,6 +9,8 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Readers here depend on that marker, so writers ask for it even where a cluster turns it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # How Spark names the data files and partition folders of a table.
 _TABLE_CONTENT = re.compile(r"part-|\w+=")

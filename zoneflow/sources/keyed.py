@@ -53,7 +53,8 @@ class KeyedTable:
         """Insert the rows of new keys, and update known keys to ``combine(stored, incoming)``.
 
         ``incoming`` has one row per key. ``combine`` takes and returns structs of the other columns. Rows that it
-        leaves as they were are not written again.
+        leaves as they were are not written again. The stored table is scanned once, and only shuffled if there are too
+        many incoming keys to broadcast.
         """
         parts = self._parts()
         if not parts:

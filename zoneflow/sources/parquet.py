@@ -32,7 +32,8 @@ def gathered_by(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``."""
     files.require_replaceable(table.sparkSession, path)
-    table.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    writer = table.write.options(**files.MARK_SUCCESS, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
 
 
 def replace_and_read(table: DataFrame, path: str) -> DataFrame:
@@ -53,4 +54,4 @@ def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     job left there. A number of its own keeps each append from adopting such leftovers.
     """
     writer = table.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-    writer.partitionBy(*partition_by).parquet(path, mode="append")
+    writer.options(**files.MARK_SUCCESS).partitionBy(*partition_by).parquet(path, mode="append")

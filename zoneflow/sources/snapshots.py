@@ -33,6 +33,13 @@ def _is_dated(name: str) -> bool:
     return True
 
 
+def folder_under(spark: SparkSession, root: str) -> Column:
+    """At a file scan, the name of the folder directly under ``root`` that a row comes from."""
+    below_root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, root)}}}/([^/]+)"
+    encoded = F.regexp_extract("_metadata.file_path", below_root, 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def read_drifting(spark: SparkSession, folders: Sequence[str], schema: StructType, **derived: Column) -> DataFrame:
     """Read Parquet folders whose columns, struct fields or types differ into one declared schema.
 
@@ -58,11 +65,9 @@ def read_snapshots(spark: SparkSession, root: str, schema: StructType = ADVERT)
     names = files.list_names(spark, root)
     if undated := [name for name in names if not _is_dated(name)]:
         raise UndatedSnapshotError(f"Names under {root} must start with YYYY_MM_DD: {', '.join(undated)}")
-    below_root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, root)}}}/([^/]+)"
-    encoded_name = F.regexp_extract("_metadata.file_path", below_root, 1)
     return read_drifting(
         spark,
         [files.child(root, name) for name in names],
         StructType([*schema, StructField("snapshot_folder", TEXT)]),
-        snapshot_folder=F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))),
+        snapshot_folder=folder_under(spark, root),
     )

@@ -11,9 +11,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow.schemas import RAW_LISTINGS
+from zoneflow.sources.snapshots import folder_under
+
+# By default Spark skips files that are a week older than the newest, as a late file that was moved into place can be.
+_ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -31,11 +36,23 @@ class AdvertFeed:
     files_per_batch: int | None = None
 
     def adverts(self) -> DataFrame:
-        """The raw adverts as a stream."""
-        reader = self.spark.readStream.schema(RAW_LISTINGS).option("recursiveFileLookup", True)
+        """The raw adverts as a stream.
+
+        Files must use the declared column names and types. Where they lack ``snapshot_folder`` and ``landed_at``, the
+        folder directly under the landing folder and the file's own time stand in.
+        """
+        reader = self.spark.readStream.schema(RAW_LISTINGS).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.landing_folder)
+        written_at = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+        unreadable = F.raise_error(F.concat(F.lit("No property_code in a row of "), "_metadata.file_path"))
+        return reader.parquet(self.landing_folder).withColumns(
+            {
+                "property_code": F.coalesce("property_code", unreadable),
+                "snapshot_folder": F.coalesce("snapshot_folder", folder_under(self.spark, self.landing_folder)),
+                "landed_at": F.coalesce("landed_at", written_at),
+            }
+        )
 
     def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start a stream derived from :meth:`adverts`. ``apply`` gets each batch's new or changed rows and its number.
