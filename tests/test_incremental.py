@@ -79,6 +79,7 @@ def test_a_backfill_that_stops_while_replacing_a_date_loses_no_row(spark, tmp_pa
     repaired_files = stored_files(table)
     assert repaired_files.items() > march_files.items()
     assert rows_of(listings.backfill_neighborhood_ids(spark, str(table), lookup)) == []
+    listings.append_load(raw.read("listings"), raw.rent_lookups, str(table))
     assert stored_files(table) == repaired_files
 
 

@@ -69,8 +69,12 @@ def _on_dates_of(load: DataFrame) -> Column:
 
 
 def _append_missing(formatted: DataFrame, stored: DataFrame, table_path: str) -> None:
-    new, known = (rows.withColumn(ROW_PRINT, fingerprint(LISTINGS)) for rows in (formatted, stored))
-    append_rows(new.join(known, ROW_IDENTITY, "left_anti").selectExpr(*LISTINGS.names), table_path, BY_DATE)
+    """A row without a neighborhood id is also present if a backfill has since given its stored copy one."""
+    row_print = fingerprint(field for field in LISTINGS if field.name != "id_neighborhood")
+    new, known = (rows.withColumn(ROW_PRINT, row_print) for rows in (formatted, stored))
+    same_id = new.id_neighborhood.isNull() | (new.id_neighborhood == known.id_neighborhood)
+    missing = new.join(known, [*[new[name] == known[name] for name in ROW_IDENTITY], same_id], "left_anti")
+    append_rows(missing.drop(ROW_PRINT), table_path, BY_DATE)
 
 
 def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup: Lookup) -> DataFrame:

@@ -44,7 +44,7 @@ def fit_robust_line(complete: DataFrame) -> DataFrame:
     row_count, centre, scale, slope, intercept = complete.agg(
         F.count("*"), F.avg(price), F.stddev_pop(price), *least_squares_line(income, price)
     ).first()
-    if slope is None:
+    if slope is None or not np.isfinite([slope, scale]).all():
         return summary_table(complete.sparkSession, [(row_count, None, None, None, None)], _RESULT)
 
     # Fitting the ordinary line's errors to standardized prices keeps the equations well conditioned.

@@ -82,7 +82,7 @@ def _rough_centres(complete: DataFrame, cuts: list[float], means: list[float], s
 
 
 def _literal(centres: Centres) -> Column:
-    entries = ", ".join(f"struct({label}, {price!r}D, {rfd!r}D)" for label, (price, rfd) in centres.items())
+    entries = ", ".join(f"struct({label}, '{price!r}', '{rfd!r}')" for label, (price, rfd) in centres.items())
     return F.expr(f"array({entries})").cast("array<struct<label: int, price: double, rfd: double>>")
 
 

@@ -44,8 +44,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``leader`` with the smallest hash among itself and its neighbors."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in "ab"]
+    """For each ``node``, the ``leader`` with the smallest hash among itself and its neighbors.
+
+    Seed 0 compares the nodes themselves, which settles a star around its smallest node in a single pass.
+    """
+    hashes = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    ends = [F.struct(hashes[end].alias("hash"), F.col(end).alias("end")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["end"].alias("leader"))
 
