@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,11 @@ def fingerprint(fields: Iterable[StructField]) -> Column:
     return F.expr(f"xxhash64({', '.join([*_hash_inputs(fields), _SEPARATOR])})")
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once and hand the result to ``use``. Spark would repeat it for every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def struct_to_json(struct: Column | str) -> Column:
     """A struct as JSON text that keeps its null fields. A null struct stays null."""
     return F.to_json(struct, {"ignoreNullFields": "false"})

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.rows import with_value
 from zoneflow.functions.text import normal_form
 from zoneflow.operators.components import connected_components
 from zoneflow.operators.edit_distance import within_two_edits
@@ -78,11 +79,13 @@ def as_lookups(places: DataFrame) -> PlaceLookups:
 
 def _core(level: Column, spelling: Column) -> Column:
     """The level's initial followed by the words that identify a place. Null for a text that names none."""
-    words = normal_form(spelling)
-    essential = F.trim(F.regexp_replace(words, rf"\b(?:{'|'.join(FILLER_WORDS)})\b ?", ""))
-    is_name = (words != "") & (spelling != MISSING_MARKER) & (F.length(spelling) <= LONGEST_NAME)
-    core_words = F.coalesce(F.nullif(essential, F.lit("")), words)
-    return F.when(is_name, F.concat(F.upper(F.substring(level, 1, 1)), core_words))
+
+    def essential(words: Column) -> Column:
+        without_fillers = F.trim(F.regexp_replace(words, rf"\b(?:{'|'.join(FILLER_WORDS)})\b ?", ""))
+        return F.when(without_fillers != "", without_fillers).when(words != "", words)
+
+    core = F.concat(F.upper(F.substring(level, 1, 1)), with_value(normal_form(spelling), essential))
+    return F.when((spelling != MISSING_MARKER) & (F.length(spelling) <= LONGEST_NAME), core)
 
 
 def _commonest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -23,9 +23,9 @@ SETTLED_SHARE = 0.01
 
 _AXES = ("price", "rfd")
 _MAX_STEPS = 100
-# Histogram cells are a quarter of a standard deviation wide at the mean and widen outward, up to this many per side.
-_CELLS_PER_DEVIATION = 4
-_CELLS_PER_SIDE = 20
+# Histogram cells are a twelfth of a standard deviation wide at the mean and widen outward, up to this many per side.
+_CELLS_PER_DEVIATION = 12
+_CELLS_PER_SIDE = 40
 
 Centres = Mapping[int, Sequence[float]]
 

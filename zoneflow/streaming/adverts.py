@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from zoneflow.functions.adverts import is_sale
 from zoneflow.functions.dates import snapshot_date
+from zoneflow.functions.rows import with_value
 from zoneflow.incremental.history import daily_prices
 from zoneflow.schemas import DATE, DOUBLE, LONG, TEXT, struct_of
 from zoneflow.sources.keyed import KeyedTable
@@ -53,9 +54,7 @@ class PriceCuts:
     def _combine(self, stored: Column, incoming: Column) -> Column:
         old, new = (F.map_from_entries(side["prices"]) for side in (stored, incoming))
         greatest = F.map_zip_with(old, new, lambda _date, old_price, new_price: F.greatest(old_price, new_price))
-        prices = F.sort_array(F.map_entries(greatest)).cast(_CUTS["prices"].dataType)
-        # Binding the merged prices to a lambda's argument computes them once rather than once per date.
-        return F.transform(F.array(prices), self._with_cuts)[0]
+        return with_value(F.sort_array(F.map_entries(greatest)).cast(_CUTS["prices"].dataType), self._with_cuts)
 
     def _with_cuts(self, prices: Column) -> Column:
         def step(day: Column, position: Column) -> Column:
