@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tests.support import frame, release_lines, rows_of, settings, write_rows
 from zoneflow.operators.tables import summary_table
 from zoneflow.schemas import ADVERT, INCOME_SERIES, PRICE_MEASURES, RELEASE_LINES
+from zoneflow.session import build_session
 from zoneflow.sources import lines, scratch
 from zoneflow.sources.csv import read_csv_as, read_csv_inferred, replace_csv
 from zoneflow.sources.files import UnfinishedInputError
@@ -154,6 +155,15 @@ def test_a_database_table_is_replaced_and_read_in_parallel(spark):
     assert stored.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
+def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, monkeypatch):
+    table, overwrite = frame(spark, "Year int", [(2020,), (2021,)]), Database._overwrite
+    outcomes = iter([table.union(table.limit(1)), table])
+    monkeypatch.setattr(Database, "_overwrite", lambda self, name, _table: overwrite(self, name, next(outcomes)))
+    database = Database.of_session(spark)
+    database.replace("years", table)
+    assert rows_of(database.read(spark, "years", split_on="Year")) == [(2020,), (2021,)]
+
+
 def test_database_options_come_from_the_caller_and_stay_out_of_logs(spark):
     database = Database("jdbc:postgresql://db.example/reports", {"password": "made-up", "batchsize": "5"})
     assert database.options().items() >= {"reWriteBatchedInserts": "true", "batchsize": "5"}.items()
@@ -189,6 +199,12 @@ def test_a_merge_writes_only_what_changed(spark, counters, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "00000002"))) == [(None, "c"), (9, "b")]
 
 
+def test_preferred_settings_yield_to_the_deployment(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert rows_of(stored) == [(0,), (1,), (2,)]

@@ -7,6 +7,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from zoneflow import catalog
 from zoneflow.incremental.listings import backfill_neighborhood_ids
@@ -44,6 +45,7 @@ _OPTIONS = {
     "tables": "folder with one <name>.parquet per raw table",
     "landing": "folder in which Parquet files of raw adverts land",
     "checkpoint": "this stream's own checkpoint folder",
+    "split-prices": "read each large price file with many tasks; only safe if no field holds a line break",
     "interval": "time between batches, such as '10 minutes'; without it, take in what has landed and end",
 }
 
@@ -52,9 +54,13 @@ def _database(url: str) -> Database:
     return Database(url, {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ})
 
 
+def _deliveries(args: Namespace) -> Deliveries:
+    return replace(Deliveries.under(args.deliveries), multi_line_prices=not args.split_prices)
+
+
 def _format(args: Namespace) -> None:
     """Rebuild the formatted zone from the delivered files."""
-    run_formatting(build_session(), Deliveries.under(args.deliveries), args.zone, listings_by_date=args.by_date).show()
+    run_formatting(build_session(), _deliveries(args), args.zone, listings_by_date=args.by_date).show()
 
 
 def _dashboard(args: Namespace) -> None:
@@ -75,7 +81,7 @@ def _train(args: Namespace) -> None:
 def _refresh(args: Namespace) -> None:
     """Run all four jobs in order, keeping the stages that this run has already finished."""
     reports = _database(args.jdbc_url) if args.jdbc_url else None
-    refresh = Refresh(build_session(), Deliveries.under(args.deliveries), args.output, reports, args.seed)
+    refresh = Refresh(build_session(), _deliveries(args), args.output, reports, args.seed)
     refresh.run(args.run_id, args.stage)
 
 
@@ -145,6 +151,8 @@ def _parser() -> ArgumentParser:
     train = add(_train, "features", "models")
     refresh = add(_refresh, "deliveries", "output", "run-id", optional=["jdbc-url"])
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage, even if it has finished")
+    for command in (formatting, refresh):
+        command.add_argument("--split-prices", action="store_true", help=_OPTIONS["split-prices"])
     for command in (train, refresh):
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the train and test split")
     add(_backfill, "deliveries", "zone")

@@ -17,9 +17,9 @@ from zoneflow.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per place: its id, its accepted spellings and, optionally, a list of its children's ids.
+    """A table of places: each one's id, its accepted spellings and, optionally, a list of its children's ids.
 
-    The first spelling is the place's display name.
+    The first spelling is the display name. A place may take several rows to list more spellings or children.
     """
 
     table: DataFrame

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 URL_SETTING = "spark.zoneflow.jdbc.url"
 INSERT_BATCH_ROWS = 10_000
+WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,29 @@ class Database:
         return {**options, **self.properties}
 
     def replace(self, name: str, table: DataFrame) -> None:
-        """Drop and rewrite a table with batched inserts, one transaction per task."""
-        table.write.format("jdbc").options(**self.options(), dbtable=name).save(mode="overwrite")
+        """Drop and rewrite a table with batched inserts, one transaction per task. ``table`` is read more than once.
+
+        A task that is lost just after its commit runs again and inserts its rows twice. The rows are therefore counted
+        afterwards, and the table is written anew if there are too many.
+        """
+        expected = table.count()
+        for _ in range(WRITE_ATTEMPTS):
+            self._overwrite(name, table)
+            (stored,) = self._load(table.sparkSession, f"(SELECT COUNT(*) AS total FROM {name}) counted").first()
+            if stored == expected:
+                return
+        raise RuntimeError(f"The database holds {stored} rows in {name} instead of {expected}")
 
     def read(self, spark: SparkSession, name: str, split_on: str) -> DataFrame:
         """Read a table over parallel connections, each taking a range of the whole-number column ``split_on``."""
+        bounds = f'(SELECT MIN("{split_on}") AS lo, MAX("{split_on}") AS hi FROM {name}) bounds'
+        lowest, highest = self._load(spark, bounds).first()
+        if lowest is None:
+            return self._load(spark, name)
+        return self._load(spark, name, partitionColumn=split_on, lowerBound=lowest, upperBound=highest)
 
-        def load(source: str, **options: object) -> DataFrame:
-            return spark.read.format("jdbc").options(**self.options(), dbtable=source, **options).load()
+    def _overwrite(self, name: str, table: DataFrame) -> None:
+        table.write.format("jdbc").options(**self.options(), dbtable=name).save(mode="overwrite")
 
-        lowest, highest = load(f'(SELECT MIN("{split_on}") AS lo, MAX("{split_on}") AS hi FROM {name}) bounds').first()
-        if lowest is None:
-            return load(name)
-        return load(name, partitionColumn=split_on, lowerBound=lowest, upperBound=highest)
+    def _load(self, spark: SparkSession, source: str, **options: object) -> DataFrame:
+        return spark.read.format("jdbc").options(**self.options(), dbtable=source, **options).load()
