@@ -24,13 +24,18 @@ _MODULES = (
 )
 
 
+def _is_report(function: Callable) -> bool:
+    is_public = not function.__name__.startswith("_")
+    return is_public and list(inspect.signature(function).parameters) == ["spark", "tables_dir"]
+
+
 def reports_in(modules: Iterable[str]) -> dict[str, Report]:
-    """Every public function of ``(spark, tables_dir)`` in the named modules."""
+    """Every public function of ``(spark, tables_dir)`` that the named modules define."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "tables_dir"]
+        if function.__module__ == module and _is_report(function)
     }
 
 

@@ -71,9 +71,8 @@ def _name_counts(raw: RawSource) -> DataFrame:
 
 
 def _unknown_to_lookups(names: DataFrame, raw: RawSource) -> DataFrame:
-    aliases = all_aliases(raw.rent_lookups, raw.income_lookups)
-    unknown = names.join(aliases, ["lookup_side", "place_level", "spelling"], "left_anti")
-    return unknown.withColumnRenamed("spelling", "raw_name")
+    known = all_aliases(raw.rent_lookups, raw.income_lookups).drop("place_id").distinct()
+    return names.join(known, known.columns, "left_anti").withColumnRenamed("spelling", "raw_name")
 
 
 def unmatched_names(raw: RawSource) -> DataFrame:
@@ -111,9 +110,9 @@ def suggest_aliases(names: DataFrame, lookup: Lookup) -> DataFrame:
     """For each unknown name in a one-column table, every place spelled at most two edits away, closest first."""
     counted = names.toDF("text").where(F.col("text") != "").groupBy("text").agg(F.count("*").alias("row_count"))
     aliases = lookup.aliases.toDF("known", "place_id")
-    unknown = materialize(counted.join(aliases, F.col("text") == F.col("known"), "left_anti"), "unknown_names")
-    pairs = within_two_edits(unknown.select("text"), aliases.select("known").distinct())
-    close = join_lookup(pairs, aliases, ["known"])
+    spellings = aliases.select(F.col("known").alias("text")).distinct()
+    unknown = materialize(counted.join(spellings, "text", "left_anti"), "unknown_names")
+    close = join_lookup(within_two_edits(unknown.select("text"), spellings), aliases, ["known"])
     places = close.groupBy("text", "place_id").agg(F.min(F.struct("edit_distance", "known")).alias("closest"))
     rank = F.row_number().over(Window.partitionBy("text").orderBy("closest.edit_distance", "place_id"))
     return places.join(unknown, "text").select(

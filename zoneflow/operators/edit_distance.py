@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import join_lookup
-from zoneflow.operators.tables import union_all
+from zoneflow.operators.tables import spread_for_fan_out, union_all
 from zoneflow.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -54,7 +54,8 @@ def within_two_edits(texts: DataFrame, known: DataFrame, texts_per_bucket: int =
 
 
 def _one_bucket(texts: DataFrame) -> DataFrame:
-    return texts.toDF("text").select("text", F.lit(0).alias("bucket"), F.col("text").alias("rest"))
+    spread = spread_for_fan_out(texts.toDF("text"), "text")
+    return spread.select("text", F.lit(0).alias("bucket"), F.col("text").alias("rest"))
 
 
 def _split_buckets(rows: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:

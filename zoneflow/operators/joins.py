@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.session import rows_per_task
+from zoneflow.session import rows_per_task, shuffle_width
 
 # Bounds the broadcast list of hot keys at two numbers per key. Keys beyond it are joined unsalted, losing no row.
 MAX_SALTED_KEYS = 100_000
@@ -81,7 +81,7 @@ def _hot_keys(counted: DataFrame) -> DataFrame:
     """The hashes of the keys that are too large for one task, with the number of slices for each."""
     spark = counted.sparkSession
     limit = rows_per_task(spark)
-    most_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_slices = _SLICES_PER_PARTITION * shuffle_width(spark)
     sizes = counted.groupBy("_key").agg(F.sum("count").alias("size")).where(F.col("size") > limit)
     slices = F.least(F.ceil(F.col("size") / limit), F.lit(most_slices)).cast("int")
     return sizes.orderBy(F.desc("size"), "_key").limit(MAX_SALTED_KEYS).select("_key", slices.alias("_slices"))

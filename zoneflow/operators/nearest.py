@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import arc_metres, cartesian
 from zoneflow.operators.joins import join_salted
-from zoneflow.operators.tables import top_per_group, union_all
+from zoneflow.operators.tables import spread_for_fan_out, top_per_group, union_all
 from zoneflow.sources.scratch import materialize
 
 POINTS_PER_CELL = 64
@@ -114,7 +114,8 @@ def _best_offers(visits: DataFrame, count: int, radius_m: int) -> DataFrame:
 
 def _advance(searches: DataFrame, cells: DataFrame, count: int, radius_m: int) -> DataFrame:
     """Improve each search's matches with one more level, and keep open only the cells that may hold better ones."""
-    found = _best_offers(_visits(searches, cells), count, radius_m).select("id", F.array("match").alias("matches"))
+    visits = _visits(spread_for_fan_out(searches, "id"), cells)
+    found = _best_offers(visits, count, radius_m).select("id", F.array("match").alias("matches"))
     best_case = F.struct(arc_metres(F.col("squared_gap")).alias("distance_m"), F.col("next_id").alias("id"))
     leads = _visits(searches, cells.drop("offers").dropna(subset=["next_id"])).select(
         "id", F.struct(best_case.alias("best_case"), "cell").alias("lead")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.text import trigrams
 from zoneflow.operators.joins import join_salted
-from zoneflow.operators.tables import computed_once
+from zoneflow.operators.tables import computed_once, spread_for_fan_out
 from zoneflow.sources.scratch import materialize
 
 # The chance to miss a pair that is exactly at the threshold. It falls steeply for more similar pairs.
@@ -41,12 +41,12 @@ def similar_texts(texts: DataFrame, known: DataFrame, threshold: float) -> DataF
 
     def bucketed(table: DataFrame, name: str) -> DataFrame:
         hashed = F.transform(trigrams(name), lambda trigram: F.xxhash64(trigram))
-        comparable = table.toDF(name).where(F.length(name) >= 3)
+        comparable = spread_for_fan_out(table.toDF(name).where(F.length(name) >= 3), name)
         return comparable.select(name, F.explode(_band_keys(hashed, bands, hashes)).alias("bucket"))
 
     index = materialize(bucketed(known, "known"), "bands")
     # A bucket that is crowded on one side is likely to be as crowded on the other.
-    work = index.groupBy("bucket").agg((F.count("*") ** 2).alias("count"))
+    work = index.groupBy("bucket").agg((F.count("*") ** 2).alias("count")).where(F.col("count") > 1)
     collisions = join_salted(bucketed(texts, "text"), index, ["bucket"], key_counts=work, spread=F.xxhash64("text"))
     candidates = collisions.select("text", "known").distinct()
     sets = computed_once(candidates, a=trigrams("text"), b=trigrams("known"))

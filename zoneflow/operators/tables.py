@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StringType, StructType
 
 from zoneflow.functions.rows import fingerprint, quoted, struct_to_json
+from zoneflow.session import shuffle_width
 
 ROW_PRINT = "row_print"
 
@@ -95,6 +96,11 @@ def computed_once(table: DataFrame, **columns: Column) -> DataFrame:
     return table.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
+def spread_for_fan_out(table: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are about to be multiplied. Spark sizes tasks by their input and would start too few."""
+    return table.repartition(shuffle_width(table.sparkSession), key)
+
+
 def where_present(table: DataFrame, *keys: str) -> DataFrame:
     """Keep rows whose text keys are neither null nor empty."""
     return table.where(reduce(and_, [F.col(key) != "" for key in keys]))

@@ -12,6 +12,7 @@ from zoneflow import schemas
 from zoneflow.concurrency import run_together
 from zoneflow.functions.dates import snapshot_date
 from zoneflow.functions.numbers import parse_number
+from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.reconcile import reconcile, resolve_ids
 from zoneflow.operators.tables import first_by_priority, narrow_to, pivot_labels, structs_to_json, unfold, union_all
 from zoneflow.sources.raw import Deliveries, PlaceLookups, RawFiles, RawSource
@@ -93,7 +94,8 @@ def district_links(rent: PlaceLookups, office: PlaceLookups) -> DataFrame:
 def neighborhood_dimension(rent: PlaceLookups, office: PlaceLookups) -> DataFrame:
     """The ``neighborhood`` table: one row per id and parent district, named as the portal names it where it can be."""
     names = first_by_priority([rent.neighborhood.names, office.neighborhood.names], "place_id", "name")
-    return names.toDF("id_neighborhood", "name").join(district_links(rent, office), "id_neighborhood")
+    named = join_lookup(district_links(rent, office), names.toDF("id_neighborhood", "name"), ["id_neighborhood"])
+    return named.select(*schemas.NEIGHBORHOOD.names)
 
 
 def format_table(raw: RawSource, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ def neighborhood_names(neighborhoods: DataFrame) -> DataFrame:
 
 def with_place_names(figures: DataFrame, districts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Add ``district`` and ``neighborhood`` names, dropping rows that either dimension does not know."""
-    named = figures.join(neighborhood_names(neighborhoods), "id_neighborhood")
+    named = join_lookup(figures, neighborhood_names(neighborhoods), ["id_neighborhood"])
     return join_lookup(named, districts.withColumnRenamed("name", "district"), ["id_district"])
 
 

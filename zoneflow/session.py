@@ -1,4 +1,4 @@
-"""Session defaults and the library's one tuning setting."""
+"""Session defaults, and the settings that size the library's tasks."""
 
 from __future__ import annotations
 
@@ -31,3 +31,8 @@ def build_session(app_name: str = "zoneflow", settings: Mapping[str, str] | None
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of a single key that one task should take. Larger groups are split."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle before adaptive execution merges them."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
