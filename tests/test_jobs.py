@@ -10,13 +10,23 @@ from pathlib import Path
 import pytest
 
 from tests.deliveries import deliver
-from tests.support import advert, assert_matches_sql, assert_same_rows, rows_of, run_sql, stored_files, write_rows
-from zoneflow import cli, sqltext
+from tests.support import (
+    advert,
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    settings,
+    stored_files,
+    write_rows,
+)
+from zoneflow import catalog, cli, sqltext
 from zoneflow.models.store import ModelStore
 from zoneflow.plans import refresh as refresh_module
 from zoneflow.plans.features import read_features
 from zoneflow.plans.formatting import run_formatting
 from zoneflow.plans.refresh import STAGES, Refresh
+from zoneflow.plans.views import ZONE_SETTING
 from zoneflow.schemas import RAW_LISTINGS
 from zoneflow.sources.files import UnfinishedInputError
 from zoneflow.sources.jdbc import Database
@@ -58,6 +68,14 @@ def test_delivered_files_give_the_formatted_tables(finished, odd_tables, name):
     assert_matches_sql(finished.zone.read(name), sqltext.statement(ZONE_STATEMENTS[name]), odd_tables)
 
 
+@pytest.mark.parametrize(
+    "name", ["amenity_price_comparison", "price_grid_map", "flat_price_trend", "asking_vs_recorded_price"]
+)
+def test_reports_over_a_stored_zone_need_no_raw_rows(spark, finished, odd_tables, empty_tables, name):
+    with settings(spark, {ZONE_SETTING: finished.zone.root}):
+        assert_matches_sql(catalog.reports()[name](spark, empty_tables), sqltext.statement(name), odd_tables)
+
+
 def test_a_refresh_publishes_exports_and_saves(spark, finished, odd_tables):
     ratios = spark.read.parquet(f"{finished.report_folder}/ratio_rfd_m2_built")
     assert_matches_sql(ratios, sqltext.statement("select_rename"), odd_tables)

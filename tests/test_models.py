@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 from zoneflow import sqltext
-from zoneflow.incremental.current import latest_state
 from zoneflow.models import asking_price, linear, queries, steps
 from zoneflow.models.forecast import forecast_flat_prices
 from zoneflow.models.income import fit_by_year
@@ -187,8 +186,7 @@ def test_asking_prices_beat_the_baseline_on_held_out_adverts(spark, medium_table
 
 
 def test_held_out_prices_do_not_leak_into_the_asking_price_model(spark, odd_tables, tmp_path):
-    raw = Views.of_tables(spark, odd_tables).raw
-    adverts = materialize(latest_state(raw.read("listings"), raw.rent_lookups, asking_price.EXTRA_COLUMNS))
+    adverts = materialize(Views.of_tables(spark, odd_tables).current_adverts(*asking_price.EXTRA_COLUMNS))
     factor = F.when(linear.data_split(linear.DEFAULT_SEED, "property_code") == "test", 3).otherwise(1)
     original, tampered = (
         rows_of(asking_price.train_and_test(rows, ModelStore(spark, str(tmp_path))), "property_code", "predicted_price")

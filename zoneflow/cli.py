@@ -19,7 +19,7 @@ from zoneflow.plans.features import run_feature_export
 from zoneflow.plans.formatting import run_formatting
 from zoneflow.plans.refresh import STAGES, Refresh
 from zoneflow.plans.training import run_training
-from zoneflow.plans.views import Views
+from zoneflow.plans.views import ZONE_SETTING, Views
 from zoneflow.session import build_session
 from zoneflow.sources.jdbc import Database
 from zoneflow.sources.raw import Deliveries, RawFiles
@@ -101,7 +101,8 @@ def _reports(_args: Namespace) -> None:
 
 def _report(args: Namespace) -> None:
     """Run one report, and write it to a new Parquet folder or show its first rows."""
-    result = catalog.reports()[args.name](build_session(), args.tables)
+    spark = build_session(settings={ZONE_SETTING: args.zone} if args.zone else None)
+    result = catalog.reports()[args.name](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -157,7 +158,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the train and test split")
     add(_backfill, "deliveries", "zone")
     add(_reports)
-    add(_report, "tables", optional=["output"]).add_argument("name", choices=catalog.reports(), metavar="name")
+    add(_report, "tables", optional=["zone", "output"]).add_argument("name", choices=catalog.reports(), metavar="name")
     stream = add(_stream, "landing", "checkpoint", "deliveries", "output", optional=["interval", "models"])
     stream.add_argument("name", choices=STREAMS)
     return parser

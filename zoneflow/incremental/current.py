@@ -21,19 +21,23 @@ CURRENT_ADVERTS = struct_of(
 )
 
 
-def latest_state(raw_listings: DataFrame, rent: PlaceLookups, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per advert: when it was first and last seen, and its last state with any ``extra`` columns.
-
-    Repeated rows cannot change a minimum or maximum, so they are not removed first and other columns are never read.
-    """
-    resolved = resolve_ids(date_listings(raw_listings), rent.levels(*LISTING_PLACES))
+def latest_state(listings: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per formatted advert: when it was first and last seen, and its last state with any ``extra`` columns."""
     state = F.struct(F.col("extract_date").alias("last_seen"), *STATE_COLUMNS, *extra)
-    adverts = resolved.groupBy("property_code").agg(
+    adverts = listings.groupBy("property_code").agg(
         F.min("extract_date").alias("first_seen"), F.max(state).alias("state")
     )
     return adverts.select("property_code", "first_seen", "state.*")
 
 
+def latest_state_of_raw(raw_listings: DataFrame, rent: PlaceLookups, extra: Sequence[str] = ()) -> DataFrame:
+    """The same from raw adverts.
+
+    Repeated rows cannot change a minimum or maximum, so they are not removed first and other columns are never read.
+    """
+    return latest_state(resolve_ids(date_listings(raw_listings), rent.levels(*LISTING_PLACES)), extra)
+
+
 def current_adverts_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of latest states."""
     return KeyedTable(spark, folder, CURRENT_ADVERTS, ["property_code"])
@@ -47,4 +51,4 @@ def _later_state(stored: Column, incoming: Column) -> Column:
 
 def merge_adverts(table: KeyedTable, load: DataFrame, rent: PlaceLookups) -> None:
     """Merge a load of raw adverts. A late row can move ``first_seen`` back but never replaces a newer state."""
-    table.merge(latest_state(load, rent), _later_state)
+    table.merge(latest_state_of_raw(load, rent), _later_state)

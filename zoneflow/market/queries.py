@@ -42,12 +42,12 @@ def amenity_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sale_price_per_home(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each neighborhood's mean asking sale price, counting a home once however often it is advertised."""
     views = Views.of_tables(spark, tables_dir)
-    return prices.sale_price_per_home(views.current_adverts, same_home_clusters(views.raw.read("listings")))
+    return prices.sale_price_per_home(views.current_adverts(), same_home_clusters(views.raw.read("listings")))
 
 
 def price_grid_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A smoothed map of asking prices per square metre that does not depend on place names."""
-    return prices.price_grid(Views.of_tables(spark, tables_dir).current_adverts)
+    return prices.price_grid(Views.of_tables(spark, tables_dir).current_adverts())
 
 
 def mix_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def mix_adjusted_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rental_yield_by_neighborhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each neighborhood's gross rental yield from median rents and median sale prices."""
-    return spread.rental_yield(Views.of_tables(spark, tables_dir).current_adverts)
+    return spread.rental_yield(Views.of_tables(spark, tables_dir).current_adverts())
 
 
 def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sale adverts whose price per square metre is far from their neighborhood's."""
-    return spread.price_outliers(Views.of_tables(spark, tables_dir).current_adverts)
+    return spread.price_outliers(Views.of_tables(spark, tables_dir).current_adverts())
 
 
 def new_vs_used_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,9 +116,9 @@ def approx_distinct_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_on_market_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long adverts stay up in each district, allowing for those that are still running."""
-    return supply.time_on_market(materialize(Views.of_tables(spark, tables_dir).current_adverts, "adverts"))
+    return supply.time_on_market(materialize(Views.of_tables(spark, tables_dir).current_adverts(), "adverts"))
 
 
 def stratified_listing_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A weighted random sample of up to twenty adverts from every neighborhood."""
-    return supply.stratified_sample(Views.of_tables(spark, tables_dir).current_adverts)
+    return supply.stratified_sample(Views.of_tables(spark, tables_dir).current_adverts())

@@ -50,9 +50,9 @@ def same_home_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locate_unmatched_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A proposed neighborhood for each advert whose name matched nothing."""
-    return homes.locate_unmatched(Views.of_tables(spark, tables_dir).current_adverts)
+    return homes.locate_unmatched(Views.of_tables(spark, tables_dir).current_adverts())
 
 
 def nearest_comparable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest comparable homes of every sale advert."""
-    return homes.nearest_comparables(Views.of_tables(spark, tables_dir).current_adverts)
+    return homes.nearest_comparables(Views.of_tables(spark, tables_dir).current_adverts())

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.incremental.current import latest_state
 from zoneflow.models import asking_price, forecast, income
 from zoneflow.models.robust import fit_robust_line
 from zoneflow.models.segments import market_segments
@@ -64,8 +63,7 @@ def neighborhood_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimated asking price for every sale advert, from a model that never saw a fifth of them."""
-    raw = Views.of_tables(spark, tables_dir).raw
-    adverts = latest_state(raw.read("listings"), raw.rent_lookups, asking_price.EXTRA_COLUMNS)
+    adverts = Views.of_tables(spark, tables_dir).current_adverts(*asking_price.EXTRA_COLUMNS)
     return asking_price.train_and_test(adverts, ModelStore(spark, new_folder(spark, "models"), "asking_price_model"))
 
 

@@ -1,4 +1,4 @@
-"""The formatted tables, and the tables most often derived from them, as lazy views over raw data."""
+"""The formatted tables, and the tables most often derived from them, as the reports see them."""
 
 from __future__ import annotations
 
@@ -7,54 +7,63 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.incremental.current import latest_state
+from zoneflow.incremental.current import latest_state, latest_state_of_raw
 from zoneflow.plans import formatting, indicators
 from zoneflow.plans.features import feature_table
 from zoneflow.sources.raw import RawSource, RawTables
+from zoneflow.sources.zone import Zone
+
+ZONE_SETTING = "spark.zoneflow.zone"
 
 
 @dataclass(frozen=True)
 class Views:
-    """Lets one report run straight from raw data, as a single plan in which its filters reach the scan.
+    """Reads the formatted tables from ``zone`` if one is given, and otherwise derives them from the raw data.
 
-    To run many reports, write the zone once and pass its tables to the report functions instead.
+    Deriving suits a single report: it is one plan, in which the report's filters reach the raw scan. A stored zone
+    suits many, because none of them has to match names or remove repeats again.
     """
 
     raw: RawSource
+    zone: Zone | None = None
 
     @classmethod
     def of_tables(cls, spark: SparkSession, tables_dir: str) -> Views:
-        """Views over a folder of raw Parquet tables."""
-        return cls(RawTables(spark, tables_dir))
+        """Views over a folder of raw tables, and over the zone that ``spark.zoneflow.zone`` names, if it is set."""
+        zone_root = spark.conf.get(ZONE_SETTING, None)
+        return cls(RawTables(spark, tables_dir), Zone(spark, zone_root) if zone_root else None)
 
     def listings(self, *extra_columns: str) -> DataFrame:
-        """Formatted adverts with the usual report columns and any others that are named."""
+        """Formatted adverts with at least the usual report columns and the named ones."""
+        if self.zone:
+            return self.zone.read("listings")
         return formatting.format_listing_columns(self.raw.read("listings"), self.raw.rent_lookups, extra_columns)
 
+    def current_adverts(self, *extra_columns: str) -> DataFrame:
+        """Each advert's latest state, with any further columns that are named."""
+        if self.zone:
+            return latest_state(self.zone.read("listings"), extra_columns)
+        return latest_state_of_raw(self.raw.read("listings"), self.raw.rent_lookups, extra_columns)
+
     @cached_property
     def income(self) -> DataFrame:
         """The formatted ``income`` table."""
-        return formatting.format_table(self.raw, "income")
+        return self._formatted("income")
 
     @cached_property
     def prices(self) -> DataFrame:
         """The formatted ``price`` table."""
-        return formatting.format_table(self.raw, "price")
+        return self._formatted("price")
 
     @cached_property
     def districts(self) -> DataFrame:
         """The ``district`` dimension."""
-        return formatting.format_table(self.raw, "district")
+        return self._formatted("district")
 
     @cached_property
     def neighborhoods(self) -> DataFrame:
         """The ``neighborhood`` dimension."""
-        return formatting.format_table(self.raw, "neighborhood")
-
-    @cached_property
-    def current_adverts(self) -> DataFrame:
-        """Each advert's latest state."""
-        return latest_state(self.raw.read("listings"), self.raw.rent_lookups)
+        return self._formatted("neighborhood")
 
     @cached_property
     def monthly_flat_prices(self) -> DataFrame:
@@ -70,3 +79,6 @@ class Views:
     def features(self) -> DataFrame:
         """Mean sale price and mean income per neighborhood."""
         return feature_table(self.listings(), self.income, self.neighborhoods)
+
+    def _formatted(self, name: str) -> DataFrame:
+        return self.zone.read(name) if self.zone else formatting.format_table(self.raw, name)
