@@ -18,7 +18,7 @@ from zoneflow.operators.components import connected_components
 from zoneflow.operators.edit_distance import within_two_edits
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.reconcile import Lookup
-from zoneflow.operators.tables import union_all
+from zoneflow.operators.tables import computed_once, union_all
 from zoneflow.plans.formatting import INCOME_PLACES, LISTING_PLACES, PRICE_PLACES
 from zoneflow.schemas import MISSING_MARKER
 from zoneflow.sources.raw import PlaceLookups
@@ -135,17 +135,22 @@ def _cores(usages: DataFrame) -> DataFrame:
     return cores
 
 
+def _typing_errors(cores: DataFrame) -> DataFrame:
+    """Pairs of cores that are a slip apart. A slip changes neither the level nor a number: sector 1 is not sector 2."""
+    long_cores = cores.select("core").where(F.length("core") > SHORTEST_CORRECTED_NAME)
+    close = within_two_edits(long_cores, long_cores).where(F.col("text") != F.col("known"))
+    own_marks, other_marks = (F.regexp_replace(name, "[a-z ]+", "") for name in ("text", "known"))
+    # As a plain filter, this equality would become a join key, and be evaluated for every comparison of its sort.
+    return computed_once(close, is_slip=own_marks == other_marks).where("is_slip").select("text", "known")
+
+
 def _merges(usages: DataFrame, cores: DataFrame) -> DataFrame:
     """For each core that is a variant of a commoner one, the ``target`` for which the evidence is strongest."""
     code_owners = _commonest(usages, ["code"], "core").select("code", F.col("core").alias("target"))
-    long_cores = cores.select("core").where(F.length("core") > SHORTEST_CORRECTED_NAME)
-    # A typing error changes neither the level nor a number: sector 1 is not sector 2.
-    own_marks, other_marks = (F.regexp_replace(name, "[a-z ]+", "") for name in ("text", "known"))
-    slips = within_two_edits(long_cores, long_cores).where((F.col("edit_distance") > 0) & (own_marks == other_marks))
     by_strength = [
         join_lookup(cores, code_owners, ["code"]).select("core", "target"),
         cores.select("core", "unqualified").dropna(),
-        slips.select("text", "known"),
+        _typing_errors(cores),
     ]
     proposals = union_all(
         [pairs.toDF("core", "target").withColumn("doubt", F.lit(doubt)) for doubt, pairs in enumerate(by_strength)]
