@@ -7,16 +7,13 @@ over fewer edges than the last (Bögeholz, Brand and Todor, "In-database connect
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import join_lookup, join_salted
-from zoneflow.session import rows_per_task
-from zoneflow.sources.scratch import materialize
+from zoneflow.sources.scratch import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,23 +21,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node.
     """
-    edges = edges.toDF("a", "b")
+    labels = materialize_result(edges.sparkSession, lambda: _final_leaders(edges.toDF("a", "b")), "labels")
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_salted(labels, components, ["leader"]).select("node", "component", "size")
+
+
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    """Contract until no edge is left, then follow each ``node`` through the merges to its last ``leader``."""
     merges = []
     for seed in count():
         merges.append(materialize(_choose_leaders(edges, seed), "leaders"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
-        remaining = edges.count()
-        if remaining <= rows_per_task(edges.sparkSession):
+        if not edges.count():
             break
-    if remaining:
-        merges.append(materialize(_merge_remainder(edges), "leaders"))
 
     labels = merges.pop()
-    for earlier in reversed(merges):
-        followed = join_salted(earlier, labels.toDF("leader", "final"), ["leader"], "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")), "labels")
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_salted(labels, components, ["leader"]).select("node", "component", "size")
+    while merges:
+        followed = join_salted(merges.pop(), labels.toDF("leader", "final"), ["leader"], "left")
+        labels = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        if merges:
+            labels = materialize(labels, "labels")
+    return labels
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -60,24 +61,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = join_lookup(edges, leaders.toDF(end, f"leader_{end}"), [end])
     between = edges.where(F.col("leader_a") != F.col("leader_b"))
     return between.select(F.least("leader_a", "leader_b"), F.greatest("leader_a", "leader_b")).toDF("a", "b").distinct()
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges that contraction left, which saves a long tail of nearly empty passes."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leader_of = {}
-
-        def find(node):
-            while leader_of.setdefault(node, node) != node:
-                leader_of[node] = leader_of[leader_of[node]]
-                node = leader_of[node]
-            return node
-
-        table = pa.Table.from_batches(list(batches))
-        for a, b in zip(*table.to_pydict().values(), strict=True):
-            leader_of[find(a)] = find(b)
-        nodes = list(leader_of)
-        yield pa.record_batch([nodes, [find(node) for node in nodes]], schema=table.schema)
-
-    return edges.coalesce(1).mapInArrow(merge, edges.schema).toDF("node", "leader")

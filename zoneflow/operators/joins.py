@@ -14,21 +14,18 @@ from pyspark.sql import functions as F
 
 from zoneflow.session import rows_per_task, shuffle_width
 
-# Bounds the broadcast list of hot keys at two numbers per key. Keys beyond it are joined unsalted, losing no row.
-MAX_SALTED_KEYS = 100_000
-
 _SLICES_PER_PARTITION = 4
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size statistics put a table within ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
+    """Whether Spark's size statistics put so many copies of a table within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Statistics start from file sizes and cost no job. They overrate join results and overlook the fan-out of
-    ``explode``, so store such tables with :func:`zoneflow.sources.scratch.materialize` before asking.
+    ``explode``, so state that as ``copies``, or store the table with :func:`zoneflow.sources.scratch.materialize`.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return copies * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -78,10 +75,13 @@ def join_salted(
 
 
 def _hot_keys(counted: DataFrame) -> DataFrame:
-    """The hashes of the keys that are too large for one task, with the number of slices for each."""
+    """The hashes of the keys that are too large for one task, with the number of slices for each.
+
+    A slice is never smaller than a fixed share of an average partition. So however large the table is, the list holds
+    at most ``_SLICES_PER_PARTITION`` keys per shuffle partition, and can be broadcast.
+    """
     spark = counted.sparkSession
-    limit = rows_per_task(spark)
-    most_slices = _SLICES_PER_PARTITION * shuffle_width(spark)
-    sizes = counted.groupBy("_key").agg(F.sum("count").alias("size")).where(F.col("size") > limit)
-    slices = F.least(F.ceil(F.col("size") / limit), F.lit(most_slices)).cast("int")
-    return sizes.orderBy(F.desc("size"), "_key").limit(MAX_SALTED_KEYS).select("_key", slices.alias("_slices"))
+    sizes = counted.groupBy("_key").agg(F.sum("count").alias("size"))
+    even_share = sizes.agg(F.sum("size") / (_SLICES_PER_PARTITION * shuffle_width(spark))).scalar()
+    slices = F.ceil(F.col("size") / F.greatest(even_share, F.lit(rows_per_task(spark)))).cast("int")
+    return sizes.select("_key", slices.alias("_slices")).where(F.col("_slices") > 1)

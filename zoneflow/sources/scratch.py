@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,25 +15,37 @@ from zoneflow.sources.parquet import replace_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session falls back to a temporary one."""
+    """The folder that every executor can reach. Only a single-process session falls back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zoneflow-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+@contextmanager
+def working_scope() -> Iterator[None]:
+    """Remove the working folders that are made inside the block when it ends. Nothing may read them afterwards."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_cleanups.reset, _cleanups.set(cleanups))
+        yield
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Make an empty, uniquely named working folder that lasts until the application exits."""
+    """Make an empty, uniquely named folder that lasts as long as the :func:`working_scope`, or else the application."""
     folder = files.child(shared_root(spark), f"zoneflow-{purpose}-{uuid.uuid4().hex}")
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if cleanups := _cleanups.get():
+        cleanups.callback(file_system.delete, location, True)
+    else:
+        file_system.deleteOnExit(location)
     return folder
 
 
@@ -45,3 +60,10 @@ def materialize(table: DataFrame, name: str = "step") -> DataFrame:
     This cuts the lineage, survives the loss of executors, and gives Spark the table's real size for planning joins.
     """
     return replace_and_read(table, new_path(table.sparkSession, name))
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``build`` returns, and remove the tables that it stored on the way."""
+    path = new_path(spark, name)
+    with working_scope():
+        return replace_and_read(build(), path)
