@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from zoneflow.llm.merges import MergeTable
 from zoneflow.llm.tasks import list_array, sliced_udf, text_of
-from zoneflow.llm.words import Words, bounds_of, bytes_of, split_words
+from zoneflow.llm.words import binary_array, bounds_of, bytes_of, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -102,8 +102,7 @@ class BytePairCodec:
         starts = np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT), [True]])[: len(data) + 1]
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        pieces = pieces.dictionary_encode()
+        pieces = binary_array(data, cuts).dictionary_encode()
         return _concatenated(self._merged(pieces.dictionary), pieces.indices.to_numpy(), np.searchsorted(cuts, bounds))
 
     def _encode_any(self, texts: pa.Array) -> pa.ListArray:

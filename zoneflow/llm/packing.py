@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.bpe import ENCODING_SLICE_SIZE, BytePairCodec
 from zoneflow.llm.layouts import Layout, plan_layouts
-from zoneflow.llm.tasks import sliced_udf, text_of, unused_name
+from zoneflow.llm.tasks import list_array, sliced_udf, text_of, unused_name
+from zoneflow.llm.words import binary_array, bounds_of
 from zoneflow.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -39,13 +40,11 @@ def cut_pieces(
         ids = codec.encode(texts)
         bounds = ids.offsets.to_numpy()
         data = np.insert(ids.values.to_numpy().astype("<u4"), bounds[1:], end_id)
-        offsets = ((bounds + np.arange(len(bounds))) * ID_BYTES).astype(np.int32)
-        counts = -(-np.diff(offsets) // (capacity * ID_BYTES))
-        firsts = np.concatenate([[0], np.cumsum(counts)])
-        pieces = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
-        cuts = np.append(np.repeat(offsets[:-1], counts) + pieces * capacity * ID_BYTES, offsets[-1]).astype(np.int32)
-        packed = pa.Array.from_buffers(pa.binary(), len(pieces), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), packed)
+        bounds = bounds + np.arange(len(bounds))
+        counts = -(-np.diff(bounds) // capacity)
+        firsts = bounds_of(counts)
+        starts = np.repeat(bounds[:-1] - firsts[:-1] * capacity, counts) + np.arange(firsts[-1]) * capacity
+        return list_array(binary_array(data, np.append(starts, len(data))), firsts)
 
     piece, ids = unused_name(documents, "new_piece"), unused_name(documents, "new_ids")
     pieces = sliced_udf(ended_ids, "array<binary>", ENCODING_SLICE_SIZE)(text_of(F.col(text)))

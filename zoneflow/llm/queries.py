@@ -6,14 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm import bpe
+from zoneflow.llm.extraction import extract_main_text, learn_wrappers
+from zoneflow.llm.jaccard import jaccard_join
 from zoneflow.llm.lines import drop_shared_lines
 from zoneflow.llm.packing import cut_pieces, pack
+from zoneflow.llm.quality import fit_quality, score_quality
 from zoneflow.llm.repetition import check_repetition
+from zoneflow.llm.scoring import score_documents
+from zoneflow.llm.search import build_pivot_table, quantized, search
+from zoneflow.llm.supervision import in_fold
+from zoneflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from zoneflow.sources import files
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT_ID = 1
 
+# The number of folds of the document ids, and the one that each model never learns from.
+TOXICITY_HOLD_OUT = (4, 2)
+QUALITY_HOLD_OUT = (5, 0)
+LANGUAGE_MODEL_HOLD_OUT = (7, 2)
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
@@ -55,3 +67,50 @@ def bpe_round_trip_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's word counts and repetition coverage, and whether the quality rules keep it."""
     return check_repetition(_texts(spark, tables_dir)).drop("text")
+
+
+def toxicity_model(documents: DataFrame, tables_dir: str) -> ToxicityModel:
+    """The toxicity model of some documents, from the folder's labels outside the held-out fold."""
+    labels = read_corpus_table(documents.sparkSession, tables_dir, "labels")
+    return fit_toxicity(documents, labels.where(~in_fold("doc_id", *TOXICITY_HOLD_OUT)))
+
+
+def _with_hold_out(texts: DataFrame, hold_out: tuple[int, int]) -> DataFrame:
+    return texts.withColumn("held_out", in_fold("doc_id", *hold_out))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A quarter of them are held out, to measure the model on."""
+    texts = _with_hold_out(_texts(spark, tables_dir), TOXICITY_HOLD_OUT)
+    return score_toxicity(texts, toxicity_model(texts, tables_dir)).drop("text")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality. A fifth of them are held out, to measure the model on."""
+    texts = _with_hold_out(_texts(spark, tables_dir), QUALITY_HOLD_OUT)
+    labels = read_corpus_table(spark, tables_dir, "labels").where(~in_fold("doc_id", *QUALITY_HOLD_OUT))
+    return score_quality(texts, fit_quality(texts, labels)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log probability under the attention model and under word counts. A seventh are held out."""
+    texts = _with_hold_out(_texts(spark, tables_dir), LANGUAGE_MODEL_HOLD_OUT)
+    return score_documents(texts, ~F.col("held_out"), bpe.BytePairCodec.load())
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, and its length in characters."""
+    pages = read_corpus_table(spark, tables_dir, "pages")
+    articles = extract_main_text(pages, learn_wrappers(pages))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five others with the highest inner product, in 1/256 units."""
+    vectors = read_corpus_table(spark, tables_dir, "embeddings").withColumn("embedding", quantized("embedding", 256))
+    return search(build_pivot_table(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, on five-word runs at a similarity of 0.8."""
+    return jaccard_join(_texts(spark, tables_dir))

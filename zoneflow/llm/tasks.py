@@ -63,6 +63,19 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def matrix_of(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of numbers without nulls as the rows of a matrix. Shorter ones are filled up with zeros."""
+    values = lists.flatten().to_numpy()
+    matrix = np.zeros((len(lists), width), values.dtype)
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = values
+    return matrix
+
+
+def collect_arrays(table: DataFrame) -> list[np.ndarray]:
+    """The columns of a table whose number of rows has a fixed bound."""
+    return [column.to_numpy() for column in table.toArrow().columns]
+
+
 def unused_name(table: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of a table's own."""
     taken = {name.lower() for name in table.columns}

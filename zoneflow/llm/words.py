@@ -69,6 +69,12 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run ``values[bounds[i]:bounds[i + 1]]``, not copied."""
+    offsets = pa.array(bounds.astype(np.int64) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every task."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -81,3 +87,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among distinct keys, or the number of keys if it is not there."""
+    return pc.index_in(wanted, pa.array(keys.astype(wanted.dtype))).fill_null(len(keys)).to_numpy().astype(np.int64)
