@@ -122,7 +122,9 @@ def fit_quality(
         examples = materialize(examples.select(statistics("text").alias("statistics"), "label"), "statistics")
         features = _draw_features(examples, settings)
         gram, moments = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + settings.ridge * np.eye(len(gram)))
+        # Not an LU solver: OpenBLAS's threaded one can deadlock in a process that has forked, as one with Spark has.
+        values, vectors = np.linalg.eigh(gram)
+        inverse = vectors / (values + settings.ridge) @ vectors.T
         weights = inverse @ moments
 
         def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
