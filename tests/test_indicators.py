@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import TOWN, advert, plan_of, rows_of, write_tables
+from tests.support import TOWN, advert, frame, plan_of, rows_of, settings, write_tables
+from zoneflow.operators.joins import fits_broadcast, thin_out_repeats
 from zoneflow.plans import indicators, queries
-from zoneflow.plans.formatting import format_income
+from zoneflow.plans.formatting import format_income, format_table
 from zoneflow.plans.views import Views
 from zoneflow.schemas import MEASURE_LABELS
 
@@ -91,3 +94,34 @@ def test_an_indicator_reads_only_its_columns_from_the_zone(spark, small_tables):
     zone = queries.working_zone(spark, small_tables, "listings")
     plan = plan_of(indicators.sale_price_by_neighborhood(zone.read("listings")))
     assert "ReadSchema: struct<id_neighborhood:string,operation:string,price:double>" in plan
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_formatting_shuffles_ordinary_adverts_once_without_broadcasts(spark, small_tables):
+    plan = plan_of(format_table(Views.of_tables(spark, small_tables).raw, "listings"))
+    assert len(re.findall(r"\) Exchange\nInput .*thumbnail", plan)) == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_mass_of_identical_adverts_is_thinned_out_before_the_join(spark, tmp_path):
+    adverts = [advert("mass")] * 500 + [advert("twice")] * 2 + [advert(str(number)) for number in range(50)]
+    views = Views.of_tables(spark, write_tables(tmp_path, listings=adverts))
+    assert thin_out_repeats(views.raw.read("listings"), ["property_code"]).count() == 53
+    assert queries.format_listings(spark, views.raw.folder).count() == 52
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_pairs_of_a_crowded_neighborhood_and_year_are_spread_over_tasks(spark):
+    income = frame(spark, "id_neighborhood string, year bigint, rfd double", [("N1", 2020, rfd) for rfd in range(200)])
+    prices = frame(spark, "any_year string, id_neighborhood string", [("2020", "N1")] * 30)
+    pairs = indicators.pair_income_with_prices(income, prices.withColumns(dict.fromkeys(MEASURE_LABELS, F.lit(1.0))))
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 6000 and max(per_task) <= 2000
+
+
+def test_aliases_are_broadcast_only_if_three_per_row_fit(spark, small_tables):
+    size = Path(small_tables, "rent_lookup_neighborhood.parquet").stat().st_size
+    for copies, is_small in ((2, False), (3, True)):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(copies * size)}):
+            lookup = Views.of_tables(spark, small_tables).raw.rent_lookups.neighborhood
+            assert fits_broadcast(lookup.table) and lookup.is_small() == is_small

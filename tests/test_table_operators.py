@@ -129,7 +129,7 @@ def test_reconciliation_matches_exactly_and_keeps_every_row(spark):
         [Level("origin", towns, "origin_id"), Level("target", towns, "target_id")],
         StructType.fromDDL("origin_id string, origin string, route string"),
         drop=["own_id"],
-        distinct=True,
+        distinct_by=["origin"],
         reshape=lambda rows: rows.withColumn("route", F.struct("target_id")),
     )
     pairs = [(None, None), (None, "GRÀCIA"), (None, "Gra\u0300cia"), ("T1", "Gràcia"), ("T2", "Port"), ("T3", "Port")]

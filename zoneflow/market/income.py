@@ -83,14 +83,15 @@ def trend_forecast(income: DataFrame) -> DataFrame:
 def with_latest_income(listings: DataFrame, income: DataFrame) -> DataFrame:
     """Add to each advert row the newest income figure of its neighborhood that is not from a later year.
 
-    A series has one entry per year and travels as one sorted array. This as-of join is therefore a plain lookup: it
-    neither multiplies the advert rows nor sorts a neighborhood's adverts in one task.
+    The figure is chosen once per neighborhood and advert year. For the advert rows this as-of join is therefore a plain
+    lookup, which neither multiplies them nor sorts a neighborhood's adverts in one task.
     """
-    newest_first = F.sort_array(F.collect_list(F.struct("year", "rfd")), asc=False)
-    series = yearly_income(income).groupBy("id_neighborhood").agg(newest_first.alias("series"))
-    as_of = F.get(F.filter("series", lambda entry: entry["year"] <= F.year("extract_date")), 0)
-    joined = join_lookup(listings, materialize(series, "income_series"), ["id_neighborhood"], "left")
-    return joined.withColumn("as_of", as_of).select(
+    keys = ["id_neighborhood", "advert_year"]
+    dated = listings.withColumn("advert_year", F.year("extract_date"))
+    offers = join_lookup(yearly_income(income), dated.select(*keys).distinct(), ["id_neighborhood"])
+    newest = F.max(F.struct("year", "rfd")).alias("as_of")
+    chosen = offers.where(F.col("year") <= F.col("advert_year")).groupBy(*keys).agg(newest)
+    return join_lookup(dated, materialize(chosen, "income_as_of"), keys, "left").select(
         *listings.columns,
         F.col("as_of.year").alias("income_year"),
         "as_of.rfd",

@@ -1,20 +1,24 @@
 """Equi-joins to tables that may be of any size, from rows whose keys may be badly skewed.
 
-Both joins broadcast a lookup only after checking its size. Beyond that they shuffle, and differ in how they split hot
-keys. :func:`join_salted` counts the keys first, which suits stored tables where that is a scan of one column.
+Both lookup joins broadcast a lookup only after checking its size. Beyond that they shuffle, and differ in how they
+split hot keys. :func:`join_salted` counts the keys first, which suits stored tables where that is a scan of one column.
 :func:`join_lookup` leaves it to adaptive execution, which suits derived rows that would be costly to compute twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.rows import quoted
+from zoneflow.operators.tables import summary_table
+from zoneflow.schemas import INT, LONG, struct_of
 from zoneflow.session import rows_per_task, shuffle_width
 
 _SLICES_PER_PARTITION = 4
+_SALT_COLUMNS = ("_key", "_salt")
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -28,16 +32,19 @@ def fits_broadcast(table: DataFrame, copies: int = 1) -> bool:
     return copies * int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, is_small: bool | None = None
+) -> DataFrame:
     """Join to a table with few rows per key, in a shape whose oversized partitions Spark can always split.
 
     Adaptive execution only splits a join whose inputs are both freshly shuffled and whose partitioning nothing later
-    relies on. An extra key that exists only inside the join makes sure of both.
+    relies on. An extra key that exists only inside the join makes sure of both. ``is_small`` overrules Spark's
+    statistics, for a caller who knows the lookup's size better.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) if is_small is None else is_small:
         return rows.join(F.broadcast(lookup), list(on), how)
     left, right = (table.withColumn("_key", F.xxhash64(*on)) for table in (rows, lookup))
-    return left.join(right, ["_key", *on], how).drop("_key")
+    return left.join(right if is_small is None else right.hint("merge"), ["_key", *on], how).drop("_key")
 
 
 def join_salted(
@@ -48,40 +55,69 @@ def join_salted(
     *,
     key_counts: DataFrame | None = None,
     spread: Column | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Join to a table, cutting each hot key of ``rows`` into task-sized slices that each get a copy of its lookup rows.
 
     ``key_counts`` has the ``on`` columns and a ``count`` that adds up to the work per key; by default every row counts
     1. ``spread`` is a whole number that picks a row's slice. The default, the partition that the row comes from, is
     stable under task retries and also splits a mass of identical rows. An expression over the row's own columns has
-    the advantage that later filters can pass below the join.
+    the advantage that later filters can pass below the join. With ``distinct``, repeated rows count once. They are
+    removed in the join's own partitions, so take out masses of identical rows first, with :func:`thin_out_repeats`.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A salted join must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    key_hash = F.xxhash64(*on)
+        return (rows.distinct() if distinct else rows).join(F.broadcast(lookup), list(on), how)
+    if spread is None:
+        spread = F.xxhash64(*map(quoted, rows.columns)) if distinct else F.spark_partition_id()
     counted = rows.withColumn("count", F.lit(1)) if key_counts is None else key_counts
-    hot_keys = F.broadcast(_hot_keys(counted.select(key_hash.alias("_key"), "count")))
+    left, right = _salted(rows, lookup, on, _hot_keys(counted, on), spread)
+    joined = left.join(right.hint("merge"), [*_SALT_COLUMNS, *on], how)
+    return (joined.distinct() if distinct else joined).drop(*_SALT_COLUMNS)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that splits a key between tasks by the number of its pairs, which adaptive execution overlooks."""
+    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    pairs = sides.groupBy(*on).agg((F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))).alias("count"))
+    if not (hot_keys := _hot_keys(pairs, on)):
+        return left.join(right, list(on))
+    keys = [*_SALT_COLUMNS, *on]
+    salted = _salted(left, right, on, hot_keys, F.xxhash64(*map(quoted, left.columns)))
+    left, right = (side.repartition(shuffle_width(left.sparkSession), *keys) for side in salted)
+    return left.join(right.hint("merge"), keys).drop(*_SALT_COLUMNS)
+
+
+def thin_out_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Remove repeated rows, but only under the values of a narrow key that have too many rows for one task."""
+    crowded = _hot_keys(rows.withColumn("count", F.lit(1)), key)
+    is_crowded = F.xxhash64(*key).isin(*crowded)
+    return rows.where(~is_crowded).union(rows.where(is_crowded).distinct()) if crowded else rows
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: Mapping[int, int], spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the salt columns: each row in one slice of its key, and each lookup row in all of them."""
+    listed = F.broadcast(summary_table(rows.sparkSession, hot_keys.items(), struct_of(_key=LONG, _slices=INT)))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.withColumn("_key", key_hash).join(hot_keys, "_key", "left").withColumn("_salt", salt)
+        keyed = table.withColumn("_key", F.xxhash64(*on)).join(listed, "_key", "left")
+        return keyed.withColumn("_salt", salt).drop("_slices")
 
-    spread = F.spark_partition_id() if spread is None else spread
-    left = salted(rows, F.pmod(spread, slices).cast("int")).drop("_slices")
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1))).drop("_slices")
-    return left.join(right.hint("merge"), ["_key", "_salt", *on], how).drop("_key", "_salt")
+    return salted(rows, F.pmod(spread, slices).cast("int")), salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
 
 
-def _hot_keys(counted: DataFrame) -> DataFrame:
+def _hot_keys(counted: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that are too large for one task, with the number of slices for each.
 
-    A slice is never smaller than a fixed share of an average partition. So however large the table is, the list holds
-    at most ``_SLICES_PER_PARTITION`` keys per shuffle partition, and can be broadcast.
+    A slice is never smaller than a fixed share of an average partition. So however large the table is, there are at
+    most ``_SLICES_PER_PARTITION`` such keys per shuffle partition, and they can be broadcast.
     """
     spark = counted.sparkSession
-    sizes = counted.groupBy("_key").agg(F.sum("count").alias("size"))
+    sizes = counted.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("count").alias("size"))
     even_share = sizes.agg(F.sum("size") / (_SLICES_PER_PARTITION * shuffle_width(spark))).scalar()
-    slices = F.ceil(F.col("size") / F.greatest(even_share, F.lit(rows_per_task(spark)))).cast("int")
-    return sizes.select("_key", slices.alias("_slices")).where(F.col("_slices") > 1)
+    slices = F.ceil(F.col("size") / F.greatest(even_share, F.lit(rows_per_task(spark))))
+    return dict(sizes.select("_key", slices.alias("slices")).where(F.col("slices") > 1).collect())

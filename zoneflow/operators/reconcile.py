@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted
+from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted, thin_out_repeats
 from zoneflow.operators.tables import conform, structs_to_json
 from zoneflow.sources.scratch import materialize
 
@@ -35,6 +35,10 @@ class Lookup:
         )
         return pairs.where(F.col("spelling").isNotNull()).distinct()
 
+    def is_small(self) -> bool:
+        """Whether the aliases can be broadcast. Each row of the table can give one for every spelling."""
+        return fits_broadcast(self.table, copies=len(self.spellings))
+
     @cached_property
     def names(self) -> DataFrame:
         """``place_id`` and display ``name``."""
@@ -59,28 +63,28 @@ class Level:
 
     def attach_ids(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Match the name exactly. An unknown name gets a null id, and an ambiguous one a row for each id."""
-        return join_lookup(rows, self.lookup.aliases.toDF(self.name_column, self.id_column), [self.name_column], how)
+        aliases = self.lookup.aliases.toDF(self.name_column, self.id_column)
+        return join_lookup(rows, aliases, [self.name_column], how, is_small=self.lookup.is_small())
 
 
-def resolve_ids(rows: DataFrame, levels: Sequence[Level], *, distinct: bool = False) -> DataFrame:
-    """Add the id of every level, each matched independently. With ``distinct``, repeated rows count once.
+def resolve_ids(rows: DataFrame, levels: Sequence[Level], *, distinct_by: Sequence[str] = ()) -> DataFrame:
+    """Add the id of every level, each matched independently.
 
+    With ``distinct_by``, a few narrow columns that nearly identify a row, rows that are equal in all columns count once.
     Small lookups are broadcast. Otherwise only the distinct combinations of names go through the lookups, and the
-    rows meet the result in one salted join, however many levels there are.
+    rows meet the result in one salted join. Either way they are shuffled at most once, however many levels there are.
     """
-    kept = rows.distinct() if distinct else rows
-    if all(fits_broadcast(level.lookup.aliases) for level in levels):
-        return _attach_all(kept, levels)
+    if all(level.lookup.is_small() for level in levels):
+        return _attach_all(rows.distinct() if distinct_by else rows, levels)
 
     name_columns, id_columns = [level.name_column for level in levels], [level.id_column for level in levels]
     # Structs compare null fields as equal, so rows with a missing name find their combination too.
     names = F.struct(*name_columns).alias("_names")
     combinations = _attach_all(rows.groupBy(*name_columns).count(), levels)
     crosswalk = materialize(combinations.select(names, *id_columns, "count"), "crosswalk")
-    spread = F.xxhash64("*") if distinct else None
-    resolved = join_salted(
-        kept.select("*", names), crosswalk.drop("count"), ["_names"], "left", key_counts=crosswalk, spread=spread
-    )
+    named = (thin_out_repeats(rows, distinct_by) if distinct_by else rows).select("*", names)
+    ids = crosswalk.drop("count")
+    resolved = join_salted(named, ids, ["_names"], "left", key_counts=crosswalk, distinct=bool(distinct_by))
     return resolved.drop("_names")
 
 
@@ -96,7 +100,7 @@ def reconcile(
     output: StructType,
     *,
     drop: Sequence[str] = (),
-    distinct: bool = False,
+    distinct_by: Sequence[str] = (),
     reshape: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Bring any source onto shared ids and a declared schema.
@@ -104,7 +108,7 @@ def reconcile(
     The source's own codes in ``drop`` go first, then ids are resolved, then the caller's ``reshape`` step runs.
     Structs that remain become JSON text, and the result has exactly the columns of ``output``.
     """
-    resolved = resolve_ids(rows.drop(*drop), levels, distinct=distinct)
+    resolved = resolve_ids(rows.drop(*drop), levels, distinct_by=distinct_by)
     if reshape is not None:
         resolved = resolved.transform(reshape)
     return conform(structs_to_json(resolved), output)

@@ -23,6 +23,9 @@ LISTING_PLACES = ("district", "neighborhood")
 INCOME_PLACES = ("district_name", "neigh_name")
 PRICE_PLACES = ("nom_districte", "nom_barri")
 
+# Nearly every advert has a single row per date.
+ADVERT_DATE = ("property_code", "extract_date")
+
 # The statistics office's own codes, which the shared ids replace.
 INCOME_CODES = ("record_id", "district_id")
 
@@ -40,7 +43,8 @@ def format_listings(raw_listings: DataFrame, rent: PlaceLookups) -> DataFrame:
 
     The date is part of the row, so an advert counts once in every snapshot that shows it.
     """
-    return reconcile(date_listings(raw_listings), rent.levels(*LISTING_PLACES), schemas.LISTINGS, distinct=True)
+    levels = rent.levels(*LISTING_PLACES)
+    return reconcile(date_listings(raw_listings), levels, schemas.LISTINGS, distinct_by=ADVERT_DATE)
 
 
 def format_listing_columns(raw_listings: DataFrame, rent: PlaceLookups, extra: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +53,7 @@ def format_listing_columns(raw_listings: DataFrame, rent: PlaceLookups, extra: S
     Reports that run straight from raw data use this, so that unread columns stay out of the shuffle.
     """
     narrow = narrow_to(date_listings(raw_listings), [*REPORT_COLUMNS, *extra])
-    return structs_to_json(resolve_ids(narrow, rent.levels(*LISTING_PLACES), distinct=True))
+    return structs_to_json(resolve_ids(narrow, rent.levels(*LISTING_PLACES), distinct_by=ADVERT_DATE))
 
 
 def format_income(income_series: DataFrame, office: PlaceLookups, *, keep_repeats: bool = False) -> DataFrame:

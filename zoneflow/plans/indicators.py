@@ -13,7 +13,7 @@ from zoneflow.functions.adverts import is_flat_sale, is_sale
 from zoneflow.functions.dates import year_and_month
 from zoneflow.functions.numbers import decimal_text, padded_text, round_half_up, safe_ratio
 from zoneflow.functions.text import composite_key
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, join_many_to_many
 from zoneflow.operators.tables import mean_by, where_present
 from zoneflow.schemas import MEASURE_LABELS, PLACE_IDS
 
@@ -35,7 +35,7 @@ def pair_income_with_prices(income: DataFrame, prices: DataFrame) -> DataFrame:
     """Income rows with the recorded measures of their neighborhood and year. A year such as ``2019*`` matches none."""
     keyed = where_present(income, "id_neighborhood").withColumn("any_year", F.col("year").cast("string"))
     measures = prices.select("any_year", "id_neighborhood", *MEASURE_LABELS)
-    return keyed.join(measures, ["id_neighborhood", "any_year"]).select(*income.columns, *MEASURE_LABELS)
+    return join_many_to_many(keyed, measures, ["id_neighborhood", "any_year"]).select(*income.columns, *MEASURE_LABELS)
 
 
 def income_price_ratio(
