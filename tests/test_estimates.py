@@ -115,7 +115,15 @@ def test_discovered_places_agree_with_the_curated_lookups(discovered, medium_tab
     curated = expected_table("unpivot_aliases", medium_tables).query("id_count == 1")
     curated = curated[["place_level", "spelling", "place_id"]].drop_duplicates().rename(columns={"place_id": "true_id"})
     found = discovered.toPandas()
-    assert not found.duplicated(["place_level", "spelling"]).any()
+    assert not found.duplicated(["place_level", "spelling", "place_id"]).any()
+    # A spelling stands for several places exactly where the office has several codes for one name.
+    namesakes = run_sql(
+        """SELECT nom_barri FROM price_measures WHERE nom_barri NOT IN ('', 'NA')
+        GROUP BY ALL HAVING count(DISTINCT try_cast(codi_barri AS INT)) > 1""",
+        medium_tables,
+    )["nom_barri"].to_pylist()
+    repeated = found[found.duplicated(["place_level", "spelling"], keep=False)]
+    assert set(repeated.place_id) == set(found.place_id[found.spelling.isin(namesakes) & found.parent_id.notna()])
     both = found.merge(curated)
 
     def pairs(*keys):
@@ -136,3 +144,22 @@ def test_discovered_lookups_can_format_the_sources(spark, discovered, medium_tab
     listings = format_listings(RawTables(spark, medium_tables).read("listings"), lookups).where("neighborhood != ''")
     named = listings.join(neighborhood_dimension(lookups, lookups), "id_neighborhood")
     assert named.count() / listings.count() == pytest.approx(1, abs=0.005)
+
+
+def test_places_that_the_office_tells_apart_stay_apart(spark, tmp_path):
+    # All names and misspellings are made up.
+    long_name = "Polígon " + " ".join(f"parcel·la{letter}" for letter in "abcdefghijklmnopqrst")
+    names = ["Zona D", "Zona I", "Zona L", "Centre", "Север 1", "Юг 1", "Κέντρο", "Pla", "Pia", "Horta", long_name]
+    places = [("1", "Nord", name) for name in names] + [("2", "Sud", "Centre")]
+    prices = [("2020", code, district, str(number), name, "L", "1") for number, (code, district, name) in enumerate(places)]
+    variants = {"ZONA I": "Zona I", "ΚΕΝΤΡΟ": "Κέντρο", "Horte": "Horta", "Plá": "Pla", f"{long_name}x": long_name}
+    adverts = [advert("A", district="Nord", neighborhood=name) for name in variants]
+    adverts += [advert("A", district="Sud", neighborhood=name) for name in ("el Centre", "Centro")]
+    found = matching.build_alias_lookups(spark, write_tables(tmp_path, listings=adverts, price_measures=prices * 2))
+    rows = found.collect()
+    districts = {row.place_id: row.spelling for row in rows if row.place_level == "district"}
+    ids = {(districts[row.parent_id], row.spelling): row.place_id for row in rows if row.place_level == "neighborhood"}
+
+    assert len({ids[district, name] for _, district, name in places} - {None}) == len(places)
+    assert [ids["Nord", variant] for variant in variants] == [ids["Nord", name] for name in variants.values()]
+    assert ids["Sud", "el Centre"] == ids["Sud", "Centro"] == ids["Sud", "Centre"]

@@ -1,19 +1,20 @@
 """Building lookups for a region that has none, from nothing but the spellings in its three sources.
 
-Spellings with the same core words are one place. A rarer core then joins one commoner core if the statistics office
-files both under the same code, if it only adds a qualifier such as the town, or if it looks like a typing error.
-Because each core joins at most one other, a doubtful spelling can never weld two established places together.
+Spellings with the same core words are one place, unless the statistics office files them under different codes; then
+their districts and full wordings tell them apart. A rarer place then joins one commoner place if the office files both
+under the same code, if it only adds a qualifier such as the town, or if it looks like a typing error. Because each
+joins at most one other, a doubtful spelling can never weld two established places together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.rows import with_value
-from zoneflow.functions.text import normal_form
+from zoneflow.functions.text import folded_words
 from zoneflow.operators.components import connected_components
 from zoneflow.operators.edit_distance import within_two_edits
 from zoneflow.operators.joins import join_lookup
@@ -27,31 +28,39 @@ from zoneflow.sources.scratch import materialize
 # Articles, linking words and generic labels, which sources add or leave out freely.
 FILLER_WORDS = ("d", "de", "del", "dels", "district", "el", "els", "en", "i", "l", "la", "les", "quarter")
 
-# Longer texts are pasted descriptions. They are listed, but get no place.
-LONGEST_NAME = 150
-# In shorter names, two edits are as likely to give another real name as a typing error.
-SHORTEST_CORRECTED_NAME = 8
+# A typing error changes at most one character in so many. In a shorter name the same edits are as likely to give another
+# real name, so there the spelling must also be used in the same district, and be so many times rarer.
+CHARACTERS_PER_EDIT = 4
+RARITY_OF_A_SLIP = 10
 
 _LEVELS = ("district", "neighborhood")
+# What can tell places of the same core apart, from the most specific clue to none at all.
+_CLUES = (("wording", "district_wording"), ("district_wording",), ("within",), ("wording",), ())
 
 
-def discover_places(listings: DataFrame, income_series: DataFrame, price_measures: DataFrame) -> DataFrame:
-    """One row per level and spelling, with the ``place_id``, commonest ``name`` and ``parent_id`` of its place.
+def discover_places(
+    listings: DataFrame,
+    income_series: DataFrame,
+    price_measures: DataFrame,
+    filler_words: Collection[str] = FILLER_WORDS,
+) -> DataFrame:
+    """One row per level, spelling and place it stands for, with the ``place_id``, commonest ``name`` and ``parent_id``.
 
     ``source_count`` and ``parent_share`` show a curator where to look: a place that only one source knows, or whose
     rows are spread over several districts, may be a stray spelling or two places of the same name.
     """
     mentions = materialize(_mentions(listings, income_series, price_measures), "mentions")
-    usages = materialize(_usages(mentions), "usages")
+    usages = materialize(_tell_namesakes_apart(materialize(_usages(mentions, filler_words), "wordings")), "usages")
     cores = materialize(_cores(usages), "cores")
     groups = connected_components(materialize(_merges(usages, cores), "merges")).toDF("core", "group", "size")
 
     grouped = join_lookup(usages, materialize(groups, "groups"), ["core"], "left")
-    spellings = grouped.groupBy("place_level", "spelling", F.coalesce("group", "core").alias("group")).agg(
-        F.sum("rows").alias("rows"), F.bit_or("source").alias("sources")
+    grouped = grouped.withColumn("group", F.coalesce("group", "core"))
+    spellings = grouped.groupBy("place_level", "spelling", "group").agg(
+        F.sum("rows").alias("rows"), F.bit_or("source").alias("sources"), F.min("core").alias("core")
     )
     spellings = materialize(spellings, "spellings")
-    places = materialize(_places(spellings, mentions), "places")
+    places = materialize(_places(spellings, grouped), "places")
     return join_lookup(spellings, places, ["group"], "left").select(
         "place_level",
         "spelling",
@@ -77,15 +86,15 @@ def as_lookups(places: DataFrame) -> PlaceLookups:
     )
 
 
-def _core(level: Column, spelling: Column) -> Column:
+def _core(level: Column, spelling: Column, filler_words: Collection[str]) -> Column:
     """The level's initial followed by the words that identify a place. Null for a text that names none."""
 
     def essential(words: Column) -> Column:
-        without_fillers = F.trim(F.regexp_replace(words, rf"\b(?:{'|'.join(FILLER_WORDS)})\b ?", ""))
+        without_fillers = F.array_join(F.filter(F.split(words, " "), lambda word: ~word.isin(*filler_words)), " ")
         return F.when(without_fillers != "", without_fillers).when(words != "", words)
 
-    core = F.concat(F.upper(F.substring(level, 1, 1)), with_value(normal_form(spelling), essential))
-    return F.when((spelling != MISSING_MARKER) & (F.length(spelling) <= LONGEST_NAME), core)
+    core = F.concat(F.upper(F.substring(level, 1, 1)), with_value(folded_words(spelling), essential))
+    return F.when(spelling != MISSING_MARKER, core)
 
 
 def _commonest(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -111,37 +120,69 @@ def _mentions(listings: DataFrame, income_series: DataFrame, price_measures: Dat
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
 
 
-def _usages(mentions: DataFrame) -> DataFrame:
-    """Each non-null spelling with its core, its code, the district it is used in and its core without qualifier."""
+def _usages(mentions: DataFrame, filler_words: Collection[str]) -> DataFrame:
+    """Each non-null spelling of a ``mention`` with its core, its code, its district and its core without qualifier."""
     district = F.struct(F.lit("district"), "district", "district_code", F.lit(None))
     neighborhood = F.struct(F.lit("neighborhood"), "neighborhood", "neighborhood_code", "district")
     shape = "struct<place_level: string, spelling: string, code: string, within: string>"
-    rows = mentions.select("source", "rows", F.inline(F.array(district.cast(shape), neighborhood.cast(shape))))
+    numbered = mentions.withColumn("mention", F.monotonically_increasing_id())
+    rows = numbered.select("mention", "source", "rows", F.inline(F.array(district.cast(shape), neighborhood.cast(shape))))
     level, spelling = F.col("place_level"), F.col("spelling")
     return rows.dropna(subset=["spelling"]).withColumns(
         {
-            "core": _core(level, spelling),
-            "unqualified": _core(level, F.regexp_extract(spelling, r"\A(.*),", 1)),
-            "within": _core(F.lit("district"), F.col("within")),
+            "core": _core(level, spelling, filler_words),
+            "unqualified": _core(level, F.regexp_extract(spelling, r"\A(.*),", 1), filler_words),
+            "within": _core(F.lit("district"), F.col("within"), filler_words),
+            "wording": folded_words(spelling),
+            "district_wording": folded_words("within"),
         }
     )
 
 
+def _tell_namesakes_apart(usages: DataFrame) -> DataFrame:
+    """Where the office has several places of one core, add to each use of it the code of the place that is meant.
+
+    A use without a code goes by the clue, of wording or district, that points most clearly to one of them. ``words``
+    keeps the core without the code.
+    """
+    in_one_district = _commonest(usages.fillna("", ["within"]), ["core", "wording", "within"], "code")
+    claims = union_all([in_one_district, _commonest(usages, ["code"], "core")]).select("core", "code").distinct()
+    shared_cores = claims.groupBy("core").count().where(F.col("count") > 1).select("core")
+    claims = materialize(join_lookup(claims, shared_cores, ["core"]).withColumn("claim", F.col("code")), "claims")
+
+    doubtful = join_lookup(usages, claims.select("core").distinct(), ["core"], "left_semi")
+    clues = [F.xxhash64(F.lit(rank), "core", *columns) for rank, columns in enumerate(_CLUES)]
+    clued = join_lookup(doubtful, claims, ["core", "code"], "left").select("*", F.posexplode(F.array(*clues)).alias("rank", "clue"))
+    pointers = _commonest(clued, ["clue"], "claim").withColumnRenamed("claim", "pointed")
+    clearest = F.min(F.struct(-F.col("share"), "rank", "pointed"))["pointed"]
+    meant = join_lookup(clued, pointers, ["clue"]).groupBy("mention", "place_level")
+    meant = meant.agg(F.coalesce(F.min("claim"), clearest).alias("meant"))
+    return join_lookup(usages, meant, ["mention", "place_level"], "left").withColumns(
+        {"words": F.col("core"), "core": F.coalesce(F.concat("core", F.lit("#"), "meant"), "core")}
+    )
+
+
 def _cores(usages: DataFrame) -> DataFrame:
-    """One row per core, with its ``rows`` and its usual ``code``, district and unqualified form."""
-    cores = usages.dropna(subset=["core"]).groupBy("core").agg(F.sum("rows").alias("rows"))
+    """One row per core, with its ``words``, its ``rows`` and its usual ``code``, district and unqualified form."""
+    cores = usages.dropna(subset=["core"]).groupBy("core", "words").agg(F.sum("rows").alias("rows"))
     for trait in ("code", "within", "unqualified"):
         cores = cores.join(_commonest(usages, ["core"], trait).drop("share"), "core", "left")
     return cores
 
 
 def _typing_errors(cores: DataFrame) -> DataFrame:
-    """Pairs of cores that are a slip apart. A slip changes neither the level nor a number: sector 1 is not sector 2."""
-    long_cores = cores.select("core").where(F.length("core") > SHORTEST_CORRECTED_NAME)
-    close = within_two_edits(long_cores, long_cores).where(F.col("text") != F.col("known"))
-    own_marks, other_marks = (F.regexp_replace(name, "[a-z ]+", "") for name in ("text", "known"))
+    """Each ``core`` with ``target`` words that are a slip away, and whether they are ``too_short`` to be sure of it.
+
+    A slip changes neither the level nor a number: sector 1 is not sector 2.
+    """
+    words = cores.select("words").distinct()
+    close = within_two_edits(words, words).where(F.col("text") != F.col("known"))
+    own_marks, other_marks = (F.regexp_replace(name, r"(?!\A)\P{N}+", "") for name in ("text", "known"))
     # As a plain filter, this equality would become a join key, and be evaluated for every comparison of its sort.
-    return computed_once(close, is_slip=own_marks == other_marks).where("is_slip").select("text", "known")
+    slips = computed_once(close, is_slip=own_marks == other_marks).where("is_slip")
+    edits, length = F.col("edit_distance"), F.length("known") - 1
+    slips = slips.where(2 * edits < length).select("text", "known", CHARACTERS_PER_EDIT * edits > length)
+    return join_lookup(cores, slips.toDF("words", "target", "too_short"), ["words"]).select("core", "target", "too_short")
 
 
 def _merges(usages: DataFrame, cores: DataFrame) -> DataFrame:
@@ -149,37 +190,41 @@ def _merges(usages: DataFrame, cores: DataFrame) -> DataFrame:
     code_owners = _commonest(usages, ["code"], "core").select("code", F.col("core").alias("target"))
     by_strength = [
         join_lookup(cores, code_owners, ["code"]).select("core", "target"),
-        cores.select("core", "unqualified").dropna(),
+        cores.select("core", F.col("unqualified").alias("target")).dropna(),
         _typing_errors(cores),
     ]
-    proposals = union_all(
-        [pairs.toDF("core", "target").withColumn("doubt", F.lit(doubt)) for doubt, pairs in enumerate(by_strength)]
-    )
-    traits = cores.select("core", F.struct("rows", "core", "code", "within"))
+    proposals = union_all([pairs.withColumn("doubt", F.lit(doubt)) for doubt, pairs in enumerate(by_strength)])
+    # A core with a code counts as commoner than any without, so that two codes can never meet in a third core.
+    traits = cores.select("core", F.struct(F.isnotnull("code").alias("coded"), "rows", "core", "code", "within"))
     compared = materialize(proposals, "proposals").join(traits.toDF("core", "own"), "core")
+    namesakes = cores.groupBy("words", "within").agg(F.max(F.struct("rows", "core"))["core"])
+    compared = compared.withColumn("within", F.col("own.within"))
+    compared = join_lookup(compared, namesakes.toDF("target", "within", "local"), ["target", "within"], "left")
+    compared = compared.withColumn("target", F.coalesce("local", "target"))
     compared = join_lookup(compared, traits.toDF("target", "other"), ["target"])
+    own, other = F.col("own"), F.col("other")
 
     def conflict(trait: str) -> Column:
-        return F.coalesce(F.col("own")[trait] != F.col("other")[trait], F.lit(False))
+        return F.coalesce(own[trait] != other[trait], F.lit(False))
 
-    plausible = compared.where((F.col("own") < F.col("other")) & ~conflict("code") & ~conflict("within"))
-    choice = F.min(F.struct("doubt", -F.col("other.rows"), "target"))["target"]
+    is_stray = (own["within"] == other["within"]) & (own["rows"] * RARITY_OF_A_SLIP <= other["rows"])
+    is_convincing = ~F.col("too_short").eqNullSafe(True) | is_stray
+    plausible = compared.where((own < other) & ~conflict("code") & ~conflict("within") & is_convincing)
+    choice = F.min(F.struct("doubt", -other["rows"], "target"))["target"]
     return plausible.groupBy("core").agg(choice.alias("target"))
 
 
-def _places(spellings: DataFrame, mentions: DataFrame) -> DataFrame:
+def _places(spellings: DataFrame, usages: DataFrame) -> DataFrame:
     """One row per group of spellings. The id is a hash of the name, so it stays put when other places come or go."""
     named = spellings.dropna(subset=["group"]).groupBy("group").agg(
-        F.max(F.struct("rows", "spelling"))["spelling"].alias("name"),
+        F.max(F.struct("rows", "spelling", "core")).alias("commonest"),
         F.bit_count(F.bit_or("sources")).alias("source_count"),
     )
-    initial = F.substring("group", 1, 1)
-    digest = F.substring(F.sha2(_core(initial, F.col("name")), 256), 1, 24)
-    places = named.withColumn("place_id", F.concat(initial, digest))
-
-    for name, column in (("neighborhood", "group"), ("district", "parent")):
-        groups = spellings.where(F.col("place_level") == name).select("spelling", "group").toDF(name, column)
-        mentions = join_lookup(mentions, groups, [name])
-    parents = _commonest(mentions, ["group"], "parent").withColumnRenamed("share", "parent_share")
+    place_id = F.concat(F.substring("group", 1, 1), F.substring(F.sha2("commonest.core", 256), 1, 24))
+    places = named.withColumns({"name": F.col("commonest.spelling"), "place_id": place_id})
+
+    districts, neighborhoods = (usages.where(F.col("place_level") == level) for level in _LEVELS)
+    pairs = neighborhoods.join(districts.select("mention", "group").toDF("mention", "parent"), "mention")
+    parents = _commonest(pairs, ["group"], "parent").withColumnRenamed("share", "parent_share")
     parents = join_lookup(parents, places.select("group", "place_id").toDF("parent", "parent_id"), ["parent"])
     return places.join(parents.drop("parent"), "group", "left")
