@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +23,7 @@ from zoneflow.incremental.monthly import monthly_flat_prices, monthly_income_est
 from zoneflow.models.linear import fit_linear
 from zoneflow.plans.views import Views
 from zoneflow.schemas import ADVERT, LISTINGS, RAW_LISTINGS
+from zoneflow.sources import scratch
 from zoneflow.sources.parquet import read_table
 from zoneflow.streaming.adverts import MarketSpells, PriceCuts
 from zoneflow.streaming.feed import AdvertFeed
@@ -119,6 +120,23 @@ def test_a_late_row_joins_two_spells(spark, land, tmp_path):
     assert joined == [("A", 60, 3), ("B", 0, 1), ("B", 0, 1)]
 
 
+def test_a_long_stream_keeps_no_state_and_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _spark: f"{tmp_path}/scratch")
+    for number in range(40):
+        day = f"{date(2021, 1, 1) + timedelta(number):%Y_%m_%d}"
+        write_rows(tmp_path / "landing" / f"{day}.parquet", RAW_LISTINGS, [advert("A", day)])
+    (tmp_path / "table" / "00000001").mkdir(parents=True)
+    spells = MarketSpells(spark, f"{tmp_path}/table")
+    query = spells.start(AdvertFeed(spark, f"{tmp_path}/landing", f"{tmp_path}/state", files_per_batch=1))
+    query.awaitTermination()
+
+    assert rows_of(spells.read(), "date_count") == [(40,)]
+    assert query.lastProgress.batchId == 39 and not query.lastProgress.stateOperators
+    assert os.listdir(tmp_path / "scratch") == []
+    # The folder that was there before the stream stays, and so does one cycle before the last whole copy.
+    assert sorted(map(int, os.listdir(tmp_path / "table"))) == [1, *range(18, 42)]
+
+
 def test_a_replayed_batch_is_not_counted_twice_by_the_monitor(spark, views, land, tmp_path):
     monitor = ArrivalMonitor(spark, f"{tmp_path}/table", window_days=2)
     land_all(land, lambda feed: monitor.start(feed, views.raw.rent_lookups.neighborhood))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.dates import snapshot_date
@@ -17,12 +17,13 @@ from zoneflow.sources.parquet import (
     append_rows,
     gathered_by,
     read_or_empty,
+    read_partitions,
     read_table,
     replace_partitions,
     replace_table,
 )
 from zoneflow.sources.raw import PlaceLookups
-from zoneflow.sources.scratch import materialize
+from zoneflow.sources.scratch import materialize, working_scope
 from zoneflow.sources.zone import BY_DATE
 
 # Two formatted rows are equal in all columns if they agree on these.
@@ -41,20 +42,21 @@ def loads_by_landing_time(raw_listings: DataFrame, *cut_offs: str) -> list[DataF
 def append_load(load: DataFrame, rent: PlaceLookups, table_path: str) -> None:
     """Format a load of raw adverts and add the rows that the table does not hold yet.
 
-    Only the load's own dates are read, and no stored file is rewritten. Because the load is compared with what is
-    really stored, repeating it after a stop adds exactly the rows that are still missing.
+    Only the load's own dates are listed and read, and no stored file is rewritten. Because the load is compared
+    with what is really stored, repeating it after a stop adds exactly the rows that are still missing.
     """
-    stored = _open_for_update(load.sparkSession, table_path).where(_on_dates_of(load))
-    _append_missing(format_listings(load, rent), stored, table_path)
+    _prepare_update(load.sparkSession, table_path)
+    _append_missing(load, rent, read_partitions(load.sparkSession, table_path, LISTINGS, _folders_of(load)), table_path)
 
 
 def append_and_report(load: DataFrame, rent: PlaceLookups, table_path: str) -> DataFrame:
     """Append a load, and return ``rows_added`` and ``rows_after`` for each extract date that gained rows."""
-    touched = _on_dates_of(load)
+    spark, touched = load.sparkSession, _folders_of(load)
+    _prepare_update(spark, table_path)
     # A table lists its files when it is opened, so this one keeps showing the rows from before the append.
-    before = _open_for_update(load.sparkSession, table_path).where(touched)
-    _append_missing(format_listings(load, rent), before, table_path)
-    after = read_table(load.sparkSession, table_path, LISTINGS).where(touched)
+    before = read_partitions(spark, table_path, LISTINGS, touched)
+    _append_missing(load, rent, before, table_path)
+    after = read_partitions(spark, table_path, LISTINGS, touched)
     changes = before.withColumn("change", F.lit(-1)).unionByName(after.withColumn("change", F.lit(1)))
     counts = changes.groupBy("extract_date").agg(
         F.sum("change").alias("rows_added"), F.count_if(F.col("change") > 0).alias("rows_after")
@@ -62,19 +64,20 @@ def append_and_report(load: DataFrame, rent: PlaceLookups, table_path: str) -> D
     return materialize(counts.where(F.col("rows_added") > 0), "load_report")
 
 
-def _on_dates_of(load: DataFrame) -> Column:
-    """A filter for the extract dates of a load of raw adverts, as literals that let Spark skip other partitions."""
-    (dates,) = load.agg(F.collect_set(snapshot_date())).first()
-    return F.col("extract_date").isin(dates)
+def _folders_of(load: DataFrame) -> list[str]:
+    """The partitions of the extract dates of a load of raw adverts."""
+    (dates,) = load.agg(F.collect_set(snapshot_date().cast("string"))).first()
+    return [f"extract_date={day}" for day in dates]
 
 
-def _append_missing(formatted: DataFrame, stored: DataFrame, table_path: str) -> None:
+def _append_missing(load: DataFrame, rent: PlaceLookups, stored: DataFrame, table_path: str) -> None:
     """A row without a neighborhood id is also present if a backfill has since given its stored copy one."""
     row_print = fingerprint(field for field in LISTINGS if field.name != "id_neighborhood")
-    new, known = (rows.withColumn(ROW_PRINT, row_print) for rows in (formatted, stored))
-    same_id = new.id_neighborhood.isNull() | (new.id_neighborhood == known.id_neighborhood)
-    missing = new.join(known, [*[new[name] == known[name] for name in ROW_IDENTITY], same_id], "left_anti")
-    append_rows(missing.drop(ROW_PRINT), table_path, BY_DATE)
+    with working_scope():
+        new, known = (rows.withColumn(ROW_PRINT, row_print) for rows in (format_listings(load, rent), stored))
+        same_id = new.id_neighborhood.isNull() | (new.id_neighborhood == known.id_neighborhood)
+        missing = new.join(known, [*[new[name] == known[name] for name in ROW_IDENTITY], same_id], "left_anti")
+        append_rows(gathered_by(missing.drop(ROW_PRINT), BY_DATE), table_path, BY_DATE)
 
 
 def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup: Lookup) -> DataFrame:
@@ -85,7 +88,8 @@ def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup
     """
     spellings = other_lookup.aliases.groupBy("spelling").agg(F.min("place_id"), F.count("*").alias("places"))
     unambiguous = spellings.where(F.col("places") == 1).drop("places").toDF("neighborhood", "id_neighborhood")
-    stored = _open_for_update(spark, table_path)
+    _prepare_update(spark, table_path)
+    stored = read_or_empty(spark, table_path, LISTINGS)
     lacks_id = F.col("id_neighborhood").isNull()
     retried = join_lookup(stored.where(lacks_id).drop("id_neighborhood"), unambiguous, ["neighborhood"], "left")
 
@@ -98,13 +102,12 @@ def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup
     return repairs
 
 
-def _open_for_update(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored rows, after finishing any repair that was cut short."""
+def _prepare_update(spark: SparkSession, table_path: str) -> None:
+    """Check the table's layout, and finish any repair that was cut short."""
     if files.exists(spark, table_path):
         if not all(name.startswith("extract_date=") for name in files.list_names(spark, table_path)):
             raise ValueError(f"{table_path} is not stored by extract date; write its zone with listings_by_date")
         _apply_staged_repair(spark, table_path)
-    return read_or_empty(spark, table_path, LISTINGS)
 
 
 def _staging_path(table_path: str) -> str:

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.adverts import is_sale
-from zoneflow.functions.dates import month_number, snapshot_date, year_and_month
+from zoneflow.functions.dates import snapshot_date, year_and_month
 from zoneflow.functions.rows import fingerprint
 from zoneflow.incremental.listings import ROW_IDENTITY
 from zoneflow.models.linear import predict
-from zoneflow.operators.tables import ROW_PRINT, where_present
+from zoneflow.operators.tables import ROW_PRINT, summary_table, where_present
 from zoneflow.plans.formatting import format_listing_columns
 from zoneflow.plans.indicators import monthly_price_figures, placed_flat_sales
 from zoneflow.schemas import DATE, DOUBLE, INT, LONG, PLACE_IDS, TEXT, struct_of
 from zoneflow.sources import files
-from zoneflow.sources.parquet import append_rows, gathered_by, read_or_empty, replace_partitions
+from zoneflow.sources.parquet import append_rows, gathered_by, read_or_empty, read_partitions, replace_partitions
 from zoneflow.sources.raw import PlaceLookups
-from zoneflow.sources.scratch import materialize
+from zoneflow.sources.scratch import materialize, working_scope
 
 _BY_MONTH = ["year", "month"]
 _LEDGER = struct_of(
@@ -37,10 +38,13 @@ _LEDGER = struct_of(
 )
 
 
-def _in_months_of(rows: DataFrame) -> Column:
-    """A filter for the ``year`` and ``month`` values of some rows, as literals that let Spark skip other partitions."""
-    (months,) = rows.agg(F.collect_set(month_number())).first()
-    return month_number().isin(months)
+def _dates_of(rows: DataFrame) -> list[date]:
+    return rows.agg(F.collect_set("extract_date")).first()[0]
+
+
+def _months_of(dates: Sequence[date]) -> list[str]:
+    """The partitions that hold some dates."""
+    return sorted({f"year={day.year}/month={day.month}" for day in dates})
 
 
 @dataclass(frozen=True)
@@ -58,9 +62,12 @@ class MonthlyIndicator:
     select: Callable[[DataFrame], DataFrame]
     summarize: Callable[[DataFrame], DataFrame]
 
-    def read(self) -> DataFrame:
-        """The stored figures."""
-        return read_or_empty(self.spark, files.child(self.folder, "figures"), self.summarize(self._ledger()).schema)
+    def read(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The stored figures, or only those in the given partitions."""
+        path, schema = files.child(self.folder, "figures"), self.summarize(summary_table(self.spark, [], _LEDGER)).schema
+        if months is None:
+            return read_or_empty(self.spark, path, schema)
+        return read_partitions(self.spark, path, schema, months)
 
     def refresh(self, load: DataFrame) -> None:
         """Enter the unseen rows of a load of raw adverts, and replace the figures of the months it has rows for.
@@ -68,17 +75,20 @@ class MonthlyIndicator:
         The figures are derived from the ledger alone, so repeating a refresh completes one that was cut short and
         changes nothing otherwise.
         """
-        rows = self.select(format_listing_columns(load, self.rent))
-        identified = rows.withColumn(ROW_PRINT, fingerprint(rows.schema)).select("*", *year_and_month())
-        entries = materialize(identified.select(*_LEDGER.names), "entries")
-        touched = _in_months_of(entries)
-        unseen = entries.join(self._ledger().where(touched), ROW_IDENTITY, "left_anti")
-        append_rows(gathered_by(unseen, _BY_MONTH), files.child(self.folder, "ledger"), _BY_MONTH)
-        figures = self.summarize(self._ledger().where(touched))
-        replace_partitions(gathered_by(figures, _BY_MONTH), files.child(self.folder, "figures"), _BY_MONTH)
-
-    def _ledger(self) -> DataFrame:
-        return read_or_empty(self.spark, files.child(self.folder, "ledger"), _LEDGER)
+        with working_scope():
+            rows = self.select(format_listing_columns(load, self.rent))
+            identified = rows.withColumn(ROW_PRINT, fingerprint(rows.schema)).select("*", *year_and_month())
+            entries = materialize(identified.select(*_LEDGER.names), "entries")
+            dates = _dates_of(entries)
+            touched = _months_of(dates)
+            known = self._ledger(touched).where(F.col("extract_date").isin(dates))
+            unseen = entries.join(known, ROW_IDENTITY, "left_anti")
+            append_rows(gathered_by(unseen, _BY_MONTH), files.child(self.folder, "ledger"), _BY_MONTH)
+            figures = self.summarize(self._ledger(touched))
+            replace_partitions(gathered_by(figures, _BY_MONTH), files.child(self.folder, "figures"), _BY_MONTH)
+
+    def _ledger(self, months: Sequence[str]) -> DataFrame:
+        return read_partitions(self.spark, files.child(self.folder, "ledger"), _LEDGER, months)
 
 
 def monthly_flat_prices(
@@ -107,10 +117,10 @@ def monthly_income_estimates(
 
 def refresh_and_report(flat_prices: MonthlyIndicator, load: DataFrame) -> DataFrame:
     """Refresh the monthly flat prices, and return the figures that gained rows as they were before and after."""
-    keys, touched = [*_BY_MONTH, *PLACE_IDS], _in_months_of(load.select(*year_and_month(snapshot_date())))
+    keys, touched = [*_BY_MONTH, *PLACE_IDS], _months_of(_dates_of(load.select(snapshot_date())))
 
     def figures(moment: str) -> DataFrame:
-        stored = flat_prices.read().where(touched).select(*keys, "row_count", "price")
+        stored = flat_prices.read(touched).select(*keys, "row_count", "price")
         return stored.toDF(*keys, f"rows_{moment}", f"price_{moment}")
 
     before = materialize(figures("before"), "earlier_figures")

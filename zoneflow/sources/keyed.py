@@ -3,13 +3,14 @@
 Rewriting a table in place costs its full size for every load, and loses rows if the job stops halfway. Here each load
 writes only its new and changed rows, to a numbered folder that counts once Spark has committed it. Readers take every
 key's row from the highest number. Now and then a load writes the whole table, which makes all earlier folders
-obsolete; removing those is left to the storage's retention rules. A table has one writer at a time.
+obsolete. A writer removes those that it wrote itself, one such cycle later, which gives readers time to finish. What
+earlier runs wrote is left to the storage's retention rules. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from zoneflow.operators.joins import fits_broadcast
 from zoneflow.operators.tables import summary_table, union_all
 from zoneflow.sources import files
 from zoneflow.sources.parquet import read_table, replace_table
-from zoneflow.sources.scratch import materialize
+from zoneflow.sources.scratch import materialize, working_scope
 
 _WHOLE_TABLE_MARKER = "_WHOLE_TABLE"
 
@@ -33,9 +34,10 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_folders: int = 16
+    _written: list[list[str]] = field(default_factory=lambda: [[]], init=False, repr=False, compare=False)
 
     def read(self) -> DataFrame:
-        """The table as of now. Later upserts do not change the returned rows."""
+        """The table as of now. The next ``max_folders`` upserts leave the returned rows readable and unchanged."""
         parts = self._parts()
         return self._overlay(parts) if parts else summary_table(self.spark, [], self.schema)
 
@@ -45,9 +47,12 @@ class KeyedTable:
         is_whole = len(parts) >= self.max_folders
         rows = rows.select(*self.schema.names)
         path = self._path(max(self._numbers(), default=0) + 1)
-        replace_table(self._overlay([*parts, materialize(rows, "changes")]) if is_whole else rows, path)
+        with working_scope():
+            replace_table(self._overlay([*parts, materialize(rows, "changes")]) if is_whole else rows, path)
         if is_whole:
             files.write_marker(self.spark, files.child(path, _WHOLE_TABLE_MARKER))
+            self._start_cycle()
+        self._written[-1].append(path)
 
     def merge(self, incoming: DataFrame, combine: Callable[[Column, Column], Column]) -> None:
         """Insert the rows of new keys, and update known keys to ``combine(stored, incoming)``.
@@ -57,9 +62,12 @@ class KeyedTable:
         many incoming keys to broadcast.
         """
         parts = self._parts()
-        if not parts:
-            self.upsert(incoming)
-            return
+        with working_scope():
+            self.upsert(self._changes(parts, incoming, combine) if parts else incoming)
+
+    def _changes(
+        self, parts: Sequence[DataFrame], incoming: DataFrame, combine: Callable[[Column, Column], Column]
+    ) -> DataFrame:
         incoming = materialize(incoming, "incoming")
         keys = incoming.select(*self.keys)
         if fits_broadcast(keys):
@@ -68,7 +76,15 @@ class KeyedTable:
         pairs = incoming.select(*self.keys, self._values().alias("incoming")).join(stored, list(self.keys), "left")
         old, new = F.col("stored"), F.col("incoming")
         merged = pairs.withColumn("merged", F.when(old.isNull(), new).otherwise(combine(old, new)))
-        self.upsert(merged.where(~F.col("merged").eqNullSafe(old)).select(*self.keys, "merged.*"))
+        return merged.where(~F.col("merged").eqNullSafe(old)).select(*self.keys, "merged.*")
+
+    def _start_cycle(self) -> None:
+        """After a whole copy, remove the folders that this object wrote before the previous one."""
+        if len(self._written) > 1:
+            for path in self._written.pop(0):
+                file_system, location = files.locate(self.spark, path)
+                file_system.delete(location, True)
+        self._written.append([])
 
     def _values(self) -> Column:
         return F.struct(*[name for name in self.schema.names if name not in self.keys])

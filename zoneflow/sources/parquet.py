@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +24,15 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return read_table(spark, path, schema) if files.exists(spark, path) else summary_table(spark, [], schema)
 
 
+def read_partitions(spark: SparkSession, path: str, schema: StructType, partitions: Iterable[str]) -> DataFrame:
+    """The rows in some partition folders of a table, such as ``year=2021/month=3``. No other folder is listed."""
+    folders = [folder for name in partitions if files.exists(spark, folder := files.child(path, name))]
+    if not folders:
+        return summary_table(spark, [], schema)
+    table = spark.read.schema(schema).option("basePath", path).parquet(*map(files.literal, folders))
+    return table.selectExpr(*map(quoted, schema.names))
+
+
 def gathered_by(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so that each partition is written as few files. Unlike ``repartition``, this splits large ones."""
     return table.hint("rebalance", *partition_by)

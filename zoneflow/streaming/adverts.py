@@ -24,7 +24,11 @@ _CUTS = struct_of(
     prices=ArrayType(struct_of(extract_date=DATE, price=DOUBLE)),
     cuts=ArrayType(struct_of(extract_date=DATE, previous_date=DATE, previous_price=DOUBLE, price=DOUBLE)),
 )
-_SPELLS = struct_of(property_code=TEXT, spells=ArrayType(struct_of(first_seen=DATE, last_seen=DATE, date_count=LONG)))
+_SPELLS = struct_of(
+    property_code=TEXT,
+    dates=ArrayType(DATE),
+    spells=ArrayType(struct_of(first_seen=DATE, last_seen=DATE, date_count=LONG)),
+)
 
 
 class PriceCuts:
@@ -74,10 +78,15 @@ class MarketSpells:
         self._longest_gap_days = longest_gap_days
 
     def start(self, feed: AdvertFeed) -> StreamingQuery:
-        """Follow the feed. The state store holds the set of dates of each advert."""
-        dates = F.sort_array(F.collect_set(snapshot_date()))
-        adverts = feed.adverts().groupBy("property_code").agg(dates.alias("dates"))
-        return feed.start(self._with_spells(adverts), lambda changed, _number: self._table.upsert(changed))
+        """Follow the feed."""
+        adverts = feed.adverts().select("property_code", "snapshot_folder")
+        return feed.start(adverts, lambda load, _number: self.apply(load))
+
+    def apply(self, load: DataFrame) -> None:
+        """Merge a load of raw adverts into the stored dates, and work out the spells of those adverts again."""
+        adverts = load.groupBy("property_code").agg(F.sort_array(F.collect_set(snapshot_date())).alias("dates"))
+        tracked = adverts.select("property_code", self._with_spells(F.col("dates")).alias("tracked"))
+        self._table.merge(tracked.select("property_code", "tracked.*"), self._combine)
 
     def read(self) -> DataFrame:
         """One row per spell, open ones included."""
@@ -85,16 +94,20 @@ class MarketSpells:
         days_listed = F.datediff("last_seen", "first_seen").alias("days_listed")
         return spells.select("property_code", "first_seen", "last_seen", days_listed, "date_count")
 
-    def _with_spells(self, adverts: DataFrame) -> DataFrame:
-        dates = F.col("dates")
+    def _combine(self, stored: Column, incoming: Column) -> Column:
+        return with_value(F.sort_array(F.array_union(stored["dates"], incoming["dates"])), self._with_spells)
 
+    def _with_spells(self, dates: Column) -> Column:
         def position_if_start(day: Column, position: Column) -> Column:
             continues = F.datediff(day, F.get(dates, position - 1)) <= self._longest_gap_days
             return F.when(continues, None).otherwise(position)
 
-        def spell(start: Column, number: Column) -> Column:
-            end = F.coalesce(F.get("starts", number + 1), F.size(dates))
-            return F.struct(dates[start], dates[end - 1], end - start)
+        def spells_from(starts: Column) -> Column:
+            def spell(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(dates))
+                return F.struct(dates[start], dates[end - 1], end - start)
+
+            return F.transform(starts, spell).cast(_SPELLS["spells"].dataType)
 
-        starts = adverts.withColumn("starts", F.array_compact(F.transform(dates, position_if_start)))
-        return starts.withColumn("spells", F.transform("starts", spell).cast(_SPELLS["spells"].dataType))
+        spells = with_value(F.array_compact(F.transform(dates, position_if_start)), spells_from)
+        return F.struct(dates.alias("dates"), spells.alias("spells"))

@@ -55,10 +55,10 @@ class AdvertFeed:
         )
 
     def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start a stream derived from :meth:`adverts`. ``apply`` gets each batch's new or changed rows and its number.
+        """Start a stream derived from :meth:`adverts`. ``apply`` gets each batch's rows and its number.
 
         Spark cannot prune columns from inside ``apply``, so ``stream`` should already select the ones that are needed.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
         return writer.start(checkpointLocation=self.checkpoint_folder)
