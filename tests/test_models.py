@@ -11,9 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
+from tests.support import advert, assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
 from zoneflow import sqltext
-from zoneflow.models import asking_price, linear, queries, steps
+from zoneflow.models import asking_price, linear, queries, robust, steps
 from zoneflow.models.forecast import forecast_flat_prices
 from zoneflow.models.income import fit_by_year
 from zoneflow.models.robust import fit_robust_line
@@ -48,6 +48,24 @@ def test_training_recovers_an_exact_line_and_saves_it(spark, tmp_path):
     assert rows_of(reloaded) == rows_of(result, "price", "prediction")
 
 
+def test_training_keeps_its_preview_and_errors_with_the_model(spark, tmp_path, caplog):
+    with caplog.at_level("INFO", "zoneflow"):
+        result = train(spark, tmp_path, [(float(price), float(price**2)) for price in range(30)])
+    store = ModelStore(spark, f"{tmp_path}/models")
+    report = store.read_report(*store.versions())
+    assert report.pop("preview") == [{"neighborhood": "same name", "price": n, "rfd": n**2} for n in range(10)]
+    assert report.pop("test_rows") == result.where("data_split = 'test'").count()
+    assert report == result.select("slope", "intercept", "rmse", "r2").first().asDict()
+    assert "'rfd': 81.0" in caplog.text and "'rmse'" in caplog.text
+
+
+def test_a_neighborhood_stays_on_its_side_when_its_means_change(spark):
+    before = features(spark, [(float(price), 1.0) for price in range(100)])
+    before = before.withColumn("neighborhood", F.col("id_neighborhood"))
+    after = before.withColumn("price", F.col("price") + 0.5)
+    assert_same_rows(*[rows_of(split_features(rows), "neighborhood", "data_split") for rows in (before, after)])
+
+
 def test_training_without_two_prices_saves_nothing(spark, tmp_path):
     result = train(spark, tmp_path, [(5.0, float(rfd)) for rfd in range(20)])
     assert rows_of(result, "prediction", "slope", "intercept", "rmse", "r2") == [(None,) * 5] * 20
@@ -149,6 +167,24 @@ def test_the_robust_line_of_degenerate_rows(spark, points, expected):
     assert_same_rows(rows_of(fit_robust_line(features(spark, points))), [expected])
 
 
+def test_a_robust_fit_that_cannot_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(robust, "_TOLERANCE", -1)
+    with pytest.raises(ArithmeticError, match="stopped improving"):
+        fit_robust_line(features(spark, [(1, 1), (2, 3), (3, 2), (4, 40), (5, 5)]))
+
+
+def test_segments_of_many_rows_do_not_depend_on_their_layout(spark):
+    def draw(seed):
+        return F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(10**6)) / 1e6
+
+    def segments(ids):
+        rows = ids.select("id", F.exp(11 + 3 * draw(1)).alias("price"), (60 * draw(1) + 80 * draw(2)).alias("rfd"))
+        return rows_of(market_segments(rows).groupBy("segment").agg(F.count("*"), F.bit_xor(F.xxhash64("id"))))
+
+    layouts = [spark.range(0, 200_000, 1, 1), spark.range(0, 200_000, 1, 7), spark.range(199_999, -1, -1, 16)]
+    assert len({tuple(segments(ids)) for ids in layouts}) == 1
+
+
 def test_segments_are_settled_and_tighter_than_price_bands(spark, medium_tables):
     rows = queries.neighborhood_segments(spark, medium_tables).toPandas()
     means = rows.groupby("segment")[["price", "rfd"]].mean()
@@ -185,6 +221,24 @@ def test_asking_prices_beat_the_baseline_on_held_out_adverts(spark, medium_table
     assert error <= 0.5 * baseline_error
 
 
+@pytest.mark.parametrize("slip_share", [0, 0.1])
+def test_asking_prices_are_learned_in_cheap_and_dear_towns_alike(spark, tmp_path, slip_share):
+    draw, adverts = random.Random(9), []
+    for number in range(3000):
+        size, town = draw.uniform(40, 150), number % 3
+        price = size * (400, 2500, 15_000)[town] * draw.gauss(1, 0.03)
+        # The placeholder prices and slips of a digit are made up.
+        price = draw.choice([1.0, 10 * price]) if draw.random() < slip_share else price
+        place = {"municipality": f"town {town}", "latitude": 40.0 + town, "district": None, "neighborhood": None}
+        adverts.append(advert(str(number), price=price, size=size, **place))
+    views, store = Views.of_tables(spark, write_tables(tmp_path, listings=adverts)), ModelStore(spark, f"{tmp_path}/m")
+    priced = asking_price.train_and_test(views.current_adverts(*asking_price.EXTRA_COLUMNS), store)
+    unseen = priced.where("data_split = 'test'").toPandas()
+    error = (unseen.predicted_price / unseen.price - 1).abs().median()
+    report = store.read_report(*store.versions())
+    assert error < 0.03 and report["test_error"] == pytest.approx(error, rel=0.02) and report["baseline_error"] > 0.8
+
+
 def test_held_out_prices_do_not_leak_into_the_asking_price_model(spark, odd_tables, tmp_path):
     adverts = materialize(Views.of_tables(spark, odd_tables).current_adverts(*asking_price.EXTRA_COLUMNS))
     factor = F.when(linear.data_split(linear.DEFAULT_SEED, "property_code") == "test", 3).otherwise(1)
@@ -227,3 +281,17 @@ def test_forecasts_hold_on_the_months_after_their_data(spark, medium_tables):
     later = listings.where(~is_past).where("operation = 'sale' AND property_type = 'flat' AND price > 1")
     rows = later.withColumn("month", F.month("extract_date")).join(forecasts, ["id_neighborhood", "month"]).toPandas()
     assert rows.price.between(rows.flat_low, rows.flat_high).mean() == pytest.approx(0.8, abs=0.08)
+
+
+def test_places_that_no_district_can_lend_to_borrow_from_the_market(spark):
+    prices = [("known", 100.0), ("orphan", 10_000.0), ("unpriced orphan", 1.0)]
+    listings = frame(spark, "id_neighborhood string, price double", prices).selectExpr(
+        "*", "'A' property_code", "DATE '2021-01-10' extract_date", "'sale' operation", "'flat' property_type"
+    )
+    places = [("known", "name", "D1"), ("in an empty district", "name", "D2")]
+    neighborhoods = frame(spark, "id_neighborhood string, name string, id_district string", places)
+    rows = forecast_flat_prices(listings, neighborhoods, months=1).toPandas().set_index("id_neighborhood")
+    assert len(rows) == 4 and (rows.price_low < rows.price).all() and (rows.price < rows.price_high).all()
+    assert rows.price[["known", "in an empty district", "unpriced orphan"]].tolist() == pytest.approx([100, 1000, 1000])
+    assert 1000 < rows.price["orphan"] < 10_000
+    assert forecast_flat_prices(listings.limit(0), neighborhoods).count() == 0

@@ -36,8 +36,9 @@ PLACE_LEVELS = ("municipality", "id_district", "block", "id_neighborhood")
 PRIOR_ADVERTS = 0.5
 BLOCKS_PER_DEGREE = 200
 
-# Prices per square metre beyond this factor of the median are placeholders or slips of a digit, and teach nothing.
-PLAUSIBLE_FACTOR = 5
+# An advert whose price per square metre is this factor away from its place's median has half the weight in the
+# regression. Placeholders and slips of a digit then count for little, while a whole cheap or dear town counts in full.
+HALF_WEIGHT_FACTOR = 2
 
 _FEATURES = ["property_type", "status", "has_lift", "exterior", "log_size", "year"]
 _HASHED_FEATURES = 509
@@ -58,13 +59,11 @@ class AskingPriceModel:
         """Learn from adverts with a positive price and size, which are read several times."""
         rows = _with_features(adverts).withColumn("label", _log_unit_price())
         hasher = FeatureHasher(inputCols=_FEATURES, outputCol=linear.FEATURE_VECTOR, numFeatures=_HASHED_FEATURES)
-        ridge = LinearRegression(featuresCol=linear.FEATURE_VECTOR, regParam=0.001, solver="normal")
+        ridge = LinearRegression(featuresCol=linear.FEATURE_VECTOR, weightCol="weight", regParam=0.001, solver="normal")
         regression = Pipeline(stages=[hasher, ridge]).fit(materialize(_relative_to_neighbors(rows), "contrasts"))
         unexplained = linear.predict(regression, rows).withColumn("residual", F.col("label") - F.col("prediction"))
         places = unexplained.unpivot("residual", list(PLACE_LEVELS), "level", "place").dropna()
-        # The sketch does not interpolate, so the median of a small, even count is taken from both middle values.
-        middle = F.percentile_approx("residual", [0.499, 0.501], 1000)
-        effects = places.groupBy("level", "place").agg(F.count("*"), (middle[0] + middle[1]) / 2)
+        effects = places.groupBy("level", "place").agg(F.count("*"), _median("residual"))
         return cls(regression, effects.toDF(*_EFFECTS.names))
 
     @classmethod
@@ -95,6 +94,12 @@ def _log_unit_price() -> Column:
     return F.log("price") - F.log("size")
 
 
+def _median(column: str) -> Column:
+    """The sketch does not interpolate, so the median of a small, even count is taken from both middle values."""
+    middle = F.percentile_approx(column, [0.499, 0.501], 1000)
+    return (middle[0] + middle[1]) / 2
+
+
 def _with_features(adverts: DataFrame) -> DataFrame:
     block = F.concat_ws(",", *[F.floor(F.col(axis) * BLOCKS_PER_DEGREE) for axis in ("latitude", "longitude")])
     return adverts.withColumns(
@@ -103,17 +108,19 @@ def _with_features(adverts: DataFrame) -> DataFrame:
 
 
 def _relative_to_neighbors(rows: DataFrame) -> DataFrame:
-    """Move each place's labels to the overall mean, so that the regression does not credit a feature for a place."""
+    """Move each place's labels to the overall median, so that no feature is credited for a place, and weigh them."""
     rows = rows.select(*_FEATURES, "label", F.coalesce(*reversed(PLACE_LEVELS), F.lit("")).alias("place"))
-    (overall,) = rows.agg(F.avg("label")).first()
-    places = rows.groupBy("place").agg((F.avg("label") - overall).alias("premium"))
-    return join_salted(rows, places, ["place"]).withColumn("label", F.col("label") - F.col("premium"))
+    (overall,) = rows.agg(_median("label")).first()
+    places = rows.groupBy("place").agg(_median("label").alias("typical"))
+    deviation = F.col("label") - F.col("typical")
+    weight = 1 / (1 + (deviation / math.log(HALF_WEIGHT_FACTOR)) ** 4)
+    return join_salted(rows, places, ["place"]).withColumns({"label": deviation + overall, "weight": weight})
 
 
 def train_and_test(current_adverts: DataFrame, store: ModelStore, seed: int = linear.DEFAULT_SEED) -> DataFrame:
     """Fit on four fifths of the sale adverts, save the model, and price all of them with the reloaded copy.
 
-    Logs the median relative error on the other fifth, next to that of pricing every home at the median per m².
+    The model's report has the median relative error on the other fifth, and that of pricing all at the median per m².
     """
     sales = current_adverts.where(is_sale() & has_price_and_size())
     sales = materialize(sales.select("*", linear.data_split(seed, "property_code")), "sales")
@@ -123,11 +130,11 @@ def train_and_test(current_adverts: DataFrame, store: ModelStore, seed: int = li
         log.warning("No model was saved: there are no adverts to train on, so every home is priced at 1 per m²")
         priced = sales.withColumn("predicted_price", F.col("size"))
     else:
-        plausible = train.where(F.abs(_log_unit_price() - median) <= math.log(PLAUSIBLE_FACTOR))
-        path = AskingPriceModel.fit(plausible).save(store)
+        path = AskingPriceModel.fit(train).save(store)
         priced = materialize(AskingPriceModel.load(store.spark, path).predict(sales), "priced")
         estimates = [F.col("predicted_price"), F.col("size") * F.exp(F.lit(median))]
         errors = [F.percentile_approx(F.abs(estimate / F.col("price") - 1), 0.5) for estimate in estimates]
         model_error, baseline_error = priced.where(F.col("data_split") == "test").agg(*errors).first()
+        store.write_report(path, {"test_error": model_error, "baseline_error": baseline_error})
         log.info("Saved %s with a median relative test error of %s (baseline %s)", path, model_error, baseline_error)
     return priced.select("property_code", "price", "size", "data_split", "predicted_price")

@@ -2,14 +2,14 @@
 
 An advert's log price is its neighborhood's level, plus its district's monthly trend, plus noise. Levels are shrunk
 toward their district's and trends toward the overall one, each as far as its own evidence is weak (empirical Bayes).
-All of it is computed from a few sums per neighborhood.
+Where no district can lend, the whole market does. All of it is computed from a few sums per neighborhood.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from zoneflow.functions.adverts import PLACEHOLDER_PRICE, is_flat_sale
@@ -30,29 +30,40 @@ _PRIOR_LEVEL_VARIANCE = 0.03
 def forecast_flat_prices(
     listings: DataFrame, neighborhoods: DataFrame, months: int = 3, coverage: float = 0.8
 ) -> DataFrame:
-    """A forecast for each month after the last snapshot and each neighborhood whose district has flats for sale.
+    """A forecast for each month after the last snapshot and each neighborhood that is known or has flats for sale.
 
     ``price`` is the typical (geometric mean) asking price, and ``price_low`` to ``price_high`` its uncertainty.
     ``flat_low`` to ``flat_high`` is where a single new advert should fall. Both ranges have the given coverage.
-    ``district_weight`` is the share of the estimate that comes from the district.
+    ``district_weight`` is the share of the estimate that is borrowed. Without a single priced flat there is no forecast.
     """
     homes = neighborhoods.groupBy("id_neighborhood").agg(
         F.min("id_district").alias("id_district"), F.min("name").alias("neighborhood")
     )
-    places = materialize(homes.join(_neighborhood_sums(listings), "id_neighborhood", "left"), "price_sums")
+    places = materialize(homes.join(_neighborhood_sums(listings), "id_neighborhood", "full"), "price_sums")
     last_month, noise, level_variance, market_trend, market_trend_variance = _market_parameters(places)
 
     # The weight of the prior trend, in the units of the sum of squared months.
     prior_weight = noise / (DISTRICT_TREND_SD**2 + market_trend_variance)
     precision = 1 / (level_variance + noise / F.col("adverts"))
-    districts = places.dropna(subset=["adverts"]).groupBy("id_district").agg(
+    districts = _by_district(places).agg(
         ((F.sum("sxy") + prior_weight * market_trend) / (F.sum("sxx") + prior_weight)).alias("trend"),
         (noise / (F.sum("sxx") + prior_weight)).alias("trend_variance"),
         (F.sum(precision * F.col("log_price")) / F.sum(precision)).alias("district_log_price"),
         (F.sum(precision * F.col("time")) / F.sum(precision)).alias("district_time"),
         (1 / F.sum(precision)).alias("district_variance"),
     )
-    rows = join_salted(places, districts, ["id_district"]).fillna(0, ["adverts", "log_price", "time"])
+    market_price, market_time, between_districts = districts.agg(
+        F.avg("district_log_price"), F.avg("district_time"), F.var_samp("district_log_price")
+    ).first()
+    whole_market = {
+        "trend": market_trend,
+        "trend_variance": noise / prior_weight,
+        "district_log_price": market_price or 0.0,
+        "district_time": market_time or 0.0,
+        "district_variance": _PRIOR_NOISE_VARIANCE if between_districts is None else between_districts,
+    }
+    rows = join_salted(places.where(F.lit(market_price is not None)), districts, ["id_district"], "left")
+    rows = rows.fillna(whole_market).fillna(0, ["adverts", "log_price", "time"])
     rows = rows.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months))))
     borrowed = noise / (noise + F.col("adverts") * level_variance)
 
@@ -85,12 +96,13 @@ def forecast_flat_prices(
 
 def _neighborhood_sums(listings: DataFrame) -> DataFrame:
     """Moments of log price and time per neighborhood. An advert counts once, however many snapshots show it."""
-    flats = where_present(listings.where(is_flat_sale() & (F.col("price") > PLACEHOLDER_PRICE)), "id_neighborhood")
-    adverts = flats.select("*", *year_and_month()).groupBy("id_neighborhood", "property_code").agg(
-        F.avg(F.log("price")).alias("y"), F.avg(month_number()).alias("x"), F.max(month_number()).alias("last_month")
+    flats = where_present(listings.where(is_flat_sale()), "id_neighborhood").select("*", *year_and_month())
+    log_price, month = (F.when(F.col("price") > PLACEHOLDER_PRICE, value) for value in (F.log("price"), month_number()))
+    adverts = flats.groupBy("id_neighborhood", "property_code").agg(
+        F.avg(log_price).alias("y"), F.avg(month).alias("x"), F.max(month).alias("last_month")
     )
     return adverts.groupBy("id_neighborhood").agg(
-        F.count("*").alias("adverts"),
+        F.count("y").alias("adverts"),
         F.avg("y").alias("log_price"),
         F.avg("x").alias("time"),
         F.regr_sxx("y", "x").alias("sxx"),
@@ -100,13 +112,19 @@ def _neighborhood_sums(listings: DataFrame) -> DataFrame:
     )
 
 
+def _by_district(places: DataFrame) -> GroupedData:
+    """The neighborhoods that have priced adverts, by district. One without a district stands alone."""
+    orphan = F.when(F.isnull("id_district"), F.col("id_neighborhood")).alias("orphan")
+    return places.where(F.col("adverts") > 0).groupBy("id_district", orphan)
+
+
 def _market_parameters(places: DataFrame) -> tuple[int, float, float, float, float]:
     """The last month, the variance within and between neighborhoods, and the overall trend with its variance.
 
     The two variances come from a nested analysis of variance, which weighs neighborhoods by their adverts.
     """
     adverts, level = F.col("adverts").cast("double"), F.col("log_price")
-    districts = places.dropna(subset=["adverts"]).groupBy("id_district").agg(
+    districts = _by_district(places).agg(
         *[F.sum(name).alias(name) for name in ("sxx", "sxy", "syy")],
         F.sum(adverts - 1).alias("within_freedom"),
         (F.count("*") - 1).alias("between_freedom"),
@@ -114,7 +132,7 @@ def _market_parameters(places: DataFrame) -> tuple[int, float, float, float, flo
         (F.sum(adverts) - F.sum(adverts**2) / F.sum(adverts)).alias("between_weight"),
         F.max("last_month").alias("last_month"),
     )
-    sums = [F.sum(name).alias(name) for name in districts.columns if name not in ("id_district", "last_month")]
+    sums = [F.sum(name).alias(name) for name in districts.drop("id_district", "orphan", "last_month").columns]
     total = districts.agg(*sums, F.max("last_month").alias("last_month")).fillna(0).first()
 
     explained = total.sxy**2 / total.sxx if total.sxx else 0.0

@@ -6,7 +6,6 @@ makes the loss piecewise quadratic: Newton's method lands on the exact minimum o
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +16,8 @@ from zoneflow.models.income import least_squares_line
 from zoneflow.operators.tables import summary_table
 from zoneflow.schemas import DOUBLE, LONG, struct_of
 
-log = logging.getLogger(__name__)
-
 THRESHOLD_IN_RMSE = 1.35
 
-_MAX_STEPS = 200
 _DAMPINGS = (0, 0.01, 1)
 # The fit has converged when the mean pull of the rows on the line is this small a part of the threshold.
 _TOLERANCE = 1e-10
@@ -64,13 +60,16 @@ def _minimize(points: DataFrame, threshold: float, row_count: int) -> _Trial:
         return np.abs(trial.pull).max() <= _TOLERANCE * threshold * row_count
 
     (best,) = _evaluate(points, threshold, [np.zeros(2)])
-    for _ in range(_MAX_STEPS):
-        if has_converged(best):
-            return best
+    least = np.full(2, np.inf)
+    while not has_converged(best):
+        # Next to the minimum the loss no longer changes in double precision, but the pull still falls.
+        reached = np.array([best.loss, np.abs(best.pull).max()])
+        if not (reached < least).any():
+            raise ArithmeticError(f"The robust fit stopped improving at a loss of {best.loss} without converging")
+        least = np.minimum(least, reached)
         curvatures = [(1 - damping) * best.curvature + damping * row_count * np.eye(2) for damping in _DAMPINGS]
         corrections = [best.correction + np.linalg.pinv(curvature) @ best.pull for curvature in curvatures]
         best = min(_evaluate(points, threshold, corrections), key=lambda trial: (not has_converged(trial), trial.loss))
-    log.warning("The robust fit had not converged after %d steps", _MAX_STEPS)
     return best
 
 

@@ -7,7 +7,6 @@ nearly final centres is covered on a fixed-size histogram, which leaves only a f
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -15,14 +14,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numbers import varies
-
-log = logging.getLogger(__name__)
+from zoneflow.operators.quantiles import exact_quantiles
 
 # Iteration stops once no more than this share of the rows would change segment.
 SETTLED_SHARE = 0.01
 
 _AXES = ("price", "rfd")
-_MAX_STEPS = 100
 # Histogram cells are a twelfth of a standard deviation wide at the mean and widen outward, up to this many per side.
 _CELLS_PER_DEVIATION = 12
 _CELLS_PER_SIDE = 40
@@ -32,30 +29,36 @@ Centres = Mapping[int, Sequence[float]]
 
 def market_segments(complete: DataFrame, count: int = 5) -> DataFrame:
     """Add each row's ``segment``, numbered from 1 by rising price, and its centre. Reads the rows several times."""
-    row_count, cuts, means, deviations = complete.agg(
+    overall = exact_quantiles(
+        complete.select(*_AXES, F.lit(0).alias("market")),
+        ["market"],
+        "price",
+        {f"cut_{band}": band / count for band in range(1, count)},
         F.count("*"),
-        F.percentile_approx("price", [band / count for band in range(1, count + 1)]),
         F.array(*map(F.avg, _AXES)),
         F.array(*[F.when(varies(axis), F.stddev_pop(axis)) for axis in _AXES]),
-    ).first()
+    )
+    _, row_count, means, deviations, *cuts = overall.first() or (0, 0, None, [None, None])
     scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
 
     nearest = _nearest(_rough_centres(complete, cuts, means, scales) if row_count else {}, scales)
     label = nearest["label"]
     segments = _describe(complete, nearest, label)
-    for _ in range(_MAX_STEPS):
+    tried = []
+    while True:
         centres = {segment.label: (segment.price, segment.rfd) for segment in segments}
         unused = set(range(count)) - centres.keys()
         outposts = [segment.farthest for segment in segments if segment.is_mixed]
         if is_short := bool(unused and outposts):
             centres[min(unused)] = max(outposts)[1:]
+        if centres in tried:
+            raise ArithmeticError("The segments go round in a circle without settling")
+        tried.append(centres)
         nearest = _nearest(centres, scales)
         regrouped = _describe(complete, nearest, label)
         if not is_short and sum(segment.newcomers for segment in regrouped) <= SETTLED_SHARE * row_count:
             break
         label, segments = nearest["label"], regrouped
-    else:
-        log.warning("The segments had not settled after %d steps", _MAX_STEPS)
 
     segments.sort(key=lambda segment: (segment.price, segment.rfd))
     by_price = _literal({segment.label: (segment.price, segment.rfd) for segment in segments})
@@ -65,19 +68,19 @@ def market_segments(complete: DataFrame, count: int = 5) -> DataFrame:
 
 def _rough_centres(complete: DataFrame, cuts: list[float], means: list[float], scales: list[float]) -> Centres:
     """Cluster the cells of a histogram, weighted by their rows and starting from the price bands between ``cuts``."""
-    band = sum((F.col("price") > cut).cast("int") for cut in cuts)
+    band = sum(((F.col("price") > cut).cast("int") for cut in cuts), F.lit(0.0))
     standardized = [(F.col(axis) - mean) * scale for axis, mean, scale in zip(_AXES, means, scales, strict=True)]
     bins = [F.floor(F.asinh(value) * _CELLS_PER_DEVIATION) for value in standardized]
     bounded = [F.least(F.greatest(number, F.lit(-_CELLS_PER_SIDE)), F.lit(_CELLS_PER_SIDE)) for number in bins]
     histogram = np.array(sorted(complete.groupBy(band, *bounded).agg(F.count("*"), *map(F.avg, _AXES)).collect()))
 
     labels, weights, points = histogram[:, 0], histogram[:, 3], histogram[:, 4:]
-    for _ in range(_MAX_STEPS):
+    seen = set()
+    while labels.tobytes() not in seen:
+        seen.add(labels.tobytes())
         members = [labels == label for label in np.unique(labels)]
         centres = np.array([np.average(points[member], 0, weights[member]) for member in members])
-        previous, labels = labels, (((points[:, None] - centres) * scales) ** 2).sum(axis=2).argmin(axis=1)
-        if np.array_equal(labels, previous):
-            break
+        labels = (((points[:, None] - centres) * scales) ** 2).sum(axis=2).argmin(axis=1)
     return dict(enumerate(centres.tolist()))
 
 

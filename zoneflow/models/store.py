@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from zoneflow.sources import files
 # The end of a model's name: day, month, year, the letter T and the time.
 STAMP_FORMAT = "%d%m%YT%H%M%S"
 
+_REPORT_FILE = "report.json"
+
 
 @dataclass(frozen=True)
 class ModelStore:
@@ -39,6 +42,14 @@ class ModelStore:
         files.write_marker(self.spark, files.child(path, files.SUCCESS_MARKER))
         return path
 
+    def write_report(self, path: str, report: Mapping[str, object]) -> None:
+        """Keep figures about a saved version, such as its test errors, in its folder as JSON."""
+        files.write_marker(self.spark, files.child(path, _REPORT_FILE), json.dumps(report, indent=2))
+
+    def read_report(self, path: str) -> dict:
+        """The figures that were kept with a version, if any."""
+        return json.loads(files.read_marker(self.spark, files.child(path, _REPORT_FILE)) or "{}")
+
     def versions(self) -> list[str]:
         """The locations of the completely saved versions, oldest first."""
         if not files.exists(self.spark, self.root):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.models import linear
 from zoneflow.models.store import ModelStore
+from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.tables import preview
 from zoneflow.plans.features import read_features
 from zoneflow.sources.scratch import materialize
@@ -20,12 +21,14 @@ log = logging.getLogger(__name__)
 def split_features(features: DataFrame, seed: int = linear.DEFAULT_SEED) -> DataFrame:
     """The complete rows of the feature export, each assigned to ``train`` or ``test``.
 
-    The export has no id and names may repeat, so the draw also looks at the two means. It takes them in single
-    precision, because their last bits depend on the order in which they were summed.
+    The draw goes by the name, so a neighborhood stays on its side when new snapshots change its means. The export has
+    no id, so rows that share a name also go by their means, in single precision: the last bits depend on the order in
+    which they were summed.
     """
     complete = features.select("neighborhood", "price", "rfd").dropna()
-    means = [F.col(name).cast("float") for name in ("price", "rfd")]
-    return complete.select("*", linear.data_split(seed, "neighborhood", *means))
+    counted = join_lookup(complete, complete.groupBy("neighborhood").count(), ["neighborhood"])
+    means = [F.when(F.col("count") > 1, F.col(name).cast("float")) for name in ("price", "rfd")]
+    return counted.select(*complete.columns, linear.data_split(seed, "neighborhood", *means))
 
 
 def fit_on_train_rows(split: DataFrame) -> PipelineModel | None:
@@ -41,9 +44,13 @@ def held_out(split: DataFrame) -> DataFrame:
 def run_training(
     spark: SparkSession, feature_folder: str, model_root: str, seed: int = linear.DEFAULT_SEED
 ) -> DataFrame:
-    """Train on a feature export. Returns each complete row with its prediction, the line and the test errors."""
+    """Train on a feature export. Returns each complete row with its prediction, the line and the test errors.
+
+    Those figures and a preview of ten rows are logged, and kept as the report of the saved model.
+    """
     split = materialize(split_features(read_features(spark, feature_folder), seed), "training_rows")
-    log.info("First training rows:\n%s", "\n".join(map(str, preview(split.drop("data_split")).collect())))
+    first_rows = [row.asDict() for row in preview(split.drop("data_split")).collect()]
+    log.info("First training rows:\n%s", "\n".join(map(str, first_rows)))
 
     model = fit_on_train_rows(split)
     scored = linear.predict(model, split)
@@ -52,6 +59,8 @@ def run_training(
     if model is None:
         log.warning("No model was saved: the train rows do not have two distinct prices")
     else:
-        path = ModelStore(spark, model_root).save(model)
+        store = ModelStore(spark, model_root)
+        path = store.save(model)
+        store.write_report(path, {**figures, "test_rows": test_rows, "preview": first_rows})
         log.info("Saved %s, tested on %d rows: %s", path, test_rows, figures)
     return scored.withColumns(linear.as_columns(figures))
