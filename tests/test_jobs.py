@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import shutil
-from dataclasses import replace
+from dataclasses import asdict, replace
 from pathlib import Path
 
 import pytest
@@ -29,8 +29,10 @@ from zoneflow.plans.refresh import STAGES, Refresh
 from zoneflow.plans.views import ZONE_SETTING
 from zoneflow.schemas import RAW_LISTINGS
 from zoneflow.sources.files import UnfinishedInputError
-from zoneflow.sources.jdbc import Database
+from zoneflow.sources.jdbc import DRIVER_SETTING, URL_SETTING, Database
+from zoneflow.sources.scratch import KEEP_FOLDER_SETTING
 from zoneflow.sources.snapshots import UndatedSnapshotError
+from zoneflow.sources.zone import Zone
 from zoneflow.streaming.adverts import MarketSpells
 
 ZONE_STATEMENTS = {
@@ -157,3 +159,41 @@ def test_the_command_line_runs_a_stream(spark, deliveries, tmp_path):
     folders = [f"--{name}={tmp_path}/{name}" for name in ("landing", "checkpoint", "output")]
     cli.main(["stream", "spells", f"--deliveries={Path(deliveries.lookups).parent}", *folders])
     assert rows_of(MarketSpells(spark, f"{tmp_path}/output").read(), "property_code", "date_count") == [("A", 1)]
+
+
+def test_each_source_may_have_a_location_of_its_own(spark, deliveries, finished, tmp_path):
+    locations = [f"--{name}={location}" for name, location in asdict(deliveries).items()]
+    with pytest.raises(SystemExit, match="--lookups"):
+        cli.main(["format", f"--zone={tmp_path}/zone", *locations[:-1]])
+    cli.main(["format", f"--zone={tmp_path}/zone", f"--deliveries={tmp_path}/elsewhere", *locations])
+    assert Zone(spark, f"{tmp_path}/zone").read("price").count() == finished.zone.read("price").count()
+
+
+def test_connection_properties_come_from_options_settings_and_the_environment(spark, monkeypatch):
+    # The password, the address and the driver class are made up.
+    monkeypatch.setenv("ZONEFLOW_JDBC_PASSWORD", "not a secret")
+    monkeypatch.delenv("ZONEFLOW_JDBC_USER", raising=False)
+    databases = []
+    monkeypatch.setattr(cli, "run_dashboard", lambda _spark, _zone, database, _text: databases.append(database) or spark.range(0))
+    cli.main(["dashboard", "--zone=z", "--jdbc-url=jdbc:x:y", "--jdbc-driver=x.Driver", "--jdbc-property=options=a=1"])
+    assert databases == [Database("jdbc:x:y", {"password": "not a secret", "driver": "x.Driver", "options": "a=1"})]
+    with settings(spark, {URL_SETTING: "jdbc:x:y", DRIVER_SETTING: "x.Driver"}):
+        assert Database.of_session(spark).properties == {"password": "not a secret", "driver": "x.Driver"}
+
+
+def test_the_dashboard_can_be_published_as_text(spark, finished, odd_tables):
+    database = Database.of_session(spark)
+    cli.main(["dashboard", "--zone", finished.zone.root, "--jdbc-url", database.url, "--as-text"])
+    expected = run_sql(sqltext.statement("kpi_text_export"), odd_tables).drop_columns("row_key")
+    published = database.read(spark, "avg_flat_sale_price_x_month", split_on="Year")
+    assert_same_rows(rows_of(published), [tuple(row.values()) for row in expected.to_pylist()])
+    assert {kind for _, kind in database.read(spark, "avg_income_x_year", split_on="Year").dtypes} == {"string"}
+
+
+def test_a_report_keeps_its_model_in_a_folder_of_the_callers_choice(spark, odd_tables, tmp_path):
+    command = ["report", "ml_fit_linear", "--tables", odd_tables, "--keep", str(tmp_path)]
+    with settings(spark, {KEEP_FOLDER_SETTING: ""}):
+        cli.main(command)
+        with pytest.raises(FileExistsError):
+            cli.main(command)
+    assert ModelStore(spark, f"{tmp_path}/models").load_latest() is not None

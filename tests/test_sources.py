@@ -16,7 +16,7 @@ from zoneflow.operators.tables import summary_table
 from zoneflow.schemas import ADVERT, INCOME_SERIES, PRICE_MEASURES, RELEASE_LINES
 from zoneflow.session import build_session
 from zoneflow.sources import lines, scratch
-from zoneflow.sources.csv import read_csv_as, read_csv_inferred, replace_csv
+from zoneflow.sources.csv import read_csv_as, read_csv_inferred, read_delivered_csv, replace_csv
 from zoneflow.sources.files import UnfinishedInputError
 from zoneflow.sources.jdbc import URL_SETTING, Database
 from zoneflow.sources.keyed import KeyedTable
@@ -217,3 +217,20 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
         scratch.shared_root(cluster)
     with pytest.raises(RuntimeError, match=URL_SETTING):
         Database.of_session(cluster)
+
+
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("number,name\n" + "".join(f'{number},"a, ""b"""\n' for number in range(5000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert read_delivered_csv(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 5
+        (tmp_path / "with breaks.csv").write_text("number,name\n" + 'x,"two\nlines"\n' * 2000)
+        counts = read_delivered_csv(spark, str(tmp_path)).groupBy("name").count()
+        assert rows_of(counts) == [('a, "b"', 5000), ("two\nlines", 2000)]
+
+
+def test_only_a_stored_result_outlives_the_tables_it_was_made_from(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _spark: str(tmp_path))
+    (tmp_path / "someone else's").mkdir()
+    result = scratch.materialize_result(spark, lambda: scratch.materialize(spark.range(3), "step"), "result")
+    assert result.count() == 3
+    assert sorted(path.name[:15] for path in tmp_path.iterdir()) == ["someone else's", "zoneflow-result"]

@@ -7,7 +7,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields
 
 from zoneflow import catalog
 from zoneflow.incremental.listings import backfill_neighborhood_ids
@@ -21,23 +21,27 @@ from zoneflow.plans.refresh import STAGES, Refresh
 from zoneflow.plans.training import run_training
 from zoneflow.plans.views import ZONE_SETTING, Views
 from zoneflow.session import build_session
-from zoneflow.sources.jdbc import Database
+from zoneflow.sources import files
+from zoneflow.sources.jdbc import CREDENTIAL_VARIABLES, Database
 from zoneflow.sources.raw import Deliveries, RawFiles
+from zoneflow.sources.scratch import KEEP_FOLDER_SETTING
 from zoneflow.sources.zone import Zone
 from zoneflow.streaming.adverts import MarketSpells, PriceCuts
 from zoneflow.streaming.feed import AdvertFeed
 from zoneflow.streaming.monitor import ArrivalMonitor
 from zoneflow.streaming.tables import start_formatting, start_indicator
 
-# Credentials come from the environment, so that they show up in neither process lists nor shell histories.
-CREDENTIAL_VARIABLES = {"user": "ZONEFLOW_JDBC_USER", "password": "ZONEFLOW_JDBC_PASSWORD"}
-
 STREAMS = ("listings", "flat-prices", "income-estimates", "price-cuts", "spells", "arrivals")
 
+_SOURCES = [source.name for source in fields(Deliveries)]
+_LOCATIONS = ["deliveries", *_SOURCES]
+
 _OPTIONS = {
     "deliveries": "folder that holds listings/, income/, prices/ and lookups/",
+    **{name: f"location of the {name}, if it is not {name}/ under --deliveries" for name in _SOURCES},
     "zone": "root of the formatted zone",
     "jdbc-url": f"database address; credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}",
+    "jdbc-driver": "class of the JDBC driver, if the address does not tell it",
     "features": "CSV folder of the feature export",
     "models": "folder of saved models",
     "output": "folder for the job's output",
@@ -45,17 +49,26 @@ _OPTIONS = {
     "tables": "folder with one <name>.parquet per raw table",
     "landing": "folder in which Parquet files of raw adverts land",
     "checkpoint": "this stream's own checkpoint folder",
-    "split-prices": "read each large price file with many tasks; only safe if no field holds a line break",
+    "keep": "folder in which to keep the quarantines, tables and models that the report stores",
     "interval": "time between batches, such as '10 minutes'; without it, take in what has landed and end",
 }
 
 
-def _database(url: str) -> Database:
-    return Database(url, {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ})
+def _database(args: Namespace) -> Database:
+    return Database.at(args.jdbc_url, {"driver": args.jdbc_driver, **dict(args.jdbc_property)})
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
-def _deliveries(args: Namespace) -> Deliveries:
-    return replace(Deliveries.under(args.deliveries), multi_line_prices=not args.split_prices)
+def _deliveries(args: Namespace, needed: Sequence[str] = _SOURCES) -> Deliveries:
+    """Each source's own location if it is given, and otherwise its folder under ``--deliveries``."""
+    locations = {name: getattr(args, name) or (args.deliveries and files.child(args.deliveries, name)) for name in _SOURCES}
+    if missing := [f"--{name}" for name in needed if not locations[name]]:
+        raise SystemExit(f"Give --deliveries, or else {', '.join(missing)}")
+    return Deliveries(**locations)
 
 
 def _format(args: Namespace) -> None:
@@ -65,7 +78,7 @@ def _format(args: Namespace) -> None:
 
 def _dashboard(args: Namespace) -> None:
     """Publish the three dashboard tables to a database."""
-    run_dashboard(build_session(), args.zone, _database(args.jdbc_url)).show(truncate=False)
+    run_dashboard(build_session(), args.zone, _database(args), args.as_text).show(truncate=False)
 
 
 def _features(args: Namespace) -> None:
@@ -80,7 +93,7 @@ def _train(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Run all four jobs in order, keeping the stages that this run has already finished."""
-    reports = _database(args.jdbc_url) if args.jdbc_url else None
+    reports = _database(args) if args.jdbc_url else None
     refresh = Refresh(build_session(), _deliveries(args), args.output, reports, args.seed)
     refresh.run(args.run_id, args.stage)
 
@@ -88,7 +101,7 @@ def _refresh(args: Namespace) -> None:
 def _backfill(args: Namespace) -> None:
     """Repair adverts without a neighborhood id from the office's lookup, in a zone that is stored by date."""
     spark = build_session()
-    lookup = RawFiles(spark, Deliveries.under(args.deliveries)).income_lookups.neighborhood
+    lookup = RawFiles(spark, _deliveries(args, ["lookups"])).income_lookups.neighborhood
     repairs = backfill_neighborhood_ids(spark, Zone(spark, args.zone).path("listings"), lookup)
     repairs.groupBy().sum("row_count").toDF("repaired_rows").fillna(0).show()
 
@@ -101,7 +114,8 @@ def _reports(_args: Namespace) -> None:
 
 def _report(args: Namespace) -> None:
     """Run one report, and write it to a new Parquet folder or show its first rows."""
-    spark = build_session(settings={ZONE_SETTING: args.zone} if args.zone else None)
+    settings = {ZONE_SETTING: args.zone, KEEP_FOLDER_SETTING: args.keep}
+    spark = build_session(settings={name: value for name, value in settings.items() if value})
     result = catalog.reports()[args.name](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
@@ -113,7 +127,7 @@ def _stream(args: Namespace) -> None:
     """Keep a table current as advert files land."""
     spark = build_session()
     feed = AdvertFeed(spark, args.landing, args.checkpoint, args.interval)
-    views = Views(RawFiles(spark, Deliveries.under(args.deliveries)))
+    views = Views(RawFiles(spark, _deliveries(args, ["lookups"])))
     rent = views.raw.rent_lookups
     match args.name:
         case "listings":
@@ -145,21 +159,25 @@ def _parser() -> ArgumentParser:
             command.add_argument(f"--{name}", required=name in required, help=_OPTIONS[name])
         return command
 
-    formatting = add(_format, "deliveries", "zone")
+    formatting = add(_format, "zone", optional=_LOCATIONS)
     formatting.add_argument("--by-date", action="store_true", help="partition adverts by date, to append to them later")
-    add(_dashboard, "zone", "jdbc-url")
+    dashboard = add(_dashboard, "zone", "jdbc-url", optional=["jdbc-driver"])
+    dashboard.add_argument("--as-text", action="store_true", help="publish the yearly and monthly tables as text")
     add(_features, "zone", "features")
     train = add(_train, "features", "models")
-    refresh = add(_refresh, "deliveries", "output", "run-id", optional=["jdbc-url"])
+    refresh = add(_refresh, "output", "run-id", optional=[*_LOCATIONS, "jdbc-url", "jdbc-driver"])
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage, even if it has finished")
-    for command in (formatting, refresh):
-        command.add_argument("--split-prices", action="store_true", help=_OPTIONS["split-prices"])
+    for command in (dashboard, refresh):
+        command.add_argument(
+            "--jdbc-property", action="append", default=[], type=_key_and_value, help="a connection property, KEY=VALUE"
+        )
     for command in (train, refresh):
         command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the train and test split")
-    add(_backfill, "deliveries", "zone")
+    add(_backfill, "zone", optional=_LOCATIONS)
     add(_reports)
-    add(_report, "tables", optional=["zone", "output"]).add_argument("name", choices=catalog.reports(), metavar="name")
-    stream = add(_stream, "landing", "checkpoint", "deliveries", "output", optional=["interval", "models"])
+    report = add(_report, "tables", optional=["zone", "output", "keep"])
+    report.add_argument("name", choices=catalog.reports(), metavar="name")
+    stream = add(_stream, "landing", "checkpoint", "output", optional=[*_LOCATIONS, "interval", "models"])
     stream.add_argument("name", choices=STREAMS)
     return parser
 

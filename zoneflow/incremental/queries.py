@@ -1,4 +1,4 @@
-"""The incremental jobs, run over a folder of raw tables. What they store goes to a new working folder.
+"""The incremental jobs, run over a folder of raw tables. What they store besides their result is a side output.
 
 The first three replay the adverts load by load, as they landed, which shows what each load did to the stored table.
 """
@@ -19,7 +19,7 @@ from zoneflow.plans.formatting import write_zone
 from zoneflow.plans.views import Views
 from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.raw import RawTables
-from zoneflow.sources.scratch import new_folder, new_path
+from zoneflow.sources.scratch import side_output
 from zoneflow.sources.zone import Zone
 
 # The days on which each replay closes one load and opens the next.
@@ -30,7 +30,7 @@ REFRESH_DAY = "2022-10-04"
 
 def append_new_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the adverts in three loads, and report what each load added to each extract date."""
-    raw, table_path = RawTables(spark, tables_dir), new_path(spark, "listings")
+    raw, table_path = RawTables(spark, tables_dir), side_output(spark, "listings")
     loads = loads_by_landing_time(raw.read("listings"), *APPEND_DAYS)
     reports = [append_and_report(load, raw.rent_lookups, table_path) for load in loads]
     return union_all([report.select(F.lit(number).alias("load_no"), "*") for number, report in enumerate(reports, 1)])
@@ -38,7 +38,7 @@ def append_new_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store each advert's latest state from the early, punctual rows, then merge all late and newer ones."""
-    raw, table = RawTables(spark, tables_dir), current_adverts_table(spark, new_folder(spark, "current"))
+    raw, table = RawTables(spark, tables_dir), current_adverts_table(spark, side_output(spark, "current"))
     is_first_load = (snapshot_date() < UPSERT_DAY) & (F.to_date("landed_at") == snapshot_date())
     for load in (is_first_load, ~is_first_load):
         merge_adverts(table, raw.read("listings").where(load), raw.rent_lookups)
@@ -47,7 +47,7 @@ def upsert_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_kpi_for_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the monthly flat prices from a first load, take in the rest and report the figures that gained rows."""
-    views, folder = Views.of_tables(spark, tables_dir), new_folder(spark, "flat_prices")
+    views, folder = Views.of_tables(spark, tables_dir), side_output(spark, "flat_prices")
     flat_prices = monthly_flat_prices(folder, views.raw.rent_lookups, views.districts, views.neighborhoods)
     first_load, later_load = loads_by_landing_time(views.raw.read("listings"), REFRESH_DAY)
     flat_prices.refresh(first_load)
@@ -57,7 +57,7 @@ def refresh_kpi_for_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame
 def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the adverts' price history, with one validity period per advert and asking price."""
     periods = history.price_history(RawTables(spark, tables_dir).read("listings"))
-    return replace_and_read(periods, new_path(spark, "price_history"))
+    return replace_and_read(periods, side_output(spark, "price_history"))
 
 
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,22 +67,22 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_income_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the yearly income, merge the later releases into it and return the result."""
-    raw, table = RawTables(spark, tables_dir), RevisedIncome(spark, new_folder(spark, "income"))
+    raw, table = RawTables(spark, tables_dir), RevisedIncome(spark, side_output(spark, "income"))
     table.load_base(Views(raw).income)
-    table.apply(raw.read("income_lines"), raw.income_lookups.neighborhood, new_path(spark, "rejected_lines"))
+    table.apply(raw.read("income_lines"), raw.income_lookups.neighborhood, side_output(spark, "rejected_lines"))
     return table.read()
 
 
 def merge_price_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the recorded prices, let the later releases insert, correct and withdraw figures, and return the result."""
-    raw, table = RawTables(spark, tables_dir), RevisedPrices(spark, new_folder(spark, "prices"))
+    raw, table = RawTables(spark, tables_dir), RevisedPrices(spark, side_output(spark, "prices"))
     table.load_base(raw.read("price_measures"), raw.income_lookups.neighborhood)
-    table.apply(raw.read("price_lines"), raw.income_lookups.neighborhood, new_path(spark, "rejected_lines"))
+    table.apply(raw.read("price_lines"), raw.income_lookups.neighborhood, side_output(spark, "rejected_lines"))
     return table.read()
 
 
 def backfill_unmatched_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the formatted adverts, repair missing neighborhood ids from the office's lookup and list the repairs."""
     raw = RawTables(spark, tables_dir)
-    zone = write_zone(raw, Zone(spark, new_folder(spark, "zone"), listings_by_date=True), ["listings"])
+    zone = write_zone(raw, Zone(spark, side_output(spark, "zone"), listings_by_date=True), ["listings"])
     return backfill_neighborhood_ids(spark, zone.path("listings"), raw.income_lookups.neighborhood)

@@ -9,7 +9,7 @@ from zoneflow.matching.homes import same_home_clusters
 from zoneflow.plans.views import Views
 from zoneflow.sources.parquet import replace_and_read
 from zoneflow.sources.raw import RawTables
-from zoneflow.sources.scratch import materialize, new_path
+from zoneflow.sources.scratch import materialize, side_output
 
 
 def price_per_m2_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def listings_with_latest_income(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_distinct_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a sketch per province and month, and estimate distinct adverts for every period from the stored ones."""
     sketches = supply.monthly_advert_sketches(RawTables(spark, tables_dir).read("listings"))
-    return supply.distinct_adverts(replace_and_read(sketches, new_path(spark, "advert_sketches")))
+    return supply.distinct_adverts(replace_and_read(sketches, side_output(spark, "advert_sketches")))
 
 
 def time_on_market_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:

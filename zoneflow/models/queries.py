@@ -1,4 +1,4 @@
-"""The models, run over a folder of raw tables. What they store goes to a new working folder."""
+"""The models, run over a folder of raw tables. What they store besides their result is a side output."""
 
 from __future__ import annotations
 
@@ -13,30 +13,30 @@ from zoneflow.plans import indicators
 from zoneflow.plans.features import join_means
 from zoneflow.plans.views import Views
 from zoneflow.sources.parquet import replace_and_read
-from zoneflow.sources.scratch import materialize, new_folder, new_path
+from zoneflow.sources.scratch import materialize, side_output
 
 
 def ml_fit_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the income line on all neighborhoods, and report its coefficients and errors."""
     complete = income.complete_features(Views.of_tables(spark, tables_dir).features)
-    model = income.fit_income_line(complete, ModelStore(spark, new_folder(spark, "models")))
+    model = income.fit_income_line(complete, ModelStore(spark, side_output(spark, "models")))
     return income.describe_line(model, complete)
 
 
 def ml_predict_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the income line, load it again and store its estimate for every neighborhood with sale prices."""
-    views, store = Views.of_tables(spark, tables_dir), ModelStore(spark, new_folder(spark, "models"))
+    views, store = Views.of_tables(spark, tables_dir), ModelStore(spark, side_output(spark, "models"))
     sale_prices = materialize(indicators.sale_price_by_neighborhood(views.listings()), "sale_prices")
     incomes = materialize(indicators.income_by_neighborhood(views.income), "incomes")
     income.fit_income_line(income.complete_features(join_means(sale_prices, incomes, views.neighborhoods)), store)
     estimates = income.estimate_income(store.load_latest(), sale_prices, incomes)
-    return replace_and_read(estimates, new_path(spark, "income_estimates"))
+    return replace_and_read(estimates, side_output(spark, "income_estimates"))
 
 
 def income_model_multi_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate neighborhood income from four advert features."""
     views = Views.of_tables(spark, tables_dir)
-    store = ModelStore(spark, new_folder(spark, "models"), "advert_feature_model")
+    store = ModelStore(spark, side_output(spark, "models"), "advert_feature_model")
     return income.estimate_from_advert_features(views.listings("has_lift"), views.income, store)
 
 
@@ -64,7 +64,7 @@ def neighborhood_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An estimated asking price for every sale advert, from a model that never saw a fifth of them."""
     adverts = Views.of_tables(spark, tables_dir).current_adverts(*asking_price.EXTRA_COLUMNS)
-    return asking_price.train_and_test(adverts, ModelStore(spark, new_folder(spark, "models"), "asking_price_model"))
+    return asking_price.train_and_test(adverts, ModelStore(spark, side_output(spark, "models"), "asking_price_model"))
 
 
 def forecast_flat_prices(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from zoneflow.operators.tables import preview, summary_table
 from zoneflow.plans import training
 from zoneflow.plans.views import Views
 from zoneflow.schemas import DOUBLE, TEXT, struct_of
-from zoneflow.sources.scratch import materialize, new_folder
+from zoneflow.sources.scratch import materialize, side_output
 
 
 def drop_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def ml_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ml_save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the line under a time-stamped name, and return the terms of the copy that is loaded back."""
     _, model = _split_and_fit(spark, tables_dir)
-    store = ModelStore(spark, new_folder(spark, "models"))
+    store = ModelStore(spark, side_output(spark, "models"))
     if model is not None:
         store.save(model)
     return _coefficient_table(spark, store.load_latest())

@@ -1,4 +1,4 @@
-"""The core tables and jobs, run over a folder of raw tables. What they store goes to a new working folder."""
+"""The core tables and jobs, run over a folder of raw tables. What they store besides their result is a side output."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from zoneflow.sources.zone import Zone
 
 def working_zone(spark: SparkSession, tables_dir: str, *names: str) -> Zone:
     """A new zone that holds the named formatted tables."""
-    return formatting.write_zone(RawTables(spark, tables_dir), Zone(spark, scratch.new_folder(spark, "zone")), names)
+    return formatting.write_zone(RawTables(spark, tables_dir), Zone(spark, scratch.side_output(spark, "zone")), names)
 
 
 def format_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,11 +83,11 @@ def dashboard_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Format the tables that the feature job reads, run it and return the exported rows with their ids."""
     zone = working_zone(spark, tables_dir, "listings", "income", "neighborhood")
-    return features.run_feature_export(spark, zone.root, scratch.new_path(spark, "features"))
+    return features.run_feature_export(spark, zone.root, scratch.side_output(spark, "features"))
 
 
 def model_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the features, train on the export and return the predictions with the test errors."""
-    folder = scratch.new_path(spark, "features")
+    folder = scratch.side_output(spark, "features")
     features.export_features(Views.of_tables(spark, tables_dir).features, folder)
-    return training.run_training(spark, folder, scratch.new_folder(spark, "models"))
+    return training.run_training(spark, folder, scratch.side_output(spark, "models"))

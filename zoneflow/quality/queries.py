@@ -1,4 +1,4 @@
-"""The audits, run over a folder of raw tables. What they store goes to a new working folder."""
+"""The audits, run over a folder of raw tables. What they store besides their result is a side output."""
 
 from __future__ import annotations
 
@@ -9,13 +9,13 @@ from zoneflow.plans.formatting import district_links
 from zoneflow.plans.views import Views
 from zoneflow.quality import listings, places, prices
 from zoneflow.sources.raw import RawTables
-from zoneflow.sources.scratch import new_path
+from zoneflow.sources.scratch import side_output
 
 
 def validate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split raw adverts into a clean table and a quarantine, and list the quarantined ones with their reasons."""
     adverts = RawTables(spark, tables_dir).read("listings")
-    _, quarantine = listings.validate(adverts, new_path(spark, "clean_listings"), new_path(spark, "failed_listings"))
+    _, quarantine = listings.validate(adverts, side_output(spark, "clean_listings"), side_output(spark, "failed_listings"))
     return quarantine.select("property_code", "snapshot_folder", "price", "reasons")
 
 
@@ -38,7 +38,7 @@ def flat_price_row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_price_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed, complete price rows. The others go to a quarantine."""
     measures = RawTables(spark, tables_dir).read("price_measures")
-    clean, _ = prices.clean_measures(measures, new_path(spark, "clean_prices"), new_path(spark, "incomplete_prices"))
+    clean, _ = prices.clean_measures(measures, side_output(spark, "clean_prices"), side_output(spark, "incomplete_prices"))
     return clean
 
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from zoneflow.operators.tables import cast_columns
@@ -25,6 +26,22 @@ def csv_reader(spark: SparkSession, *, multi_line: bool = True) -> DataFrameRead
     return spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex)
 
 
+def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of any size by their header, with every column as text.
+
+    A file is split between tasks unless one of its lines has an odd number of quotes. Only then can a value span
+    lines, and only such a file is read from its start by a single task.
+    """
+    file, location = F.col("_metadata.file_path"), files.literal(path)
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    (unsplittable,) = spark.read.text(location).where(has_open_quote).agg(F.collect_set(file)).first()
+    rows = csv_reader(spark, multi_line=False).csv(location, enforceSchema=False)
+    if not unsplittable:
+        return rows
+    whole_files = csv_reader(spark).csv(location, rows.schema, enforceSchema=False).where(file.isin(unsplittable))
+    return rows.where(~file.isin(unsplittable)).union(whole_files)
+
+
 def replace_csv(table: DataFrame, folder: str) -> None:
     """Replace a folder of CSV files, each with a header."""
     files.require_replaceable(table.sparkSession, folder)

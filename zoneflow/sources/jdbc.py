@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 URL_SETTING = "spark.zoneflow.jdbc.url"
+DRIVER_SETTING = "spark.zoneflow.jdbc.driver"
+# Credentials come from the environment, so that they show up in neither Spark's settings nor process lists.
+CREDENTIAL_VARIABLES = {"user": "ZONEFLOW_JDBC_USER", "password": "ZONEFLOW_JDBC_PASSWORD"}
 INSERT_BATCH_ROWS = 10_000
 WRITE_ATTEMPTS = 3
 
@@ -23,6 +28,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def at(cls, url: str, properties: Mapping[str, str | None] | None = None) -> Database:
+        """The database at an address, with the environment's credentials and those of the properties that are set."""
+        credentials = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
+        return cls(url, {key: value for key, value in {**credentials, **(properties or {})}.items() if value is not None})
+
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
         """The database that ``spark.zoneflow.jdbc.url`` names.
@@ -31,7 +42,7 @@ class Database:
         only this process sees it.
         """
         if url := spark.conf.get(URL_SETTING, None):
-            return cls(url)
+            return cls.at(url, {"driver": spark.conf.get(DRIVER_SETTING, None)})
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory. Its errors still arrive as exceptions.
@@ -60,11 +71,14 @@ class Database:
         raise RuntimeError(f"The database holds {stored} rows in {name} instead of {expected}")
 
     def read(self, spark: SparkSession, name: str, split_on: str) -> DataFrame:
-        """Read a table over parallel connections, each taking a range of the whole-number column ``split_on``."""
+        """Read a table over parallel connections, each taking a range of ``split_on`` if that holds whole numbers."""
+        whole = self._load(spark, name)
+        if not isinstance(whole.schema[split_on].dataType, IntegralType):
+            return whole
         bounds = f'(SELECT MIN("{split_on}") AS lo, MAX("{split_on}") AS hi FROM {name}) bounds'
         lowest, highest = self._load(spark, bounds).first()
         if lowest is None:
-            return self._load(spark, name)
+            return whole
         return self._load(spark, name, partitionColumn=split_on, lowerBound=lowest, upperBound=highest)
 
     def _overwrite(self, name: str, table: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Parsing and export jobs, run over a folder of raw tables. What they store goes to a new working folder."""
+"""Parsing and export jobs, run over a folder of raw tables. What they store besides their result is a side output."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from zoneflow.sources.raw import RawTables
 def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the income releases into yearly entries, and quarantine the broken lines."""
     documents = lines.parse_income_documents(RawTables(spark, tables_dir).read("income_lines"))
-    lines.quarantine_invalid(documents, scratch.new_path(spark, "invalid_income_lines"))
+    lines.quarantine_invalid(documents, scratch.side_output(spark, "invalid_income_lines"))
     document_fields = ["record_id", "neigh_name", "district_id", "district_name"]
     entries = lines.income_entries(documents)
     return entries.select("line_id", "entry_no", "is_valid", *document_fields, "year", "pop", "rfd")
@@ -23,7 +23,7 @@ def scan_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_csv_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the price releases into their seven text fields, and quarantine the malformed lines."""
     rows = lines.parse_price_rows(RawTables(spark, tables_dir).read("price_lines"))
-    lines.quarantine_invalid(rows, scratch.new_path(spark, "invalid_price_lines"))
+    lines.quarantine_invalid(rows, scratch.side_output(spark, "invalid_price_lines"))
     return rows.select("line_id", "is_valid", *PRICE_MEASURES.names)
 
 
@@ -33,6 +33,6 @@ def export_listings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract = listings.select(
         "url", "extract_date", "id_neighborhood", "neighborhood", "address", "price", "rooms", "has_lift"
     )
-    folder = scratch.new_path(spark, "listings_csv")
+    folder = scratch.side_output(spark, "listings_csv")
     replace_csv(extract, folder)
     return read_csv_as(spark, folder, extract.schema)

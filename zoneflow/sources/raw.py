@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from zoneflow import schemas
 from zoneflow.operators.reconcile import Level, Lookup
 from zoneflow.sources import files
-from zoneflow.sources.csv import csv_reader
+from zoneflow.sources.csv import read_delivered_csv
 from zoneflow.sources.lines import PRICE_HEADER, income_document
 from zoneflow.sources.snapshots import read_snapshots
 
@@ -77,15 +77,13 @@ class Deliveries:
     """Where each provider's files arrive.
 
     ``listings`` holds one Parquet folder per snapshot, ``income`` JSON lines, ``prices`` CSV with a header, and
-    ``lookups`` one ``<name>.json`` per lookup. Turn ``multi_line_prices`` off if no price field holds a line break;
-    Spark can then split a large CSV file between tasks.
+    ``lookups`` one ``<name>.json`` per lookup.
     """
 
     listings: str
     income: str
     prices: str
     lookups: str
-    multi_line_prices: bool = True
 
     @classmethod
     def under(cls, root: str) -> Deliveries:
@@ -118,6 +116,5 @@ class RawFiles(RawSource):
 
     def _read_prices(self) -> DataFrame:
         """Read price files by their header, which may list the fields in any order but must be the same in all."""
-        reader = csv_reader(self.spark, multi_line=self.deliveries.multi_line_prices)
-        rows = reader.csv(files.literal(self.deliveries.prices), enforceSchema=False)
+        rows = read_delivered_csv(self.spark, self.deliveries.prices)
         return rows.select(*PRICE_HEADER.split(",")).toDF(*schemas.PRICE_MEASURES.names)

@@ -14,6 +14,7 @@ from zoneflow.sources import files
 from zoneflow.sources.parquet import replace_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+KEEP_FOLDER_SETTING = "spark.zoneflow.keep"
 
 _cleanups: ContextVar[ExitStack | None] = ContextVar("cleanups", default=None)
 
@@ -54,6 +55,18 @@ def new_path(spark: SparkSession, name: str) -> str:
     return files.child(new_folder(spark, name), name)
 
 
+def side_output(spark: SparkSession, name: str) -> str:
+    """An unused location for what a report stores besides its result, such as a quarantine or a model.
+
+    It is ``name`` under the folder in ``spark.zoneflow.keep``, and stays. Without that setting it is a working one.
+    """
+    if not (keep := spark.conf.get(KEEP_FOLDER_SETTING, None)):
+        return new_path(spark, name)
+    if files.exists(spark, path := files.child(keep, name)):
+        raise FileExistsError(f"{path} is left from an earlier report; keep this one's output in another folder")
+    return path
+
+
 def materialize(table: DataFrame, name: str = "step") -> DataFrame:
     """Compute a table once and carry on from the stored copy.
 
