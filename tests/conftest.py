@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
-from tests.support import settings
+from tests.support import rows_of, settings, write_tables
+from zoneflow.catalog import reports
 from zoneflow.session import ROWS_PER_TASK_SETTING, build_session
 
 
@@ -33,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +65,9 @@ def as_if_huge(spark):
     """Plan as for tables too large to broadcast, in which a few dozen rows already make a key hot."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "40"}):
         yield
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a report by name over the given raw rows and the made-up town's lookups, and returns its sorted rows."""
+    return lambda name, **tables: rows_of(reports()[name](spark, write_tables(tmp_path / "raw", **tables)))

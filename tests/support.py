@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zoneflow.operators.tables import summary_table
-from zoneflow.schemas import RAW_TABLES
+from zoneflow.schemas import MEASURE_LABELS, RAW_TABLES
 
 JSON_COLUMNS = {"detailed_type", "parking_space", "suggested_texts"}
 
@@ -61,6 +61,17 @@ def advert(code: str, day: str = "2021_01_04", **changes: object) -> dict:
     }
 
 
+def income_document(name: str, *entries: Sequence, district: str = "Old-Town") -> dict:
+    """A raw income document whose entries are a year, an income index and, optionally, a population."""
+    info = [dict(zip(("year", "rfd", "pop"), entry, strict=False)) for entry in entries]
+    return {"neigh_name": name, "district_name": district, "info": info}
+
+
+def price_measure(year: str | None, name: str | None, value: str | None, measure: str = "total_eur_m2") -> tuple:
+    """A raw recorded price in the Old Town."""
+    return (year, "1", "Old-Town", "1", name, MEASURE_LABELS[measure], value)
+
+
 def write_rows(path: Path, schema: StructType, rows: Iterable[Mapping | Sequence]) -> None:
     """Write dictionaries or tuples as one Parquet file."""
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows]
