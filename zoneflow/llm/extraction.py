@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.article import article_text
 from zoneflow.llm.markup import read_page
-from zoneflow.llm.tasks import text_of, unused_name
+from zoneflow.llm.tasks import text_of
 from zoneflow.llm.wrappers import Part, from_json, generalize, pruned, to_json, wrapper_of
 from zoneflow.operators.joins import join_salted
 from zoneflow.sources.scratch import materialize
@@ -50,9 +50,10 @@ def extract_main_text(
     text. One whose host has no wrapper is judged on its own. Every row is answered, repeated rows alike, and an empty
     table stays empty. Other columns are passed on, except one that is named like ``output``.
     """
-    host, wrapper = unused_name(pages, "host"), unused_name(pages, "wrapper")
-    joined = join_salted(pages.withColumn(host, host_of(url)), wrappers.toDF(host, wrapper), [host], "left")
-    return joined.withColumn(output, F.arrow_udf(_read_articles, "string")(text_of(html), wrapper)).drop(host, wrapper)
+    hosted = pages.select(F.struct("*").alias("page"), host_of(url).alias("host"))
+    article = F.arrow_udf(_read_articles, "string")(text_of(F.col("page")[html]), "wrapper")
+    joined = join_salted(hosted, wrappers, ["host"], "left")
+    return joined.select(F.col("page").withField(output, article).alias("page")).select("page.*")
 
 
 def _rows(*columns: pa.Array) -> Iterator[tuple]:
