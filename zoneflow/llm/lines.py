@@ -64,7 +64,7 @@ def _lost_positions(hashed: DataFrame, min_documents: int) -> DataFrame:
     )
     shared = materialize(usage.where(F.col("documents") >= min_documents), "shared-lines")
     found = join_salted(hashed, shared.select(*_LINE_HASH, "owner"), _LINE_HASH, key_counts=shared)
-    return found.where(F.col("row.document") != F.col("owner")).groupBy("row").agg(F.collect_list("position"))
+    return found.where(F.col("row.document") != F.col("owner")).groupBy("row").agg(F.collect_set("position"))
 
 
 def _reassembled(lines: Column, lost: Column, text: str) -> Column:
