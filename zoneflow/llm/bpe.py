@@ -99,7 +99,8 @@ class BytePairCodec:
         leads = np.flatnonzero(data >= 0xC0)
         points[leads] = points[leads + 1] = (points[leads] & 0x1F) << 6 | points[leads + 1] & 0x3F
         kinds = _KINDS.take(points)
-        starts = np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (kinds[1:] == _DIGIT), [True]])[: len(data) + 1]
+        starts = np.append((kinds != np.roll(kinds, 1)) | (kinds == _DIGIT), True)
+        starts[leads + 1] = False
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
         pieces = binary_array(data, cuts).dictionary_encode()
