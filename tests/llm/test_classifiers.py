@@ -111,9 +111,9 @@ def test_without_two_classes_all_texts_are_judged_alike(spark, texts_by_label, l
     ("query", "label", "folds", "fold"),
     [(queries.toxicity_scores, "toxic", 4, 2), (queries.quality_scores, "quality", 5, 0)],
 )
-def test_held_out_sample_documents_are_classified_well(spark, medium_tables, query, label, folds, fold):
-    scores = query(spark, medium_tables).toPandas()
-    assert len(scores) == queries.read_corpus_table(spark, medium_tables, "documents").count()
+def test_held_out_sample_documents_are_classified_well(spark, large_tables, query, label, folds, fold):
+    scores = query(spark, large_tables).toPandas()
+    assert len(scores) == queries.read_corpus_table(spark, large_tables, "documents").count()
     assert scores.held_out.tolist() == [crc32(str(doc_id).encode()) % folds == fold for doc_id in scores.doc_id]
-    unseen = scores[scores.held_out].merge(queries.read_corpus_table(spark, medium_tables, "labels").toPandas())
-    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().mean() >= 0.9
+    unseen = scores[scores.held_out].merge(queries.read_corpus_table(spark, large_tables, "labels").toPandas())
+    assert (unseen.predicted == unseen[label]).groupby(unseen[label]).mean().mean() >= 0.97

@@ -45,7 +45,8 @@ class ToxicitySettings:
 
     ``max_examples`` bounds the labelled documents, and ``max_words`` and ``max_pairs`` the size of the model; words
     beyond it are one rare word. An expression is marked when its odds in one class exceed ``min_odds`` times the even
-    ones, with a log-likelihood ratio of at least ``min_evidence``.
+    ones, with a log-likelihood ratio of at least ``min_evidence``. An unmarked word that was seen after fewer than
+    ``min_contexts`` different words backs off to its stem.
     """
 
     max_examples: int = 40_000
@@ -54,6 +55,7 @@ class ToxicitySettings:
     discount: float = 0.75
     min_odds: float = 2.0
     min_evidence: float = 7.0
+    min_contexts: int = 5
 
 
 @dataclass(frozen=True)
@@ -198,12 +200,18 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> BigramModels:
     preference = partial(_preference, min_odds=settings.min_odds)
 
     continuations = [F.col(f"{name}_pairs") for name in _CLASSES]
-    is_marked = (preference(continuations, totals[2:]) >= settings.min_evidence).alias("marked")
+    is_marked = preference(continuations, totals[2:]) >= settings.min_evidence
     commonest = sum(continuations).desc()
-    stems = pairs.groupBy("stem").agg(*pair_sums).where(is_marked).orderBy(commonest, "stem").limit(settings.max_words)
-    stemmed = pairs.join(F.broadcast(stems.select("stem", F.col("stem").alias("marked_stem"))), "stem", "left")
-    words = stemmed.groupBy(F.coalesce("marked_stem", "word").alias("id")).agg(*token_sums, *pair_sums)
-    words = words.select("*", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
+    sums = [F.sum(name).alias(name) for name in (*_CLASSES, *(f"{name}_pairs" for name in _CLASSES))]
+    variants = pairs.groupBy("word", "stem").agg(*token_sums, *pair_sums)
+    # A word that is frequent enough to speak for itself neither borrows from its stem nor lends to it.
+    is_rare = ~is_marked & (sum(continuations) < settings.min_contexts)
+    variants = variants.withColumn("stem", F.when(is_rare, F.col("stem")))
+    stems = variants.dropna().groupBy("stem").agg(*sums).where(is_marked).orderBy(commonest, "stem")
+    stems = stems.limit(settings.max_words).select("stem", F.col("stem").alias("marked_stem"))
+    stemmed = variants.join(F.broadcast(stems), "stem", "left")
+    words = stemmed.groupBy(F.coalesce("marked_stem", "word").alias("id")).agg(*sums)
+    words = words.withColumn("marked", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
     ids, *counts, marked = collect_arrays(words)
     # The rare word takes whatever the vocabulary leaves of each total.
     counts = np.column_stack([counts, np.subtract(totals, np.sum(counts, axis=1))])
