@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_rows, assert_same_rows, frame
 from zoneflow import sqltext
 
-VOCABULARY = [first + second + third for first in "bdfgklmnprst" for second in "aeiou" for third in ("", "n", "ra", "sto")]
+VOCABULARY = [start + vowel + end for start in "bdfgklmnprst" for vowel in "aeiou" for end in ("", "n", "ra", "sto")]
 
 
 def prose(seed: int, words: int) -> str:

@@ -77,7 +77,8 @@ def test_odd_rows_and_other_columns(spark, codec, tokenizer):
     result = decode(encode(table, codec), codec)
     assert_passed_on(result, "other")
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in ODD_TEXTS]
-    assert rows_of(result, "doc_id", "ids", "decoded") == [(n, ids, tokenizer.decode(ids)) for n, ids in enumerate(expected)]
+    rows = [(number, ids, tokenizer.decode(ids)) for number, ids in enumerate(expected)]
+    assert rows_of(result, "doc_id", "ids", "decoded") == rows
     assert decode(encode(table.limit(0), codec), codec).collect() == []
 
 

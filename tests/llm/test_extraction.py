@@ -26,7 +26,8 @@ TEMPLATES = {
     "<aside><article><p>{advert}</p></article></aside><form><label>Search</label></form><footer>Imprint</footer>",
     "classes": "<div class=qa>{menu}</div>{notice}<div class=qb><div class=qc><h1>{title}</h1>{body}"
     "<div class=qg>Thanks for reading</div></div><div class=qd>{comments}</div></div><div class=qe>{advert}</div>",
-    "bare": "<div>{menu}</div>{notice}<div><h1>{title}</h1><div>{body}</div></div><div>{comments}</div><div>{terms}</div>",
+    "bare": "<div>{menu}</div>{notice}<div><h1>{title}</h1><div>{body}</div></div>"
+    "<div>{comments}</div><div>{terms}</div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{terms}</table></form>",
 }
 
@@ -34,7 +35,8 @@ TEMPLATES = {
 def page_of(site, number):
     """The HTML of a page, and the text of its article."""
     draw = random.Random(number)
-    title, *paragraphs = (prose(draw.random(), words) for words in [4, *draw.choices(range(15, 60), k=draw.randint(1, 5))])
+    lengths = [4, *draw.choices(range(15, 60), k=draw.randint(1, 5))]
+    title, *paragraphs = (prose(draw.random(), words) for words in lengths)
     comments = (f"<div><h4>Reader</h4><p>{prose(draw.random(), 30)}</p></div>" for _ in range(draw.randint(0, 12)))
     html = TEMPLATES[site].format(
         menu="".join(f"<a href='/{word}'>{word}</a> " for word in prose(number, 9).split()),
@@ -95,7 +97,8 @@ def test_a_page_on_its_own(html, text):
 def test_the_article_is_found_by_what_varies_between_pages(site):
     pages = [page_of(site, number) for number in range(40)]
     wrapper = learned(html for html, _ in pages[:30])
-    assert [article_text(generalize(wrapper, wrapper_of(read_page(html)))) for html, _ in pages] == [text for _, text in pages]
+    for html, text in pages:
+        assert article_text(generalize(wrapper, wrapper_of(read_page(html)))) == text
 
 
 def test_a_host_of_copies_keeps_its_article():
@@ -107,7 +110,8 @@ def texts_in(node):
     return [text for child in node.children for text in texts_in(child)] if isinstance(node, Element) else [node]
 
 
-SOUP = st.lists(st.sampled_from("<p> </p> <div> <div> </div> <li> <td> <h1> <nav> <article> <a> </a> < <!-- x y".split()), max_size=80)
+INGREDIENTS = "<p> </p> <div> <div> </div> <li> <td> <h1> <nav> <article> <a> </a> < <!-- x y".split()
+SOUP = st.lists(st.sampled_from(INGREDIENTS), max_size=80)
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -122,14 +126,16 @@ def test_any_page_matches_any_wrapper_with_each_text_in_one_slot(pages, max_part
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_several_hosts_with_odd_rows_in_any_partitioning(spark):
-    rows = [(f"https://me@{site.upper()}.example:80/{number}", *page_of(site, number)) for site in TEMPLATES for number in range(50)]
+    rows = [(f"https://me@{site.upper()}.example:80/{n}", *page_of(site, n)) for site in TEMPLATES for n in range(50)]
     long = [prose(number, 10) for number in range(10_000)]
-    rows += [rows[0], (None, None, ""), ("no url", "", ""), ("//long.example", "<p>" + "<p>".join(long), " ".join(long))]
+    rows += [rows[0], (None, None, ""), ("no url", "", "")]
+    rows.append(("//long.example", "<p>" + "<p>".join(long), " ".join(long)))
     names = ("host", "wrapper", "shape", "count", "_key", "_salt")
     pages = with_clashing_columns(frame(spark, "url string, html string, expected string", rows), *names, "text")
     wrappers = learn_wrappers(pages)
     assert rows_of(wrappers) == rows_of(learn_wrappers(pages.repartition(3)))
-    assert [host for host, _ in rows_of(wrappers)] == sorted(["", "long.example", *(f"{site}.example" for site in TEMPLATES)])
+    hosts = ["", "long.example", *(f"{site}.example" for site in TEMPLATES)]
+    assert [host for host, _ in rows_of(wrappers)] == sorted(hosts)
     result = extract_main_text(pages, wrappers.where("host != 'long.example'"))
     assert_passed_on(result, *names)
     assert [same for (same,) in result.selectExpr("text = expected").collect()] == [True] * len(rows)

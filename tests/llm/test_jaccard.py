@@ -58,7 +58,7 @@ def test_a_large_family_a_chain_and_pairs_at_the_threshold_in_small_blocks(spark
     draw, original = random.Random(1), prose(1, 120).split()
     family = [" ".join("changed" if draw.random() < 0.01 else word for word in original) for _ in range(150)]
     chain = [numbered_words(start, start + 100) for start in range(0, 160, 8)]
-    at_and_below = [numbered_words(1000, stop) for stop in (1084, 1104)] + [numbered_words(2000, stop) for stop in (2083, 2104)]
+    at_and_below = [numbered_words(*span) for span in [(1000, 1084), (1000, 1104), (2000, 2083), (2000, 2104)]]
     short = [None, "", " \n", "a b", "A\tB", "a b c", "b a"]
     long = [prose(2, 30_000), prose(2, 30_000) + " more", prose(2, 15_000) + " " + prose(3, 15_000)]
     texts = family + chain + at_and_below + short + long

@@ -20,7 +20,7 @@ def test_the_sample_documents_match_the_statement_without_python(spark, medium_t
 
 def test_which_lines_count_as_the_same(spark):
     cases = [
-        (1, "ten chars!\nnine char\nÉcole de Paris\nten chars!", "ten chars!\nnine char\nÉcole de Paris\nten chars!", 4, 0),
+        (1, *["ten chars!\nnine char\nÉcole de Paris\nten chars!"] * 2, 4, 0),
         (2, "\t TEN chars!\r\nnine char\n\nécole de Paris\nÉCOLE DE PARIS\n", "nine char\n\nécole de Paris\n", 6, 2),
         (3, " ten chars!\nonly in here\nonly in here", " ten chars!\nonly in here\nonly in here", 3, 0),
         *[(4, "ten chars!", "", 1, 1)] * 2,

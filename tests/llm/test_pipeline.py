@@ -37,7 +37,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus):
     names = ("row", "score", "kept", "n_lines", "id", "digest")
     docs = with_clashing_columns(read_corpus_table(spark, corpus, "documents"), *names)
     # The two exact copies lose their only line, and are then copies of each other.
-    removed = {"toxicity": set(TOXIC), "quality_rules": set(REPETITIVE), "line_dedup": set(), "near_duplicates": {400, 402}}
+    removed = {"toxicity": {*TOXIC}, "quality_rules": {*REPETITIVE}, "line_dedup": set(), "near_duplicates": {400, 402}}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, corpus))
         assert kept.dtypes == docs.dtypes

@@ -31,7 +31,8 @@ def assert_counted_right(row, text):
     assert row.base_failed == (len(words) < 10 or 100 * repeated > 20 * len(words))
     in_lines = sum((count - 1) * len("".join(words_of(line))) for line, count in lines.items())
     in_ngrams = [len("".join(covered(words, n))) for n, _ in RepetitionRules().max_ngram_coverage]
-    assert [row.line_coverage, *row.ngram_coverage] == pytest.approx([n / max(chars, 1) for n in (in_lines, *in_ngrams)])
+    shares = [count / max(chars, 1) for count in (in_lines, *in_ngrams)]
+    assert [row.line_coverage, *row.ngram_coverage] == pytest.approx(shares)
 
 
 def test_counts_and_coverage_equal_brute_force(spark):

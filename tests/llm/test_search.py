@@ -52,4 +52,5 @@ def test_odd_rows(spark):
     pivots = build_pivot_table(table)
     found = search(pivots, table.where(~F.col("vec_id").between(1, 3)), k=5)
     assert rows_of(found) == [(0, 1, 1, 8), (0, 2, 1, 8), (0, 3, 2, 0), (0, 4, 3, -2)]
-    assert rows_of(search(pivots, table.limit(0), k=5)) == rows_of(search(build_pivot_table(table.limit(0)), table, k=5)) == []
+    assert search(pivots, table.limit(0), k=5).collect() == []
+    assert search(build_pivot_table(table.limit(0)), table, k=5).collect() == []

@@ -13,7 +13,10 @@ from zoneflow.llm.markup import HIDDEN, Text
 from zoneflow.llm.wrappers import PROSE, SLOT, Part
 
 # Elements that are never part of an article.
-_FURNITURE_TAGS = {HIDDEN.name, *"aside button dialog footer head header iframe menu nav noscript select svg template".split()}
+_FURNITURE_TAGS = {
+    HIDDEN.name,
+    *"aside button dialog footer head header iframe menu nav noscript select svg template".split(),
+}
 # How much more an element weighs for lying in an article or main element, and again for having the headline.
 _HINT_WEIGHT = 4
 # Fewer texts than this are no evidence that a slot belongs to the template.
@@ -75,7 +78,8 @@ def _is_template(part: Part, article_variety: float) -> bool:
     slots = _slots(part)
     if 2 * sum(slot.link_chars for slot in slots) > sum(slot.chars for slot in slots):
         return True
-    return all(slot.count >= _MIN_OBSERVATIONS and slot.variety() * _MIN_OBSERVATIONS <= article_variety for slot in slots)
+    most_variety = article_variety / _MIN_OBSERVATIONS
+    return all(slot.count >= _MIN_OBSERVATIONS and slot.variety() <= most_variety for slot in slots)
 
 
 def _texts(part: Part, article_variety: float) -> Iterator[Text]:

@@ -76,7 +76,8 @@ class Windows(NamedTuple):
         texts = np.repeat(np.arange(len(counts)), counts)
         offsets = (np.arange(rows[-1]) - rows[texts]) * stride
         places = np.arange(window)
-        scored = (places >= np.where(offsets, window - stride, 0)[:, None]) & (places < (targets[texts] - offsets)[:, None])
+        context = np.where(offsets, window - stride, 0)
+        scored = (places >= context[:, None]) & (places < (targets[texts] - offsets)[:, None])
         return cls(sliding_window_view(stream, window + 1)[bounds[texts] + texts + offsets], scored, rows)
 
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -149,7 +150,8 @@ class AttentionModel:
         class_weights = weights.output @ hidden.T
         np.exp(class_weights, out=class_weights)
         cells = self.classes.take(ids[:, 1:]).ravel() * len(hidden) + np.arange(len(hidden))
-        return _Activations(inputs, queries, attention, mixed, hidden, class_weights, self.class_shares @ class_weights, cells)
+        normalizers = self.class_shares @ class_weights
+        return _Activations(inputs, queries, attention, mixed, hidden, class_weights, normalizers, cells)
 
     def gradients(self, ids: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the scored places' summed loss: flat for the dense parameters, and one row per input id."""

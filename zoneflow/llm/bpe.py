@@ -69,7 +69,8 @@ class BytePairCodec:
         self._merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]).reshape(-1, 3))
         self._decodes_bytes = spec["decoder"] is not None
 
-        rules = Tokenizer.from_str(json.dumps({**spec, "model": {**model, "vocab": {}, "merges": []}, "added_tokens": []}))
+        only_rules = {**spec, "model": {**model, "vocab": {}, "merges": []}, "added_tokens": []}
+        rules = Tokenizer.from_str(json.dumps(only_rules))
         self._normalizer, self._splitter = rules.normalizer, rules.pre_tokenizer
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile("(" + ("|".join(map(re.escape, longest_first)) or "(?!)") + ")")
@@ -109,7 +110,8 @@ class BytePairCodec:
     def _encode_any(self, texts: pa.Array) -> pa.ListArray:
         """The ids of any texts, split one by one with the vocabulary's own rules."""
         numbers: dict[str | bytes, int] = {token: number for number, token in enumerate(self.special_ids)}
-        codes = [[numbers.setdefault(piece, len(numbers)) for piece in self._pieces(text)] for text in texts.to_pylist()]
+        split = map(self._pieces, texts.to_pylist())
+        codes = [[numbers.setdefault(piece, len(numbers)) for piece in pieces] for pieces in split]
         special = pa.array([[token_id] for token_id in self.special_ids.values()], pa.list_(pa.int32()))
         ids = pa.concat_arrays([special, self._merged(pa.array(list(numbers)[len(special) :], pa.binary()))])
         return _concatenated(ids, np.fromiter(chain.from_iterable(codes), np.int32), bounds_of(list(map(len, codes))))
@@ -153,7 +155,8 @@ def _splitting_steps(spec: dict) -> list[dict]:
 def _require_supported(spec: dict) -> None:
     model = spec["model"]
     options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-    options += [token[name] for token in spec["added_tokens"] for name in ("single_word", "lstrip", "rstrip", "normalized")]
+    for token in spec["added_tokens"]:
+        options += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
     on_bytes = all(step["type"] == "ByteLevel" for step in (_splitting_steps(spec)[-1], spec["decoder"]) if step)
     if model["type"] != "BPE" or any(options) or not on_bytes:
         raise ValueError("Only plain byte-level BPE vocabularies with literal special tokens are supported")

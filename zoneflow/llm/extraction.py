@@ -70,15 +70,19 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 wrapper = wrapper_of(read_page(html))
                 key = host, xxhash.xxh3_64_intdigest(str(wrapper).encode()) >> 1
                 folded[key] = generalize(folded[key], wrapper) if key in folded else wrapper
-            yield pa.record_batch([*zip(*folded, strict=True), list(map(to_json, folded.values()))], ["host", "shape", "wrapper"])
+            hosts, shapes = zip(*folded, strict=True)
+            yield pa.record_batch({"host": hosts, "shape": shapes, "wrapper": list(map(to_json, folded.values()))})
 
 
 def _align(wrappers: DataFrame, keys: Sequence[str], order: str, max_parts: int) -> DataFrame:
     """Generalize the wrappers of each key one after the other. They stream by, so only two are ever in memory."""
 
     def of_key(rows: Iterator[tuple]) -> str:
-        alike = (reduce(generalize, (from_json(row[-1]) for row in run)) for _, run in groupby(rows, lambda row: row[-2]))
-        return to_json(pruned(reduce(lambda so_far, other: generalize(pruned(so_far, max_parts), other), alike), max_parts))
+        wrapper = None
+        for _, run in groupby(rows, lambda row: row[-2]):
+            alike = reduce(generalize, (from_json(row[-1]) for row in run))
+            wrapper = pruned(generalize(wrapper, alike) if wrapper else alike, max_parts)
+        return to_json(wrapper)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in _rows(*batch.columns))

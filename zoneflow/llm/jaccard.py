@@ -91,9 +91,11 @@ def _classes(documents: DataFrame, settings: JaccardSettings, key: str, text: st
 
         components = connected_components(linked.where(F.col("id") != F.col("root")).select("id", "root"))
         links = linked.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
-        found = join_lookup(members, components.join(links, "node").withColumnRenamed("node", "holder"), ["holder"], "left")
+        by_holder = components.join(links, "node").withColumnRenamed("node", "holder")
+        found = join_lookup(members, by_holder, ["holder"], "left")
         n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-        return found.select("id", "digest", F.coalesce("component", "holder").alias("class_id"), n_links.alias("n_links"))
+        class_id = F.coalesce("component", "holder")
+        return found.select("id", "digest", class_id.alias("class_id"), n_links.alias("n_links"))
 
     return materialize_result(documents.sparkSession, build, "classes")
 
@@ -101,9 +103,14 @@ def _classes(documents: DataFrame, settings: JaccardSettings, key: str, text: st
 def _sketches(rows: DataFrame, settings: JaccardSettings) -> DataFrame:
     """For each ``id``, the ``digest``, size in ``bytes`` and band ``buckets`` of its text."""
     banding = Banding.for_recall(settings.threshold, settings.recall, settings.max_hashes)
-    buckets = sliced_udf(lambda texts: matrix_rows(banding.buckets(*ngram_hashes(texts, settings.n))), "array<long>", 1 << 19)
-    sketch = F.struct(_digest("text").alias("digest"), F.octet_length("text").alias("bytes"), buckets("text").alias("buckets"))
-    return rows.select("id", sketch.alias("sketch")).groupBy("id").agg(F.min("sketch").alias("least")).select("id", "least.*")
+
+    def band_keys(texts: pa.Array) -> pa.ListArray:
+        return matrix_rows(banding.buckets(*ngram_hashes(texts, settings.n)))
+
+    buckets = sliced_udf(band_keys, "array<long>", SLICE_SIZE // 2)("text")
+    sketch = F.struct(_digest("text").alias("digest"), F.octet_length("text").alias("bytes"), buckets.alias("buckets"))
+    versions = rows.select("id", sketch.alias("sketch"))
+    return versions.groupBy("id").agg(F.min("sketch").alias("least")).select("id", "least.*")
 
 
 def _candidates(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -124,7 +131,8 @@ def _candidates(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
 def _verify(rows: DataFrame, candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
     """Send each candidate's text to the tiles of its block with every block of the group, and compare there."""
     is_candidate = (rows["id"] == F.col("wanted")) & _has_digest("text", "digest")
-    fetched = rows.join(candidates.withColumnRenamed("id", "wanted").hint("shuffle_hash"), is_candidate).dropDuplicates(["id"])
+    wanted = candidates.withColumnRenamed("id", "wanted").hint("shuffle_hash")
+    fetched = rows.join(wanted, is_candidate).dropDuplicates(["id"])
     placed = fetched.select("id", "copies", "text", F.col("groups.group").alias("groups"), F.inline("groups"))
     dealt = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

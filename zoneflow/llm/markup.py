@@ -22,7 +22,8 @@ _ENDS |= {"tr": {"tr", "td", "th"}, "option": {"option"}}
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 # Every branch ends at the end of the page at the latest, so nothing is ever scanned twice.

@@ -96,7 +96,7 @@ class _SegmentTrees:
         return roots >> 32, roots & 0xFFFFFFFF
 
     def update(self, trees: np.ndarray, cells: np.ndarray, ranks: np.ndarray | int) -> None:
-        """Set one leaf in each of the trees. Each node above it becomes the least of the leaf and the siblings below."""
+        """Set one leaf in each of the trees. A node above it becomes the least of the leaf and the siblings below."""
         path = (self._width + cells // self._count) >> self._levels
         values = np.empty(path.shape, np.int64)
         values[0] = ranks << 32 | cells

@@ -6,6 +6,7 @@ pieces of each length are numbered, and a piece's number says which place of the
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -74,7 +75,8 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 
     runs = _runs(spark, plan_layouts(histogram, capacity))
     place = F.col("number") - F.col("first_number")
-    placed = _numbered(rows.where(sized)).join(F.broadcast(runs), "length").where((place >= 0) & (place < F.col("pieces")))
+    offered = _numbered(rows.where(sized)).join(F.broadcast(runs), "length")
+    placed = offered.where((place >= 0) & (place < F.col("pieces")))
     sequence_id = F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     nowhere = F.lit(None).cast("long")
@@ -90,7 +92,7 @@ def _numbered(rows: DataFrame) -> DataFrame:
     """Add a ``number`` that counts the rows of each length from 0, without gathering a length in one task."""
     # Spark hashes every type but maps and variants, so those are hashed by their text.
     fields = [(F.col("row")[field.name], field.dataType.simpleString()) for field in rows.schema["row"].dataType]
-    order = F.xxhash64(*(value.cast("string") if "map<" in kind or "variant" in kind else value for value, kind in fields))
+    order = F.xxhash64(*(value.cast("string") if re.search("map<|variant", kind) else value for value, kind in fields))
     rows = rows.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(_BUCKETS)))
     sizes = rows.groupBy("length", "bucket").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")

@@ -44,7 +44,8 @@ def line_dedup_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes among the training sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(documents.select("doc_id", "text"), bpe.BytePairCodec.load(), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
+    texts = documents.select("doc_id", "text")
+    pieces = cut_pieces(texts, bpe.BytePairCodec.load(), SEQUENCE_LENGTH, END_OF_DOCUMENT_ID)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 

@@ -58,7 +58,12 @@ def build_pivot_table(
 
 
 def search(
-    table: PivotTable, queries: DataFrame, k: int, block_size: int = 8192, key: str = "vec_id", vector: str = "embedding"
+    table: PivotTable,
+    queries: DataFrame,
+    k: int,
+    block_size: int = 8192,
+    key: str = "vec_id",
+    vector: str = "embedding",
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, the candidate's key and ``score`` for each query's k best, or all if fewer.
 
@@ -72,7 +77,8 @@ def search(
 
     def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))).groupBy("across", "down")
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        return copied.groupBy("across", "down")
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k)

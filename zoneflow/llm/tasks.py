@@ -88,7 +88,8 @@ def with_fields(table: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names. The struct is computed once."""
     name = unused_name(table, "fields")
     extended = table.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)
 
 
 def sum_over_partitions(

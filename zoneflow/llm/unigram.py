@@ -28,7 +28,7 @@ _END = 0
 
 @dataclass(frozen=True)
 class WordCounts:
-    """How many ``tokens`` and ``distinct`` ones were counted, and the counts: ``frequent`` in memory, ``rare`` stored."""
+    """The number of ``tokens`` and of ``distinct`` ones, and their counts: ``frequent`` in memory, ``rare`` stored."""
 
     tokens: int
     distinct: int

@@ -106,7 +106,8 @@ def _runs(siblings: list[Element | Text]) -> list[list[Element | Text]]:
         return [siblings] if siblings else []
     tags = list(map(_tag_of, siblings))
     last = {tag: place for place, tag in enumerate(tags) if tag.name in PROSE}
-    kinds = [tag if tag in last else (tag, set(map(_tag_of, node.children))) for tag, node in zip(tags, siblings, strict=True)]
+    insides = (set(map(_tag_of, node.children)) if isinstance(node, Element) else None for node in siblings)
+    kinds = [tag if tag in last else (tag, inside) for tag, inside in zip(tags, insides, strict=True)]
     runs, reach = [], -1
     for place, node in enumerate(siblings):
         if place > reach:
@@ -149,7 +150,10 @@ def generalize(ours: Part, theirs: Part) -> Part:
 
 def _merged(ours: Group, theirs: Group) -> Group:
     others = {part.tag: part for part in theirs.parts}
-    parts = [generalize(part, others.pop(part.tag)) if part.tag in others else replace(part, optional=True) for part in ours.parts]
+    parts = [
+        generalize(part, others.pop(part.tag)) if part.tag in others else replace(part, optional=True)
+        for part in ours.parts
+    ]
     return Group(parts + [replace(part, optional=True) for part in others.values()], ours.repeated or theirs.repeated)
 
 
@@ -160,7 +164,8 @@ def _inner_tags(group: Group) -> set[tuple[Tag, Tag]]:
 def _features(group: Group) -> set:
     """What speaks for a match besides the tag: the tags inside, links, and texts seen there."""
     inside = [inner for part in group.parts for inner in part.walk()]
-    return {(part.tag, 2 * part.link_chars > part.chars) for part in inside} | {part.sketch[0] for part in inside if part.sketch}
+    texts = {part.sketch[0] for part in inside if part.sketch}
+    return {(part.tag, 2 * part.link_chars > part.chars) for part in inside} | texts
 
 
 def _overlap(ours: set, theirs: set) -> float:
@@ -187,7 +192,7 @@ def _aligned(ours: list[Group], theirs: list[Group]) -> list[Group]:
 
 def _best_alignment(ours: list[Group], theirs: list[Group]) -> Iterator[tuple[Group | None, Group | None]]:
     """Pairs of matching groups in order, with None opposite a mismatch, such that the matches are most alike in all."""
-    left, right = ([({part.tag for part in group.parts}, _features(group)) for group in side] for side in (ours, theirs))
+    left, right = ([({part.tag for part in one.parts}, _features(one)) for one in side] for side in (ours, theirs))
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, (tags, features) in reversed(list(enumerate(left))):
         for j, (other_tags, other_features) in reversed(list(enumerate(right))):
@@ -206,7 +211,10 @@ def pruned(wrapper: Part, max_parts: int) -> Part:
     counts = sorted((part.count for part in wrapper.walk()), reverse=True)
 
     def common(part: Part) -> Part:
-        groups = (Group([common(p) for p in group.parts if p.count > counts[max_parts]], group.repeated) for group in part.groups)
+        groups = (
+            Group([common(inner) for inner in parts if inner.count > counts[max_parts]], repeated)
+            for parts, repeated in part.groups
+        )
         return replace(part, groups=[group for group in groups if group.parts])
 
     return common(wrapper) if len(counts) > max_parts else wrapper
