@@ -36,7 +36,7 @@ def spark(tmp_path_factory):
 
 def _sample_tables(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", returncode=4)
+        pytest.exit("Set TEST_DATA_DIR to the folder of the sample tables sf0.001, sf0.01 and sf0.1", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 

@@ -151,7 +151,7 @@ def test_places_that_the_office_tells_apart_stay_apart(spark, tmp_path):
     long_name = "Polígon " + " ".join(f"parcel·la{letter}" for letter in "abcdefghijklmnopqrst")
     names = ["Zona D", "Zona I", "Zona L", "Centre", "Север 1", "Юг 1", "Κέντρο", "Pla", "Pia", "Horta", long_name]
     places = [("1", "Nord", name) for name in names] + [("2", "Sud", "Centre")]
-    prices = [("2020", code, district, str(number), name, "L", "1") for number, (code, district, name) in enumerate(places)]
+    prices = [("2020", code, district, str(n), name, "L", "1") for n, (code, district, name) in enumerate(places)]
     variants = {"ZONA I": "Zona I", "ΚΕΝΤΡΟ": "Κέντρο", "Horte": "Horta", "Plá": "Pla", f"{long_name}x": long_name}
     adverts = [advert("A", district="Nord", neighborhood=name) for name in variants]
     adverts += [advert("A", district="Sud", neighborhood=name) for name in ("el Centre", "Centro")]

@@ -57,14 +57,16 @@ def test_a_load_from_many_tasks_writes_one_file_per_date_and_lists_no_other(spar
     days = [f"{JANUARY + timedelta(days):%Y_%m_%d}" for days in range(60)]
     adverts = [advert(str(number), day) for day in days for number in range(40)] + [advert("new", "2021_06_01")]
     raw, table = RawTables(spark, write_tables(tmp_path / "raw", listings=adverts)), tmp_path / "table"
-    with settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_tasks):
         listings.append_load(raw.read("listings").where("property_code != 'new'"), raw.rent_lookups, str(table))
     assert len(stored_files(table)) == 60
 
     # Listing the whole table would fail on this made-up folder, which has another partition column.
     (table / f"extract_date={JANUARY}" / "other=1").mkdir()
     (table / f"extract_date={JANUARY}" / "other=1" / "part-0.parquet").write_text("not Parquet")
-    assert listings.append_and_report(load(raw, "new"), raw.rent_lookups, str(table)).first() == (date(2021, 6, 1), 1, 1)
+    report = listings.append_and_report(load(raw, "new"), raw.rent_lookups, str(table))
+    assert rows_of(report) == [(date(2021, 6, 1), 1, 1)]
 
 
 def test_appending_refuses_a_table_that_is_not_stored_by_date(spark, tmp_path):

@@ -174,7 +174,12 @@ def test_connection_properties_come_from_options_settings_and_the_environment(sp
     monkeypatch.setenv("ZONEFLOW_JDBC_PASSWORD", "not a secret")
     monkeypatch.delenv("ZONEFLOW_JDBC_USER", raising=False)
     databases = []
-    monkeypatch.setattr(cli, "run_dashboard", lambda _spark, _zone, database, _text: databases.append(database) or spark.range(0))
+
+    def record(_spark, _zone, database, _as_text):
+        databases.append(database)
+        return spark.range(0)
+
+    monkeypatch.setattr(cli, "run_dashboard", record)
     cli.main(["dashboard", "--zone=z", "--jdbc-url=jdbc:x:y", "--jdbc-driver=x.Driver", "--jdbc-property=options=a=1"])
     assert databases == [Database("jdbc:x:y", {"password": "not a secret", "driver": "x.Driver", "options": "a=1"})]
     with settings(spark, {URL_SETTING: "jdbc:x:y", DRIVER_SETTING: "x.Driver"}):

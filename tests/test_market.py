@@ -14,7 +14,8 @@ def sales(prices, **changes):
 
 
 def test_unmatched_places_are_told_from_totals_in_the_rollup(report):
-    listings = [advert("A"), advert("A", "2021_01_11", price=300.0), advert("B", neighborhood="?", price=800.0, size=100.0)]
+    listings = [advert("A"), advert("A", "2021_01_11", price=300.0)]
+    listings.append(advert("B", neighborhood="?", price=800.0, size=100.0))
     assert report("price_per_m2_rollup", listings=[*listings, advert("no size", size=0.0)]) == [
         (2021, "all", None, None, 3, 2, 400.0, 6.0),
         (2021, "district", "D1", None, 3, 2, 400.0, 6.0),
@@ -25,7 +26,8 @@ def test_unmatched_places_are_told_from_totals_in_the_rollup(report):
 
 def test_an_older_month_never_stands_in_for_a_missing_one(report):
     prices = {"2021_01": 100.0, "2021_02": 0.0, "2021_03": 200.0, "2021_05": None, "2021_12": 50.0, "2022_01": 150.0}
-    rows = report("flat_price_trend", listings=[advert("A", f"{month}_01", price=price) for month, price in prices.items()])
+    listings = [advert("A", f"{month}_01", price=price) for month, price in prices.items()]
+    rows = report("flat_price_trend", listings=listings)
     assert [row[4:] for row in rows] == [
         (100.0, None, None, 100.0),
         (0.0, 0.0, None, 50.0),
@@ -51,7 +53,8 @@ def test_tied_neighborhoods_are_ranked_by_id_against_the_whole_district(report):
 def test_asking_and_recorded_prices_keep_the_years_that_only_one_side_has(report):
     recorded = [("2021", "el Port", "1"), ("2021", "Harbour", "3"), ("2020", "el Port", "5"), ("2022*", "el Port", "9")]
     listings = [advert("A"), advert("B", price=500.0, size=150.0), advert("A", "2022_01_04")]
-    assert report("asking_vs_recorded_price", listings=listings, price_measures=[price_measure(*row) for row in recorded]) == [
+    measures = [price_measure(*row) for row in recorded]
+    assert report("asking_vs_recorded_price", listings=listings, price_measures=measures) == [
         (2020, "N1", 0, None, 5.0, None),
         (2021, "N1", 2, 3.0, 2.0, 1.5),
         (2022, "N1", 1, 2.0, None, None),
@@ -59,7 +62,8 @@ def test_asking_and_recorded_prices_keep_the_years_that_only_one_side_has(report
 
 
 def test_an_unknown_amenity_is_neither_present_nor_absent(report):
-    listings = [advert("A", price=300.0, has_lift=True, parking_space={"has_parking": True}), advert("B", has_lift=False)]
+    listings = [advert("A", price=300.0, has_lift=True, parking_space={"has_parking": True})]
+    listings.append(advert("B", has_lift=False))
     assert report("amenity_price_comparison", listings=[*listings, advert("C", parking_space={})]) == [
         ("D1", "exterior", 0, 0, 3, None, None, None),
         ("D1", "lift", 1, 1, 1, 6.0, 2.0, 3.0),
@@ -101,13 +105,15 @@ def test_a_revised_figure_does_not_double_a_population(report):
         income_document("el Port", (2020, 70.0, 200), (2020, 90.0, 400), (2021, 100.0, 0)),
         income_document("Gràcia", (2020, 120.0, 100), (None, 1.0, 1)),
     ]
-    assert report("district_income_weighted", income_series=documents) == [(2020, "D1", 2, 400.0, 90.0, 100.0, 80.0, 120.0)]
+    expected = [(2020, "D1", 2, 400.0, 90.0, 100.0, 80.0, 120.0)]
+    assert report("district_income_weighted", income_series=documents) == expected
 
 
 def test_gaps_are_interpolated_and_nothing_is_extrapolated(report):
     entries = [(2015, 90.0), (2015, 110.0), (2017, None), (2018, 130.0), (2019, None), (20_180, 1.0)]
     documents = [income_document("el Port", *entries), income_document("Tower", (1900, 5.0))]
-    expected = [("N1", 2015, 100.0, False), ("N1", 2016, 110.0, True), ("N1", 2017, 120.0, True), ("N1", 2018, 130.0, False)]
+    expected = [("N1", 2015, 100.0, False), ("N1", 2018, 130.0, False)]
+    expected += [("N1", 2016, 110.0, True), ("N1", 2017, 120.0, True)]
     assert_same_rows(report("fill_income_gaps", income_series=documents), [*expected, ("N3", 1900, 5.0, False)])
 
 
@@ -120,8 +126,10 @@ def test_an_income_trend_needs_two_years(report):
 
 
 def test_an_advert_never_sees_a_later_income(report):
-    documents = [income_document("el Port", (1990, 50.0), (2021, None), (2022, 0.0)), income_document("Gràcia", (2022, 9.0))]
-    listings = [advert("A"), advert("A", "2022_01_04"), advert("B", neighborhood="Gràcia"), advert("C", neighborhood=None)]
+    documents = [income_document("el Port", (1990, 50.0), (2021, None), (2022, 0.0))]
+    documents.append(income_document("Gràcia", (2022, 9.0)))
+    listings = [advert("A"), advert("A", "2022_01_04")]
+    listings += [advert("B", neighborhood="Gràcia"), advert("C", neighborhood=None)]
     assert report("listings_with_latest_income", listings=listings, income_series=documents) == [
         ("A", date(2021, 1, 4), "N1", 100.0, 1990, 50.0, 2.0),
         ("A", date(2022, 1, 4), "N1", 100.0, 2022, 0.0, None),
@@ -143,7 +151,8 @@ def test_inequality_is_split_between_and_within_districts(report):
         income_document("Tower", (2020, 100.0, 20), (2021, 0.0, 20), district="Hills"),
     ]
     within = math.log(0.5) / 8 + 3 * math.log(1.5) / 8
-    assert_same_rows(report("income_inequality_by_year", income_series=documents), [(2020, 3, 40.0, within, 0.0, within)])
+    inequality = report("income_inequality_by_year", income_series=documents)
+    assert_same_rows(inequality, [(2020, 3, 40.0, within, 0.0, within)])
 
 
 def test_pressure_is_the_growth_of_prices_beyond_that_of_income(report):

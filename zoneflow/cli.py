@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import inspect
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict, fields
 
 from zoneflow import catalog
 from zoneflow.incremental.listings import backfill_neighborhood_ids
@@ -21,7 +20,6 @@ from zoneflow.plans.refresh import STAGES, Refresh
 from zoneflow.plans.training import run_training
 from zoneflow.plans.views import ZONE_SETTING, Views
 from zoneflow.session import build_session
-from zoneflow.sources import files
 from zoneflow.sources.jdbc import CREDENTIAL_VARIABLES, Database
 from zoneflow.sources.raw import Deliveries, RawFiles
 from zoneflow.sources.scratch import KEEP_FOLDER_SETTING
@@ -65,7 +63,8 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 def _deliveries(args: Namespace, needed: Sequence[str] = _SOURCES) -> Deliveries:
     """Each source's own location if it is given, and otherwise its folder under ``--deliveries``."""
-    locations = {name: getattr(args, name) or (args.deliveries and files.child(args.deliveries, name)) for name in _SOURCES}
+    usual = asdict(Deliveries.under(args.deliveries)) if args.deliveries else {}
+    locations = {name: getattr(args, name) or usual.get(name) for name in _SOURCES}
     if missing := [f"--{name}" for name in needed if not locations[name]]:
         raise SystemExit(f"Give --deliveries, or else {', '.join(missing)}")
     return Deliveries(**locations)

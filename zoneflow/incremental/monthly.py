@@ -64,7 +64,8 @@ class MonthlyIndicator:
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
         """The stored figures, or only those in the given partitions."""
-        path, schema = files.child(self.folder, "figures"), self.summarize(summary_table(self.spark, [], _LEDGER)).schema
+        path = files.child(self.folder, "figures")
+        schema = self.summarize(summary_table(self.spark, [], _LEDGER)).schema
         if months is None:
             return read_or_empty(self.spark, path, schema)
         return read_partitions(self.spark, path, schema, months)

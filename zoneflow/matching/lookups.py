@@ -28,7 +28,7 @@ from zoneflow.sources.scratch import materialize
 # Articles, linking words and generic labels, which sources add or leave out freely.
 FILLER_WORDS = ("d", "de", "del", "dels", "district", "el", "els", "en", "i", "l", "la", "les", "quarter")
 
-# A typing error changes at most one character in so many. In a shorter name the same edits are as likely to give another
+# A typing error changes at most one character in so many. In a shorter name such edits are as likely to give another
 # real name, so there the spelling must also be used in the same district, and be so many times rarer.
 CHARACTERS_PER_EDIT = 4
 RARITY_OF_A_SLIP = 10
@@ -126,7 +126,8 @@ def _usages(mentions: DataFrame, filler_words: Collection[str]) -> DataFrame:
     neighborhood = F.struct(F.lit("neighborhood"), "neighborhood", "neighborhood_code", "district")
     shape = "struct<place_level: string, spelling: string, code: string, within: string>"
     numbered = mentions.withColumn("mention", F.monotonically_increasing_id())
-    rows = numbered.select("mention", "source", "rows", F.inline(F.array(district.cast(shape), neighborhood.cast(shape))))
+    both_levels = F.inline(F.array(district.cast(shape), neighborhood.cast(shape)))
+    rows = numbered.select("mention", "source", "rows", both_levels)
     level, spelling = F.col("place_level"), F.col("spelling")
     return rows.dropna(subset=["spelling"]).withColumns(
         {
@@ -152,7 +153,8 @@ def _tell_namesakes_apart(usages: DataFrame) -> DataFrame:
 
     doubtful = join_lookup(usages, claims.select("core").distinct(), ["core"], "left_semi")
     clues = [F.xxhash64(F.lit(rank), "core", *columns) for rank, columns in enumerate(_CLUES)]
-    clued = join_lookup(doubtful, claims, ["core", "code"], "left").select("*", F.posexplode(F.array(*clues)).alias("rank", "clue"))
+    claimed = join_lookup(doubtful, claims, ["core", "code"], "left")
+    clued = claimed.select("*", F.posexplode(F.array(*clues)).alias("rank", "clue"))
     pointers = _commonest(clued, ["clue"], "claim").withColumnRenamed("claim", "pointed")
     clearest = F.min(F.struct(-F.col("share"), "rank", "pointed"))["pointed"]
     meant = join_lookup(clued, pointers, ["clue"]).groupBy("mention", "place_level")
@@ -182,7 +184,8 @@ def _typing_errors(cores: DataFrame) -> DataFrame:
     slips = computed_once(close, is_slip=own_marks == other_marks).where("is_slip")
     edits, length = F.col("edit_distance"), F.length("known") - 1
     slips = slips.where(2 * edits < length).select("text", "known", CHARACTERS_PER_EDIT * edits > length)
-    return join_lookup(cores, slips.toDF("words", "target", "too_short"), ["words"]).select("core", "target", "too_short")
+    slips = slips.toDF("words", "target", "too_short")
+    return join_lookup(cores, slips, ["words"]).select("core", "target", "too_short")
 
 
 def _merges(usages: DataFrame, cores: DataFrame) -> DataFrame:

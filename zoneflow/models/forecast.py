@@ -34,7 +34,7 @@ def forecast_flat_prices(
 
     ``price`` is the typical (geometric mean) asking price, and ``price_low`` to ``price_high`` its uncertainty.
     ``flat_low`` to ``flat_high`` is where a single new advert should fall. Both ranges have the given coverage.
-    ``district_weight`` is the share of the estimate that is borrowed. Without a single priced flat there is no forecast.
+    ``district_weight`` is the share of the estimate that is borrowed. Without any priced flat there is no forecast.
     """
     homes = neighborhoods.groupBy("id_neighborhood").agg(
         F.min("id_district").alias("id_district"), F.min("name").alias("neighborhood")

@@ -70,7 +70,7 @@ class Level:
 def resolve_ids(rows: DataFrame, levels: Sequence[Level], *, distinct_by: Sequence[str] = ()) -> DataFrame:
     """Add the id of every level, each matched independently.
 
-    With ``distinct_by``, a few narrow columns that nearly identify a row, rows that are equal in all columns count once.
+    With ``distinct_by``, a few narrow columns that nearly identify a row, rows equal in all columns count once.
     Small lookups are broadcast. Otherwise only the distinct combinations of names go through the lookups, and the
     rows meet the result in one salted join. Either way they are shuffled at most once, however many levels there are.
     """

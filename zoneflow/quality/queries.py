@@ -15,7 +15,8 @@ from zoneflow.sources.scratch import side_output
 def validate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split raw adverts into a clean table and a quarantine, and list the quarantined ones with their reasons."""
     adverts = RawTables(spark, tables_dir).read("listings")
-    _, quarantine = listings.validate(adverts, side_output(spark, "clean_listings"), side_output(spark, "failed_listings"))
+    clean_path, quarantine_path = side_output(spark, "clean_listings"), side_output(spark, "failed_listings")
+    _, quarantine = listings.validate(adverts, clean_path, quarantine_path)
     return quarantine.select("property_code", "snapshot_folder", "price", "reasons")
 
 
@@ -38,7 +39,8 @@ def flat_price_row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_price_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed, complete price rows. The others go to a quarantine."""
     measures = RawTables(spark, tables_dir).read("price_measures")
-    clean, _ = prices.clean_measures(measures, side_output(spark, "clean_prices"), side_output(spark, "incomplete_prices"))
+    clean_path, quarantine_path = side_output(spark, "clean_prices"), side_output(spark, "incomplete_prices")
+    clean, _ = prices.clean_measures(measures, clean_path, quarantine_path)
     return clean
 
 

@@ -32,7 +32,8 @@ class Database:
     def at(cls, url: str, properties: Mapping[str, str | None] | None = None) -> Database:
         """The database at an address, with the environment's credentials and those of the properties that are set."""
         credentials = {key: os.environ.get(name) for key, name in CREDENTIAL_VARIABLES.items()}
-        return cls(url, {key: value for key, value in {**credentials, **(properties or {})}.items() if value is not None})
+        offered = {**credentials, **(properties or {})}
+        return cls(url, {key: value for key, value in offered.items() if value is not None})
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
