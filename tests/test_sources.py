@@ -200,7 +200,7 @@ def test_a_merge_writes_only_what_changed(spark, counters, tmp_path):
 
 
 def test_preferred_settings_yield_to_the_deployment(spark):
-    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
 
