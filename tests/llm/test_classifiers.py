@@ -82,7 +82,7 @@ def test_calibration_pools_violators_and_ties():
 def test_examples_are_bounded_and_ignore_unusable_labels(spark):
     labels = frame(spark, "doc_id bigint, label int", [(0, 0), (0, 1), (1, 0), (1, 0), (2, None), (3, 7), (None, 1)])
     table = documents(spark, ["a", None, "c", "d"])
-    assert rows_of(labelled_examples(table, labels, "label", 10, "doc_id", "text")) == [("", 0), ("a", 1)]
+    assert rows_of(labelled_examples(table, labels, "label", 10, "doc_id", "text")) == [(0, "a", 1), (1, "", 0)]
     assert labelled_examples(table, labels, "label", 1, "doc_id", "text").count() == 1
 
 

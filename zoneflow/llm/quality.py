@@ -8,7 +8,7 @@ leave-one-out scores, which ridge regression gives in closed form, so no example
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from zoneflow.llm.repetition import covered_words, repeated_lines
 from zoneflow.llm.supervision import DECISION_THRESHOLD, Calibration, labelled_examples
 from zoneflow.llm.tasks import (
-    collect_arrays,
     matrix_of,
     matrix_rows,
     sliced_udf,
@@ -117,9 +116,9 @@ def fit_quality(
 ) -> QualityModel:
     """Fit and calibrate on the labelled documents. Without examples of both classes, all texts score about alike."""
     examples = labelled_examples(documents, labels, label, settings.max_examples, key, text)
-    statistics = sliced_udf(lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
+    describe = sliced_udf(lambda texts: matrix_rows(text_statistics(texts)), "array<double>")
     with working_scope():
-        examples = materialize(examples.select(statistics("text").alias("statistics"), "label"), "statistics")
+        examples = materialize(examples.select("key", describe("text").alias("statistics"), "label"), "statistics")
         features = _draw_features(examples, settings)
         gram, moments = _normal_equations(examples, features)
         # Not an LU solver: OpenBLAS's threaded one can deadlock in a process that has forked, as one with Spark has.
@@ -127,13 +126,15 @@ def fit_quality(
         inverse = vectors / (values + settings.ridge) @ vectors.T
         weights = inverse @ moments
 
-        def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for mapped, targets in _mapped(batches, features):
+        def left_out(statistics: pa.Array, targets: pa.Array) -> pa.Array:
+            scores = []
+            for mapped, own in _mapped([pa.record_batch({"statistics": statistics, "label": targets})], features):
                 leverage = ((mapped @ inverse) * mapped).sum(axis=1)
-                scores = (mapped @ weights - leverage * targets) / (1 - leverage)
-                yield pa.record_batch({"score": scores, "label": targets})
+                scores.append((mapped @ weights - leverage * own) / (1 - leverage))
+            return pa.array(np.concatenate(scores))
 
-        calibration = Calibration.fit(*collect_arrays(examples.mapInArrow(left_out, "score double, label int")))
+        scored = examples.withColumn("score", F.arrow_udf(left_out, "double")("statistics", "label"))
+        calibration = Calibration.of_examples(scored)
     return QualityModel(features, weights, calibration)
 
 
@@ -163,7 +164,7 @@ def _draw_features(examples: DataFrame, settings: QualitySettings) -> FourierFea
     return FourierFeatures(center, np.where(spread > 1e-9, spread, 1), frequencies / settings.bandwidth)
 
 
-def _mapped(batches: Iterator[pa.RecordBatch], features: FourierFeatures) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _mapped(batches: Iterable[pa.RecordBatch], features: FourierFeatures) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             rows = batch.slice(start, _ROWS_AT_ONCE)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.tasks import text_of
+from zoneflow.llm.tasks import collect_arrays, text_of
 
 DECISION_THRESHOLD = 0.3
 
@@ -24,7 +24,7 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 def labelled_examples(
     documents: DataFrame, labels: DataFrame, label: str, max_examples: int, key: str, text: str
 ) -> DataFrame:
-    """The ``text`` and ``label`` of the documents of at most ``max_examples`` labelled keys, drawn by hash.
+    """The ``key``, ``text`` and ``label`` of the documents of at most ``max_examples`` labelled keys, drawn by hash.
 
     Labels other than 0 and 1 are ignored, and a key that has both counts as 1. The bound lets the labels be broadcast,
     so no text is shuffled.
@@ -33,7 +33,7 @@ def labelled_examples(
     by_key = known.where(F.col("label").isin(0, 1)).groupBy("key").agg(F.max("label").alias("label"))
     drawn = by_key.orderBy(F.xxhash64("key"), "key").limit(max_examples)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(drawn), "key").select(text_of("text").alias("text"), "label")
+    return texts.join(F.broadcast(drawn), "key").select("key", text_of("text").alias("text"), "label")
 
 
 class Calibration(NamedTuple):
@@ -58,6 +58,11 @@ class Calibration(NamedTuple):
         pools = np.array(pools)
         return cls(pools[:, :2].ravel(), np.repeat(pools[:, 2] / pools[:, 3], 2))
 
+    @classmethod
+    def of_examples(cls, scored: DataFrame) -> Calibration:
+        """Fit to the ``score`` of :func:`labelled_examples`. A key counts once, however many rows it has."""
+        return cls.fit(*collect_arrays(scored.groupBy("key").agg(F.max("score"), F.max("label")).drop("key")))
+
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         smooth = (1 + np.tanh(scores)) / 2
         return (1 - _SMOOTH_SHARE) * np.interp(scores, self.knots, self.chances) + _SMOOTH_SHARE * smooth

@@ -110,7 +110,7 @@ def fit_toxicity(
     with working_scope():
         models = _estimate(materialize(pairs, "word-pairs"), settings)
     margin = sliced_udf(lambda texts: pa.array(np.diff(models.log_likelihoods(texts), axis=0)[0]), "double")
-    return ToxicityModel(models, Calibration.fit(*collect_arrays(examples.select(margin("text"), "label"))))
+    return ToxicityModel(models, Calibration.of_examples(examples.withColumn("score", margin("text"))))
 
 
 def score_toxicity(
