@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.minhash import Banding, ngram_hashes, overlaps
-from zoneflow.llm.tasks import matrix_rows, sliced_udf, text_of, unused_name
+from zoneflow.llm.tasks import SLICE_SIZE, matrix_rows, sliced_udf, text_of, unused_name
 from zoneflow.operators.components import connected_components
 from zoneflow.operators.joins import join_lookup
 from zoneflow.session import shuffle_width
