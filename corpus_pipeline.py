@@ -6,6 +6,7 @@ the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from zoneflow.llm.lines import drop_shared_lines
 from zoneflow.llm.queries import packing_manifest, read_corpus_table, toxicity_model
 from zoneflow.llm.repetition import drop_repetitive
 from zoneflow.llm.toxicity import drop_toxic
+from zoneflow.session import build_session
 from zoneflow.sources.scratch import materialize_result
 
 
@@ -61,3 +63,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER")
+    run(build_session("corpus-pipeline"), sys.argv[1]).write.parquet(sys.argv[2])
