@@ -35,7 +35,9 @@ def test_predictions_are_distributions_that_see_only_the_past(model):
     assert np.ptp(logs[:, :2], axis=0).max() < 1e-12 < np.ptp(logs[:, 4])
 
 
-def test_gradients_equal_finite_differences(model):
+@pytest.mark.parametrize("sharpness", [1, 50], ids=["ordinary scores", "clipped scores"])
+def test_gradients_equal_finite_differences(model, sharpness):
+    Weights.of(model.parameters, SHAPE).query_key[:] *= sharpness
     draw = np.random.default_rng(2)
     ids, scored = draw.integers(0, 9, (4, 6)), draw.random((4, 5)) < 0.8
     dense, rows = model.gradients(ids, scored)
@@ -46,7 +48,7 @@ def test_gradients_equal_finite_differences(model):
         return -replace(model, parameters=model.parameters + change).log_probabilities(ids)[scored].sum()
 
     numeric = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(model.parameters))]
-    assert np.append(dense, embeddings) == pytest.approx(numeric, abs=1e-5)
+    assert np.append(dense, embeddings) == pytest.approx(numeric, rel=1e-6, abs=1e-5)
 
 
 def test_overlapping_windows_score_each_token_once_with_the_context_of_its_own_text(model):

@@ -23,6 +23,8 @@ from zoneflow.llm.words import bounds_of, sum_runs
 _TOKENS_PER_BATCH = 4096
 # Attention scores are clipped to this size, which makes subtracting their maximum unnecessary.
 _LARGEST_SCORE = 30
+# The output matrix is kept small enough that no class's logit exceeds this, so its weight fits single precision.
+_LARGEST_LOGIT = 64
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,7 @@ class Windows(NamedTuple):
 class _Activations(NamedTuple):
     inputs: np.ndarray
     queries: np.ndarray
+    scores: np.ndarray
     attention: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
@@ -124,7 +127,7 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """For windows of ids, the natural log probability of each id but the first, given those before it."""
         state = self._forward(Weights.of(self.parameters, self.shape), ids)
-        lift = np.log(state.class_weights.take(state.target_cells) / state.normalizers)
+        lift = np.log(state.class_weights.take(state.target_cells)) - np.log(state.normalizers)
         return lift.reshape(len(ids), -1) + self.log_frequencies.take(ids[:, 1:])
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -139,8 +142,8 @@ class AttentionModel:
         inputs = weights.embeddings.take(ids[:, :-1], axis=0)
         inputs += weights.positions
         queries = (inputs.reshape(-1, width) @ weights.query_key).reshape(inputs.shape)
-        attention = queries @ _transposed(inputs)
-        np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
+        scores = queries @ _transposed(inputs)
+        attention = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores))
         attention *= np.tri(window, dtype=number)
         attention /= _row_sums(attention)
         mixed = (attention @ inputs).reshape(-1, width)
@@ -151,12 +154,13 @@ class AttentionModel:
         np.exp(class_weights, out=class_weights)
         cells = self.classes.take(ids[:, 1:]).ravel() * len(hidden) + np.arange(len(hidden))
         normalizers = self.class_shares @ class_weights
-        return _Activations(inputs, queries, attention, mixed, hidden, class_weights, normalizers, cells)
+        return _Activations(inputs, queries, scores, attention, mixed, hidden, class_weights, normalizers, cells)
 
     def gradients(self, ids: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the scored places' summed loss: flat for the dense parameters, and one row per input id."""
         weights = Weights.of(self.parameters, self.shape)
-        inputs, queries, attention, mixed, hidden, d_logits, normalizers, target_cells = self._forward(weights, ids)
+        state = self._forward(weights, ids)
+        inputs, queries, scores, attention, mixed, hidden, d_logits, normalizers, target_cells = state
         counted = scored.ravel().astype(hidden.dtype)
         d_logits *= counted / normalizers
         d_logits *= self.class_shares[:, None]
@@ -170,6 +174,7 @@ class AttentionModel:
         d_scores = d_mixed @ _transposed(inputs)
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
+        d_scores[np.abs(scores) == _LARGEST_SCORE] = 0
         d_queries = (d_scores @ inputs).reshape(hidden.shape)
         d_query_key = inputs.reshape(hidden.shape).T @ d_queries
 
@@ -201,14 +206,14 @@ class Trainer:
         self._dense, self._embeddings = np.split(self.model.parameters, [-embeddings.size])
         self._cells = np.arange(embeddings.size).reshape(embeddings.shape)
         self._mean, self._square, self._steps = np.zeros_like(self._dense), np.zeros_like(self._dense), 0
-        self._rate = rate
+        self._rate, self._output = rate, Weights.of(self.model.parameters, model.shape).output
         # A subword's gradients add up within a batch, so frequent ones take smaller steps.
         self._embedding_rates = -10 * rate / np.sqrt(1 + _TOKENS_PER_BATCH * np.exp(model.log_frequencies))
         self._random = np.random.default_rng(0)
 
     def learn(self, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Take one pass over texts, in shuffled windows that do not overlap."""
-        window = self.model.shape.window
+        window, largest_weight = self.model.shape.window, _LARGEST_LOGIT / self.model.shape.width
         windows = Windows.over(ids, bounds, self.model.end_id, window, window)
         self.tokens += len(ids) + len(bounds) - 1
         for batch, scored in windows.batches(self._random.permutation(len(windows.ids))):
@@ -222,6 +227,7 @@ class Trainer:
             self._square += 0.01 * (dense * dense - self._square)
             deviation = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-6
             self._dense -= self._rate / (1 - 0.9**self._steps) * self._mean / deviation
+            self._output.clip(-largest_weight, largest_weight, out=self._output)
 
 
 def cluster_subwords(contexts: np.ndarray, classes: int, passes: int = 15) -> np.ndarray:
