@@ -19,7 +19,7 @@ from zoneflow.llm.markup import Element, read_page
 from zoneflow.llm.queries import page_texts, read_corpus_table
 from zoneflow.llm.wrappers import from_json, generalize, pruned, to_json, wrapper_of
 
-# The first site says what its parts are, the second uses meaningless classes, and the others give no hint at all.
+# The first site says what its parts are, and the others have meaningless classes or none.
 TEMPLATES = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header>{notice}<main><article><h1>{title}</h1>{body}"
     "<div class='share-box'>{advert}</div></article><section id=comments>{comments}</section></main>"
@@ -29,6 +29,10 @@ TEMPLATES = {
     "bare": "<div>{menu}</div>{notice}<div><h1>{title}</h1><div>{body}</div></div>"
     "<div>{comments}</div><div>{terms}</div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<tr><td>{terms}</table></form>",
+    "lead": "<div><h1>Site</h1></div><div><h2>{title}</h2><p>{lead}</p><div>{rest}</div></div><div>{advert}</div>",
+    "split": "<div class=qa><h1>{title}</h1></div><div class=qb><p>{lead}</div><div class=qc>{advert}</div>"
+    "<div class=qb>{rest}</div><div class=qd><h2>Replies</h2>{replies}</div>",
+    "flat": "<div>{menu}</div><h1>{title}</h1>{body}<div>{terms}</div>",
 }
 
 
@@ -43,6 +47,9 @@ def page_of(site, number):
         notice=draw.choice(["", "<div>We use cookies</div>"]),
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        lead=paragraphs[0],
+        rest="".join(f"<p>{paragraph}" for paragraph in paragraphs[1:]),
+        replies="".join(f"<p>{prose(draw.random(), 30)}" for _ in range(draw.randint(0, 12))),
         advert=prose(draw.random(), 8),
         comments="".join(comments),
         terms=prose(0, 400),

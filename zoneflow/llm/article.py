@@ -7,7 +7,7 @@ and class names that announce furniture rule an element out, which also decides
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from zoneflow.llm.markup import HIDDEN, Text
 from zoneflow.llm.wrappers import PROSE, SLOT, Part
@@ -17,7 +17,7 @@ _FURNITURE_TAGS = {
     HIDDEN.name,
     *"aside button dialog footer head header iframe menu nav noscript select svg template".split(),
 }
-# How much more an element weighs for lying in an article or main element, and again for having the headline.
+# How much more an element weighs for lying in an article or main element, and at most for having a headline.
 _HINT_WEIGHT = 4
 # Fewer texts than this are no evidence that a slot belongs to the template.
 _MIN_OBSERVATIONS = 3
@@ -25,14 +25,20 @@ _MIN_OBSERVATIONS = 3
 
 def article_text(matched: Part) -> str:
     """The blocks of the article in page order, from a host's wrapper that was generalized with the page's own."""
-    weight, parts = max(_candidates(matched, [], None, False), key=lambda candidate: candidate[0])
-    variety = max((slot.variety() for part in parts for slot in _slots(part)), default=0)
-    texts = (text for part in parts for text in _texts(part, variety)) if weight else ()
-    return " ".join(text.value for text in sorted(texts))
+    weight, body, opening = max(_candidates(matched, [matched], [], False), key=lambda candidate: candidate[0])
+    if not weight:
+        return ""
+    variety = max((slot for part in body for slot in _slots(part)), key=_new_text).variety()
+    parts = [*(part for part in opening if not _is_constant(part, variety)), *body]
+    return " ".join(text.value for text in sorted({text for part in parts for text in _texts(part, variety)}))
+
+
+def _named(part: Part, name: str) -> list[Part]:
+    return [inner for inner in part.walk() if inner.tag.name == name]
 
 
 def _slots(part: Part) -> list[Part]:
-    return [inner for inner in part.walk() if inner.tag == SLOT]
+    return _named(part, SLOT.name)
 
 
 def _is_furniture(part: Part) -> bool:
@@ -41,8 +47,7 @@ def _is_furniture(part: Part) -> bool:
     if part.tag.name in ("html", "body", "main") or not (part.tag.names_furniture or part.tag.name == "form"):
         return False
     # Whole pages get wrapped in a form, or in a class such as "with-sidebar".
-    inside = {inner.tag.name for inner in part.walk()}
-    return "main" not in inside and not {"h1", "p"} <= inside
+    return not (_named(part, "main") or (_named(part, "h1") and _named(part, "p")))
 
 
 def _new_text(part: Part) -> float:
@@ -52,34 +57,57 @@ def _new_text(part: Part) -> float:
     return sum(_new_text(child) for child in part.children() if child.tag.name in PROSE and not _is_furniture(child))
 
 
+def _headline_strength(parts: Sequence[Part]) -> float:
+    """From 0 without a heading, or with one that never changes, to 1 for a top heading that is new on every page."""
+    ranks = {"h1": 1, "h2": 0.5}
+    headings = (part for part in parts if part.tag.name in ranks)
+    return max((ranks[part.tag.name] * slot.variety() for part in headings for slot in _slots(part)), default=0)
+
+
 def _candidates(
-    part: Part, headlines: list[Part], article: Part | None, announced: bool
-) -> Iterator[tuple[float, list[Part]]]:
-    """The weight of each container of the page, with the parts that make up the article if it is the heaviest."""
-    article = article or (part if part.tag.name == "article" else None)
+    part: Part, body: list[Part], opening: list[Part], announced: bool
+) -> Iterator[tuple[float, list[Part], list[Part]]]:
+    """The weight of each container of the page, with what makes up the article if that container is the heaviest.
+
+    The ``body`` is the article element around it, or else it and the siblings that continue it. The ``opening`` is a
+    headline before it with any prose in between.
+    """
     announced = announced or part.tag.name in ("article", "main")
     children = [child for child in part.children() if child.texts is not None and not _is_furniture(child)]
-    own_headlines = [child for child in children if child.tag.name == "h1"]
-    hints = announced + bool(own_headlines or headlines)
-    parts = [article] if article else [part] if own_headlines else [part, *headlines]
-    yield _new_text(part) / part.count * _HINT_WEIGHT**hints, parts
-    # A headline belongs to the first container after it.
+    if any(child.tag.name == "h1" for child in children):
+        opening = []
+    hints = announced + _headline_strength([*opening, *children])
+    weighed = [part] if body[0].tag.name == "article" else body
+    yield sum(_new_text(one) / one.count for one in weighed) * _HINT_WEIGHT**hints, body, opening
+
     for child in children:
-        if child.tag.name == "h1":
-            headlines = [child]
-        elif child.tag.name not in PROSE:
-            yield from _candidates(child, headlines, article, announced)
-            if any(inner.tag.name == "p" for inner in child.walk()):
-                headlines = []
+        if child.tag.name == "h1" or (child.tag.name == "h2" and not opening):
+            opening = [child]
+        elif child.tag.name in PROSE:
+            # A single block is a lead. After a run of them, the headline has already found its article.
+            opening = [*opening, child] if opening and child.count <= part.count else []
+        else:
+            is_continued = child.tag.name == "section" or (child.tag.words and child.tag.name != "article")
+            own = [other for other in children if other is child or (is_continued and _continues(other, child))]
+            yield from _candidates(child, body if body[0].tag.name == "article" else own, opening, announced)
+            # A headline, even one in a box of its own, belongs to the first container of paragraphs after it.
+            boxed = [headline for headline in _named(child, "h1") if headline.texts is not None]
+            opening = [] if _named(child, "p") else boxed or opening
+
+
+def _continues(sibling: Part, container: Part) -> bool:
+    return sibling.tag == container.tag and any(child.tag.name == "p" for child in sibling.children())
+
+
+def _is_constant(part: Part, article_variety: float) -> bool:
+    """Whether an element keeps its words while the article changes."""
+    most_variety = article_variety / _MIN_OBSERVATIONS
+    return all(slot.count >= _MIN_OBSERVATIONS and slot.variety() <= most_variety for slot in _slots(part))
 
 
-def _is_template(part: Part, article_variety: float) -> bool:
-    """Whether a box inside the article is a list of links, or has the same words while the article changes."""
+def _is_link_list(part: Part) -> bool:
     slots = _slots(part)
-    if 2 * sum(slot.link_chars for slot in slots) > sum(slot.chars for slot in slots):
-        return True
-    most_variety = article_variety / _MIN_OBSERVATIONS
-    return all(slot.count >= _MIN_OBSERVATIONS and slot.variety() <= most_variety for slot in slots)
+    return 2 * sum(slot.link_chars for slot in slots) > sum(slot.chars for slot in slots)
 
 
 def _texts(part: Part, article_variety: float) -> Iterator[Text]:
@@ -89,8 +117,8 @@ def _texts(part: Part, article_variety: float) -> Iterator[Text]:
         if child.texts is None:
             continue
         is_box = child.tag.name in ("div", "section") or (child.tag.words and child.tag.name in PROSE)
-        if child.tag.name == "header" or "header" in child.tag.words.split():
-            headlines = (inner for inner in child.walk() if inner.tag.name == "h1" and part.tag.name != "body")
-            yield from (text for headline in headlines for slot in _slots(headline) for text in slot.texts or ())
-        elif not (_is_furniture(child) or (is_box and _is_template(child, article_variety))):
+        if "header" in (child.tag.name, *child.tag.words.split()):
+            for headline in _named(child, "h1") if part.tag.name != "body" else ():
+                yield from (text for slot in _slots(headline) for text in slot.texts or ())
+        elif not (_is_furniture(child) or (is_box and (_is_link_list(child) or _is_constant(child, article_variety)))):
             yield from _texts(child, article_variety)
