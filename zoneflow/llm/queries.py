@@ -96,7 +96,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's log probability under the attention model and under word counts. A seventh are held out."""
     texts = _with_hold_out(_texts(spark, tables_dir), LANGUAGE_MODEL_HOLD_OUT)
-    return score_documents(texts, ~F.col("held_out"), bpe.BytePairCodec.load())
+    scores = score_documents(texts, ~F.col("held_out"), bpe.BytePairCodec.load())
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
