@@ -234,3 +234,11 @@ def test_only_a_stored_result_outlives_the_tables_it_was_made_from(spark, tmp_pa
     result = scratch.materialize_result(spark, lambda: scratch.materialize(spark.range(3), "step"), "result")
     assert result.count() == 3
     assert sorted(path.name[:15] for path in tmp_path.iterdir()) == ["someone else's", "zoneflow-result"]
+
+
+def test_drifted_values_that_do_not_fit_are_counted(spark, tmp_path, caplog):
+    schema = StructType.fromDDL("price string, floor int, parkingSpace struct<parkingPrice: string>")
+    rows = [("1e3", 1, {"parkingPrice": "free"}), ("on request", 2, None), ("?", 3, None), (None, None, None)]
+    write_rows(tmp_path / "2021_01_04" / "part.parquet", schema, rows)
+    assert rows_of(read_snapshots(spark, str(tmp_path)), "price") == [(None,)] * 3 + [(1000.0,)]
+    assert "{'`price`': 2, '`parkingSpace`.`parkingPrice`': 1}" in caplog.text

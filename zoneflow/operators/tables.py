@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from zoneflow.functions.rows import fingerprint, quoted, struct_to_json
 from zoneflow.session import shuffle_width
@@ -37,11 +37,15 @@ def _conformed_value(path: str, found: DataType, declared: DataType) -> str:
     return f"try_cast({path} AS {declared.simpleString()})"
 
 
-def _conformed_fields(found: StructType, declared: StructType, prefix: str = "") -> list[str]:
+def _matches(found: StructType, declared: StructType) -> list[tuple[StructField, StructField | None]]:
+    """Each declared field with the found one of its name, if there is any."""
     by_name = {**{_loose(field.name): field for field in found}, **{field.name: field for field in found}}
+    return [(field, by_name.get(field.name) or by_name.get(_loose(field.name))) for field in declared]
+
+
+def _conformed_fields(found: StructType, declared: StructType, prefix: str = "") -> list[str]:
     expressions = []
-    for field in declared:
-        match = by_name.get(field.name) or by_name.get(_loose(field.name))
+    for field, match in _matches(found, declared):
         if match is None:
             value = f"CAST(NULL AS {field.dataType.simpleString()})"
         else:
@@ -50,6 +54,28 @@ def _conformed_fields(found: StructType, declared: StructType, prefix: str = "")
     return expressions
 
 
+def _misfit_tests(found: StructType, declared: StructType, prefix: str = "") -> dict[str, Column]:
+    """For each field whose conversion can fail, whether it does."""
+    tests = {}
+    for field, match in _matches(found, declared):
+        if match is None or field.dataType in (match.dataType, StringType()):
+            continue
+        path = prefix + quoted(match.name)
+        if isinstance(match.dataType, StructType) and isinstance(field.dataType, StructType):
+            tests |= _misfit_tests(match.dataType, field.dataType, f"{path}.")
+        else:
+            tests[path] = F.col(path).isNotNull() & F.col(path).try_cast(field.dataType).isNull()
+    return tests
+
+
+def count_misfits(table: DataFrame, schema: StructType) -> dict[str, int]:
+    """How many values of each field :func:`conform` would turn into null. Only fields of a drifted type are read."""
+    if not (tests := _misfit_tests(table.schema, schema)):
+        return {}
+    counts = table.agg(*map(F.count_if, tests.values())).first()
+    return {path: count for path, count in zip(tests, counts, strict=True) if count}
+
+
 def conform(table: DataFrame, schema: StructType) -> DataFrame:
     """Give a table exactly the declared columns, order and types.
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from zoneflow.operators.tables import summary_table, union_conformed
+from zoneflow.concurrency import run_together
+from zoneflow.operators.tables import count_misfits, summary_table, union_conformed
 from zoneflow.schemas import ADVERT, TEXT
 from zoneflow.sources import files
 
+log = logging.getLogger(__name__)
+
 _DATED_NAME = re.compile(r"([0-9]{4})_([0-9]{2})_([0-9]{2})")
 
 
@@ -45,16 +50,22 @@ def read_drifting(spark: SparkSession, folders: Sequence[str], schema: StructTyp
 
     Spark cannot read conflicting types in one scan, and a scan per folder makes the plan grow with the calendar.
     Folders that share a physical layout are therefore scanned together. ``derived`` adds columns at the scan, where
-    file metadata is still in reach.
+    file metadata is still in reach. Values that do not fit their declared type become null, with a warning that
+    counts them.
     """
     by_layout = defaultdict(list)
-    for folder in folders:
-        if layout := files.parquet_layout(spark, folder):
+    layouts = run_together(spark, [partial(files.parquet_layout, spark, folder) for folder in folders])
+    for folder, layout in zip(folders, layouts, strict=True):
+        if layout:
             by_layout[layout].append(files.literal(folder))
     if not by_layout:
         return summary_table(spark, [], schema)
     reader = spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    return union_conformed([reader.parquet(*group).withColumns(derived) for group in by_layout.values()], schema)
+    scans = {group[0]: reader.parquet(*group).withColumns(derived) for group in by_layout.values()}
+    for folder, scan in scans.items():
+        if misfits := count_misfits(scan, schema):
+            log.warning("Values of the wrong type are read as null in the folders like %s: %s", folder, misfits)
+    return union_conformed(list(scans.values()), schema)
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: StructType = ADVERT) -> DataFrame:
