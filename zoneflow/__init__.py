@@ -1,3 +1,3 @@
 """Reconciled housing tables, indicators and models on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
