@@ -18,6 +18,7 @@ from zoneflow.schemas import INT, LONG, struct_of
 from zoneflow.session import rows_per_task, shuffle_width
 
 _SLICES_PER_PARTITION = 4
+_SMALL_FAN_OUT = 16
 _SALT_COLUMNS = ("_key", "_salt")
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -78,13 +79,16 @@ def join_salted(
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join that splits a key between tasks by the number of its pairs, which adaptive execution overlooks."""
+    """An inner join that splits a key between tasks by the number of its pairs, which adaptive execution overlooks.
+
+    While ``right`` has few rows per key, the pairs are in proportion to the rows of ``left`` and need not be counted.
+    """
+    if right.groupBy(*on).count().agg(F.max("count") <= _SMALL_FAN_OUT).first()[0]:
+        return left.join(right, list(on))
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
     pairs = sides.groupBy(*on).agg((F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))).alias("count"))
-    if not (hot_keys := _hot_keys(pairs, on)):
-        return left.join(right, list(on))
     keys = [*_SALT_COLUMNS, *on]
-    salted = _salted(left, right, on, hot_keys, F.xxhash64(*map(quoted, left.columns)))
+    salted = _salted(left, right, on, _hot_keys(pairs, on), F.xxhash64(*map(quoted, left.columns)))
     left, right = (side.repartition(shuffle_width(left.sparkSession), *keys) for side in salted)
     return left.join(right.hint("merge"), keys).drop(*_SALT_COLUMNS)
 
@@ -118,6 +122,8 @@ def _hot_keys(counted: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """
     spark = counted.sparkSession
     sizes = counted.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("count").alias("size"))
-    even_share = sizes.agg(F.sum("size") / (_SLICES_PER_PARTITION * shuffle_width(spark))).scalar()
-    slices = F.ceil(F.col("size") / F.greatest(even_share, F.lit(rows_per_task(spark))))
-    return dict(sizes.select("_key", slices.alias("slices")).where(F.col("slices") > 1).collect())
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
+    slice_size = max(rows_per_task(spark), total / (_SLICES_PER_PARTITION * shuffle_width(spark)))
+    if largest <= slice_size:
+        return {}
+    return dict(sizes.where(F.col("size") > slice_size).select("_key", F.ceil(F.col("size") / slice_size)).collect())
