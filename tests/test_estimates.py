@@ -118,12 +118,14 @@ def test_discovered_places_agree_with_the_curated_lookups(discovered, medium_tab
     assert not found.duplicated(["place_level", "spelling", "place_id"]).any()
     # A spelling stands for several places exactly where the office has several codes for one name.
     namesakes = run_sql(
-        """SELECT nom_barri FROM price_measures WHERE nom_barri NOT IN ('', 'NA')
-        GROUP BY ALL HAVING count(DISTINCT try_cast(codi_barri AS INT)) > 1""",
+        """SELECT place_level, spelling FROM (
+            SELECT 'district' AS place_level, nom_districte AS spelling, codi_districte AS code FROM price_measures
+            UNION SELECT 'neighborhood', nom_barri, codi_barri FROM price_measures
+        ) WHERE spelling NOT IN ('', 'NA') GROUP BY ALL HAVING count(DISTINCT try_cast(code AS INT)) > 1""",
         medium_tables,
-    )["nom_barri"].to_pylist()
+    ).to_pandas()
     repeated = found[found.duplicated(["place_level", "spelling"], keep=False)]
-    assert set(repeated.place_id) == set(found.place_id[found.spelling.isin(namesakes) & found.parent_id.notna()])
+    assert set(repeated.place_id) == set(found.merge(namesakes).place_id)
     both = found.merge(curated)
 
     def pairs(*keys):
