@@ -34,7 +34,7 @@ def drop_shared_lines(
     whole = F.coalesce(F.col(text), F.lit(""))
     row = F.struct(F.col(key).alias("document"), F.xxhash64(whole).alias("version"))
     lines = F.split(whole, "\n")
-    hashed = _hashed_lines(documents.select(row.alias("row"), F.posexplode(lines).alias("position", "line")), min_length)
+    hashed = _hashed_lines(documents.select(row.alias("row"), lines.alias("lines")), min_length)
     losses = materialize_result(documents.sparkSession, lambda: _lost_positions(hashed, min_documents), "lost-lines")
 
     row_name, lost_name = unused_name(documents, "row"), unused_name(documents, "lost")
@@ -44,8 +44,9 @@ def drop_shared_lines(
     return with_fields(joined, _reassembled(lines, F.coalesce(lost_name, F.array()), text)).drop(row_name, lost_name)
 
 
-def _hashed_lines(lines: DataFrame, min_length: int) -> DataFrame:
+def _hashed_lines(rows: DataFrame, min_length: int) -> DataFrame:
     """The ``row``, ``position`` and hashes of each line that is long enough to be dropped."""
+    lines = rows.select("row", F.posexplode_outer("lines").alias("position", "line"))
     trimmed = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
     line = F.col("line")
     # On ASCII both branches agree, and the first is many times faster.
