@@ -96,7 +96,7 @@ def base_scores(texts, training):
 @pytest.mark.usefixtures("as_if_huge")
 def test_odd_rows_with_most_words_beyond_the_frequent_ones(spark, codec):
     texts = [*ODD_TEXTS, "ONE One İ É é", "unseen one é " + prose(5, 30), None]
-    names = ("row", "ids", "frequent", "rare", "trains", "word", "count")
+    names = ("row", "ids", "frequent", "rare", "trains", "tokens", "word", "count")
     table = with_clashing_columns(documents(spark, texts), *names, "score", "n_tokens")
     training = F.when(F.col("doc_id") < len(texts) - 2, True)
     result = score_documents(table, training, codec, max_frequent_words=20)

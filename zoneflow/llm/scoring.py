@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.llm.attention import Architecture, AttentionModel, Trainer, cluster_subwords
 from zoneflow.llm.bpe import ENCODING_SLICE_SIZE, BytePairCodec
-from zoneflow.llm.tasks import in_slices, sliced_udf, sum_over_partitions, text_of, unused_name
-from zoneflow.llm.unigram import count_words
+from zoneflow.llm.tasks import in_slices, sliced_udf, struct_array, sum_over_partitions, text_of, unused_name
+from zoneflow.llm.unigram import FrequentWords, count_words
 from zoneflow.llm.words import binary_array, bytes_of
 from zoneflow.sources.scratch import materialize, materialize_result
 
@@ -49,25 +49,21 @@ def score_documents(
     is answered, and repeated rows count as often as they occur. An empty table stays empty. Other columns are passed
     on, unless a result has their name.
     """
-    row, ids, frequent, rare = (unused_name(documents, stem) for stem in ("row", "ids", "frequent", "rare"))
+    row, trains, tokens, rare = (unused_name(documents, stem) for stem in ("row", "trains", "tokens", "rare"))
+    ids, frequent = F.col(tokens)["ids"], F.col(tokens)["frequent"]
     id_type = np.min_scalar_type(codec.size - 1)
 
     def build() -> DataFrame:
         counts = count_words(documents.where(training), max_frequent_words, text)
-        trains = unused_name(documents, "trains")
-        working = {
-            row: F.monotonically_increasing_id(),
-            trains: training,
-            ids: _packed_ids(text, codec, id_type),
-            frequent: counts.frequent_part(text),
-        }
+        tokenized = _tokenized(text, codec, id_type, counts.frequent)
+        working = {row: F.monotonically_increasing_id(), trains: training, tokens: tokenized}
         encoded = materialize(documents.withColumns(working).drop(text), "encoded")
-        model = train_model(encoded.where(F.col(trains)).select(F.col(ids).alias("ids")), codec, shape, id_type)
+        model = train_model(encoded.where(F.col(trains)).select(ids.alias("ids")), codec, shape, id_type)
 
         score = sliced_udf(lambda packed: pa.array(model.score(*_unpacked(packed, id_type))), "double")
-        scored = encoded.withColumns({"score": score(ids), frequent: F.col(frequent).dropFields("others")})
+        scored = encoded.withColumns({"score": score(ids), tokens: F.col(tokens).dropFields("ids", "frequent.others")})
         joined = scored.join(counts.rare_part(encoded, row, frequent).toDF(row, rare), row, "left")
-        return joined.withColumns(counts.scores(F.col(frequent), F.col(rare))).drop(*working, rare)
+        return joined.withColumns(counts.scores(frequent, F.col(rare))).drop(*working, rare)
 
     return materialize_result(documents.sparkSession, build, "scores")
 
@@ -103,14 +99,18 @@ def _train_phase(texts: DataFrame, model: AttentionModel, rate: float, id_type:
     return replace(model, parameters=(model.parameters + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
-def _packed_ids(text: str, codec: BytePairCodec, id_type: np.dtype) -> Column:
-    """A text's ids as bytes, which Spark moves far faster than arrays."""
+def _tokenized(text: str, codec: BytePairCodec, id_type: np.dtype, frequent: FrequentWords) -> Column:
+    """A text's ``ids`` as bytes, which Spark moves far faster than arrays, and the part of its ``frequent`` words.
 
-    def packed(texts: pa.Array) -> pa.Array:
+    They come from one function, because each further one would cost every task another Python process.
+    """
+
+    def both(texts: pa.Array) -> pa.StructArray:
         ids = codec.encode(texts)
-        return binary_array(ids.values.to_numpy().astype(id_type), ids.offsets.to_numpy())
+        packed = binary_array(ids.values.to_numpy().astype(id_type), ids.offsets.to_numpy())
+        return struct_array(ids=packed, frequent=frequent.part_of(texts))
 
-    return sliced_udf(packed, "binary", ENCODING_SLICE_SIZE)(text_of(text))
+    return sliced_udf(both, f"ids binary, frequent {frequent.PART_TYPE}", ENCODING_SLICE_SIZE)(text_of(text))
 
 
 def _unpacked(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.llm.tasks import collect_arrays, in_slices, list_array, sliced_udf, struct_array, text_of
+from zoneflow.llm.tasks import collect_arrays, in_slices, list_array, struct_array, text_of
 from zoneflow.llm.words import Words, hash_strings, split_words, sum_runs
 from zoneflow.operators.joins import join_lookup
 from zoneflow.sources.scratch import materialize
@@ -26,36 +26,40 @@ _SLICE_SIZE = 4 << 20
 _END = 0
 
 
+@dataclass(frozen=True)
+class FrequentWords:
+    """The ``hashes`` of the most frequent words, and log10(count + 1) for each, followed by a 0 for all other words."""
+
+    hashes: pd.Index
+    logs: np.ndarray
+
+    PART_TYPE = "struct<n_tokens: long, n_known: long, log_counts: double, others: array<long>>"
+
+    def part_of(self, texts: pa.Array) -> pa.StructArray:
+        """For each text, its ``n_tokens``, what its frequent tokens contribute, and the ``others`` as hashes."""
+        words, hashes = _tokens(texts)
+        places = self.hashes.get_indexer(hashes).take(words.codes)
+        others = np.flatnonzero(places < 0)
+        return struct_array(
+            n_tokens=words.counts(),
+            n_known=sum_runs(places >= 0, words.bounds),
+            log_counts=sum_runs(self.logs.take(places), words.bounds),
+            others=list_array(hashes[words.codes[others]], np.searchsorted(others, words.bounds)),
+        )
+
+
 @dataclass(frozen=True)
 class WordCounts:
     """The number of ``tokens`` and of ``distinct`` ones, and their counts: ``frequent`` in memory, ``rare`` stored."""
 
     tokens: int
     distinct: int
-    frequent: pd.Series
+    frequent: FrequentWords
     rare: DataFrame
 
-    def frequent_part(self, text: str) -> Column:
-        """A struct with a text's ``n_tokens``, what its frequent tokens contribute, and the ``others`` as hashes."""
-        index, logs = self.frequent.index, np.append(np.log10(self.frequent.to_numpy() + 1), 0)
-
-        def look_up(texts: pa.Array) -> pa.StructArray:
-            words, hashes = _tokens(texts)
-            places = index.get_indexer(hashes).take(words.codes)
-            others = np.flatnonzero(places < 0)
-            return struct_array(
-                n_tokens=words.counts(),
-                n_known=sum_runs(places >= 0, words.bounds),
-                log_counts=sum_runs(logs.take(places), words.bounds),
-                others=list_array(hashes[words.codes[others]], np.searchsorted(others, words.bounds)),
-            )
-
-        fields = "n_tokens long, n_known long, log_counts double, others array<long>"
-        return sliced_udf(look_up, fields, _SLICE_SIZE)(text_of(text))
-
-    def rare_part(self, parts: DataFrame, row: str, part: str) -> DataFrame:
-        """For each unique ``row`` whose :meth:`frequent_part` names counted ``others``, a struct of what they add."""
-        occurrences = parts.select(F.col(row).alias("row"), F.explode(F.col(part)["others"]).alias("word"))
+    def rare_part(self, parts: DataFrame, row: str, part: Column) -> DataFrame:
+        """For each unique ``row`` whose frequent ``part`` names counted ``others``, a struct of what they add."""
+        occurrences = parts.select(F.col(row).alias("row"), F.explode(part["others"]).alias("word"))
         added = F.struct(F.count("*").alias("n_known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
         return join_lookup(occurrences, self.rare, ["word"]).groupBy("row").agg(added)
 
@@ -79,8 +83,8 @@ def count_words(documents: DataFrame, max_frequent: int = 1 << 19, text: str = "
     falling = np.argsort(-sizes)
     largest_rare = int(sizes[falling][np.cumsum(words[falling]) > max_frequent].max(initial=0))
     hashes, frequencies = collect_arrays(counts.where(F.col("count") > largest_rare))
-    rare = counts.where(F.col("count") <= largest_rare)
-    return WordCounts(int(sizes @ words), int(words.sum()), pd.Series(frequencies, hashes), rare)
+    frequent = FrequentWords(pd.Index(hashes), np.append(np.log10(frequencies + 1), 0))
+    return WordCounts(int(sizes @ words), int(words.sum()), frequent, counts.where(F.col("count") <= largest_rare))
 
 
 def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
