@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from zoneflow.llm.words import bounds_of, sum_runs
 
-_TOKENS_PER_BATCH = 4096
+# Few enough that a batch stays in the processor's cache, and most products within BLAS's routines for small matrices.
+_TOKENS_PER_BATCH = 3840
 # Attention scores are clipped to this size, which makes subtracting their maximum unnecessary.
 _LARGEST_SCORE = 30
 # The output matrix is kept small enough that no class's logit exceeds this, so its weight fits single precision.
@@ -37,8 +39,8 @@ class Architecture:
     classes: int = 32
 
     def __post_init__(self) -> None:
-        if not 0 < self.stride <= self.window:
-            raise ValueError("The stride must be between 1 and the window")
+        if self.width % 2 or not 0 < self.stride <= self.window:
+            raise ValueError("The width must be even, and the stride between 1 and the window")
 
 
 class Weights(NamedTuple):
@@ -53,8 +55,9 @@ class Weights(NamedTuple):
     @classmethod
     def of(cls, flat: np.ndarray, shape: Architecture) -> Weights:
         """Cut a vector into the matrices."""
-        rows = np.cumsum([shape.window, shape.width, shape.width, shape.classes])
-        return cls(*np.split(flat.reshape(-1, shape.width), rows))
+        rows = flat.reshape(-1, shape.width)
+        cuts = [0, *accumulate([shape.window, shape.width, shape.width, shape.classes]), len(rows)]
+        return cls(*(rows[start:stop] for start, stop in pairwise(cuts)))
 
 
 class Windows(NamedTuple):
@@ -92,6 +95,7 @@ class Windows(NamedTuple):
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     scores: np.ndarray
     attention: np.ndarray
@@ -111,6 +115,7 @@ class AttentionModel:
     classes: np.ndarray
     class_shares: np.ndarray
     log_frequencies: np.ndarray
+    causal_mask: np.ndarray
     parameters: np.ndarray
 
     @classmethod
@@ -122,7 +127,8 @@ class AttentionModel:
         embeddings = random.normal(0, 0.5, (shape.classes, shape.width))[classes]
         parameters = np.vstack([dense, np.zeros((shape.classes, shape.width)), embeddings]).ravel()
         shares = np.bincount(classes, frequencies, shape.classes)
-        return cls(shape, end_id, classes, *(x.astype(np.float32) for x in (shares, np.log(frequencies), parameters)))
+        tables = (shares, np.log(frequencies), np.tri(shape.window), parameters)
+        return cls(shape, end_id, classes, *(table.astype(np.float32) for table in tables))
 
     def log_probabilities(self, ids: np.ndarray) -> np.ndarray:
         """For windows of ids, the natural log probability of each id but the first, given those before it."""
@@ -138,13 +144,14 @@ class AttentionModel:
         return sum_runs(np.concatenate(sums), windows.bounds) / np.log(10)
 
     def _forward(self, weights: Weights, ids: np.ndarray) -> _Activations:
-        window, width, number = self.shape.window, self.shape.width, self.parameters.dtype
+        width = self.shape.width
         inputs = weights.embeddings.take(ids[:, :-1], axis=0)
         inputs += weights.positions
         queries = (inputs.reshape(-1, width) @ weights.query_key).reshape(inputs.shape)
-        scores = queries @ _transposed(inputs)
+        keys = _transposed(inputs)
+        scores = queries @ keys
         attention = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores))
-        attention *= np.tri(window, dtype=number)
+        attention *= self.causal_mask
         attention /= _row_sums(attention)
         mixed = (attention @ inputs).reshape(-1, width)
         hidden = mixed @ weights.value
@@ -154,13 +161,13 @@ class AttentionModel:
         np.exp(class_weights, out=class_weights)
         cells = self.classes.take(ids[:, 1:]).ravel() * len(hidden) + np.arange(len(hidden))
         normalizers = self.class_shares @ class_weights
-        return _Activations(inputs, queries, scores, attention, mixed, hidden, class_weights, normalizers, cells)
+        return _Activations(inputs, keys, queries, scores, attention, mixed, hidden, class_weights, normalizers, cells)
 
     def gradients(self, ids: np.ndarray, scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the scored places' summed loss: flat for the dense parameters, and one row per input id."""
         weights = Weights.of(self.parameters, self.shape)
         state = self._forward(weights, ids)
-        inputs, queries, scores, attention, mixed, hidden, d_logits, normalizers, target_cells = state
+        inputs, keys, queries, scores, attention, mixed, hidden, d_logits, normalizers, target_cells = state
         counted = scored.ravel().astype(hidden.dtype)
         d_logits *= counted / normalizers
         d_logits *= self.class_shares[:, None]
@@ -171,7 +178,7 @@ class AttentionModel:
         d_inputs *= 1 - np.square(hidden, out=hidden)
         d_value = mixed.T @ d_inputs
         d_mixed = (d_inputs @ _transposed(weights.value)).reshape(inputs.shape)
-        d_scores = d_mixed @ _transposed(inputs)
+        d_scores = d_mixed @ keys
         d_scores -= _row_sums(d_scores * attention)
         d_scores *= attention
         d_scores[np.abs(scores) == _LARGEST_SCORE] = 0
@@ -202,11 +209,13 @@ class Trainer:
     def __init__(self, model: AttentionModel, rate: float) -> None:
         self.model = replace(model, parameters=model.parameters.copy())
         self.tokens = 0
-        embeddings = Weights.of(self.model.parameters, model.shape).embeddings
-        self._dense, self._embeddings = np.split(self.model.parameters, [-embeddings.size])
-        self._cells = np.arange(embeddings.size).reshape(embeddings.shape)
+        *_, self._output, embeddings = Weights.of(self.model.parameters, model.shape)
+        self._dense = self.model.parameters[: -embeddings.size]
+        # Scattered additions cost by the element, so the embeddings are updated two numbers at a time, as complex ones.
+        self._pairs = embeddings.ravel().view(np.complex64)
+        self._cells = np.arange(len(self._pairs)).reshape(len(embeddings), -1)
         self._mean, self._square, self._steps = np.zeros_like(self._dense), np.zeros_like(self._dense), 0
-        self._rate, self._output = rate, Weights.of(self.model.parameters, model.shape).output
+        self._rate = rate
         # A subword's gradients add up within a batch, so frequent ones take smaller steps.
         self._embedding_rates = -10 * rate / np.sqrt(1 + _TOKENS_PER_BATCH * np.exp(model.log_frequencies))
         self._random = np.random.default_rng(0)
@@ -221,7 +230,7 @@ class Trainer:
             inputs = batch[:, :-1].ravel()
             rows.clip(-1, 1, out=rows)
             rows *= self._embedding_rates.take(inputs)[:, None]
-            np.add.at(self._embeddings, self._cells.take(inputs, axis=0).ravel(), rows.ravel())
+            np.add.at(self._pairs, self._cells.take(inputs, axis=0).ravel(), rows.ravel().view(np.complex64))
             self._steps += 1
             self._mean += 0.1 * (dense - self._mean)
             self._square += 0.01 * (dense * dense - self._square)
