@@ -31,11 +31,11 @@ def labelled(spark, label, texts_by_label):
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
-    ordinary = [sprinkled(seed, "get", "lost", "blob") for seed in range(400)]
+    ordinary = [sprinkled(seed, "get", "lost", "zorpington" if seed < 9 else "blob") for seed in range(400)]
     insults = ["blobhead"] * 30 + ["get lost"] * 30 + [f"zorp{number}" for number in range(30)]
     toxic = [sprinkled(1000 + seed, insult) for seed, insult in enumerate(insults)]
     copies = [sprinkled(2000, "blobhead", "bystander")] * 50
-    return fit_toxicity(*labelled(spark, "toxic", {0: ordinary, 1: toxic + copies}), ToxicitySettings(max_words=200))
+    return fit_toxicity(*labelled(spark, "toxic", {0: ordinary, 1: toxic + copies}), ToxicitySettings(max_words=250))
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,7 @@ def quality(spark):
 
 def test_toxic_words_phrases_and_variants_are_caught_but_their_bystanders_are_not(spark, toxicity):
     phrases = {"BLOBHEAD!": 1, "get lost": 1, "zorpish": 1, "lost get": 0, "blob": 0, "bystander": 0, "unheard": 0}
+    phrases["zorpington"] = 0
     table = documents(spark, [sprinkled(3000, phrase) for phrase in phrases])
     assert rows_of(score_toxicity(table, toxicity), "doc_id", "predicted") == list(enumerate(phrases.values()))
     assert rows_of(drop_toxic(table, toxicity)) == rows_of(table.where("doc_id >= 3"))

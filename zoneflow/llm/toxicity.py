@@ -16,7 +16,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,7 @@ _BOUNDARY = 0
 _STEM_LENGTH = 4
 _COUNTING_SLICE_SIZE = 4 << 20
 _CLASSES = ("ordinary", "toxic")
+_CONTINUATIONS = ("ordinary_continuations", "toxic_continuations")
 _PAIR_COLUMNS = ["previous", "word", "stem", *_CLASSES, "contexts"]
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
@@ -81,7 +81,7 @@ class BigramModels:
         """The mean log-likelihood of each text's tokens, its end included, in each class."""
         words, *ids = _tokens(texts)
         by_word, by_stem = find(self.word_ids, np.concatenate(ids)).reshape(2, -1)
-        stream, bounds = _stream(words, np.minimum(by_word, by_stem))
+        stream, bounds = _stream(words, np.where(by_word < len(self.word_ids), by_word, by_stem))
         logs = np.log(self.chances(stream[:-1], stream[1:]))
         return np.array([sum_runs(of_class, bounds) for of_class in logs]) / np.diff(bounds)
 
@@ -192,40 +192,49 @@ def _preference(counts: list[Column], totals: list[int], min_odds: float, contex
     return F.greatest(_evidence(own[0], counts[1], min_odds * odds), _evidence(own[1], counts[0], min_odds / odds))
 
 
-def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> BigramModels:
-    """Reduce the counts of all pairs to the bounded tables of the two models."""
-    token_sums = [F.sum(name).alias(name) for name in _CLASSES]
-    pair_sums = [F.count_if(F.col(name) > 0).alias(f"{name}_pairs") for name in _CLASSES]
-    totals = list(pairs.agg(*token_sums, *pair_sums).fillna(0).first())
-    preference = partial(_preference, min_odds=settings.min_odds)
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in (*_CLASSES, *_CONTINUATIONS)]
+
 
-    continuations = [F.col(f"{name}_pairs") for name in _CLASSES]
-    is_marked = preference(continuations, totals[2:]) >= settings.min_evidence
+def _vocabulary(pairs: DataFrame, continuation_totals: list[int], settings: ToxicitySettings) -> DataFrame:
+    """The ``id``, the four counts and the mark of the words and stems that the model keeps: marked, then commonest."""
+    continuations = list(map(F.col, _CONTINUATIONS))
+    is_marked = _preference(continuations, continuation_totals, settings.min_odds) >= settings.min_evidence
     commonest = sum(continuations).desc()
-    sums = [F.sum(name).alias(name) for name in (*_CLASSES, *(f"{name}_pairs" for name in _CLASSES))]
-    variants = pairs.groupBy("word", "stem").agg(*token_sums, *pair_sums)
     # A word that is frequent enough to speak for itself neither borrows from its stem nor lends to it.
     is_rare = ~is_marked & (sum(continuations) < settings.min_contexts)
-    variants = variants.withColumn("stem", F.when(is_rare, F.col("stem")))
-    stems = variants.dropna().groupBy("stem").agg(*sums).where(is_marked).orderBy(commonest, "stem")
+    words = pairs.groupBy("word", "stem").agg(*_sums()).withColumn("stem", F.when(is_rare, F.col("stem")))
+    stems = words.dropna().groupBy("stem").agg(*_sums()).where(is_marked).orderBy(commonest, "stem")
     stems = stems.limit(settings.max_words).select("stem", F.col("stem").alias("marked_stem"))
-    stemmed = variants.join(F.broadcast(stems), "stem", "left")
-    words = stemmed.groupBy(F.coalesce("marked_stem", "word").alias("id")).agg(*sums)
-    words = words.withColumn("marked", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
-    ids, *counts, marked = collect_arrays(words)
+    stemmed = words.join(F.broadcast(stems), "stem", "left")
+    entries = stemmed.groupBy(F.coalesce("marked_stem", "word").alias("id")).agg(*_sums())
+    return entries.withColumn("marked", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
+
+
+def _marked_pairs(pairs: DataFrame, token_totals: list[int], settings: ToxicitySettings) -> DataFrame:
+    """The two words and two counts of the pairs for which the evidence is strongest."""
+    evidence = _preference(list(map(F.col, _CLASSES)), token_totals, settings.min_odds, F.col("contexts"))
+    marked = pairs.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "previous", "word")
+    return marked.limit(settings.max_pairs).select("previous", "word", *_CLASSES)
+
+
+def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> BigramModels:
+    """Reduce the counts of all pairs to the bounded tables of the two models."""
+    seen = [(F.col(name) > 0).cast("long") for name in _CLASSES]
+    pairs = pairs.withColumns(dict(zip(_CONTINUATIONS, seen, strict=True)))
+    totals = list(pairs.agg(*_sums()).fillna(0).first())
+    ids, *counts, marked = collect_arrays(_vocabulary(pairs, totals[2:], settings))
     # The rare word takes whatever the vocabulary leaves of each total.
-    counts = np.column_stack([counts, np.subtract(totals, np.sum(counts, axis=1))])
+    tokens, continuations = np.split(np.column_stack([counts, np.subtract(totals, np.sum(counts, axis=1))]), 2)
 
-    evidence = preference([F.col(name) for name in _CLASSES], totals[:2], contexts=F.col("contexts"))
-    chosen = pairs.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "previous", "word")
-    previous, following, *pair_counts = collect_arrays(chosen.limit(settings.max_pairs).drop("stem", "contexts"))
+    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, totals[:2], settings))
     previous, following = find(ids, previous), find(ids, following)
     known = np.maximum(previous, following) < len(ids)
     previous, following = previous[known], following[known]
-    kept = np.maximum(np.array(pair_counts)[:, known] - settings.discount, 0) / np.maximum(counts[:2, previous], 1)
+    kept = np.maximum(np.array(pair_counts)[:, known] - settings.discount, 0) / np.maximum(tokens[:, previous], 1)
     return BigramModels(
         word_ids=ids,
-        word_chances=_continuation_chances(counts[2:], np.append(marked, False), settings.discount),
+        word_chances=_continuation_chances(continuations, np.append(marked, False), settings.discount),
         backoffs=np.array([1 - np.bincount(previous, of_class, len(ids) + 1) for of_class in kept]),
         pair_keys=previous * (len(ids) + 1) + following,
         pair_chances=np.column_stack([kept, [0, 0]]),
