@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, assert_passed_on, documents, with_clashing_columns
 from tests.support import frame, rows_of
-from zoneflow.llm.bpe import BytePairCodec, decode, encode
+from zoneflow.llm.bpe import BytePairCodec, decode, encode, round_trip
 from zoneflow.llm.merges import MergeTable
 from zoneflow.llm.queries import bpe_round_trip_digests, read_corpus_table
 from zoneflow.llm.words import bounds_of
@@ -79,6 +79,7 @@ def test_odd_rows_and_other_columns(spark, codec, tokenizer):
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in ODD_TEXTS]
     rows = [(number, ids, tokenizer.decode(ids)) for number, ids in enumerate(expected)]
     assert rows_of(result, "doc_id", "ids", "decoded") == rows
+    assert rows_of(round_trip(table, codec), "doc_id", "ids", "decoded") == rows
     assert decode(encode(table.limit(0), codec), codec).collect() == []
 
 

@@ -16,12 +16,12 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from zoneflow.llm.merges import MergeTable
-from zoneflow.llm.tasks import list_array, sliced_udf, text_of
+from zoneflow.llm.tasks import list_array, sliced_udf, struct_array, text_of, with_fields
 from zoneflow.llm.words import binary_array, bounds_of, bytes_of, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -178,18 +178,13 @@ def _concatenated(lists: pa.ListArray, codes: np.ndarray, bounds: np.ndarray) ->
     return list_array(taken.values, taken.offsets.to_numpy()[bounds])
 
 
-def token_ids(text: str | Column, codec: BytePairCodec) -> Column:
-    """The ids of a whole text, as an array. Special tokens that the text spells out are recognized; none is added."""
-    return sliced_udf(codec.encode, "array<int>", ENCODING_SLICE_SIZE)(text_of(text))
-
-
 def encode(documents: DataFrame, codec: BytePairCodec, text: str = "text", output: str = "ids") -> DataFrame:
-    """Add the ids of each text, of any length, without truncation or padding.
+    """Add the ids of each whole text. Special tokens that it spells out are recognized, and none is added.
 
     A null or empty text has no ids. Every row is answered, repeated rows alike, and an empty table stays empty. Other
     columns are passed on, except one that is named like ``output``.
     """
-    return documents.withColumn(output, token_ids(text, codec))
+    return documents.withColumn(output, sliced_udf(codec.encode, "array<int>", ENCODING_SLICE_SIZE)(text_of(text)))
 
 
 def decode(encoded: DataFrame, codec: BytePairCodec, ids: str = "ids", output: str = "decoded") -> DataFrame:
@@ -199,3 +194,14 @@ def decode(encoded: DataFrame, codec: BytePairCodec, ids: str = "ids", output: s
     as by :func:`encode`.
     """
     return encoded.withColumn(output, sliced_udf(codec.decode, "string")(F.col(ids)))
+
+
+def round_trip(documents: DataFrame, codec: BytePairCodec, text: str = "text") -> DataFrame:
+    """Add the ``ids`` of :func:`encode` and their ``decoded`` text, with one Python process per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        ids = codec.encode(texts)
+        return struct_array(ids=ids, decoded=codec.decode(ids))
+
+    there_and_back = sliced_udf(both, "ids array<int>, decoded string", ENCODING_SLICE_SIZE)
+    return with_fields(documents, there_and_back(text_of(text)))

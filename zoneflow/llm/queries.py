@@ -56,8 +56,7 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    codec = bpe.BytePairCodec.load()
-    return bpe.decode(bpe.encode(_texts(spark, tables_dir), codec), codec).select(
+    return bpe.round_trip(_texts(spark, tables_dir), bpe.BytePairCodec.load()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
