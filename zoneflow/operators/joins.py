@@ -83,6 +83,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
     While ``right`` has few rows per key, the pairs are in proportion to the rows of ``left`` and need not be counted.
     """
+    right = right.dropna(subset=list(on))
     if right.groupBy(*on).count().agg(F.max("count") <= _SMALL_FAN_OUT).first()[0]:
         return left.join(right, list(on))
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
