@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import (
@@ -16,6 +17,8 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import frame, rows_of
+from zoneflow.llm import jaccard
+from zoneflow.llm.cores import in_core, majority_ngrams
 from zoneflow.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from zoneflow.llm.minhash import Banding
 from zoneflow.llm.queries import near_duplicate_classes
@@ -66,6 +69,40 @@ def test_a_large_family_a_chain_and_pairs_at_the_threshold_in_small_blocks(spark
     assert rows_of(jaccard_join(documents(spark, texts), JaccardSettings(block_texts=16))) == all_pairs(texts)
 
 
+def test_a_core_ends_exactly_where_two_of_its_texts_could_fall_below_the_threshold():
+    original = numbered_words(0, 40)
+    centre = majority_ngrams(pa.array([f"{original} one one one", f"{original} two", "other words"]), 1)
+    texts = pa.array([*(numbered_words(0, stop) for stop in (35, 36, 40, 45, 46)), ""])
+    assert len(centre) == 40 and in_core(texts, centre, 1, 0.8).tolist() == [False, True, True, True, False, False]
+    assert not in_core(texts, centre[:0], 1, 0.8).any()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_neighboring_cores_with_copies_and_strays_count_every_link_once(spark):
+    draw, texts = random.Random(2), []
+    for start in (0, 14, 28, 500):
+        for number in range(60):
+            words = numbered_words(start, start + 150).split()
+            for place in draw.sample(range(150), draw.choice([1, 1, 1, 2, 3, 5])):
+                words[place] = f"edit{number}"
+            texts += [" ".join(words)] * draw.choice([1, 1, 3])
+    draw.shuffle(texts)
+    assert rows_of(jaccard_join(documents(spark, texts), JaccardSettings(block_texts=12))) == all_pairs(texts)
+
+
+def test_a_close_family_of_many_blocks_is_never_compared_in_pairs(spark, monkeypatch):
+    sent, tiles = [], jaccard._tiles
+
+    def counted_tiles(*arguments):
+        sent.append((result := tiles(*arguments)).count())
+        return result
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    family = documents(spark, [f"{prose(5, 100)} visitor {number}" for number in range(1000)])
+    classes = jaccard_join(family, JaccardSettings(block_texts=25))
+    assert rows_of(classes) == [(number, 0, 999) for number in range(1000)] and sent == [0]
+
+
 def test_repeated_and_missing_keys_and_other_columns(spark):
     text = prose(4, 100)
     rows = [(5, text), (5, text), (7, text + " more"), (8, "one version"), (8, "another"), (None, text), (None, None)]

@@ -3,13 +3,16 @@
 1. Equal texts are collapsed, so a mass of copies costs as much as one text.
 2. Only ids are shuffled on the band hashes. Buckets that have the same smallest id form one *group*, so a text travels
    once per group instead of once per band.
-3. A large group is dealt into blocks of bounded size. A task compares two blocks on their full n-gram sets. A pair
-   that meets in several groups is counted in the first of them.
-4. Tasks report each text's number of links and one edge of a spanning forest, never the pairs themselves.
+3. In a group that is too large for one task, the texts close to its centre are all linked with each other, which
+   :mod:`zoneflow.llm.cores` proves in linear time.
+4. For all other pairs, a group is dealt into blocks of bounded size. A task compares two blocks on their full n-gram
+   sets. A pair that meets in several groups is counted in the first of them.
+5. Tasks report each text's number of links and one edge of a spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.llm.cores import core_links, with_cores
 from zoneflow.llm.minhash import Banding, ngram_hashes, overlaps
 from zoneflow.llm.tasks import SLICE_SIZE, matrix_rows, sliced_udf, text_of, unused_name
 from zoneflow.operators.components import connected_components
@@ -114,36 +118,62 @@ def _sketches(rows: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """The distinct texts that share a bucket with another, each with its ``groups`` and their numbers of blocks."""
+    """The distinct texts that share a bucket, each with its ``load`` in a block and its ``groups`` with their total."""
     entries = texts.select("id", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("group"), F.count("*").alias("texts"))
     grouped = join_lookup(entries, buckets.where(F.col("texts") > 1).drop("texts"), ["bucket"])
     memberships = grouped.groupBy("id").agg(F.collect_set("group").alias("groups"))
-    memberships = materialize(memberships.join(texts.select("id", "digest", "copies", "bytes"), "id"), "groups")
+    least_load = math.ceil(settings.block_bytes / settings.block_texts)
+    load = F.least(F.greatest("bytes", F.lit(least_load)), F.lit(settings.block_bytes)).alias("load")
+    memberships = materialize(memberships.join(texts.select("id", "digest", "copies", load), "id"), "groups")
 
     places = memberships.withColumn("group", F.explode("groups"))
-    load = F.greatest(F.col("bytes") / settings.block_bytes, F.lit(1 / settings.block_texts))
-    blocks = places.groupBy("group").agg(F.ceil(F.sum(F.least(load, F.lit(1)))).alias("blocks"))
-    placed = join_lookup(places, blocks, ["group"])
-    return placed.groupBy("id", "digest", "copies").agg(F.collect_list(F.struct("group", "blocks")).alias("groups"))
+    placed = join_lookup(places, places.groupBy("group").agg(F.sum("load").alias("total")), ["group"])
+    groups = F.collect_list(F.struct("total", "group")).alias("groups")
+    return placed.groupBy("id", "digest", "copies", "load").agg(groups)
+
+
+def _blocks(load: Column, settings: JaccardSettings) -> Column:
+    return F.ceil(load / settings.block_bytes)
 
 
 def _verify(rows: DataFrame, candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Send each candidate's text to the tiles of its block with every block of the group, and compare there."""
+    """Rows of ``id``, a ``root`` that it is connected to, and ``links`` that add up to all those of its text."""
     is_candidate = (rows["id"] == F.col("wanted")) & _has_digest("text", "digest")
     wanted = candidates.withColumnRenamed("id", "wanted").hint("shuffle_hash")
-    fetched = rows.join(wanted, is_candidate).dropDuplicates(["id"])
-    placed = fetched.select("id", "copies", "text", F.col("groups.group").alias("groups"), F.inline("groups"))
-    dealt = placed.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    fetched = materialize(rows.join(wanted, is_candidate).dropDuplicates(["id"]).drop("wanted", "digest"), "candidates")
+
+    largest = F.array_max("groups")
+    blocks = _blocks(largest["total"], settings)
+    crowded = fetched.where(blocks > 1).withColumns({"family": largest["group"], "blocks": blocks})
+    crowded = materialize(with_cores(crowded, settings.n, settings.threshold), "cores")
+    texts = crowded.unionByName(fetched.where(blocks == 1), allowMissingColumns=True)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, settings)
 
     # A fixed width, because adaptive execution would merge partitions by bytes and overlook the quadratic work.
-    spread = tiles.drop("blocks", "other").repartition(shuffle_width(rows.sparkSession), *_TILE)
-    return spread.groupBy(*_TILE).applyInArrow(compare, "id long, root long, links long")
+    spread = _tiles(texts, settings).repartition(shuffle_width(rows.sparkSession), *_TILE)
+    return spread.groupBy(*_TILE).applyInArrow(compare, "id long, root long, links long").union(core_links(crowded))
+
+
+def _tiles(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """A copy of each text for every block that its own block has to meet, in each of its groups.
+
+    The largest core in a group fills the *inner* blocks, which are numbered last and need not meet each other.
+    """
+    places = texts.select(*texts.drop("groups").columns, F.col("groups.group").alias("groups"), F.inline("groups"))
+    cores = places.dropna(subset="core").groupBy("group", "core").agg(F.sum("load").alias("load"))
+    largest = materialize(cores.groupBy("group").agg(F.max(F.struct("load", "core")).alias("inner")), "inner-cores")
+
+    is_inner, inner_load = F.col("core") == F.col("inner.core"), F.coalesce("inner.load", F.lit(0))
+    inner, outer = _blocks(inner_load, settings), _blocks(F.col("total") - inner_load, settings)
+    block = F.when(is_inner, outer + F.pmod(F.xxhash64("id"), inner)).otherwise(F.pmod(F.xxhash64("id"), outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    dealt = join_lookup(places, largest, ["group"], "left").withColumn("block", block)
+    paired = dealt.withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return paired.select("group", low, high, "block", "id", "copies", "core", "groups", "text")
 
 
 def _compare_blocks(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
@@ -160,6 +190,9 @@ def _compare_blocks(tile: pa.Table, settings: JaccardSettings) -> pa.Table:
         strip = slice(start, min(start + _ROWS_AT_ONCE, len(shared)))
         linked[strip, right] = shared[strip] / (sizes[strip, None] + sizes[right] - shared[strip]) >= settings.threshold
     np.fill_diagonal(linked, False)
+    # The links within a core are counted already.
+    cores = tile["core"].chunk(0).dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked &= (cores[:, None] != cores) | (cores < 0)
 
     memberships = groups.values.to_numpy()
     earlier = np.flatnonzero(memberships < group)

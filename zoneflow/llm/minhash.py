@@ -66,15 +66,21 @@ def ngram_hashes(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(hashes, overhanging.ravel()), bounds_of(lengths - n + 1)
 
 
+def distinct_members(members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different values in some sets, and once for each set that holds one, its place among them and that set."""
+    count = len(bounds) - 1
+    encoded = pa.array(members).dictionary_encode()
+    cells = np.sort(encoded.indices.to_numpy().astype(np.int64) * count + np.repeat(np.arange(count), np.diff(bounds)))
+    return encoded.dictionary.to_numpy(), *np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)
+
+
 def overlaps(members: np.ndarray, bounds: np.ndarray, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
     """How many members each of the ``left`` sets shares with each other one of the ``right``, and all sets' sizes.
 
     This is a product of incidence matrices over the members that occur in more than one set, a strip at a time.
     """
     count = len(bounds) - 1
-    kinds = pa.array(members).dictionary_encode().indices.to_numpy().astype(np.int64)
-    cells = np.sort(kinds * count + np.repeat(np.arange(count), np.diff(bounds)))
-    kinds, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)
+    _, kinds, owners = distinct_members(members, bounds)
     sizes = np.bincount(owners, minlength=count)
     # Single precision counts exactly up to 2^24.
     number = np.float32 if sizes.max() < 1 << 23 else np.float64
