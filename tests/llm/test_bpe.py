@@ -31,7 +31,8 @@ def assert_like_library(codec, tokenizer, texts):
     assert codec.decode(ids).to_pylist() == [tokenizer.decode(row, skip_special_tokens=False) for row in expected]
 
 
-def test_the_tree_takes_the_leftmost_merge_of_the_lowest_rank():
+@pytest.mark.parametrize("words_at_once", [1, 1000])
+def test_the_tree_takes_the_leftmost_merge_of_the_lowest_rank(words_at_once):
     draw, merges = random.Random(1), {}
     while len(merges) < 30:
         merges.setdefault((draw.randrange(3 + len(merges) // 3), draw.randrange(3 + len(merges) // 3)), 3 + len(merges))
@@ -42,10 +43,12 @@ def test_the_tree_takes_the_leftmost_merge_of_the_lowest_rank():
             word = [*word[:place], merged, *word[place + 2 :]]
         return word
 
-    words = [draw.choices(range(3), k=length) for length in [*range(70)] * 5] + [[0] * 129]
+    words = [draw.choices(range(3), k=length) for length in [*range(70)] * 5 + [*range(8)] * 20] + [[0] * 129] * 30
     table = MergeTable(np.array([(*pair, merged) for pair, merged in merges.items()]))
-    ids, bounds = table.apply(np.array(sum(words, [])), bounds_of(list(map(len, words))))
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(naive, words))
+    for first in range(0, len(words), words_at_once):
+        batch = words[first : first + words_at_once]
+        ids, bounds = table.apply(np.array(sum(batch, [])), bounds_of(list(map(len, batch))))
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(naive, batch))
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -56,7 +59,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(codec, tokenizer, tex
 
 def test_every_latin_character_in_every_neighborhood_and_a_very_long_word(codec, tokenizer):
     texts = [f"{letter} a{letter}{letter}B 1{letter}. !{letter}" for letter in map(chr, range(0x250))]
-    assert_like_library(codec, tokenizer, [*texts, "thermal" * 2000])
+    assert_like_library(codec, tokenizer, [*texts, "thermal" * 20_000])
 
 
 def test_a_byte_level_vocabulary_gives_back_the_exact_text(tokenizer_dir):

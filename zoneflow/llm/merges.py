@@ -3,18 +3,27 @@
 Leaf ``i`` of a word's tree holds the rank of the pair that starts at position ``i``, followed in the low bits by ``i``
 itself, and every other node the least of its children. The root therefore names the leftmost merge of the lowest rank.
 A merge changes three leaves, so a word of n symbols takes O(n log n) steps however long it is.
+
+Words of similar length take their steps together, as array operations. A word with too few peers to share the cost of
+those takes the same steps on its own.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 
 from zoneflow.llm.words import bounds_of, sum_runs
 
 _GONE = -1
+# Larger than any id, so that every pair of ids has a key of its own.
+_KEY_BASE = 0x7FFFFFED
 # The trees of one batch of words have about this many leaves, so that they fit the processor's cache.
 _LEAVES_PER_BATCH = 1 << 16
+# One step on arrays costs about as much as this many steps on plain numbers.
+_FEWEST_IN_BATCH = 24
 
 
 class MergeTable:
@@ -27,7 +36,11 @@ class MergeTable:
 
     @staticmethod
     def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.int64) * 0x7FFFFFED + right
+        return left.astype(np.int64) * _KEY_BASE + right
+
+    @cached_property
+    def _rank_by_key(self) -> dict[int, int]:
+        return {key: rank for rank, key in enumerate(self._pairs.tolist())}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._pairs.get_indexer(self._pair_keys(left, right))
@@ -47,11 +60,32 @@ class MergeTable:
                 sources = (bounds[words] + places)[inside]
                 padded = np.full(inside.shape, _GONE, np.int32)
                 padded[inside] = symbols[sources]
-                self._merge_columns(padded, depth)
+                if len(words) >= _FEWEST_IN_BATCH:
+                    self._merge_columns(padded, depth)
+                else:
+                    for word in padded.T:
+                        self._merge_word(word, depth)
                 symbols[sources] = padded[inside]
         left = symbols != _GONE
         return symbols[left], bounds_of(sum_runs(left, bounds))
 
+    def _merge_word(self, padded: np.ndarray, depth: int) -> None:
+        """Merge one word in place. A merged pair takes its left symbol's cell."""
+        tree = _SegmentTrees(self._ranks(padded, np.roll(padded, -1)), depth, 1).alone()
+        cells = np.arange(len(padded))
+        symbols, following, preceding = map(memoryview, (padded, np.roll(cells, -1), np.roll(cells, 1)))
+        merged, rank_of = memoryview(self._merged), self._rank_by_key.get
+        rank, here = tree.least()
+        while rank != self._no_merge:
+            before, absorbed = preceding[here], following[here]
+            after = following[absorbed]
+            symbols[here], symbols[absorbed] = merged[rank], _GONE
+            following[here], preceding[after] = after, here
+            tree.update(absorbed, self._no_merge)
+            tree.update(before, rank_of(symbols[before] * _KEY_BASE + symbols[here], self._no_merge))
+            tree.update(here, rank_of(symbols[here] * _KEY_BASE + symbols[after], self._no_merge))
+            rank, here = tree.least()
+
     def _merge_columns(self, padded: np.ndarray, depth: int) -> None:
         """Merge, in place, the words that are the columns of ``padded``. A merged pair takes its left symbol's cell."""
         count = padded.shape[1]
@@ -104,3 +138,27 @@ class _SegmentTrees:
         for below, above in zip(values, values[1:], strict=False):
             np.minimum(below, above, out=above)
         self._nodes[path * self._count + trees] = values
+
+    def alone(self) -> _SegmentTree:
+        """The tree itself, where there is only one."""
+        return _SegmentTree(self._nodes)
+
+
+class _SegmentTree:
+    """A single tree that is read and written in plain numbers. Node ``i`` has the children ``2i`` and ``2i + 1``."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self._nodes, self._width = memoryview(nodes), len(nodes) // 2
+
+    def least(self) -> tuple[int, int]:
+        """The lowest rank, and the leftmost cell that has it."""
+        return divmod(self._nodes[1], 1 << 32)
+
+    def update(self, cell: int, rank: int) -> None:
+        """Set one leaf, and the nodes above it as far as they change."""
+        nodes, node, value = self._nodes, self._width + cell, rank << 32 | cell
+        while node and nodes[node] != value:
+            nodes[node] = value
+            if (sibling := nodes[node ^ 1]) < value:
+                value = sibling
+            node >>= 1
