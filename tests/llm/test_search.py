@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_matches_statement, with_clashing_columns
 from tests.support import frame, rows_of
+from zoneflow.llm import search as search_module
 from zoneflow.llm.queries import nearest_embeddings
 from zoneflow.llm.search import Block, build_pivot_table, pivot_distances, quantized, search
 
@@ -44,6 +46,18 @@ def test_ties_and_unequal_norms_across_many_blocks(spark):
     assert rows_of(found) == [row for query in range(0, 900, 4) for row in brute_force(vectors, query, 3)]
 
 
+def test_a_mass_of_identical_rows_is_split_between_blocks(spark, monkeypatch):
+    table = frame(spark, "vec_id bigint, embedding array<bigint>", [(0, [1, 2]), *[(1, [3, 4])] * 999])
+    pivots, query = build_pivot_table(table), table.where("vec_id = 0")
+    assert rows_of(search(pivots, query, k=2, block_size=100)) == [(0, 1, 1, 11), (0, 2, 1, 11)]
+
+    def block_size_as_score(_queries, candidates, _k):
+        return pa.table({"query_id": [0], "id": [0], "score": [len(candidates)]})
+
+    monkeypatch.setattr(search_module, "_search_tile", block_size_as_score)
+    assert 100 <= search(pivots, query, k=1, block_size=100).first().score < 150
+
+
 def test_odd_rows(spark):
     unusable = [(7, None), (8, [None, 1.0]), (9, [math.nan, 1.0]), (10, [math.inf, 1.0]), (11, [1e30]), (None, [9.0])]
     rows = [*[(0, [1.0, -0.1])] * 2, *[(1, [2.0])] * 2, (2, []), (3, [0.0, 1.0, 5.0]), *unusable]

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tasks import matrix_of, matrix_rows, sliced_udf
+from zoneflow.session import shuffle_width
 from zoneflow.sources.scratch import materialize
 
 # Bounds are widened by this share, far above their rounding error, so that none can rule out a true neighbor.
@@ -31,7 +32,10 @@ _FIRST_CHUNK = 64
 
 @dataclass(frozen=True)
 class PivotTable:
-    """The ``pivots``, and stored ``rows`` of ``id``, ``vector`` and the ``distances`` to each pivot."""
+    """The ``pivots``, and stored ``rows`` of ``id``, ``vector`` and the ``distances`` to each pivot.
+
+    Rows are dealt into blocks by a ``serial`` number of their own, so that a mass of rows with one key is split too.
+    """
 
     pivots: np.ndarray
     rows: DataFrame
@@ -76,9 +80,10 @@ def search(
     query_blocks, row_blocks = (max(1, math.ceil(side.count() / block_size)) for side in (queries, table.rows))
 
     def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64("serial"), F.lit(own_blocks)).cast("int")).drop("serial")
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-        return copied.groupBy("across", "down")
+        # A fixed width, because adaptive execution would merge partitions by bytes and overlook the work in a tile.
+        return copied.repartition(shuffle_width(rows.sparkSession), "across", "down").groupBy("across", "down")
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered, k)
@@ -153,7 +158,8 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
     def distances(vectors: pa.Array) -> pa.ListArray:
         return matrix_rows(pivot_distances(matrix_of(vectors, max(_width(vectors), pivots.shape[1])), pivots))
 
-    return rows.withColumn("distances", sliced_udf(distances, "array<float>", 1 << 16)("vector"))
+    measured = rows.withColumn("distances", sliced_udf(distances, "array<float>", 1 << 16)("vector"))
+    return measured.withColumn("serial", F.monotonically_increasing_id())
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
