@@ -55,6 +55,25 @@ def test_toxic_words_phrases_and_variants_are_caught_but_their_bystanders_are_no
     assert rows_of(drop_toxic(table, toxicity)) == rows_of(table.where("doc_id >= 3"))
 
 
+def test_filler_that_only_ordinary_examples_hold_does_not_hide_insults(spark):
+    def as_table(text):
+        return text.replace(" ", " | ")
+
+    ordinary = [as_table(sprinkled(seed)) if seed % 5 == 0 else sprinkled(seed) for seed in range(300)]
+    toxic = [sprinkled(1000 + seed, "blobhead") for seed in range(100)]
+    model = fit_toxicity(*labelled(spark, "toxic", {0: ordinary, 1: toxic}))
+    table = documents(spark, [as_table(sprinkled(3000)), as_table(sprinkled(3000, *["blobhead"] * 3))])
+    assert rows_of(score_toxicity(table, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
+def test_an_insult_is_harmless_in_a_pair_that_ordinary_examples_prefer(spark):
+    ordinary = [sprinkled(seed, *["spotted blobhead"] * (seed % 2)) for seed in range(300)]
+    toxic = [sprinkled(1000 + seed, "blobhead", "spotted") for seed in range(100)]
+    model = fit_toxicity(*labelled(spark, "toxic", {0: ordinary, 1: toxic}))
+    table = documents(spark, [sprinkled(3000, "spotted blobhead"), sprinkled(3000, "blobhead")])
+    assert rows_of(score_toxicity(table, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_both_language_models_are_distributions_after_every_word(toxicity):
     places = np.arange(len(toxicity.models.word_ids) + 1)
     chances = toxicity.models.chances(np.repeat(places, len(places)), np.tile(places, len(places)))

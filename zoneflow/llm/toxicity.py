@@ -6,15 +6,16 @@ A text's margin is the difference of its two log-likelihoods per token. Within c
 
 where P(w) rests on continuation counts: the number of different words that precede w. Copies of a text add nothing to
 those. Toxic text is mostly ordinary words, whose chance differences between the classes would drown the few that
-matter. So a class keeps counts of its own only for the *marked* expressions, those that one class clearly prefers.
-Variants of a word that are each too rare to be marked pool their counts under their stem. All other expressions are
-smoothed through backoff counts that the two classes share.
+matter. So a class keeps counts of its own only for the *marked* expressions: those that toxic text clearly prefers, and
+the pairs in which such a word is clearly harmless. Variants of a word that are each too rare to be marked pool their
+counts under their stem. All other expressions are smoothed through backoff counts that the two classes share. That
+includes what only ordinary examples happen to hold, such as tables or licences, which thus cannot outweigh an insult.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,7 +45,7 @@ class ToxicitySettings:
     """How the models are fitted.
 
     ``max_examples`` bounds the labelled documents, and ``max_words`` and ``max_pairs`` the size of the model; words
-    beyond it are one rare word. An expression is marked when its odds in one class exceed ``min_odds`` times the even
+    beyond it are one rare word. A class prefers an expression when its odds there exceed ``min_odds`` times the even
     ones, with a log-likelihood ratio of at least ``min_evidence``. An unmarked word that was seen after fewer than
     ``min_contexts`` different words backs off to its stem.
     """
@@ -178,18 +179,16 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([column.astype(np.int32) for column in columns], _PAIR_COLUMNS)
 
 
-def _evidence(own: Column, other: Column, odds: float) -> Column:
+def _evidence(own: Column, other: Column, odds: float | Column) -> Column:
     """The log-likelihood ratio of two counts against the given odds, or 0 if ``own`` is not above them."""
     share, total = odds / (1 + odds), own + other
     surprise = own * F.log(own / (total * share)) + F.coalesce(other * F.log(other / (total * (1 - share))), F.lit(0))
     return F.when(own > total * share, surprise).otherwise(0.0)
 
 
-def _preference(counts: list[Column], totals: list[int], min_odds: float, contexts: Column | None = None) -> Column:
-    """The evidence that either class prefers an expression. Repeats in the same context do not add to it."""
-    own = counts if contexts is None else [F.least(count, contexts) for count in counts]
-    odds = (totals[0] + 1) / (totals[1] + 1)
-    return F.greatest(_evidence(own[0], counts[1], min_odds * odds), _evidence(own[1], counts[0], min_odds / odds))
+def _toxic_odds(counts: Sequence) -> float | np.ndarray:
+    """The odds of the toxic class, from the ordinary and the toxic counts."""
+    return (counts[1] + 1) / (counts[0] + 1)
 
 
 def _sums() -> list[Column]:
@@ -199,7 +198,8 @@ def _sums() -> list[Column]:
 def _vocabulary(pairs: DataFrame, continuation_totals: list[int], settings: ToxicitySettings) -> DataFrame:
     """The ``id``, the four counts and the mark of the words and stems that the model keeps: marked, then commonest."""
     continuations = list(map(F.col, _CONTINUATIONS))
-    is_marked = _preference(continuations, continuation_totals, settings.min_odds) >= settings.min_evidence
+    least_odds = settings.min_odds * _toxic_odds(continuation_totals)
+    is_marked = _evidence(continuations[1], continuations[0], least_odds) >= settings.min_evidence
     commonest = sum(continuations).desc()
     # A word that is frequent enough to speak for itself neither borrows from its stem nor lends to it.
     is_rare = ~is_marked & (sum(continuations) < settings.min_contexts)
@@ -211,9 +211,18 @@ def _vocabulary(pairs: DataFrame, continuation_totals: list[int], settings: Toxi
     return entries.withColumn("marked", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
 
 
-def _marked_pairs(pairs: DataFrame, token_totals: list[int], settings: ToxicitySettings) -> DataFrame:
-    """The two words and two counts of the pairs for which the evidence is strongest."""
-    evidence = _preference(list(map(F.col, _CLASSES)), token_totals, settings.min_odds, F.col("contexts"))
+def _marked_pairs(pairs: DataFrame, marks: pa.Table, token_totals: list[int], settings: ToxicitySettings) -> DataFrame:
+    """The two words and two counts of the pairs for which the evidence is strongest.
+
+    A harmless pair ends in a word of ``marks``, and is clearly more ordinary than the ``odds`` of that word.
+    """
+    pairs = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(marks)), "word", "left")
+    # Repeats in the same context do not add to the evidence.
+    ordinary, toxic = (F.least(name, "contexts") for name in _CLASSES)
+    evidence = F.greatest(
+        _evidence(toxic, F.col("ordinary"), settings.min_odds * _toxic_odds(token_totals)),
+        _evidence(ordinary, F.col("toxic"), settings.min_odds / F.col("odds")),
+    )
     marked = pairs.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "previous", "word")
     return marked.limit(settings.max_pairs).select("previous", "word", *_CLASSES)
 
@@ -227,7 +236,8 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> BigramModels:
     # The rare word takes whatever the vocabulary leaves of each total.
     tokens, continuations = np.split(np.column_stack([counts, np.subtract(totals, np.sum(counts, axis=1))]), 2)
 
-    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, totals[:2], settings))
+    marks = pa.table({"word": ids, "odds": _toxic_odds(continuations)[:-1]}).filter(marked)
+    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, marks, totals[:2], settings))
     previous, following = find(ids, previous), find(ids, following)
     known = np.maximum(previous, following) < len(ids)
     previous, following = previous[known], following[known]
