@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -164,6 +165,20 @@ def test_rows_that_a_repeated_task_inserted_twice_do_not_stay(spark, monkeypatch
     assert rows_of(database.read(spark, "years", split_on="Year")) == [(2020,), (2021,)]
 
 
+def test_a_failed_load_or_swap_leaves_the_published_rows(spark, monkeypatch):
+    database, overwrite = Database.of_session(spark), Database._overwrite
+    old, new = frame(spark, "Year int", [(2020,)]), frame(spark, "Year int", [(2021,), (2022,)])
+    database.replace("reports.live", old)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="instead of 2"):
+        patch.setattr(Database, "_overwrite", lambda self, name, table: overwrite(self, name, table.limit(1)))
+        database.replace("reports.live", new)
+    with pytest.raises(Py4JJavaError, match="does not exist"):
+        database._swap(spark, "reports.never_loaded", "reports.live")
+    assert rows_of(database.read(spark, "reports.live", split_on="Year")) == [(2020,)]
+    database.replace("reports.live", new)
+    assert rows_of(database.read(spark, "reports.live", split_on="Year")) == [(2021,), (2022,)]
+
+
 def test_database_options_come_from_the_caller_and_stay_out_of_logs(spark):
     database = Database("jdbc:postgresql://db.example/reports", {"password": "made-up", "batchsize": "5"})
     assert database.options().items() >= {"reWriteBatchedInserts": "true", "batchsize": "5"}.items()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,17 @@ DRIVER_SETTING = "spark.zoneflow.jdbc.driver"
 CREDENTIAL_VARIABLES = {"user": "ZONEFLOW_JDBC_USER", "password": "ZONEFLOW_JDBC_PASSWORD"}
 INSERT_BATCH_ROWS = 10_000
 WRITE_ATTEMPTS = 3
+STAGING_SUFFIX = "_staging"
+
+# The usual statement that renames a table within its schema, and the databases that spell it differently.
+_RENAME = "ALTER TABLE {old} RENAME TO {bare_new}"
+_OTHER_RENAMES = {
+    "db2": "RENAME TABLE {old} TO {bare_new}",
+    "derby": "RENAME TABLE {old} TO {bare_new}",
+    "mariadb": "RENAME TABLE {old} TO {new}",
+    "mysql": "RENAME TABLE {old} TO {new}",
+    "sqlserver": "EXEC sp_rename '{old}', '{bare_new}'",
+}
 
 
 @dataclass(frozen=True)
@@ -58,18 +70,19 @@ class Database:
         return {**options, **self.properties}
 
     def replace(self, name: str, table: DataFrame) -> None:
-        """Drop and rewrite a table with batched inserts, one transaction per task. ``table`` is read more than once.
+        """Load the rows beside a table, as ``<name>_staging``, and then put them in its place.
 
-        A task that is lost just after its commit runs again and inserts its rows twice. The rows are therefore counted
-        afterwards, and the table is written anew if there are too many.
+        Readers see the old rows until all new ones are there, and a failed load leaves them as they are. A task that is
+        lost just after its commit runs again and inserts its rows twice. The rows are therefore counted before the
+        swap, and loaded anew if there are too many. ``table`` is read more than once.
         """
-        expected = table.count()
+        spark, staging, expected = table.sparkSession, name + STAGING_SUFFIX, table.count()
         for _ in range(WRITE_ATTEMPTS):
-            self._overwrite(name, table)
-            (stored,) = self._load(table.sparkSession, f"(SELECT COUNT(*) AS total FROM {name}) counted").first()
+            self._overwrite(staging, table)
+            (stored,) = self._load(spark, f"(SELECT COUNT(*) AS total FROM {staging}) counted").first()
             if stored == expected:
-                return
-        raise RuntimeError(f"The database holds {stored} rows in {name} instead of {expected}")
+                return self._swap(spark, staging, name)
+        raise RuntimeError(f"The database holds {stored} rows in {staging} instead of {expected}")
 
     def read(self, spark: SparkSession, name: str, split_on: str) -> DataFrame:
         """Read a table over parallel connections, each taking a range of ``split_on`` if that holds whole numbers."""
@@ -82,6 +95,22 @@ class Database:
             return whole
         return self._load(spark, name, partitionColumn=split_on, lowerBound=lowest, upperBound=highest)
 
+    def _swap(self, spark: SparkSession, staging: str, name: str) -> None:
+        """Drop and rename in one transaction. A database that commits each of them lacks the table in between."""
+        sql = spark._jvm.org.apache.spark.sql
+        jdbc, dialect = sql.execution.datasources.jdbc, sql.jdbc.JdbcDialects.get(self.url)
+        options = jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap({**self.options(), "dbtable": name}))
+        rename = _OTHER_RENAMES.get(self.url.split(":")[1].lower(), _RENAME)
+        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
+            drop = [dialect.dropTable(name)] if jdbc.JdbcUtils.tableExists(connection, options) else []
+            connection.setAutoCommit(False)
+            try:
+                for statement in [*drop, rename.format(old=staging, new=name, bare_new=name.rpartition(".")[2])]:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def _overwrite(self, name: str, table: DataFrame) -> None:
         table.write.format("jdbc").options(**self.options(), dbtable=name).save(mode="overwrite")
 
