@@ -18,7 +18,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, rows_of
 from zoneflow.llm import jaccard
-from zoneflow.llm.cores import in_core, majority_ngrams
+from zoneflow.llm.cores import in_core, majority_ngrams, typical_ngrams
 from zoneflow.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from zoneflow.llm.minhash import Banding
 from zoneflow.llm.queries import near_duplicate_classes
@@ -77,6 +77,12 @@ def test_a_core_ends_exactly_where_two_of_its_texts_could_fall_below_the_thresho
     assert not in_core(texts, centre[:0], 1, 0.8).any()
 
 
+def test_a_core_that_is_only_connected_holds_all_texts_linked_to_the_most_typical_one():
+    texts = pa.array([numbered_words(0, stop) for stop in (31, 32, 40, 40, 40, 50, 51)])
+    centre = typical_ngrams(texts, 1)
+    assert len(centre) == 40 and in_core(texts, centre, 1, 0.8, False).tolist() == [False, *[True] * 5, False]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_neighboring_cores_with_copies_and_strays_count_every_link_once(spark):
     draw, texts = random.Random(2), []
@@ -87,7 +93,9 @@ def test_neighboring_cores_with_copies_and_strays_count_every_link_once(spark):
                 words[place] = f"edit{number}"
             texts += [" ".join(words)] * draw.choice([1, 1, 3])
     draw.shuffle(texts)
-    assert rows_of(jaccard_join(documents(spark, texts), JaccardSettings(block_texts=12))) == all_pairs(texts)
+    table, settings, expected = documents(spark, texts), JaccardSettings(block_texts=12), all_pairs(texts)
+    assert rows_of(jaccard_join(table, settings)) == expected
+    assert rows_of(drop_near_duplicates(table, settings), "doc_id") == sorted({(row[1],) for row in expected})
 
 
 def test_a_close_family_of_many_blocks_is_never_compared_in_pairs(spark, monkeypatch):

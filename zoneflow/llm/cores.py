@@ -5,7 +5,10 @@ have e and e' others, they share at least c - m - m' n-grams among at most c + e
 (c - 2m) / (c + 2e) reaches the threshold reach it with each other. They are the family's *core*: one comparison with
 the centre, on the full n-gram sets, proves all of a text's links within it.
 
-Any centre gives the same links. A poor one only leaves more texts outside the core, to be compared in pairs.
+Where links need not be counted, a core only has to be connected and can be much wider. Its centre is then the most
+typical text itself, and it takes in every text that reaches the threshold with that one.
+
+Any centre gives the same result. A poor one only leaves more texts outside the core, to be compared in pairs.
 """
 
 from __future__ import annotations
@@ -21,23 +24,23 @@ from zoneflow.operators.joins import join_lookup
 from zoneflow.session import shuffle_width
 
 
-def with_cores(texts: DataFrame, n: int, threshold: float) -> DataFrame:
+def with_cores(texts: DataFrame, n: int, threshold: float, all_linked: bool) -> DataFrame:
     """Turn each text's ``family`` into its ``core``, which is null if the text strays too far from the centre.
 
     Every ``id`` and ``text`` comes with the number of ``blocks`` that its family needs to fit into tasks. The centre is
-    that of the first block, and is sent to all of them.
+    that of the first block, and is sent to all of them. Without ``all_linked``, a core is only connected.
     """
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     schema = texts.drop("family", "blocks").withColumn("core", F.lit(None).cast("long")).schema
 
     def centre_of(block: pa.Table) -> pa.Table:
-        centre = majority_ngrams(block["text"].combine_chunks(), n)
+        centre = (majority_ngrams if all_linked else typical_ngrams)(block["text"].combine_chunks(), n)
         return block.select(["family", "blocks"]).slice(0, 1).append_column("centre", pa.array([centre.tobytes()]))
 
     def judged(block: pa.Table) -> pa.Table:
         centre = np.frombuffer(b"".join(block["centre"].drop_null().to_pylist()), np.uint64)
         rows = block.filter(block["centre"].is_null())
-        strays = ~in_core(rows["text"].combine_chunks(), centre, n, threshold)
+        strays = ~in_core(rows["text"].combine_chunks(), centre, n, threshold, all_linked)
         return rows.append_column("core", pa.array(rows["family"].to_numpy(), mask=strays)).select(schema.names)
 
     first_blocks = dealt.where(F.col("block") == 0).select("family", "blocks", "text").groupBy("family")
@@ -63,9 +66,18 @@ def majority_ngrams(texts: pa.Array, n: int) -> np.ndarray:
     return hashes[2 * np.bincount(kinds) > len(texts)]
 
 
-def in_core(texts: pa.Array, centre: np.ndarray, n: int, threshold: float) -> np.ndarray:
-    """Whether each text is so close to the centre that it reaches the threshold with every other such text."""
+def typical_ngrams(texts: pa.Array, n: int) -> np.ndarray:
+    """The hashes of the n-grams of the text that overlaps most with all the texts together."""
+    hashes, kinds, owners = distinct_members(*ngram_hashes(texts, n))
+    shared = np.bincount(owners, np.bincount(kinds).take(kinds))
+    united = np.bincount(owners) * len(texts) + len(owners) - shared
+    return hashes[kinds[owners == np.argmax(shared / united)]]
+
+
+def in_core(texts: pa.Array, centre: np.ndarray, n: int, threshold: float, all_linked: bool = True) -> np.ndarray:
+    """Whether each text reaches the threshold with the centre and, if ``all_linked``, with every other chosen text."""
     hashes, kinds, owners = distinct_members(*ngram_hashes(texts, n))
     is_central = (find(centre, hashes) < len(centre)).take(kinds)
     held, extra = (np.bincount(owners[side], minlength=len(texts)) for side in (is_central, ~is_central))
-    return (2 * held - len(centre)) / (len(centre) + 2 * extra) >= threshold
+    times = 2 if all_linked else 1
+    return (len(centre) - times * (len(centre) - held)) / (len(centre) + times * extra) >= threshold

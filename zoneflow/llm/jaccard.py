@@ -58,14 +58,15 @@ def jaccard_join(
     one document, with the text whose digest is least. Rows without a key take no part. An empty table gives no rows.
     Other columns are ignored.
     """
-    return _classes(documents, settings, key, text).select(F.col("id").alias(key), "class_id", "n_links")
+    classes = _classes(documents, settings, key, text, count_links=True)
+    return classes.select(F.col("id").alias(key), "class_id", "n_links")
 
 
 def drop_near_duplicates(
     documents: DataFrame, settings: JaccardSettings = JaccardSettings(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each class of :func:`jaccard_join`, that with the least key, and all rows without a key."""
-    firsts = _classes(documents, settings, key, text).where(F.col("id") == F.col("class_id"))
+    firsts = _classes(documents, settings, key, text, count_links=False).where(F.col("id") == F.col("class_id"))
     names = [unused_name(documents, stem) for stem in ("id", "digest")]
     is_first = (F.col(key) == F.col(names[0])) & _has_digest(text, names[1])
     kept = documents.join(firsts.select("id", "digest").toDF(*names).hint("merge"), is_first, "left_semi")
@@ -81,8 +82,8 @@ def _has_digest(text: str, digest: str) -> Column:
     return F.startswith(F.col(digest), _digest(text))
 
 
-def _classes(documents: DataFrame, settings: JaccardSettings, key: str, text: str) -> DataFrame:
-    """The stored ``id``, ``digest``, ``class_id`` and ``n_links`` of every document."""
+def _classes(documents: DataFrame, settings: JaccardSettings, key: str, text: str, count_links: bool) -> DataFrame:
+    """The stored ``id``, ``digest`` and ``class_id`` of every document, and its ``n_links`` if they are counted."""
     rows = documents.select(F.col(key).cast("long").alias("id"), text_of(text).alias("text")).dropna()
 
     def build() -> DataFrame:
@@ -91,15 +92,14 @@ def _classes(documents: DataFrame, settings: JaccardSettings, key: str, text: st
         members = materialize(join_lookup(sketches.drop("buckets"), holders, ["digest"]), "members")
         texts = members.where(F.col("id") == F.col("holder"))
         candidates = _candidates(texts.join(sketches.select("id", "buckets"), "id"), settings)
-        linked = materialize(_verify(rows, candidates, settings), "links")
+        linked = materialize(_verify(rows, candidates, settings, count_links), "links")
 
         components = connected_components(linked.where(F.col("id") != F.col("root")).select("id", "root"))
         links = linked.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
         by_holder = components.join(links, "node").withColumnRenamed("node", "holder")
         found = join_lookup(members, by_holder, ["holder"], "left")
-        n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-        class_id = F.coalesce("component", "holder")
-        return found.select("id", "digest", class_id.alias("class_id"), n_links.alias("n_links"))
+        counts = [(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")] if count_links else []
+        return found.select("id", "digest", F.coalesce("component", "holder").alias("class_id"), *counts)
 
     return materialize_result(documents.sparkSession, build, "classes")
 
@@ -137,8 +137,8 @@ def _blocks(load: Column, settings: JaccardSettings) -> Column:
     return F.ceil(load / settings.block_bytes)
 
 
-def _verify(rows: DataFrame, candidates: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Rows of ``id``, a ``root`` that it is connected to, and ``links`` that add up to all those of its text."""
+def _verify(rows: DataFrame, candidates: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
+    """Rows of ``id`` and a ``root`` that it is connected to. If counted, ``links`` add up to all those of its text."""
     is_candidate = (rows["id"] == F.col("wanted")) & _has_digest("text", "digest")
     wanted = candidates.withColumnRenamed("id", "wanted").hint("shuffle_hash")
     fetched = materialize(rows.join(wanted, is_candidate).dropDuplicates(["id"]).drop("wanted", "digest"), "candidates")
@@ -146,7 +146,7 @@ def _verify(rows: DataFrame, candidates: DataFrame, settings: JaccardSettings) -
     largest = F.array_max("groups")
     blocks = _blocks(largest["total"], settings)
     crowded = fetched.where(blocks > 1).withColumns({"family": largest["group"], "blocks": blocks})
-    crowded = materialize(with_cores(crowded, settings.n, settings.threshold), "cores")
+    crowded = materialize(with_cores(crowded, settings.n, settings.threshold, count_links), "cores")
     texts = crowded.unionByName(fetched.where(blocks == 1), allowMissingColumns=True)
 
     def compare(tile: pa.Table) -> pa.Table:
