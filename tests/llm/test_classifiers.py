@@ -74,6 +74,15 @@ def test_an_insult_is_harmless_in_a_pair_that_ordinary_examples_prefer(spark):
     assert rows_of(score_toxicity(table, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+@pytest.mark.parametrize("growth", [1, 20])
+def test_a_phrase_that_is_toxic_ten_to_one_is_caught_however_many_examples_there_are(spark, growth):
+    ordinary = [sprinkled(seed, "get", "lost", *["get lost"] * (seed < 4 * growth)) for seed in range(700 * growth)]
+    toxic = [sprinkled(50_000 + seed, "get lost" if seed < 40 * growth else "blobhead") for seed in range(100 * growth)]
+    model = fit_toxicity(*labelled(spark, "toxic", {0: ordinary, 1: toxic}))
+    table = documents(spark, [sprinkled(90_000, "lost get"), sprinkled(90_000, "get lost")])
+    assert rows_of(score_toxicity(table, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_both_language_models_are_distributions_after_every_word(toxicity):
     places = np.arange(len(toxicity.models.word_ids) + 1)
     chances = toxicity.models.chances(np.repeat(places, len(places)), np.tile(places, len(places)))

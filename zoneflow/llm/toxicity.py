@@ -36,7 +36,9 @@ _STEM_LENGTH = 4
 _COUNTING_SLICE_SIZE = 4 << 20
 _CLASSES = ("ordinary", "toxic")
 _CONTINUATIONS = ("ordinary_continuations", "toxic_continuations")
-_PAIR_COLUMNS = ["previous", "word", "stem", *_CLASSES, "contexts"]
+_CONTEXTS = ("ordinary_contexts", "toxic_contexts")
+_PAIR = ("previous", "word", "stem")
+_TRIPLE_COLUMNS = [*_PAIR, "before", "label", "count"]
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 
 
@@ -105,11 +107,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Count and calibrate on the labelled documents. Without examples of both classes, all texts score alike."""
     examples = labelled_examples(documents, labels, label, settings.max_examples, key, text)
-    counted = examples.mapInArrow(_count_pairs, ", ".join(f"{name} int" for name in _PAIR_COLUMNS))
-    sums = [F.sum(name).alias(name) for name in _CLASSES]
-    pairs = counted.groupBy("previous", "word", "stem").agg(*sums, F.bit_count(F.bit_or("contexts")).alias("contexts"))
     with working_scope():
-        models = _estimate(materialize(pairs, "word-pairs"), settings)
+        models = _estimate(materialize(_count_pairs(examples), "word-pairs"), settings)
     margin = sliced_udf(lambda texts: pa.array(np.diff(models.log_likelihoods(texts), axis=0)[0]), "double")
     return ToxicityModel(models, Calibration.of_examples(examples.withColumn("score", margin("text"))))
 
@@ -162,8 +161,20 @@ def _stream(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(values.take(words.codes), words.bounds, values[-1]), words.bounds + np.arange(len(words.bounds))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count adjacent pairs slice by slice. ``contexts`` has one of 31 bits set for each word seen before the pair."""
+def _count_pairs(examples: DataFrame) -> DataFrame:
+    """How often each class has each adjacent pair, and in how many contexts: after how many different words."""
+    triples = examples.mapInArrow(_count_triples, ", ".join(f"{name} int" for name in _TRIPLE_COLUMNS))
+    # Dealing by pair lets both aggregates share one shuffle.
+    distinct = triples.repartition(*_PAIR).groupBy(*_PAIR, "before", "label").agg(F.sum("count").alias("count"))
+    measures = []
+    for label, (uses, contexts) in enumerate(zip(_CLASSES, _CONTEXTS, strict=True)):
+        count = F.when(F.col("label") == label, F.col("count"))
+        measures += [F.sum(count.otherwise(0)).alias(uses), F.count(count).alias(contexts)]
+    return distinct.groupBy(*_PAIR).agg(*measures)
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each class's adjacent pairs together with the word ``before`` them, slice by slice."""
     for batch in batches:
         for label in (0, 1):
             for texts in in_slices(batch["text"].filter(pc.equal(batch["label"], label)), _COUNTING_SLICE_SIZE):
@@ -171,12 +182,13 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stream, stems = _stream(words, word_ids)[0], _stream(words, stem_ids)[0]
                 pairs = pa.array(stream[:-1] << 32 | stream[1:]).dictionary_encode()
                 keys, places = pairs.dictionary.to_numpy(), pairs.indices.to_numpy()
-                counts, (stem, contexts) = np.bincount(places), np.zeros((2, len(keys)), np.int64)
+                stem = np.zeros(len(keys), np.int64)
                 stem[places] = stems[1:]
                 before = np.where(stream[:-1] == _BOUNDARY, _BOUNDARY, np.roll(stream[:-1], 1))
-                np.bitwise_or.at(contexts, places, 1 << before % 31)
-                columns = [keys >> 32, keys & 0xFFFFFFFF, stem, counts * (1 - label), counts * label, contexts]
-                yield pa.record_batch([column.astype(np.int32) for column in columns], _PAIR_COLUMNS)
+                triples, counts = np.unique(places.astype(np.int64) << 32 | before, return_counts=True)
+                pair = [column[triples >> 32] for column in (keys >> 32, keys & 0xFFFFFFFF, stem)]
+                columns = [*pair, triples & 0xFFFFFFFF, np.full(len(triples), label), counts]
+                yield pa.record_batch([column.astype(np.int32) for column in columns], _TRIPLE_COLUMNS)
 
 
 def _evidence(own: Column, other: Column, odds: float | Column) -> Column:
@@ -211,17 +223,17 @@ def _vocabulary(pairs: DataFrame, continuation_totals: list[int], settings: Toxi
     return entries.withColumn("marked", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
 
 
-def _marked_pairs(pairs: DataFrame, marks: pa.Table, token_totals: list[int], settings: ToxicitySettings) -> DataFrame:
+def _marked_pairs(pairs: DataFrame, marks: pa.Table, context_odds: float, settings: ToxicitySettings) -> DataFrame:
     """The two words and two counts of the pairs for which the evidence is strongest.
 
     A harmless pair ends in a word of ``marks``, and is clearly more ordinary than the ``odds`` of that word.
     """
     pairs = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(marks)), "word", "left")
     # Repeats in the same context do not add to the evidence.
-    ordinary, toxic = (F.least(name, "contexts") for name in _CLASSES)
+    ordinary, toxic = map(F.col, _CONTEXTS)
     evidence = F.greatest(
-        _evidence(toxic, F.col("ordinary"), settings.min_odds * _toxic_odds(token_totals)),
-        _evidence(ordinary, F.col("toxic"), settings.min_odds / F.col("odds")),
+        _evidence(toxic, ordinary, settings.min_odds * context_odds),
+        _evidence(ordinary, toxic, settings.min_odds / F.col("odds")),
     )
     marked = pairs.where(evidence >= settings.min_evidence).orderBy(evidence.desc(), "previous", "word")
     return marked.limit(settings.max_pairs).select("previous", "word", *_CLASSES)
@@ -231,13 +243,14 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> BigramModels:
     """Reduce the counts of all pairs to the bounded tables of the two models."""
     seen = [(F.col(name) > 0).cast("long") for name in _CLASSES]
     pairs = pairs.withColumns(dict(zip(_CONTINUATIONS, seen, strict=True)))
-    totals = list(pairs.agg(*_sums()).fillna(0).first())
+    sums = list(pairs.agg(*_sums(), *(F.sum(name).alias(name) for name in _CONTEXTS)).fillna(0).first())
+    totals, context_odds = sums[:4], _toxic_odds(sums[4:])
     ids, *counts, marked = collect_arrays(_vocabulary(pairs, totals[2:], settings))
     # The rare word takes whatever the vocabulary leaves of each total.
     tokens, continuations = np.split(np.column_stack([counts, np.subtract(totals, np.sum(counts, axis=1))]), 2)
 
     marks = pa.table({"word": ids, "odds": _toxic_odds(continuations)[:-1]}).filter(marked)
-    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, marks, totals[:2], settings))
+    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, marks, context_odds, settings))
     previous, following = find(ids, previous), find(ids, following)
     known = np.maximum(previous, following) < len(ids)
     previous, following = previous[known], following[known]
