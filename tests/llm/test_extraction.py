@@ -17,7 +17,7 @@ from zoneflow.llm.article import article_text
 from zoneflow.llm.extraction import extract_main_text, learn_wrappers
 from zoneflow.llm.markup import Element, read_page
 from zoneflow.llm.queries import page_texts, read_corpus_table
-from zoneflow.llm.wrappers import from_json, generalize, pruned, to_json, wrapper_of
+from zoneflow.llm.wrappers import from_json, generalize, paths_of, to_json, without_paths, wrapper_of
 
 # The first site says what its parts are, and the others have meaningless classes or none.
 TEMPLATES = {
@@ -123,10 +123,13 @@ SOUP = st.lists(st.sampled_from(INGREDIENTS), max_size=80)
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(SOUP.map("".join), min_size=2, max_size=5), st.integers(1, 30))
-def test_any_page_matches_any_wrapper_with_each_text_in_one_slot(pages, max_parts):
-    wrapper, page = pruned(learned(pages[1:]), max_parts), read_page(pages[0])
+def test_any_page_matches_any_wrapper_with_each_text_in_one_slot(pages, step):
+    whole, page = learned(pages[1:]), read_page(pages[0])
+    missing = set(sorted(paths_of(whole))[step - 1 :: step])
+    wrapper = without_paths(whole, missing)
     matched = generalize(wrapper, wrapper_of(page))
-    assert len(list(wrapper.walk())) <= max_parts + 1
+    assert paths_of(whole) == {path for html in pages[1:] for path in paths_of(wrapper_of(read_page(html)))}
+    assert paths_of(wrapper) <= paths_of(whole) - missing
     assert sorted(text for part in matched.walk() for text in part.texts or ()) == texts_in(page)
     assert isinstance(article_text(matched), str)
 
@@ -148,6 +151,40 @@ def test_several_hosts_with_odd_rows_in_any_partitioning(spark):
     assert [same for (same,) in result.selectExpr("text = expected").collect()] == [True] * len(rows)
 
 
+def class_name(number):
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def wrapper_and_misread_pages(spark, pages):
+    table = frame(spark, "url string, html string, expected string", [("//site.example", *page) for page in pages])
+    wrappers = learn_wrappers(table)
+    return from_json(wrappers.first().wrapper), extract_main_text(table, wrappers).where("text != expected").count()
+
+
+def test_a_template_of_600_parts_keeps_all_its_evidence(spark):
+    boxes = "".join(f"<div class={class_name(n)}>{prose(n, 5 if n else 400)}</div>" for n in range(300))
+    texts = [prose(1000 + n, 60) for n in range(20)]
+    pages = [(f"<html><body>{boxes}<div><p>{text}</p></div></body></html>", text) for text in texts]
+    wrapper, misread = wrapper_and_misread_pages(spark, pages)
+    assert misread == 0
+    assert [part.count for part in wrapper.walk()] == [20] * 606
+
+
+def test_rare_page_types_keep_their_evidence_among_many(spark):
+    pages = []
+    for kind in range(150):
+        for text in (prose(1000 + 10 * kind + n, 60) for n in range(4 + kind % 3)):
+            pages.append((f"<div class={class_name(kind)}><div>{prose(kind, 120)}</div><div><p>{text}</div>", text))
+    assert wrapper_and_misread_pages(spark, pages)[1] == 0
+
+
+def test_parts_of_a_single_page_are_read_without_being_stored(spark):
+    texts = [(prose(n, 60), prose(1000 + n, 9)) for n in range(50)]
+    pages = [(f"<div><p>{a}<p class={class_name(n)}>{b}</div>", f"{a} {b}") for n, (a, b) in enumerate(texts)]
+    wrapper, misread = wrapper_and_misread_pages(spark, pages)
+    assert (str(wrapper), misread) == ("<#page><div><p>#text</></></>", 0)
+
+
 def test_an_empty_table_stays_empty(spark):
     pages = frame(spark, "url string, html string", [])
     assert extract_main_text(pages, learn_wrappers(pages)).collect() == []

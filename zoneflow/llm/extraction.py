@@ -3,6 +3,10 @@
 Pages never have to meet to be aligned. Each task folds the pages that have the same host and expression into one
 wrapper; those are aligned within slices of the host, and then across the slices. So a host with a third of all pages
 is still spread over many tasks, and the order of alignment does not depend on the partitioning.
+
+A wrapper keeps the evidence of every part that recurs on its host, however many there are. A part is *private* if no
+other page has the same path of tags. All its evidence lies in its own page, so it is not stored, and hosts that make
+up new class names for every page do not swell their wrappers.
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ from pyspark.sql import functions as F
 from zoneflow.llm.article import article_text
 from zoneflow.llm.markup import read_page
 from zoneflow.llm.tasks import text_of
-from zoneflow.llm.wrappers import Part, from_json, generalize, pruned, to_json, wrapper_of
+from zoneflow.llm.wrappers import Part, from_json, generalize, paths_of, to_json, without_paths, wrapper_of
 from zoneflow.operators.joins import join_salted
-from zoneflow.sources.scratch import materialize
+from zoneflow.sources.scratch import materialize, materialize_result
 
 _SLICES_PER_HOST = 256
 _ROWS_AT_ONCE = 1000
+_SHAPE_SCHEMA = "host string, shape long, wrapper string, pages long, paths array<long>"
 
 
 def host_of(url: str) -> Column:
@@ -32,13 +37,18 @@ def host_of(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def learn_wrappers(pages: DataFrame, max_parts: int = 500, url: str = "url", html: str = "html") -> DataFrame:
-    """A stored table of each ``host`` with its ``wrapper``, which remembers its ``max_parts`` most frequent parts."""
+def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """A stored table of each ``host`` with its ``wrapper``, which has every part that two or more of its pages have."""
     hosted = pages.select(host_of(url).alias("host"), text_of(html).alias("html"))
-    shapes = hosted.mapInArrow(_fold_pages, "host string, shape long, wrapper string")
-    sliced = shapes.withColumn("slice", F.pmod("shape", F.lit(_SLICES_PER_HOST)))
-    by_slice = _align(sliced, ["host", "slice"], "shape", max_parts)
-    return materialize(_align(by_slice, ["host"], "slice", max_parts), "wrappers")
+
+    def aligned() -> DataFrame:
+        shapes = materialize(hosted.mapInArrow(_fold_pages, _SHAPE_SCHEMA), "page-shapes")
+        marked = shapes.join(_private_paths(shapes), ["host", "shape"], "left")
+        sliced = marked.withColumn("slice", F.pmod("shape", F.lit(_SLICES_PER_HOST)))
+        by_slice = _align(sliced, ["host", "slice"], "shape")
+        return _align(by_slice.withColumn("private", F.lit(None).cast("array<long>")), ["host"], "slice")
+
+    return materialize_result(pages.sparkSession, aligned, "wrappers")
 
 
 def extract_main_text(
@@ -71,27 +81,44 @@ def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key = host, xxhash.xxh3_64_intdigest(str(wrapper).encode()) >> 1
                 folded[key] = generalize(folded[key], wrapper) if key in folded else wrapper
             hosts, shapes = zip(*folded, strict=True)
-            yield pa.record_batch({"host": hosts, "shape": shapes, "wrapper": list(map(to_json, folded.values()))})
+            wrappers = folded.values()
+            yield pa.record_batch(
+                {
+                    "host": hosts,
+                    "shape": shapes,
+                    "wrapper": list(map(to_json, wrappers)),
+                    "pages": [wrapper.count for wrapper in wrappers],
+                    "paths": pa.array([list(paths_of(wrapper)) for wrapper in wrappers], pa.list_(pa.int64())),
+                }
+            )
+
+
+def _private_paths(shapes: DataFrame) -> DataFrame:
+    """The ``private`` paths of each host and shape that has any."""
+    paths = shapes.select("host", "shape", "pages", F.explode("paths").alias("path"))
+    counted = paths.groupBy("host", "path").agg(F.sum("pages").alias("pages"), F.min("shape").alias("shape"))
+    return counted.where(F.col("pages") == 1).groupBy("host", "shape").agg(F.collect_list("path").alias("private"))
 
 
-def _align(wrappers: DataFrame, keys: Sequence[str], order: str, max_parts: int) -> DataFrame:
-    """Generalize the wrappers of each key one after the other. They stream by, so only two are ever in memory."""
+def _align(wrappers: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Generalize each key's wrappers without their private parts. They stream by, so only two are ever in memory."""
 
     def of_key(rows: Iterator[tuple]) -> str:
         wrapper = None
-        for _, run in groupby(rows, lambda row: row[-2]):
-            alike = reduce(generalize, (from_json(row[-1]) for row in run))
-            wrapper = pruned(generalize(wrapper, alike) if wrapper else alike, max_parts)
+        for _, run in groupby(rows, lambda row: row[len(keys)]):
+            shared = (without_paths(from_json(stored), set(private or ())) for *_, stored, private in run)
+            alike = reduce(generalize, shared)
+            wrapper = generalize(wrapper, alike) if wrapper else alike
         return to_json(wrapper)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in _rows(*batch.columns))
-        results = ((*key, of_key(run)) for key, run in groupby(rows, lambda row: row[:-2]))
+        results = ((*key, of_key(run)) for key, run in groupby(rows, lambda row: row[: len(keys)]))
         while chunk := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(zip(*chunk, strict=True)), [*keys, "wrapper"])
 
-    ordered = wrappers.select(*keys, order, "wrapper").repartition(*keys).sortWithinPartitions(*keys, order)
-    return ordered.mapInArrow(of_partition, ordered.drop(order).schema)
+    ordered = wrappers.select(*keys, order, "wrapper", "private").repartition(*keys).sortWithinPartitions(*keys, order)
+    return ordered.mapInArrow(of_partition, ordered.drop(order, "private").schema)
 
 
 def _read_articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -99,7 +126,7 @@ def _read_articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.
 
     def article(html: str, stored: str | None) -> str:
         own = wrapper_of(read_page(html))
-        return article_text(generalize(parsed(stored), own) if stored else own)
+        return article_text(generalize(parsed(stored), own) if stored and parsed(stored).groups else own)
 
     for columns in batches:
         rows = _rows(*columns)

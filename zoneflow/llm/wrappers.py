@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 from zlib import crc32
 
+import xxhash
+
 from zoneflow.llm.markup import Element, Tag, Text
 
 SLOT = Tag("#text")
@@ -206,18 +208,32 @@ def _best_alignment(ours: list[Group], theirs: list[Group]) -> Iterator[tuple[Gr
         i, j = i + (not skip_theirs), j + (not skip_ours)
 
 
-def pruned(wrapper: Part, max_parts: int) -> Part:
-    """Without its rarest parts, so that at most so many stay. A page that has them brings them back when it is read."""
-    counts = sorted((part.count for part in wrapper.walk()), reverse=True)
+def _path(parent: int, tag: Tag) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(tag).encode(), parent) >> 1
+
+
+def paths_of(wrapper: Part) -> set[int]:
+    """A hash of the tags that lead down to each inner part. Alignment only ever joins parts with the same path."""
+    paths, waiting = set(), [(wrapper, 0)]
+    while waiting:
+        part, parent = waiting.pop()
+        for child in part.children():
+            paths.add(path := _path(parent, child.tag))
+            waiting.append((child, path))
+    return paths
+
+
+def without_paths(wrapper: Part, paths: Container[int]) -> Part:
+    """A wrapper without the parts at some of its :func:`paths_of`."""
 
-    def common(part: Part) -> Part:
-        groups = (
-            Group([common(inner) for inner in parts if inner.count > counts[max_parts]], repeated)
-            for parts, repeated in part.groups
-        )
-        return replace(part, groups=[group for group in groups if group.parts])
+    def rest(part: Part, parent: int) -> Part:
+        groups = []
+        for parts, repeated in part.groups:
+            if kept := [rest(inner, path) for inner in parts if (path := _path(parent, inner.tag)) not in paths]:
+                groups.append(Group(kept, repeated))
+        return replace(part, groups=groups)
 
-    return common(wrapper) if len(counts) > max_parts else wrapper
+    return rest(wrapper, 0) if paths else wrapper
 
 
 def to_json(wrapper: Part) -> str:
