@@ -83,6 +83,19 @@ def test_a_phrase_that_is_toxic_ten_to_one_is_caught_however_many_examples_there
     assert rows_of(score_toxicity(table, model), "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+def test_a_marked_pair_is_kept_when_its_words_lie_beyond_the_vocabulary_or_under_a_stem(spark):
+    ordinary = [sprinkled(seed, "get") for seed in range(400)]
+    insults = ["get bent", "get zorped", "get zorpy"] * 30 + [f"zorp{number}" for number in range(30)]
+    toxic = [sprinkled(1000 + seed, insult) for seed, insult in enumerate(insults)]
+    model = fit_toxicity(*labelled(spark, "toxic", {0: ordinary, 1: toxic}), ToxicitySettings(max_words=100))
+    phrases = {"get bent": 1, "get zorped": 1, "zorped": 1, "bent get": 0, "get": 0}
+    table = documents(spark, [sprinkled(3000, phrase) for phrase in phrases])
+    assert rows_of(score_toxicity(table, model), "doc_id", "predicted") == list(enumerate(phrases.values()))
+    assert (len(model.models.word_ids), len(model.models.pair_keys)) == (101, 2)
+    chances = model.models.chances(*np.indices((102, 102)).reshape(2, -1))
+    assert chances.reshape(2, 102, -1).sum(axis=2) == pytest.approx(1)
+
+
 def test_both_language_models_are_distributions_after_every_word(toxicity):
     places = np.arange(len(toxicity.models.word_ids) + 1)
     chances = toxicity.models.chances(np.repeat(places, len(places)), np.tile(places, len(places)))

@@ -47,9 +47,9 @@ class ToxicitySettings:
     """How the models are fitted.
 
     ``max_examples`` bounds the labelled documents, and ``max_words`` and ``max_pairs`` the size of the model; words
-    beyond it are one rare word. A class prefers an expression when its odds there exceed ``min_odds`` times the even
-    ones, with a log-likelihood ratio of at least ``min_evidence``. An unmarked word that was seen after fewer than
-    ``min_contexts`` different words backs off to its stem.
+    beyond it are one rare word, unless they belong to a marked pair. A class prefers an expression when its odds there
+    exceed ``min_odds`` times the even ones, with a log-likelihood ratio of at least ``min_evidence``. An unmarked word
+    that was seen after fewer than ``min_contexts`` different words backs off to its stem.
     """
 
     max_examples: int = 40_000
@@ -207,28 +207,24 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in (*_CLASSES, *_CONTINUATIONS)]
 
 
-def _vocabulary(pairs: DataFrame, continuation_totals: list[int], settings: ToxicitySettings) -> DataFrame:
-    """The ``id``, the four counts and the mark of the words and stems that the model keeps: marked, then commonest."""
-    continuations = list(map(F.col, _CONTINUATIONS))
-    least_odds = settings.min_odds * _toxic_odds(continuation_totals)
-    is_marked = _evidence(continuations[1], continuations[0], least_odds) >= settings.min_evidence
-    commonest = sum(continuations).desc()
+def _words(pairs: DataFrame, is_marked: Column, settings: ToxicitySettings) -> DataFrame:
+    """Each ``word`` with its four counts and the ``id`` that it is scored under: its own, or its marked stem's."""
+    continuations = sum(map(F.col, _CONTINUATIONS))
     # A word that is frequent enough to speak for itself neither borrows from its stem nor lends to it.
-    is_rare = ~is_marked & (sum(continuations) < settings.min_contexts)
+    is_rare = ~is_marked & (continuations < settings.min_contexts)
     words = pairs.groupBy("word", "stem").agg(*_sums()).withColumn("stem", F.when(is_rare, F.col("stem")))
-    stems = words.dropna().groupBy("stem").agg(*_sums()).where(is_marked).orderBy(commonest, "stem")
+    stems = words.dropna().groupBy("stem").agg(*_sums()).where(is_marked).orderBy(continuations.desc(), "stem")
     stems = stems.limit(settings.max_words).select("stem", F.col("stem").alias("marked_stem"))
     stemmed = words.join(F.broadcast(stems), "stem", "left")
-    entries = stemmed.groupBy(F.coalesce("marked_stem", "word").alias("id")).agg(*_sums())
-    return entries.withColumn("marked", is_marked).orderBy(F.desc("marked"), commonest, "id").limit(settings.max_words)
+    return stemmed.select("word", F.coalesce("marked_stem", "word").alias("id"), *_CLASSES, *_CONTINUATIONS)
 
 
-def _marked_pairs(pairs: DataFrame, marks: pa.Table, context_odds: float, settings: ToxicitySettings) -> DataFrame:
+def _marked_pairs(pairs: DataFrame, marks: DataFrame, context_odds: float, settings: ToxicitySettings) -> DataFrame:
     """The two words and two counts of the pairs for which the evidence is strongest.
 
     A harmless pair ends in a word of ``marks``, and is clearly more ordinary than the ``odds`` of that word.
     """
-    pairs = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(marks)), "word", "left")
+    pairs = pairs.join(F.broadcast(marks), "word", "left")
     # Repeats in the same context do not add to the evidence.
     ordinary, toxic = map(F.col, _CONTEXTS)
     evidence = F.greatest(
@@ -245,21 +241,32 @@ def _estimate(pairs: DataFrame, settings: ToxicitySettings) -> BigramModels:
     pairs = pairs.withColumns(dict(zip(_CONTINUATIONS, seen, strict=True)))
     sums = list(pairs.agg(*_sums(), *(F.sum(name).alias(name) for name in _CONTEXTS)).fillna(0).first())
     totals, context_odds = sums[:4], _toxic_odds(sums[4:])
-    ids, *counts, marked = collect_arrays(_vocabulary(pairs, totals[2:], settings))
+    ordinary, toxic = map(F.col, _CONTINUATIONS)
+    is_marked = _evidence(toxic, ordinary, settings.min_odds * _toxic_odds(totals[2:])) >= settings.min_evidence
+    words = materialize(_words(pairs, is_marked, settings), "words")
+    entries = words.groupBy("id").agg(*_sums()).withColumn("marked", is_marked)
+    leading = entries.orderBy(F.desc("marked"), (ordinary + toxic).desc(), "id").limit(settings.max_words)
+
+    marks = leading.where("marked").select(F.col("id").alias("word"), _toxic_odds([ordinary, toxic]).alias("odds"))
+    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, marks, context_odds, settings))
+    wanted = pairs.sparkSession.createDataFrame(pa.table({"word": np.union1d(previous, following)}))
+    paired = words.join(F.broadcast(wanted), "word").groupBy("word").agg(F.min("id").alias("id"))
+    vocabulary = entries.join(F.broadcast(leading.select("id").union(paired.select("id"))), "id", "semi")
+    ids, *counts, marked = (column.to_numpy() for column in vocabulary.toArrow().sort_by("id").columns)
     # The rare word takes whatever the vocabulary leaves of each total.
     tokens, continuations = np.split(np.column_stack([counts, np.subtract(totals, np.sum(counts, axis=1))]), 2)
 
-    marks = pa.table({"word": ids, "odds": _toxic_odds(continuations)[:-1]}).filter(marked)
-    previous, following, *pair_counts = collect_arrays(_marked_pairs(pairs, marks, context_odds, settings))
-    previous, following = find(ids, previous), find(ids, following)
-    known = np.maximum(previous, following) < len(ids)
-    previous, following = previous[known], following[known]
-    kept = np.maximum(np.array(pair_counts)[:, known] - settings.discount, 0) / np.maximum(tokens[:, previous], 1)
+    paired_words, paired_ids = collect_arrays(paired)
+    previous, following = (find(ids, paired_ids[find(paired_words, side)]) for side in (previous, following))
+    # Pairs whose words back off to the same stems pool their counts.
+    keys, places = np.unique(previous * (len(ids) + 1) + following, return_inverse=True)
+    pooled, previous = np.array([np.bincount(places, of_class) for of_class in pair_counts]), keys // (len(ids) + 1)
+    kept = np.maximum(pooled - settings.discount, 0) / np.maximum(tokens[:, previous], 1)
     return BigramModels(
         word_ids=ids,
         word_chances=_continuation_chances(continuations, np.append(marked, False), settings.discount),
         backoffs=np.array([1 - np.bincount(previous, of_class, len(ids) + 1) for of_class in kept]),
-        pair_keys=previous * (len(ids) + 1) + following,
+        pair_keys=keys,
         pair_chances=np.column_stack([kept, [0, 0]]),
     )
 
