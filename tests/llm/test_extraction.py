@@ -108,6 +108,29 @@ def test_the_article_is_found_by_what_varies_between_pages(site):
         assert article_text(generalize(wrapper, wrapper_of(read_page(html)))) == text
 
 
+@pytest.mark.parametrize("inner", [0, 200])
+@pytest.mark.parametrize("outer", ["<div>" * 70, "<div>" * 3000, "<div class=with-sidebar>" * 3000], ids=len)
+def test_furniture_stays_out_at_any_depth(outer, inner):
+    filling = "<div>" * inner + "no" + "</div>" * inner
+    tags = ("nav", "aside", "footer", "section class=ad", "section hidden")
+    furniture = "".join(f"<{tag}>{filling}</{tag.split()[0]}>" for tag in tags)
+    html = f"{outer}<form><article><h1>Title</h1><p>first</p>{furniture}<p>last</p>{'<nav>no' * 2000}"
+    assert article_text(generalize(learned([html]), wrapper_of(read_page(html)))) == "Title first last"
+
+
+@pytest.mark.parametrize("boxes", [44, 60, 1000])
+def test_plain_siblings_stay_apart_in_a_long_sequence(boxes):
+    def page(number):
+        rows = "".join(f"<div class={class_name(n)}>{prose(n, 3)}</div>" for n in range(boxes + 1) if n != number)
+        text, extra = prose(5000 + number, 60), f"<div class={class_name(5000 + number)}>new</div>"
+        return f"<div>{prose(1, 20)}</div>{rows}<div><p>{text}</p></div>{extra}<div>{prose(2, 90)}</div>", text
+
+    pages = list(map(page, range(12)))
+    wrapper = learned(html for html, _ in pages[:10])
+    misread = sum(article_text(generalize(wrapper, wrapper_of(read_page(html)))) != text for html, text in pages)
+    assert misread == 0
+
+
 def test_a_host_of_copies_keeps_its_article():
     html, text = page_of("semantic", 1)
     assert article_text(generalize(learned([html] * 20), wrapper_of(read_page(html)))) == text

@@ -9,14 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from zoneflow.llm.markup import HIDDEN, Text
+from zoneflow.llm.markup import Text
 from zoneflow.llm.wrappers import PROSE, SLOT, Part
 
-# Elements that are never part of an article.
-_FURNITURE_TAGS = {
-    HIDDEN.name,
-    *"aside button dialog footer head header iframe menu nav noscript select svg template".split(),
-}
 # How much more an element weighs for lying in an article or main element, and at most for having a headline.
 _HINT_WEIGHT = 4
 # Fewer texts than this are no evidence that a slot belongs to the template.
@@ -42,12 +37,7 @@ def _slots(part: Part) -> list[Part]:
 
 
 def _is_furniture(part: Part) -> bool:
-    if part.tag.name in _FURNITURE_TAGS:
-        return True
-    if part.tag.name in ("html", "body", "main") or not (part.tag.names_furniture or part.tag.name == "form"):
-        return False
-    # Whole pages get wrapped in a form, or in a class such as "with-sidebar".
-    return not (_named(part, "main") or (_named(part, "h1") and _named(part, "p")))
+    return part.tag.is_furniture(lambda name: _named(part, name))
 
 
 def _new_text(part: Part) -> float:
@@ -88,7 +78,7 @@ def _candidates(
             opening = [*opening, child] if opening and child.count <= part.count else []
         else:
             is_continued = child.tag.name == "section" or (child.tag.words and child.tag.name != "article")
-            own = [other for other in children if other is child or (is_continued and _continues(other, child))]
+            own = [one for one in children if one is child or _continues(one, child)] if is_continued else [child]
             yield from _candidates(child, body if body[0].tag.name == "article" else own, opening, announced)
             # A headline, even one in a box of its own, belongs to the first container of paragraphs after it.
             boxed = [headline for headline in _named(child, "h1") if headline.texts is not None]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -25,6 +26,12 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies search share sharing sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+# Elements that are never part of an article.
+_FURNITURE_TAGS = set(
+    "#hidden aside button dialog footer head header iframe menu nav noscript select svg template".split()
+)
+# Elements that tell where an article is.
+_LANDMARKS = {"article", "h1", "main", "p"}
 
 # Every branch ends at the end of the page at the latest, so nothing is ever scanned twice.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
@@ -36,8 +43,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LETTERS = re.compile("[a-z]+")
-# Like browsers, the reader nests no deeper than this. Texts below it still keep their order.
-_DEEPEST = 64
+# Wrappers are built by recursion, so plain containers with this many levels both above and below them are unwrapped.
+_OUTER_LEVELS, _INNER_LEVELS = 64, 32
 
 
 class Text(NamedTuple):
@@ -59,6 +66,15 @@ class Tag(NamedTuple):
         """Whether one of the words announces a menu, advert, notice, comment or the like."""
         return not _FURNITURE_WORDS.isdisjoint(self.words.split())
 
+    def is_furniture(self, holds: Callable[[str], object]) -> bool:
+        """Whether an element is no part of an article. ``holds`` tells if it is, or contains, an element of a name."""
+        if self.name in _FURNITURE_TAGS:
+            return True
+        if self.name in ("html", "body", "main") or not (self.names_furniture or self.name == "form"):
+            return False
+        # Whole pages get wrapped in a form, or in a class such as "with-sidebar".
+        return not (holds("main") or (holds("h1") and holds("p")))
+
 
 HIDDEN = Tag("#hidden")
 
@@ -84,9 +100,36 @@ def read_page(html: str) -> Element:
         if text:
             reader.add_text(text)
     reader.end_block()
+    if reader.depth >= _OUTER_LEVELS + _INNER_LEVELS:
+        _unwrap_middle(reader.root)
     return reader.root
 
 
+def _unwrap_middle(root: Element) -> None:
+    """Make a very deep page shallow. Texts keep their order, and stay in the outermost furniture and landmarks."""
+    elements, heights, landmarks = [root], {}, {}
+    for element in elements:
+        elements += (child for child in element.children if isinstance(child, Element))
+    for element in reversed(elements):
+        inside = [id(child) for child in element.children if isinstance(child, Element)]
+        heights[id(element)] = max((heights[child] + 1 for child in inside), default=0)
+        landmarks[id(element)] = (_LANDMARKS & {element.tag.name}).union(*(landmarks[child] for child in inside))
+
+    waiting = [(root, Element(root.tag), 0, frozenset())]
+    while waiting:
+        node, parent, depth, roles = waiting.pop()
+        if isinstance(node, Text) or heights[id(node)] < _INNER_LEVELS:
+            parent.children.append(node)
+            continue
+        own = {"furniture"} if node.tag.is_furniture(landmarks[id(node)].__contains__) else set()
+        own |= _LANDMARKS & {node.tag.name}
+        children, node.children = node.children, []
+        if depth < _OUTER_LEVELS or not own <= roles:
+            parent.children.append(node)
+            parent, roles = node, roles if depth < _OUTER_LEVELS else roles | own
+        waiting += ((child, parent, depth + 1, roles) for child in reversed(children))
+
+
 def _tag(name: str, attributes: str) -> Tag:
     if not attributes:
         return Tag(name)
@@ -99,6 +142,7 @@ def _tag(name: str, attributes: str) -> Tag:
 class _Reader:
     def __init__(self) -> None:
         self.root = Element(Tag("#page"))
+        self.depth = 0
         self._open = [("", self.root)]
         self._open_names = Counter()
         self._run, self._link_chars, self._in_link, self._blocks = [], 0, False, 0
@@ -127,9 +171,8 @@ class _Reader:
         ends_paragraph = name not in _INLINE and name not in ("button", "label", "noscript", "select", "svg")
         while (top := self._open[-1][0]) in _ENDS.get(name, ()) or (ends_paragraph and top in ("p", "head")):
             self._close_top()
-        element = self._open[-1][1]
-        if len(self._open) < _DEEPEST:
-            element.children.append(element := Element(tag))
+        self._open[-1][1].children.append(element := Element(tag))
+        self.depth = max(self.depth, len(self._open))
         self._open.append((name, element))
         self._open_names[name] += 1
 

@@ -12,7 +12,9 @@ Merialdo, 2001):
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -29,8 +31,8 @@ PROSE = {SLOT.name, *"blockquote caption dd dl dt figcaption figure h1 h2 h3 h4
 # A slot estimates its number of different texts from this many of their least hashes.
 _SKETCH_SIZE = 16
 _LONGEST_SQUARE = 4
-# Aligning is quadratic, so a longer sequence is taken as one repeated group, which matches it just as well.
-_LONGEST_SEQUENCE = 48
+# Aligning is quadratic, so two sequences that are both longer are aligned in pieces, between their evident matches.
+_LONG_SEQUENCE = 48
 
 
 @dataclass(slots=True)
@@ -121,7 +123,7 @@ def _runs(siblings: list[Element | Text]) -> list[list[Element | Text]]:
         for size in range(1, _LONGEST_SQUARE + 1):
             if kinds[place : place + size] == kinds[place + size : place + 2 * size]:
                 reach = max(reach, place + 2 * size - 1)
-    return runs if len(runs) <= _LONGEST_SEQUENCE else [siblings]
+    return runs
 
 
 def _group_of(run: list[Element | Text]) -> Group:
@@ -179,7 +181,7 @@ def _aligned(ours: list[Group], theirs: list[Group]) -> list[Group]:
     if [group.parts[0].tag for group in ours] == [group.parts[0].tag for group in theirs]:
         return list(map(_merged, ours, theirs))
     groups, after_mismatch = [], False
-    for mine, other in _best_alignment(ours, theirs):
+    for mine, other in _alignment(ours, theirs):
         mismatch = not (mine and other)
         group = (mine or other) if mismatch else _merged(mine, other)
         if groups and (mismatch or after_mismatch) and _overlap(_inner_tags(groups[-1]), _inner_tags(group)) > 0.5:
@@ -187,15 +189,45 @@ def _aligned(ours: list[Group], theirs: list[Group]) -> list[Group]:
         else:
             groups.append(_merged(group, Group([], False)) if mismatch else group)
         after_mismatch = mismatch
-    while len(groups) > _LONGEST_SEQUENCE:
-        groups[-2:] = [Group(_merged(*groups[-2:]).parts, True)]
     return groups
 
 
+def _alignment(ours: list[Group], theirs: list[Group]) -> Iterator[tuple[Group | None, Group | None]]:
+    """Every group of two sequences in order, opposite its match or None."""
+    mine = other = 0
+    for i, j in _anchors(ours, theirs) if min(len(ours), len(theirs)) > _LONG_SEQUENCE else ():
+        yield from _best_alignment(ours[mine:i], theirs[other:j])
+        yield ours[i], theirs[j]
+        mine, other = i + 1, j + 1
+    yield from _best_alignment(ours[mine:], theirs[other:])
+
+
+def _unique_features(groups: list[Group]) -> dict[tuple, int]:
+    """The place of each feature that only one group of its tag has."""
+    found = [((one.parts[0].tag, feature), place) for place, one in enumerate(groups) for feature in _features(one)]
+    counts = Counter(feature for feature, _ in found)
+    return {feature: place for feature, place in found if counts[feature] == 1}
+
+
+def _anchors(ours: list[Group], theirs: list[Group]) -> list[tuple[int, int]]:
+    """The longest chain of places, rising on both sides, whose two groups share a feature that no other has."""
+    left, right = _unique_features(ours), _unique_features(theirs)
+    matches = {(left[feature], right[feature]) for feature in left.keys() & right.keys()}
+    ends, earlier = [], {}
+    for match in sorted(matches, key=lambda match: (match[0], -match[1])):
+        length = bisect_left(ends, match[1], key=lambda end: end[1])
+        earlier[match] = ends[length - 1] if length else None
+        ends[length : length + 1] = [match]
+    chain = ends[-1:]
+    while chain and earlier[chain[-1]]:
+        chain.append(earlier[chain[-1]])
+    return chain[::-1]
+
+
 def _best_alignment(ours: list[Group], theirs: list[Group]) -> Iterator[tuple[Group | None, Group | None]]:
     """Pairs of matching groups in order, with None opposite a mismatch, such that the matches are most alike in all."""
     left, right = ([({part.tag for part in one.parts}, _features(one)) for one in side] for side in (ours, theirs))
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
+    best = [array("d", [0]) * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, (tags, features) in reversed(list(enumerate(left))):
         for j, (other_tags, other_features) in reversed(list(enumerate(right))):
             match = best[i + 1][j + 1] + 0.1 + _overlap(features, other_features) if tags & other_tags else 0
