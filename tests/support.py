@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -150,6 +151,11 @@ def plan_of(table: DataFrame) -> str:
     return output.getvalue()
 
 
+def wide_shuffles(table: DataFrame) -> int:
+    """How many shuffles in a table's plan carry whole adverts."""
+    return len(re.findall(r"\) Exchange\nInput .*thumbnail", plan_of(table)))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from zoneflow.functions.dates import snapshot_date
 from zoneflow.functions.rows import fingerprint
 from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.parts import PART
 from zoneflow.operators.reconcile import Lookup
-from zoneflow.operators.tables import ROW_PRINT
-from zoneflow.plans.formatting import format_listings
-from zoneflow.schemas import LISTINGS
+from zoneflow.operators.tables import ROW_PRINT, conform
+from zoneflow.plans.formatting import date_listings, format_listings, parts_by_date
+from zoneflow.schemas import LISTINGS, RAW_LISTINGS
 from zoneflow.sources import files
 from zoneflow.sources.parquet import (
+    COMPACT,
     append_rows,
     gathered_by,
     read_or_empty,
@@ -71,13 +73,22 @@ def _folders_of(load: DataFrame) -> list[str]:
 
 
 def _append_missing(load: DataFrame, rent: PlaceLookups, stored: DataFrame, table_path: str) -> None:
-    """A row without a neighborhood id is also present if a backfill has since given its stored copy one."""
+    """A row without a neighborhood id is also present if a backfill has since given its stored copy one.
+
+    The load is shuffled once, into the parts that it is written from. Only the stored rows' identities follow it there.
+    """
     row_print = fingerprint(field for field in LISTINGS if field.name != "id_neighborhood")
+    # A row finds the part of its stored copy only if both have the same column types.
+    load = conform(load, RAW_LISTINGS)
+    parts, keys = parts_by_date(date_listings(load), stored), [PART, *ROW_IDENTITY]
     with working_scope():
-        new, known = (rows.withColumn(ROW_PRINT, row_print) for rows in (format_listings(load, rent), stored))
-        same_id = new.id_neighborhood.isNull() | (new.id_neighborhood == known.id_neighborhood)
-        missing = new.join(known, [*[new[name] == known[name] for name in ROW_IDENTITY], same_id], "left_anti")
-        append_rows(gathered_by(missing.drop(ROW_PRINT), BY_DATE), table_path, BY_DATE)
+        new = format_listings(load, rent, parts).withColumn(ROW_PRINT, row_print)
+        identities = parts.label(stored.withColumn(ROW_PRINT, row_print))
+        known = parts.gather(identities.select(*keys, F.col("id_neighborhood").alias("known_id")))
+        same_id = new.id_neighborhood.isNull() | (new.id_neighborhood == known.known_id)
+        is_stored = [*[new[name] == known[name] for name in keys], same_id]
+        missing = new.join(known.hint("shuffle_hash"), is_stored, "left_anti")
+        append_rows(missing.drop(PART, ROW_PRINT), table_path, BY_DATE, **COMPACT)
 
 
 def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup: Lookup) -> DataFrame:

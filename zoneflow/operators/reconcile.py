@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted, thin_out_repeats
+from zoneflow.operators.parts import PART, Parts
 from zoneflow.operators.tables import conform, structs_to_json
 from zoneflow.sources.scratch import materialize
 
@@ -67,13 +68,18 @@ class Level:
         return join_lookup(rows, aliases, [self.name_column], how, is_small=self.lookup.is_small())
 
 
-def resolve_ids(rows: DataFrame, levels: Sequence[Level], *, distinct_by: Sequence[str] = ()) -> DataFrame:
+def resolve_ids(
+    rows: DataFrame, levels: Sequence[Level], *, distinct_by: Sequence[str] = (), parts: Parts | None = None
+) -> DataFrame:
     """Add the id of every level, each matched independently.
 
     With ``distinct_by``, a few narrow columns that nearly identify a row, rows equal in all columns count once.
     Small lookups are broadcast. Otherwise only the distinct combinations of names go through the lookups, and the
     rows meet the result in one salted join. Either way they are shuffled at most once, however many levels there are.
+    With ``parts``, that one shuffle also gathers them in their parts, and they gain the column ``PART``.
     """
+    if parts is not None:
+        return _resolve_in_parts(rows, levels, distinct_by, parts)
     if all(level.lookup.is_small() for level in levels):
         return _attach_all(rows.distinct() if distinct_by else rows, levels)
 
@@ -88,6 +94,22 @@ def resolve_ids(rows: DataFrame, levels: Sequence[Level], *, distinct_by: Sequen
     return resolved.drop("_names")
 
 
+def _resolve_in_parts(rows: DataFrame, levels: Sequence[Level], distinct_by: Sequence[str], parts: Parts) -> DataFrame:
+    """The rows go straight to their parts. If the lookups are large, each part is sent the ids of its own names."""
+    if distinct_by:
+        gathered = parts.gather(parts.label(thin_out_repeats(rows, distinct_by))).distinct()
+    else:
+        gathered = parts.gather(parts.label(rows))
+    if all(level.lookup.is_small() for level in levels):
+        return _attach_all(gathered, levels)
+
+    name_columns, id_columns = [level.name_column for level in levels], [level.id_column for level in levels]
+    names = F.struct(*name_columns).alias("_names")
+    combinations = _attach_all(parts.label(rows).groupBy(*name_columns).agg(F.collect_set(PART).alias(PART)), levels)
+    ids = parts.gather(combinations.select(names, *id_columns, F.explode(PART).alias(PART)))
+    return gathered.select("*", names).join(ids.hint("shuffle_hash"), [PART, "_names"], "left").drop("_names")
+
+
 def _attach_all(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
     for level in levels:
         rows = level.attach_ids(rows)
@@ -102,13 +124,15 @@ def reconcile(
     drop: Sequence[str] = (),
     distinct_by: Sequence[str] = (),
     reshape: Callable[[DataFrame], DataFrame] | None = None,
+    parts: Parts | None = None,
 ) -> DataFrame:
     """Bring any source onto shared ids and a declared schema.
 
     The source's own codes in ``drop`` go first, then ids are resolved, then the caller's ``reshape`` step runs.
-    Structs that remain become JSON text, and the result has exactly the columns of ``output``.
+    Structs that remain become JSON text, and the result has exactly the columns of ``output``. With ``parts``, it
+    is gathered in those parts, and ``output`` may list ``PART``.
     """
-    resolved = resolve_ids(rows.drop(*drop), levels, distinct_by=distinct_by)
+    resolved = resolve_ids(rows.drop(*drop), levels, distinct_by=distinct_by, parts=parts)
     if reshape is not None:
         resolved = resolved.transform(reshape)
     return conform(structs_to_json(resolved), output)

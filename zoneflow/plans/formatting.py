@@ -7,12 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from zoneflow import schemas
 from zoneflow.concurrency import run_together
 from zoneflow.functions.dates import snapshot_date
 from zoneflow.functions.numbers import parse_number
 from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.parts import PART, Parts
 from zoneflow.operators.reconcile import reconcile, resolve_ids
 from zoneflow.operators.tables import first_by_priority, narrow_to, pivot_labels, structs_to_json, unfold, union_all
 from zoneflow.sources.raw import Deliveries, PlaceLookups, RawFiles, RawSource
@@ -38,13 +40,21 @@ def date_listings(raw_listings: DataFrame) -> DataFrame:
     return raw_listings.withColumn("extract_date", snapshot_date()).drop("snapshot_folder", "landed_at")
 
 
-def format_listings(raw_listings: DataFrame, rent: PlaceLookups) -> DataFrame:
+def parts_by_date(*dated_tables: DataFrame) -> Parts:
+    """Parts for storing adverts by extract date, sized for the rows of all the given tables together."""
+    dates = union_all([table.select("extract_date") for table in dated_tables])
+    return Parts.of(dates, "extract_date", REPORT_COLUMNS)
+
+
+def format_listings(raw_listings: DataFrame, rent: PlaceLookups, parts: Parts | None = None) -> DataFrame:
     """The ``listings`` table: dated adverts with place ids, without repeats, and with nested values as JSON.
 
-    The date is part of the row, so an advert counts once in every snapshot that shows it.
+    The date is part of the row, so an advert counts once in every snapshot that shows it. With ``parts``, the rows
+    come gathered in those parts and have ``PART`` as a last column.
     """
     levels = rent.levels(*LISTING_PLACES)
-    return reconcile(date_listings(raw_listings), levels, schemas.LISTINGS, distinct_by=ADVERT_DATE)
+    output = schemas.LISTINGS if parts is None else StructType([*schemas.LISTINGS, StructField(PART, schemas.INT)])
+    return reconcile(date_listings(raw_listings), levels, output, distinct_by=ADVERT_DATE, parts=parts)
 
 
 def format_listing_columns(raw_listings: DataFrame, rent: PlaceLookups, extra: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions of a shuffle before adaptive execution merges them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: float) -> int:
+    """How many tasks so many rows need: enough to use the cores, and to keep each within :func:`rows_per_task`."""
+    return max(math.ceil(rows / rows_per_task(spark)), min(shuffle_width(spark), spark.sparkContext.defaultParallelism))

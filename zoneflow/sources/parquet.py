@@ -12,6 +12,9 @@ from zoneflow.functions.rows import quoted
 from zoneflow.operators.tables import summary_table
 from zoneflow.sources import files
 
+# Writer options for large tables of mostly text, which Spark's default codec compresses poorly.
+COMPACT = {"compression": "zstd"}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table by its declared schema, with partition columns in their declared places."""
@@ -56,11 +59,11 @@ def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str])
     table.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
-def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Add files to a table.
 
     Hadoop's committer publishes all task output that it finds under the current attempt number, even what a killed
     job left there. A number of its own keeps each append from adopting such leftovers.
     """
     writer = table.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-    writer.options(**files.MARK_SUCCESS).partitionBy(*partition_by).parquet(path, mode="append")
+    writer.options(**files.MARK_SUCCESS, **options).partitionBy(*partition_by).parquet(path, mode="append")
