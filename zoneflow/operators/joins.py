@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.rows import quoted
 from zoneflow.operators.tables import summary_table
 from zoneflow.schemas import INT, LONG, struct_of
-from zoneflow.session import rows_per_task, shuffle_width
+from zoneflow.session import rows_per_task, shuffle_width, task_count
 
 _SLICES_PER_PARTITION = 4
 _SMALL_FAN_OUT = 16
@@ -64,18 +64,27 @@ def join_salted(
     1. ``spread`` is a whole number that picks a row's slice. The default, the partition that the row comes from, is
     stable under task retries and also splits a mass of identical rows. An expression over the row's own columns has
     the advantage that later filters can pass below the join. With ``distinct``, repeated rows count once. They are
-    removed in the join's own partitions, so take out masses of identical rows first, with :func:`thin_out_repeats`.
+    removed in the join's own partitions, whose number then grows with the work, since a task holds all its rows in
+    memory. Take out masses of identical rows first, with :func:`thin_out_repeats`.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A salted join must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     if fits_broadcast(lookup):
-        return (rows.distinct() if distinct else rows).join(F.broadcast(lookup), list(on), how)
+        return (without_repeats(rows) if distinct else rows).join(F.broadcast(lookup), list(on), how)
     if spread is None:
         spread = F.xxhash64(*map(quoted, rows.columns)) if distinct else F.spark_partition_id()
     counted = rows.withColumn("count", F.lit(1)) if key_counts is None else key_counts
-    left, right = _salted(rows, lookup, on, _hot_keys(counted, on), spread)
-    joined = left.join(right.hint("merge"), [*_SALT_COLUMNS, *on], how)
-    return (joined.distinct() if distinct else joined).drop(*_SALT_COLUMNS)
+    keys = [*_SALT_COLUMNS, *on]
+    if distinct:
+        sizes, largest, total = _key_sizes(counted, on)
+        # Slices land in tasks at random, so several of them have to fit in one.
+        hot_keys = _slices(sizes, largest, rows_per_task(rows.sparkSession) / _SLICES_PER_PARTITION)
+        tasks = task_count(rows.sparkSession, total)
+        left, right = (side.repartition(tasks, *keys) for side in _salted(rows, lookup, on, hot_keys, spread))
+        left = left.distinct()
+    else:
+        left, right = _salted(rows, lookup, on, _hot_keys(counted, on), spread)
+    return left.join(right.hint("merge"), keys, how).drop(*_SALT_COLUMNS)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -101,6 +110,19 @@ def thin_out_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(~is_crowded).union(rows.where(is_crowded).distinct()) if crowded else rows
 
 
+def without_repeats(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows, found in more tasks than a shuffle has if they are many.
+
+    With ``key``, a few narrow columns that nearly identify a row, masses of identical rows are thinned out first.
+    """
+    spark = rows.sparkSession
+    if (tasks := task_count(spark, rows.count())) <= shuffle_width(spark):
+        return rows.distinct()
+    thinned = thin_out_repeats(rows, key) if key else rows
+    hashed = thinned.withColumn("_key", F.hash(*map(quoted, rows.columns)))
+    return hashed.repartition(tasks, "_key").distinct().drop("_key")
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: Mapping[int, int], spread: Column
 ) -> tuple[DataFrame, DataFrame]:
@@ -122,9 +144,17 @@ def _hot_keys(counted: DataFrame, on: Sequence[str]) -> dict[int, int]:
     most ``_SLICES_PER_PARTITION`` such keys per shuffle partition, and they can be broadcast.
     """
     spark = counted.sparkSession
+    sizes, largest, total = _key_sizes(counted, on)
+    return _slices(sizes, largest, max(rows_per_task(spark), total / (_SLICES_PER_PARTITION * shuffle_width(spark))))
+
+
+def _key_sizes(counted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, float, float]:
+    """The ``size`` of each key's hash, then the largest size and the sum of all."""
     sizes = counted.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("count").alias("size"))
-    largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
-    slice_size = max(rows_per_task(spark), total / (_SLICES_PER_PARTITION * shuffle_width(spark)))
+    return sizes, *sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
+
+
+def _slices(sizes: DataFrame, largest: float, slice_size: float) -> dict[int, int]:
     if largest <= slice_size:
         return {}
     return dict(sizes.where(F.col("size") > slice_size).select("_key", F.ceil(F.col("size") / slice_size)).collect())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted, thin_out_repeats
+from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted, thin_out_repeats, without_repeats
 from zoneflow.operators.parts import PART, Parts
 from zoneflow.operators.tables import conform, structs_to_json
 from zoneflow.sources.scratch import materialize
@@ -81,7 +81,7 @@ def resolve_ids(
     if parts is not None:
         return _resolve_in_parts(rows, levels, distinct_by, parts)
     if all(level.lookup.is_small() for level in levels):
-        return _attach_all(rows.distinct() if distinct_by else rows, levels)
+        return _attach_all(without_repeats(rows, distinct_by) if distinct_by else rows, levels)
 
     name_columns, id_columns = [level.name_column for level in levels], [level.id_column for level in levels]
     # Structs compare null fields as equal, so rows with a missing name find their combination too.
