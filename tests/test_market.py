@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from tests.support import advert, assert_same_rows, income_document, price_measure
+from tests.support import advert, assert_same_rows, income_document, plan_of, price_measure, rows_of, write_tables
+from zoneflow.market.queries import price_per_m2_rollup
 
 
 def sales(prices, **changes):
@@ -24,6 +25,23 @@ def test_unmatched_places_are_told_from_totals_in_the_rollup(report):
     ]
 
 
+def test_the_rollup_counts_a_moving_advert_once_per_group_without_sets_of_adverts(spark, tmp_path):
+    moves = [advert("A"), advert("A", neighborhood="Gràcia"), advert("A", district=None), advert("A", "2022_01_03")]
+    rollup = price_per_m2_rollup(spark, write_tables(tmp_path, listings=[*moves, advert("B")]))
+    assert rows_of(rollup.drop("mean_price", "eur_m2")) == [
+        (2021, "all", None, None, 4, 2),
+        (2021, "district", None, None, 1, 1),
+        (2021, "district", "D1", None, 3, 2),
+        (2021, "neighborhood", None, "N1", 1, 1),
+        (2021, "neighborhood", "D1", "N1", 2, 2),
+        (2021, "neighborhood", "D1", "N2", 1, 1),
+        (2022, "all", None, None, 1, 1),
+        (2022, "district", "D1", None, 1, 1),
+        (2022, "neighborhood", "D1", "N1", 1, 1),
+    ]
+    assert "count(distinct" not in plan_of(rollup)
+
+
 def test_an_older_month_never_stands_in_for_a_missing_one(report):
     prices = {"2021_01": 100.0, "2021_02": 0.0, "2021_03": 200.0, "2021_05": None, "2021_12": 50.0, "2022_01": 150.0}
     listings = [advert("A", f"{month}_01", price=price) for month, price in prices.items()]

@@ -25,18 +25,33 @@ def _pooled_price_per_m2() -> Column:
 
 
 def price_per_m2_rollup(listings: DataFrame) -> DataFrame:
-    """Yearly asking sale prices by neighborhood, by district and overall. Unmatched ids form groups of their own."""
+    """Yearly asking sale prices by neighborhood, by district and overall. Unmatched ids form groups of their own.
+
+    Rows are first reduced to one per advert, year and place. An advert counts toward a district or a year only at its
+    first place there, so all three levels are plain sums and no task holds a set of adverts for each of them.
+    """
     keys = ["year", *PLACE_IDS]
+    adverts = _sized_sales_by_year(listings).groupBy("property_code", *keys).agg(
+        F.count("*").alias("rows"), F.sum("price").alias("price"), F.sum("size").alias("size")
+    )
+    places = Window.partitionBy("property_code", "year").orderBy("id_district")
+    position = F.when(F.col("property_code").isNotNull(), F.row_number().over(places))
+    adverts = adverts.withColumns({"opens_year": position == 1, "opens_district": position == F.rank().over(places)})
     level = (
         F.when(F.grouping("id_district") == 1, "all")
         .when(F.grouping("id_neighborhood") == 1, "district")
         .otherwise("neighborhood")
     )
-    totals = _sized_sales_by_year(listings).groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
+    advert_count = (
+        F.when(level == "all", F.count_if("opens_year"))
+        .when(level == "district", F.count_if("opens_district"))
+        .otherwise(F.count("property_code"))
+    )
+    totals = adverts.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(
         level.alias("rollup_level"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("property_code").alias("adverts"),
-        F.avg("price").alias("mean_price"),
+        F.sum("rows").alias("row_count"),
+        advert_count.alias("adverts"),
+        (F.sum("price") / F.sum("rows")).alias("mean_price"),
         _pooled_price_per_m2().alias("eur_m2"),
     )
     return totals.select("year", "rollup_level", *PLACE_IDS, "row_count", "adverts", "mean_price", "eur_m2")
