@@ -13,6 +13,7 @@ from zoneflow.operators.reconcile import Lookup
 from zoneflow.operators.tables import ROW_PRINT, conform
 from zoneflow.plans.formatting import date_listings, format_listings, parts_by_date
 from zoneflow.schemas import LISTINGS, RAW_LISTINGS
+from zoneflow.session import with_small_scans
 from zoneflow.sources import files
 from zoneflow.sources.parquet import (
     COMPACT,
@@ -108,7 +109,7 @@ def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup
     repairs = materialize(repaired.agg(F.count("*").alias("row_count")), "repairs")
     if dates := repairs.agg(F.collect_set("extract_date")).first()[0]:
         all_rows = stored.where(~lacks_id).unionByName(gathered_by(retried, BY_DATE))
-        replace_table(all_rows.where(F.col("extract_date").isin(dates)), _staging_path(table_path))
+        replace_table(all_rows.where(F.col("extract_date").isin(dates)), _staging_path(table_path), **COMPACT)
         _apply_staged_repair(spark, table_path)
     return repairs
 
@@ -130,5 +131,5 @@ def _apply_staged_repair(spark: SparkSession, table_path: str) -> None:
     staged = _staging_path(table_path)
     marker = files.child(staged, _APPLIED_MARKER)
     if files.is_finished(spark, staged) and not files.exists(spark, marker):
-        replace_partitions(read_table(spark, staged, LISTINGS), table_path, BY_DATE)
+        replace_partitions(read_table(with_small_scans(spark), staged, LISTINGS), table_path, BY_DATE, **COMPACT)
         files.write_marker(spark, marker)

@@ -112,11 +112,13 @@ def neighborhood_dimension(rent: PlaceLookups, office: PlaceLookups) -> DataFram
     return named.select(*schemas.NEIGHBORHOOD.names)
 
 
-def format_table(raw: RawSource, name: str) -> DataFrame:
-    """One table of the formatted zone, by its logical name."""
+def format_table(raw: RawSource, name: str, *, listings_by_date: bool = False) -> DataFrame:
+    """One table of the formatted zone, by its logical name. Adverts to be stored by date come gathered in parts."""
     match name:
         case "listings":
-            return format_listings(raw.read("listings"), raw.rent_lookups)
+            adverts = raw.read("listings")
+            parts = parts_by_date(date_listings(adverts)) if listings_by_date else None
+            return format_listings(adverts, raw.rent_lookups, parts)
         case "income":
             return format_income(raw.read("income_series"), raw.income_lookups)
         case "price":
@@ -130,7 +132,7 @@ def format_table(raw: RawSource, name: str) -> DataFrame:
 
 def write_zone(raw: RawSource, zone: Zone, names: Sequence[str] = tuple(schemas.FORMATTED_TABLES)) -> Zone:
     """Replace tables of the zone. All sources are opened first, so a missing or undated one harms no stored table."""
-    tables = {name: format_table(raw, name) for name in names}
+    tables = {name: format_table(raw, name, listings_by_date=zone.listings_by_date) for name in names}
     run_together(zone.spark, [partial(zone.replace, name, table) for name, table in tables.items()])
     return zone
 

@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK_SETTING = "spark.zoneflow.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# About what an advert takes in Parquet. In memory it takes ten times as much or more.
+_STORED_ROW_BYTES = 64
+
 # Applied only where the deployment has not chosen a value. No result depends on them.
 _PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,6 +35,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def with_small_scans(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose scans give each task about :func:`rows_per_task` wide rows at most.
+
+    A partitioned write sorts each task's rows. Fed by a scan of the usual size, it would spill nearly all of them.
+    """
+    twin = spark.newSession()
+    inherited = twin.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            twin.conf.set(name, value)
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    twin.conf.set(_SPLIT_SETTING, min(usual, rows_per_task(spark) * _STORED_ROW_BYTES))
+    return twin
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions of a shuffle before adaptive execution merges them."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -41,10 +41,10 @@ def gathered_by(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return table.hint("rebalance", *partition_by)
 
 
-def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Replace the table at ``path``."""
     files.require_replaceable(table.sparkSession, path)
-    writer = table.write.options(**files.MARK_SUCCESS, partitionOverwriteMode="static")
+    writer = table.write.options(**files.MARK_SUCCESS, **options, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
 
 
@@ -54,9 +54,10 @@ def replace_and_read(table: DataFrame, path: str) -> DataFrame:
     return read_table(table.sparkSession, path, table.schema)
 
 
-def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
     """Replace only the partitions for which ``table`` has rows."""
-    table.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    writer = table.write.options(**options, partitionOverwriteMode="dynamic")
+    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
 
 
 def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:

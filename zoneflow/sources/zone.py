@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.operators.parts import PART
 from zoneflow.operators.tables import conform
 from zoneflow.schemas import FORMATTED_TABLES
 from zoneflow.sources import files
-from zoneflow.sources.parquet import gathered_by, read_table, replace_table
+from zoneflow.sources.parquet import COMPACT, gathered_by, read_table, replace_table
 
 BY_DATE = ("extract_date",)
 
@@ -19,7 +20,7 @@ class Zone:
     """Holds the tables ``listings``, ``income``, ``price``, ``district`` and ``neighborhood``.
 
     With ``listings_by_date``, adverts are written in one partition per extract date. Appending to the table and
-    repairing it need that layout, but it costs a second shuffle of the largest table. Reading works with either.
+    repairing it need that layout. Reading works with either.
     """
 
     spark: SparkSession
@@ -38,9 +39,12 @@ class Zone:
         return read_table(self.spark, self.path(name), FORMATTED_TABLES[name])
 
     def replace(self, name: str, table: DataFrame) -> None:
-        """Store a table in place of the old one."""
+        """Store a table in place of the old one. Adverts that are already gathered in parts are not shuffled again."""
         path, declared = self.path(name), conform(table, FORMATTED_TABLES[name])
-        if name == "listings" and self.listings_by_date:
-            replace_table(gathered_by(declared, BY_DATE), path, BY_DATE)
-        else:
+        if name != "listings":
             replace_table(declared, path)
+        elif self.listings_by_date:
+            gathered = declared if PART in table.columns else gathered_by(declared, BY_DATE)
+            replace_table(gathered, path, BY_DATE, **COMPACT)
+        else:
+            replace_table(declared, path, **COMPACT)
