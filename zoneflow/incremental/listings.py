@@ -89,7 +89,7 @@ def _append_missing(load: DataFrame, rent: PlaceLookups, stored: DataFrame, tabl
         same_id = new.id_neighborhood.isNull() | (new.id_neighborhood == known.known_id)
         is_stored = [*[new[name] == known[name] for name in keys], same_id]
         missing = new.join(known.hint("shuffle_hash"), is_stored, "left_anti")
-        append_rows(missing.drop(PART, ROW_PRINT), table_path, BY_DATE, **COMPACT)
+        append_rows(missing.drop(PART, ROW_PRINT), table_path, BY_DATE, COMPACT)
 
 
 def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup: Lookup) -> DataFrame:
@@ -109,7 +109,7 @@ def backfill_neighborhood_ids(spark: SparkSession, table_path: str, other_lookup
     repairs = materialize(repaired.agg(F.count("*").alias("row_count")), "repairs")
     if dates := repairs.agg(F.collect_set("extract_date")).first()[0]:
         all_rows = stored.where(~lacks_id).unionByName(gathered_by(retried, BY_DATE))
-        replace_table(all_rows.where(F.col("extract_date").isin(dates)), _staging_path(table_path), **COMPACT)
+        replace_table(all_rows.where(F.col("extract_date").isin(dates)), _staging_path(table_path), codec=COMPACT)
         _apply_staged_repair(spark, table_path)
     return repairs
 
@@ -131,5 +131,5 @@ def _apply_staged_repair(spark: SparkSession, table_path: str) -> None:
     staged = _staging_path(table_path)
     marker = files.child(staged, _APPLIED_MARKER)
     if files.is_finished(spark, staged) and not files.exists(spark, marker):
-        replace_partitions(read_table(with_small_scans(spark), staged, LISTINGS), table_path, BY_DATE, **COMPACT)
+        replace_partitions(read_table(with_small_scans(spark), staged, LISTINGS), table_path, BY_DATE, COMPACT)
         files.write_marker(spark, marker)

@@ -12,8 +12,8 @@ from zoneflow.functions.rows import quoted
 from zoneflow.operators.tables import summary_table
 from zoneflow.sources import files
 
-# Writer options for large tables of mostly text, which Spark's default codec compresses poorly.
-COMPACT = {"compression": "zstd"}
+# The writers' ``codec`` for large tables of mostly text, which Spark's default compresses poorly.
+COMPACT = "zstd"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,11 +41,11 @@ def gathered_by(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return table.hint("rebalance", *partition_by)
 
 
-def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
+def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> None:
     """Replace the table at ``path``."""
     files.require_replaceable(table.sparkSession, path)
-    writer = table.write.options(**files.MARK_SUCCESS, **options, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    writer = table.write.options(**files.MARK_SUCCESS, partitionOverwriteMode="static")
+    writer.partitionBy(*partition_by).parquet(path, mode="overwrite", compression=codec)
 
 
 def replace_and_read(table: DataFrame, path: str) -> DataFrame:
@@ -54,17 +54,17 @@ def replace_and_read(table: DataFrame, path: str) -> DataFrame:
     return read_table(table.sparkSession, path, table.schema)
 
 
-def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
+def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str], codec: str | None = None) -> None:
     """Replace only the partitions for which ``table`` has rows."""
-    writer = table.write.options(**options, partitionOverwriteMode="dynamic")
-    writer.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    writer = table.write.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path, mode="overwrite", compression=codec)
 
 
-def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
+def append_rows(table: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None) -> None:
     """Add files to a table.
 
     Hadoop's committer publishes all task output that it finds under the current attempt number, even what a killed
     job left there. A number of its own keeps each append from adopting such leftovers.
     """
     writer = table.write.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-    writer.options(**files.MARK_SUCCESS, **options).partitionBy(*partition_by).parquet(path, mode="append")
+    writer.options(**files.MARK_SUCCESS).partitionBy(*partition_by).parquet(path, mode="append", compression=codec)

@@ -45,6 +45,6 @@ class Zone:
             replace_table(declared, path)
         elif self.listings_by_date:
             gathered = declared if PART in table.columns else gathered_by(declared, BY_DATE)
-            replace_table(gathered, path, BY_DATE, **COMPACT)
+            replace_table(gathered, path, BY_DATE, COMPACT)
         else:
-            replace_table(declared, path, **COMPACT)
+            replace_table(declared, path, codec=COMPACT)
