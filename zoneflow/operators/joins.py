@@ -18,6 +18,7 @@ from zoneflow.schemas import INT, LONG, struct_of
 from zoneflow.session import rows_per_task, shuffle_width, task_count
 
 _SLICES_PER_PARTITION = 4
+_BUCKETS_PER_PARTITION = 64 * _SLICES_PER_PARTITION
 _SMALL_FAN_OUT = 16
 _SALT_COLUMNS = ("_key", "_salt")
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -104,23 +105,28 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
 
 
 def thin_out_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Remove repeated rows, but only under the values of a narrow key that have too many rows for one task."""
-    crowded = _hot_keys(rows.withColumn("count", F.lit(1)), key)
-    is_crowded = F.xxhash64(*key).isin(*crowded)
+    """Remove repeated rows under the values of a narrow key that have too many rows for one task.
+
+    There may be as many values as rows, so they are counted in a fixed number of buckets. The few values that share
+    a bucket with a crowded one lose their repeats too.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_PARTITION * shuffle_width(rows.sparkSession)))
+    crowded = _hot_keys(rows.select(bucket.alias("bucket"), F.lit(1).alias("count")), ["bucket"])
+    is_crowded = F.xxhash64(bucket).isin(*crowded)
     return rows.where(~is_crowded).union(rows.where(is_crowded).distinct()) if crowded else rows
 
 
 def without_repeats(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-    """The distinct rows, found in more tasks than a shuffle has if they are many.
+    """The distinct rows, found in tasks that grow in number with the rows, whatever the width of a shuffle.
 
     With ``key``, a few narrow columns that nearly identify a row, masses of identical rows are thinned out first.
     """
-    spark = rows.sparkSession
-    if (tasks := task_count(spark, rows.count())) <= shuffle_width(spark):
+    spark, total = rows.sparkSession, rows.count()
+    if total <= rows_per_task(spark):
         return rows.distinct()
     thinned = thin_out_repeats(rows, key) if key else rows
     hashed = thinned.withColumn("_key", F.hash(*map(quoted, rows.columns)))
-    return hashed.repartition(tasks, "_key").distinct().drop("_key")
+    return hashed.repartition(task_count(spark, total), "_key").distinct().drop("_key")
 
 
 def _salted(
