@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.operators.joins import join_salted
-from zoneflow.session import rows_per_task
+from zoneflow.operators.tables import union_all
+from zoneflow.session import rows_per_task, task_count
 from zoneflow.sources.scratch import materialize
 
 # One pass cuts a bracket into equal-count cells and keeps three of them; sketch error adds less than a fourth.
@@ -34,12 +35,13 @@ def exact_quantiles(
     """
     rows = rows.withColumn("_group", F.struct(*keys))
     limit = max(rows_per_task(rows.sparkSession), _FEWEST_CELLS * _FEWEST_ROWS_PER_CELL)
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
-    large_groups = sizes.where(F.col("_size") > limit).select(F.struct(*keys).alias("_group"), "_size")
-    (largest,) = large_groups.agg(F.max("_size")).first()
+    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"), F.count("*").alias("_rows"))
+    largest, total = sizes.agg(F.max("_size"), F.sum("_rows")).fillna(0).first()
 
     inputs = dict.fromkeys(fractions, F.col(value))
-    if largest is not None:
+    if largest > limit:
+        large_sizes = sizes.where(F.col("_size") > limit)
+        large_groups = materialize(large_sizes.select(F.struct(*keys).alias("_group"), "_size"), "large_groups")
         values = rows.select("_group", F.col(value).alias("_value"))
         for name, fraction in fractions.items():
             low, high = f"_low_{name}", f"_high_{name}"
@@ -47,7 +49,21 @@ def exact_quantiles(
             rows = join_salted(rows, brackets, ["_group"], "left")
             inputs[name] = F.when(F.col(value).isNotNull(), F.least(F.greatest(value, low), high))
     quantiles = [F.percentile(inputs[name], fraction).alias(name) for name, fraction in fractions.items()]
-    return rows.groupBy(*keys).agg(*other_aggregates, *quantiles)
+    crowded_groups = sizes.where(F.col("_rows") > limit)
+    shares = _split_by_size(rows, keys, crowded_groups, total) if keys and total > limit else [rows]
+    return union_all([share.groupBy(*keys).agg(*other_aggregates, *quantiles) for share in shares])
+
+
+def _split_by_size(rows: DataFrame, keys: Sequence[str], crowded_groups: DataFrame, total: int) -> list[DataFrame]:
+    """The rows of ordinary groups, gathered in as many tasks as they need, and then those of any crowded groups.
+
+    Summing up ordinary groups where they are read would sort a whole scan and save nothing, since every value is kept.
+    Crowded groups do shrink there. They are fewer than the tasks, so their hashes can be listed.
+    """
+    crowded = [key for (key,) in crowded_groups.select(F.xxhash64(F.struct(*keys))).collect()]
+    is_crowded = F.xxhash64("_group").isin(crowded)
+    gathered = rows.where(~is_crowded).repartition(task_count(rows.sparkSession, total), *keys)
+    return [gathered, rows.where(is_crowded)] if crowded else [gathered]
 
 
 def _brackets(values: DataFrame, groups: DataFrame, fraction: float, largest: int, limit: int) -> DataFrame:
