@@ -13,6 +13,7 @@ from zoneflow import schemas
 from zoneflow.concurrency import run_together
 from zoneflow.functions.dates import snapshot_date
 from zoneflow.functions.numbers import parse_number
+from zoneflow.operators.folding import Folding
 from zoneflow.operators.joins import join_lookup
 from zoneflow.operators.parts import PART, Parts
 from zoneflow.operators.reconcile import reconcile, resolve_ids
@@ -52,9 +53,12 @@ def format_listings(raw_listings: DataFrame, rent: PlaceLookups, parts: Parts |
     The date is part of the row, so an advert counts once in every snapshot that shows it. With ``parts``, the rows
     come gathered in those parts and have ``PART`` as a last column.
     """
-    levels = rent.levels(*LISTING_PLACES)
-    output = schemas.LISTINGS if parts is None else StructType([*schemas.LISTINGS, StructField(PART, schemas.INT)])
-    return reconcile(date_listings(raw_listings), levels, output, distinct_by=ADVERT_DATE, parts=parts)
+    dated, levels = date_listings(raw_listings), rent.levels(*LISTING_PLACES)
+    if parts is not None:
+        output = StructType([*schemas.LISTINGS, StructField(PART, schemas.INT)])
+        return reconcile(dated, levels, output, distinct_by=ADVERT_DATE, parts=parts)
+    details = Folding.of(dated, keep=REPORT_COLUMNS)
+    return reconcile(details.fold(dated), levels, schemas.LISTINGS, distinct_by=ADVERT_DATE, reshape=details.restore)
 
 
 def format_listing_columns(raw_listings: DataFrame, rent: PlaceLookups, extra: Sequence[str] = ()) -> DataFrame:
