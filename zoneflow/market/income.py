@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.operators.joins import join_lookup
+from zoneflow.functions.rows import quoted
+from zoneflow.operators.joins import join_lookup, join_salted
 from zoneflow.operators.tables import mean_by, where_present
 from zoneflow.plans.indicators import pair_income_with_prices
 from zoneflow.schemas import PLACE_IDS
@@ -84,14 +85,16 @@ def with_latest_income(listings: DataFrame, income: DataFrame) -> DataFrame:
     """Add to each advert row the newest income figure of its neighborhood that is not from a later year.
 
     The figure is chosen once per neighborhood and advert year. For the advert rows this as-of join is therefore a plain
-    lookup, which neither multiplies them nor sorts a neighborhood's adverts in one task.
+    lookup, which neither multiplies them nor sorts a neighborhood's adverts in one task. ``listings`` is read several
+    times, so store it first if it is costly to compute.
     """
     keys = ["id_neighborhood", "advert_year"]
     dated = listings.withColumn("advert_year", F.year("extract_date"))
     offers = join_lookup(yearly_income(income), dated.select(*keys).distinct(), ["id_neighborhood"])
     newest = F.max(F.struct("year", "rfd")).alias("as_of")
     chosen = offers.where(F.col("year") <= F.col("advert_year")).groupBy(*keys).agg(newest)
-    return join_lookup(dated, materialize(chosen, "income_as_of"), keys, "left").select(
+    spread = F.xxhash64(F.spark_partition_id(), *map(quoted, listings.columns))
+    return join_salted(dated, materialize(chosen, "income_as_of"), keys, "left", spread=spread, bounded=True).select(
         *listings.columns,
         F.col("as_of.year").alias("income_year"),
         "as_of.rfd",

@@ -105,7 +105,7 @@ def listings_with_latest_income(spark: SparkSession, tables_dir: str) -> DataFra
     """Every advert row with its neighborhood's latest income figure as of that year."""
     views = Views.of_tables(spark, tables_dir)
     adverts = views.listings().select("property_code", "extract_date", "id_neighborhood", "price")
-    return income.with_latest_income(adverts, views.income)
+    return income.with_latest_income(materialize(adverts, "adverts"), views.income)
 
 
 def approx_distinct_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:

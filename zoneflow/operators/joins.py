@@ -58,6 +58,7 @@ def join_salted(
     key_counts: DataFrame | None = None,
     spread: Column | None = None,
     distinct: bool = False,
+    bounded: bool = False,
 ) -> DataFrame:
     """Join to a table, cutting each hot key of ``rows`` into task-sized slices that each get a copy of its lookup rows.
 
@@ -66,7 +67,8 @@ def join_salted(
     stable under task retries and also splits a mass of identical rows. An expression over the row's own columns has
     the advantage that later filters can pass below the join. With ``distinct``, repeated rows count once. They are
     removed in the join's own partitions, whose number then grows with the work, since a task holds all its rows in
-    memory. Take out masses of identical rows first, with :func:`thin_out_repeats`.
+    memory. Take out masses of identical rows first, with :func:`thin_out_repeats`. ``bounded`` sizes the partitions in
+    the same way and keeps every row. It suits narrow rows, of which adaptive execution gives millions to one task.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"A salted join must be one of {_ROW_PRESERVING_JOINS}, not {how!r}")
@@ -76,13 +78,13 @@ def join_salted(
         spread = F.xxhash64(*map(quoted, rows.columns)) if distinct else F.spark_partition_id()
     counted = rows.withColumn("count", F.lit(1)) if key_counts is None else key_counts
     keys = [*_SALT_COLUMNS, *on]
-    if distinct:
+    if distinct or bounded:
         sizes, largest, total = _key_sizes(counted, on)
         # Slices land in tasks at random, so several of them have to fit in one.
         hot_keys = _slices(sizes, largest, rows_per_task(rows.sparkSession) / _SLICES_PER_PARTITION)
         tasks = task_count(rows.sparkSession, total)
         left, right = (side.repartition(tasks, *keys) for side in _salted(rows, lookup, on, hot_keys, spread))
-        left = left.distinct()
+        left = left.distinct() if distinct else left
     else:
         left, right = _salted(rows, lookup, on, _hot_keys(counted, on), spread)
     return left.join(right.hint("merge"), keys, how).drop(*_SALT_COLUMNS)
