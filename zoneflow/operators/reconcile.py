@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from zoneflow.functions.rows import quoted
 from zoneflow.operators.joins import fits_broadcast, join_lookup, join_salted, thin_out_repeats, without_repeats
 from zoneflow.operators.parts import PART, Parts
 from zoneflow.operators.tables import conform, structs_to_json
@@ -88,10 +89,10 @@ def resolve_ids(
     names = F.struct(*name_columns).alias("_names")
     combinations = _attach_all(rows.groupBy(*name_columns).count(), levels)
     crosswalk = materialize(combinations.select(names, *id_columns, "count"), "crosswalk")
-    named = (thin_out_repeats(rows, distinct_by) if distinct_by else rows).select("*", names)
+    named = (thin_out_repeats(rows, distinct_by) if distinct_by else rows).select("*", names).drop(*name_columns)
     ids = crosswalk.drop("count")
     resolved = join_salted(named, ids, ["_names"], "left", key_counts=crosswalk, distinct=bool(distinct_by))
-    return resolved.drop("_names")
+    return resolved.select("*", "_names.*").select(*map(quoted, rows.columns), *id_columns)
 
 
 def _resolve_in_parts(rows: DataFrame, levels: Sequence[Level], distinct_by: Sequence[str], parts: Parts) -> DataFrame:

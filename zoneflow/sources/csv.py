@@ -42,11 +42,11 @@ def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(~file.isin(unsplittable)).union(whole_files)
 
 
-def replace_csv(table: DataFrame, folder: str) -> None:
+def replace_csv(table: DataFrame, folder: str, codec: str | None = None) -> None:
     """Replace a folder of CSV files, each with a header."""
     files.require_replaceable(table.sparkSession, folder)
     writer = table.write.options(**_DIALECT, **files.MARK_SUCCESS, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(folder, mode="overwrite", compression=codec)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
