@@ -10,6 +10,7 @@ from zoneflow.functions.adverts import has_price_and_size, is_sale, price_per_m2
 from zoneflow.functions.numbers import varies
 from zoneflow.models import linear
 from zoneflow.models.store import ModelStore
+from zoneflow.operators.joins import join_reduced
 from zoneflow.operators.quantiles import exact_quantiles
 from zoneflow.operators.tables import where_present
 from zoneflow.plans.indicators import income_by_neighborhood
@@ -41,7 +42,8 @@ def describe_line(model: PipelineModel | None, complete: DataFrame) -> DataFrame
 def estimate_income(model: PipelineModel | None, sale_prices: DataFrame, known_incomes: DataFrame) -> DataFrame:
     """The estimate for every neighborhood with a mean sale price, next to its known mean income if it has one."""
     known = known_incomes.withColumnRenamed("rfd", "known_rfd")
-    return linear.predict(model, sale_prices.dropna(), "predicted_rfd").join(known, "id_neighborhood", "left")
+    estimates = linear.predict(model, sale_prices.dropna(), "predicted_rfd")
+    return join_reduced([estimates, known], ["id_neighborhood"], "left")
 
 
 def estimate_from_advert_features(listings: DataFrame, income: DataFrame, store: ModelStore) -> DataFrame:

@@ -8,14 +8,17 @@ split hot keys. :func:`join_salted` counts the keys first, which suits stored ta
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.concurrency import run_together
 from zoneflow.functions.rows import quoted
-from zoneflow.operators.tables import summary_table
+from zoneflow.operators.tables import summary_table, union_all
 from zoneflow.schemas import INT, LONG, struct_of
 from zoneflow.session import rows_per_task, shuffle_width, task_count
+from zoneflow.sources.scratch import materialize
 
 _SLICES_PER_PARTITION = 4
 _BUCKETS_PER_PARTITION = 64 * _SLICES_PER_PARTITION
@@ -106,6 +109,20 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     return left.join(right.hint("merge"), keys).drop(*_SALT_COLUMNS)
 
 
+def join_reduced(tables: Sequence[DataFrame], on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join tables that were reduced to about one row per key, in tasks that grow in number with their rows.
+
+    Spark would finish every reduction inside the join's tasks, which then hold all the hash tables and sort buffers
+    at once. So the tables are stored first, which also makes them cheap to count.
+    """
+    spark = tables[0].sparkSession
+    sides = run_together(spark, [partial(materialize, table, "reduced") for table in tables])
+    total = union_all([side.select(*on) for side in sides]).count()
+    if total > rows_per_task(spark):
+        sides = [side.repartition(task_count(spark, total), *on).hint("merge") for side in sides]
+    return reduce(lambda left, right: left.join(right, list(on), how), sides)
+
+
 def thin_out_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Remove repeated rows under the values of a narrow key that have too many rows for one task.
 

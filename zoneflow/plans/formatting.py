@@ -14,7 +14,7 @@ from zoneflow.concurrency import run_together
 from zoneflow.functions.dates import snapshot_date
 from zoneflow.functions.numbers import parse_number
 from zoneflow.operators.folding import Folding
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_lookup, without_repeats
 from zoneflow.operators.parts import PART, Parts
 from zoneflow.operators.reconcile import reconcile, resolve_ids
 from zoneflow.operators.tables import first_by_priority, narrow_to, pivot_labels, structs_to_json, unfold, union_all
@@ -83,7 +83,7 @@ def format_income(income_series: DataFrame, office: PlaceLookups, *, keep_repeat
         drop=INCOME_CODES,
         reshape=partial(unfold, list_column="info"),
     )
-    return entries if keep_repeats else entries.distinct()
+    return entries if keep_repeats else without_repeats(entries, entries.columns)
 
 
 def pivot_measures(price_measures: DataFrame) -> DataFrame:
