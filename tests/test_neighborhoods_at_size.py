@@ -48,3 +48,9 @@ def test_estimates_meet_known_incomes_in_small_tasks(spark, country):
     estimates = reports()["ml_predict_saved_model"](spark, country)
     assert_small_tasks(estimates)
     assert_same_rows(rows_of(estimates), [(f"N{n}", 100.0 * n, 2.0 * n + 5, 2.0 * n + 5) for n in PLACES])
+
+
+def test_asking_prices_meet_recorded_ones_in_small_tasks(spark, country):
+    compared = reports()["asking_vs_recorded_price"](spark, country)
+    assert_small_tasks(compared)
+    assert_same_rows(rows_of(compared), [(2021, f"N{n}", 1, 2.0 * n, 4.0 * n, 0.5) for n in PLACES])

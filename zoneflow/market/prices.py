@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zoneflow.functions.adverts import PLACEHOLDER_PRICE, has_price_and_size, is_flat_sale, is_sale, price_per_m2
 from zoneflow.functions.dates import month_number, parse_year
 from zoneflow.functions.geo import is_located
+from zoneflow.operators.joins import join_reduced
 from zoneflow.operators.tables import top_per_group, where_present
 from zoneflow.plans.indicators import placed_flat_sales
 from zoneflow.schemas import PLACE_IDS
@@ -100,7 +101,7 @@ def asking_vs_recorded(listings: DataFrame, prices: DataFrame) -> DataFrame:
     )
     dated_prices = prices.where(F.col("total_eur_m2") > 0).withColumn("year", parse_year(F.col("any_year")))
     recorded = dated_prices.dropna(subset=keys).groupBy(*keys).agg(F.avg("total_eur_m2").alias("recorded_eur_m2"))
-    both = asking.join(recorded, keys, "full").fillna({"asking_rows": 0})
+    both = join_reduced([asking, recorded], keys, "full").fillna({"asking_rows": 0})
     return both.withColumn("asking_ratio", F.try_divide("asking_eur_m2", "recorded_eur_m2"))
 
 
