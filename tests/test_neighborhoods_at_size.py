@@ -54,3 +54,9 @@ def test_asking_prices_meet_recorded_ones_in_small_tasks(spark, country):
     compared = reports()["asking_vs_recorded_price"](spark, country)
     assert_small_tasks(compared)
     assert_same_rows(rows_of(compared), [(2021, f"N{n}", 1, 2.0 * n, 4.0 * n, 0.5) for n in PLACES])
+
+
+def test_complete_feature_rows_are_joined_in_small_tasks(spark, country):
+    complete = reports()["drop_null_rows"](spark, country)
+    assert_small_tasks(complete)
+    assert_same_rows(rows_of(complete), [(f"N{n}", f"Place {n}", 100.0 * n, 2.0 * n + 5) for n in PLACES])

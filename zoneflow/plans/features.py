@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zoneflow.operators.joins import join_reduced
 from zoneflow.plans import indicators
 from zoneflow.plans.dashboard import with_headings
 from zoneflow.schemas import DOUBLE, TEXT, struct_of
@@ -18,7 +19,7 @@ FEATURE_EXPORT = struct_of(Neighborhood=TEXT, Price=DOUBLE, RFD=DOUBLE)
 def join_means(sale_prices: DataFrame, incomes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Put the two means per neighborhood side by side, for the named neighborhoods that have both."""
     names = indicators.neighborhood_names(neighborhoods)
-    joined = sale_prices.join(incomes, "id_neighborhood").join(names, "id_neighborhood")
+    joined = join_reduced([sale_prices, incomes, names], ["id_neighborhood"])
     return joined.select("id_neighborhood", "neighborhood", "price", "rfd")
 
 
