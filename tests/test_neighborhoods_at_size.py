@@ -9,6 +9,7 @@ from tests.test_task_sizes import task_sizes
 from zoneflow.catalog import reports
 from zoneflow.plans.views import Views
 from zoneflow.session import ROWS_PER_TASK_SETTING
+from zoneflow.sources import scratch
 
 PLACES = range(1, 601)
 TASK_ROWS = 150
@@ -35,6 +36,19 @@ def narrow_shuffles(spark):
         yield
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The intermediate tables that a report stores, by name and as they were before storing."""
+    tables, store = {}, scratch.replace_and_read
+
+    def note_and_store(table, path):
+        tables[path.rpartition("/")[2]] = table
+        return store(table, path)
+
+    monkeypatch.setattr(scratch, "replace_and_read", note_and_store)
+    return tables
+
+
 def assert_small_tasks(table, rows=len(PLACES)):
     sizes = task_sizes(table)
     assert sum(sizes) == rows and max(sizes) <= TASK_ROWS
@@ -60,3 +74,9 @@ def test_complete_feature_rows_are_joined_in_small_tasks(spark, country):
     complete = reports()["drop_null_rows"](spark, country)
     assert_small_tasks(complete)
     assert_same_rows(rows_of(complete), [(f"N{n}", f"Place {n}", 100.0 * n, 2.0 * n + 5) for n in PLACES])
+
+
+def test_the_robust_line_gets_its_rows_from_small_tasks(spark, country, stored):
+    line = reports()["income_model_robust"](spark, country)
+    assert_small_tasks(stored["features"])
+    assert_same_rows(rows_of(line, "row_count", "slope", "intercept"), [(len(PLACES), 0.02, 5.0)])
