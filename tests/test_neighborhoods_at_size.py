@@ -80,3 +80,9 @@ def test_the_robust_line_gets_its_rows_from_small_tasks(spark, country, stored):
     line = reports()["income_model_robust"](spark, country)
     assert_small_tasks(stored["features"])
     assert_same_rows(rows_of(line, "row_count", "slope", "intercept"), [(len(PLACES), 0.02, 5.0)])
+
+
+def test_the_two_means_are_joined_in_small_tasks(spark, country):
+    means = reports()["join_aggregates"](spark, country)
+    assert_small_tasks(means)
+    assert_same_rows(rows_of(means), [(f"N{n}", 100.0 * n, 2.0 * n + 5) for n in PLACES])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions import adverts, dates, numbers, text
 from zoneflow.operators import tables
+from zoneflow.operators.joins import join_reduced
 from zoneflow.operators.reconcile import Level, resolve_ids
 from zoneflow.plans import dashboard, formatting, indicators
 from zoneflow.plans.views import Views
@@ -200,4 +201,4 @@ def join_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean sale price next to mean income, also for neighborhoods that the dimension lacks."""
     views = Views.of_tables(spark, tables_dir)
     sale_prices = indicators.sale_price_by_neighborhood(views.listings())
-    return sale_prices.join(indicators.income_by_neighborhood(views.income), "id_neighborhood")
+    return join_reduced([sale_prices, indicators.income_by_neighborhood(views.income)], ["id_neighborhood"])
