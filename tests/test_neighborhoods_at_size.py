@@ -86,3 +86,9 @@ def test_the_two_means_are_joined_in_small_tasks(spark, country):
     means = reports()["join_aggregates"](spark, country)
     assert_small_tasks(means)
     assert_same_rows(rows_of(means), [(f"N{n}", 100.0 * n, 2.0 * n + 5) for n in PLACES])
+
+
+def test_feature_vectors_are_assembled_in_small_tasks(spark, country):
+    assembled = reports()["ml_assemble_features"](spark, country)
+    assert_small_tasks(assembled)
+    assert_same_rows(rows_of(assembled), [(f"N{n}", [100.0 * n], 2.0 * n + 5) for n in PLACES])
