@@ -92,3 +92,9 @@ def test_feature_vectors_are_assembled_in_small_tasks(spark, country):
     assembled = reports()["ml_assemble_features"](spark, country)
     assert_small_tasks(assembled)
     assert_same_rows(rows_of(assembled), [(f"N{n}", [100.0 * n], 2.0 * n + 5) for n in PLACES])
+
+
+def test_the_coefficients_come_from_rows_split_in_small_tasks(spark, country, stored):
+    terms = reports()["ml_coefficients"](spark, country)
+    assert_small_tasks(stored["training_rows"])
+    assert_same_rows(rows_of(terms), [("price", 0.02), ("intercept", 5.0)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.models import linear
 from zoneflow.models.store import ModelStore
-from zoneflow.operators.joins import join_lookup
+from zoneflow.operators.joins import join_salted
 from zoneflow.operators.tables import preview
 from zoneflow.plans.features import read_features
 from zoneflow.sources.scratch import materialize
@@ -26,7 +26,10 @@ def split_features(features: DataFrame, seed: int = linear.DEFAULT_SEED) -> Data
     which they were summed.
     """
     complete = features.select("neighborhood", "price", "rfd").dropna()
-    counted = join_lookup(complete, complete.groupBy("neighborhood").count(), ["neighborhood"])
+    counts = complete.groupBy("neighborhood").count()
+    # There are nearly as many counts as rows, so a task's load is both sides together.
+    load = counts.withColumn("count", F.col("count") + 1)
+    counted = join_salted(complete, counts, ["neighborhood"], key_counts=load, bounded=True)
     means = [F.when(F.col("count") > 1, F.col(name).cast("float")) for name in ("price", "rfd")]
     return counted.select(*complete.columns, linear.data_split(seed, "neighborhood", *means))
 
