@@ -98,3 +98,9 @@ def test_the_coefficients_come_from_rows_split_in_small_tasks(spark, country, st
     terms = reports()["ml_coefficients"](spark, country)
     assert_small_tasks(stored["training_rows"])
     assert_same_rows(rows_of(terms), [("price", 0.02), ("intercept", 5.0)])
+
+
+def test_the_final_line_gets_its_rows_from_small_tasks(spark, country, stored):
+    line = reports()["ml_fit_linear"](spark, country)
+    assert_small_tasks(stored["features"])
+    assert_same_rows(rows_of(line, "row_count", "slope", "intercept", "r2"), [(len(PLACES), 0.02, 5.0, 1.0)])
