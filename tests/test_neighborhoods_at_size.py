@@ -104,3 +104,11 @@ def test_the_final_line_gets_its_rows_from_small_tasks(spark, country, stored):
     line = reports()["ml_fit_linear"](spark, country)
     assert_small_tasks(stored["features"])
     assert_same_rows(rows_of(line, "row_count", "slope", "intercept", "r2"), [(len(PLACES), 0.02, 5.0, 1.0)])
+
+
+def test_predictions_are_for_rows_held_out_in_small_tasks(spark, country, stored):
+    predicted = reports()["ml_predict"](spark, country)
+    assert_small_tasks(stored["training_rows"])
+    held_out = rows_of(stored["training_rows"].where("data_split = 'test'"), "neighborhood", "rfd")
+    assert held_out
+    assert_same_rows(rows_of(predicted, "neighborhood", "prediction"), held_out)
