@@ -112,3 +112,9 @@ def test_predictions_are_for_rows_held_out_in_small_tasks(spark, country, stored
     held_out = rows_of(stored["training_rows"].where("data_split = 'test'"), "neighborhood", "rfd")
     assert held_out
     assert_same_rows(rows_of(predicted, "neighborhood", "prediction"), held_out)
+
+
+def test_the_explained_variance_is_of_rows_held_out_in_small_tasks(spark, country, stored):
+    explained = reports()["ml_r2"](spark, country)
+    assert_small_tasks(stored["training_rows"])
+    assert_same_rows(rows_of(explained), [(stored["training_rows"].where("data_split = 'test'").count(), 1.0)])
